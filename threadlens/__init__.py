@@ -1,7 +1,7 @@
 """Clustering and analytics for question-and-answer postings, on PySpark."""
 
 from threadlens.config import DEFAULT_LANGUAGES, LanguageAxis, Settings, StopRule
-from threadlens.errors import DataQualityError, SettingsError, SizeLimitError
+from threadlens.errors import DataQualityError, SettingsError, SizeLimitError, ThreadlensError
 
 __all__ = [
     "DEFAULT_LANGUAGES",
@@ -11,4 +11,5 @@ __all__ = [
     "SettingsError",
     "SizeLimitError",
     "StopRule",
+    "ThreadlensError",
 ]

@@ -1,13 +1,17 @@
 """The failures that the library raises on purpose."""
 
 
-class SettingsError(ValueError):
+class ThreadlensError(ValueError):
+    """Base of all errors that name a problem with the caller's settings or data."""
+
+
+class SettingsError(ThreadlensError):
     """The caller's settings cannot work, whatever the data holds."""
 
 
-class DataQualityError(ValueError):
+class DataQualityError(ThreadlensError):
     """The data fails a strict mode, a gate or a sampling quota."""
 
 
-class SizeLimitError(ValueError):
+class SizeLimitError(ThreadlensError):
     """A table that has to fit in one process, such as a set of centres, is too large."""

@@ -56,7 +56,9 @@ def nearest(points: np.ndarray, centres: np.ndarray, metric: int) -> np.ndarray:
     return found
 
 
-def _within_reach(centres: np.ndarray, low: np.ndarray, high: np.ndarray, metric: int) -> np.ndarray:
+def _within_reach(
+    centres: np.ndarray, low: np.ndarray, high: np.ndarray, metric: int
+) -> np.ndarray:
     """Mark centres whose least distance to a box does not exceed any centre's greatest one."""
     below, above = (low - centres).astype(float), (centres - high).astype(float)
     least = (np.maximum(np.maximum(below, above), 0) ** metric).sum(axis=0)

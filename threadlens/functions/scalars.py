@@ -21,6 +21,14 @@ def truncated_mean(value: str, weight: str = "weight") -> Column:
     return F.call_function("div", exact_sum(value, weight), F.sum(weight))
 
 
+def damped(value: str) -> str:
+    """SQL for the inverse hyperbolic sine, a logarithm that also suits zero and negative scores.
+
+    It is taken of the magnitude, because ``asinh`` of a large negative number cancels to infinity.
+    """
+    return f"(sign({value}) * asinh(abs(double({value}))))"
+
+
 def unit_uniform(seed: int, *keys: str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on seed and keys.
 
@@ -32,4 +40,5 @@ def unit_uniform(seed: int, *keys: str) -> Column:
 
 def utc_day(timestamp: str) -> Column:
     """The calendar day of a timestamp in UTC, whatever the session's time zone."""
-    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY})))")
+    days = f"floor(unix_seconds({timestamp}) / {_SECONDS_PER_DAY})"
+    return F.expr(f"date_from_unix_date(int({days}))")

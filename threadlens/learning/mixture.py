@@ -17,6 +17,7 @@ from threadlens.runtime import cut_lineage
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _COMPONENTS = 3
+_MODEL_SCHEMA = "lang_index BIGINT, weights ARRAY<DOUBLE>, means ARRAY<DOUBLE>"
 
 # Scores within 1/64 of each other share a bucket: at most 1,376 buckets for 32-bit scores.
 _BUCKETS_PER_LOG = 64
@@ -39,7 +40,7 @@ def score_mixtures(scores: DataFrame, languages: Sequence[str]) -> DataFrame:
         .agg(F.expr("sum(weight) AS n"), F.expr("sum(double(high_score) * weight) AS mass"))
         .selectExpr("lang_index", "mass / n AS score", "n")
         .groupBy("lang_index")
-        .applyInArrow(_fit_language, "lang_index BIGINT, weights ARRAY<DOUBLE>, means ARRAY<DOUBLE>")
+        .applyInArrow(_fit_language, _MODEL_SCHEMA)
     )
     log_term = "ln(share) - high_score * log1p(1 / mean) - log1p(mean)"
     log_sum = "array_max(terms) + ln(aggregate(terms, 0D, (s, t) -> s + exp(t - array_max(terms))))"

@@ -11,6 +11,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.functions.scalars import damped
 from threadlens.learning.folds import FOLD, FoldModels, fit_folds
 from threadlens.operators.joins import find_hot_keys, salted_join
 from threadlens.operators.points import encode_language
@@ -26,16 +27,15 @@ from threadlens.sources.versions import VersionedDocument, VersionedTable
 
 log = logging.getLogger(__name__)
 
-# Scores are heavy-tailed and can be negative, so models see their inverse hyperbolic sine.
 _QUESTION_SCORE_FEATURES = (
-    "asinh(question_score)",
-    "asinh(least(question_score, 0))",
+    damped("question_score"),
+    damped("least(question_score, 0)"),
     "int(question_score > 0)",
 )
-_THREAD_SIZE_FEATURES = ("ln(n_answers)", "ln(n_answers) * asinh(question_score)")
+_THREAD_SIZE_FEATURES = ("ln(n_answers)", f"ln(n_answers) * {damped('question_score')}")
 _ANSWER_FEATURES = (
     "int(answer_score = best_score)",
-    "asinh(best_score) - asinh(answer_score)",
+    f"{damped('best_score')} - {damped('answer_score')}",
     "ln(1D + best_score - answer_score)",
     "int(is_first)",
     "int(is_last)",
@@ -50,8 +50,9 @@ def _questions_with_language(postings: DataFrame, languages: Sequence[str]) -> D
     )
 
 
-def _language_features(languages: Sequence[str]) -> list[str]:
-    return [f"int(lang_index = {index})" for index in range(len(languages))]
+def _question_features(languages: Sequence[str]) -> list[str]:
+    one_hot = (f"int(lang_index = {index})" for index in range(len(languages)))
+    return [*one_hot, *_QUESTION_SCORE_FEATURES]
 
 
 def predict_answered(postings: DataFrame, languages: Sequence[str], output: str) -> DataFrame:
@@ -59,14 +60,15 @@ def predict_answered(postings: DataFrame, languages: Sequence[str], output: str)
     answered = answered_ids(postings).selectExpr("question_id", "true AS answered")
     joined = _questions_with_language(postings, languages).join(answered, "question_id", "left")
     with cached(joined.fillna(False)) as examples:
-        features = [*_language_features(languages), *_QUESTION_SCORE_FEATURES]
+        features = _question_features(languages)
         inputs = ["lang_index", "question_score"]
         models = fit_folds(examples, inputs, features, "answered", "binomial")
+        probability = models.prediction().alias("probability")
         share = "avg(int(answered))"
         return _publish(
             output,
             models,
-            examples.select("question_id", "answered", "fold", models.prediction().alias("probability")),
+            examples.select("question_id", "answered", "fold", probability),
             loss="-avg(ln(if(answered, probability, 1 - probability)))",
             baseline=f"coalesce(-{share} * ln({share}) - (1 - {share}) * ln(1 - {share}), 0)",
         )
@@ -74,9 +76,9 @@ def predict_answered(postings: DataFrame, languages: Sequence[str], output: str)
 
 def predict_high_score(postings: DataFrame, languages: Sequence[str], output: str) -> DataFrame:
     """The expected ``ln(1 + high_score)``, from language, question score and number of answers."""
-    joined = _questions_with_language(postings, languages).join(thread_sizes(postings), "question_id")
-    with cached(joined) as examples:
-        features = [*_language_features(languages), *_QUESTION_SCORE_FEATURES, *_THREAD_SIZE_FEATURES]
+    questions = _questions_with_language(postings, languages)
+    with cached(questions.join(thread_sizes(postings), "question_id")) as examples:
+        features = [*_question_features(languages), *_THREAD_SIZE_FEATURES]
         inputs = ["lang_index", "question_score", "n_answers"]
         models = fit_folds(examples, inputs, features, "log1p(high_score)", "gaussian")
         predicted = F.greatest(models.prediction(), F.lit(0.0)).alias("predicted")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.config import DEFAULT_SEED, StopRule
+from threadlens.functions.scalars import damped
 from threadlens.operators import kmeans
 from threadlens.operators.assignment import assign, assign_runs
 from threadlens.operators.centres import Centres
@@ -37,7 +38,7 @@ def thread_measures(postings: DataFrame) -> DataFrame:
 def _learn_scaling(threads: DataFrame) -> Scaling:
     """Rounded, so that neither the order of summation nor its noise on a constant shows."""
     moments = threads.selectExpr(
-        *(f"array(avg(asinh({name})), stddev_pop(asinh({name}))) AS {name}" for name in MEASURES)
+        *(f"array(avg({damped(name)}), stddev_pop({damped(name)})) AS {name}" for name in MEASURES)
     ).first()
     return {name: tuple(round(value or 0.0, 10) for value in moments[name]) for name in MEASURES}
 
@@ -47,7 +48,7 @@ def _scale(threads: DataFrame, scaling: Scaling) -> DataFrame:
     for axis, measure in zip(_AXES, MEASURES):
         mean, deviation = scaling[measure]
         factor = STEPS_PER_DEVIATION / deviation if deviation else 0.0
-        features[axis] = F.expr(f"bigint(rint((asinh({measure}) - {mean!r}D) * {factor!r}D))")
+        features[axis] = F.expr(f"bigint(rint(({damped(measure)} - {mean!r}D) * {factor!r}D))")
     return threads.withColumns(features)
 
 
@@ -66,9 +67,9 @@ class ThreadKinds:
         starts = spread_starts(weighted, kinds, _RESTARTS, _AXES, seed)
         if not starts:
             return cls(scaling, {0: (0,) * len(_AXES)})
-        fits = kmeans.final_centres(kmeans.fit_runs(weighted, dict(enumerate(starts)), _STOP, _AXES))
-        best = inertia(assign_runs(weighted, fits, _AXES), ["run"]).orderBy("inertia", "run").first()
-        return cls(scaling, fits[best.run])
+        fits = kmeans.fit_runs(weighted, dict(enumerate(starts)), _STOP, _AXES)
+        rated = inertia(assign_runs(weighted, kmeans.final_centres(fits), _AXES), ["run"])
+        return cls(scaling, fits[rated.orderBy("inertia", "run").first().run].centres)
 
     def label(self, threads: DataFrame) -> DataFrame:
         """Add the ``cluster_id`` of each thread's kind."""

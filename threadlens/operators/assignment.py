@@ -68,7 +68,9 @@ def assign(
     return assign_runs(points, {0: centres}, axes, metric).drop("run")
 
 
-def partial_sums(weighted: DataFrame, runs: Mapping[int, Centres], axes: Sequence[str]) -> DataFrame:
+def partial_sums(
+    weighted: DataFrame, runs: Mapping[int, Centres], axes: Sequence[str]
+) -> DataFrame:
     """Assign and add up in one go: per task, run and cluster, ``sums`` of weight and each axis."""
     tally = partial(proximity.tally_batches, models=_models(runs), axes=axes)
     return weighted.mapInArrow(tally, StructType([_RUN, _CLUSTER_ID, _SUMS]))

@@ -39,7 +39,9 @@ def apply_changes(postings: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(_live(changes))
 
 
-def points_before_and_after(postings: DataFrame, changes: DataFrame, axis: LanguageAxis) -> DataFrame:
+def points_before_and_after(
+    postings: DataFrame, changes: DataFrame, axis: LanguageAxis
+) -> DataFrame:
     """Each question's point without the changes (``old_x``, ``old_y``) and with them.
 
     A side is null where the question has no point. One aggregation computes both sides.

@@ -32,9 +32,10 @@ def spread_sample(
     if size > MAX_CENTRES:
         raise SizeLimitError(f"more than {MAX_CENTRES} sampled points")
     drawn: Centres = {}
+    equally_far = weighted.selectExpr("*", "1D AS distance")
     for number in range(1, _PASSES + 1):
         quota = size * number // _PASSES - len(drawn)
-        pool = assign(weighted, drawn, axes) if drawn else weighted.selectExpr("*", "1D AS distance")
+        pool = assign(weighted, drawn, axes) if drawn else equally_far
         # The shortest exponential waiting times form a weighted draw without replacement.
         waiting = -F.ln(unit_uniform(seed, str(number), *axes)) / F.expr("weight * distance")
         found = pool.where("distance > 0").orderBy(waiting, *axes).select(*axes).take(quota)
@@ -48,7 +49,8 @@ def spread_starts(
     weighted: DataFrame, k: int, starts: int, axes: Sequence[str] = AXES, seed: int = DEFAULT_SEED
 ) -> list[Centres]:
     """Several choices of ``k`` well-spread points, most promising first; none without points."""
-    candidates = spread_sample(weighted, max(k * _CANDIDATES_PER_CENTRE, _MIN_CANDIDATES), axes, seed)
+    wanted = max(k * _CANDIDATES_PER_CENTRE, _MIN_CANDIDATES)
+    candidates = spread_sample(weighted, wanted, axes, seed)
     if not candidates:
         return []
     sizes = ClusterSums(weighted, axes).sizes({0: candidates})[0]

@@ -55,11 +55,11 @@ def compactness(weighted: DataFrame, centres: Centres) -> DataFrame:
         )
     )
     # Non-empty clusters never share a centre, so only a cluster's own entry divides by zero.
-    overlap = "try_divide(mean_distance + other.mean_distance, hypot(cx - other.cx, cy - other.cy))"
+    term = "try_divide(mean_distance + other.mean_distance, hypot(cx - other.cx, cy - other.cy))"
     return (
         spreads.join(centres_table(weighted.sparkSession, centres), "cluster_id")
         .selectExpr("*", "collect_list(struct(cx, cy, mean_distance)) OVER () AS clusters")
-        .selectExpr(*spreads.columns, f"array_max(transform(clusters, other -> {overlap})) AS overlap")
+        .selectExpr(*spreads.columns, f"array_max(transform(clusters, other -> {term})) AS overlap")
     )
 
 
@@ -106,8 +106,8 @@ def _cluster_shapes(labelled: DataFrame) -> list[dict]:
     shapes = []
     for cluster_id, n, *totals in collect_bounded(sums, MAX_CENTRES, "clusters"):
         x, y, square = (Fraction(int(total), n) for total in totals)
-        variance = float(square - x * x - y * y)
-        shapes.append({"id": cluster_id, "n": n, "x": float(x), "y": float(y), "variance": variance})
+        moments = {"x": float(x), "y": float(y), "variance": float(square - x * x - y * y)}
+        shapes.append({"id": cluster_id, "n": n, **moments})
     return shapes
 
 
@@ -134,13 +134,14 @@ def compare_clusterings(weighted: DataFrame, sets: Mapping[str, Centres]) -> Dat
     ]
     labels = ", ".join(f"max(cluster_id) FILTER (WHERE run = {run})" for run in range(len(names)))
     set_pair = ["set_a", "set_b"]
+    groupings = [set_pair + kept for kept in (["a", "b"], ["a"], ["b"], [])]
     cells_and_margins = (
         assign_runs(weighted, {run: sets[name] for run, name in enumerate(names)})
         .groupBy(*AXES, "weight")
         .agg(F.expr(f"array({labels}) AS labels"))
         .select("*", F.inline(_constant(pairs, "set_a STRING, set_b STRING, run_a INT, run_b INT")))
         .selectExpr(*set_pair, "labels[run_a] AS a", "labels[run_b] AS b", "weight")
-        .groupingSets([set_pair + kept for kept in (["a", "b"], ["a"], ["b"], [])], *set_pair, "a", "b")
+        .groupingSets(groupings, *set_pair, "a", "b")
         .agg(F.expr("cast(sum(weight) AS DECIMAL(19, 0)) * (sum(weight) - 1) AS ordered_pairs"))
     )
     # Pairs of points that share a cluster in both labellings, in a, in b, and all pairs.

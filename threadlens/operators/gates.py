@@ -15,5 +15,5 @@ def require_no_rows(offenders: DataFrame, problem: str) -> None:
     """
     example = offenders.first()
     if example is not None:
-        shown = ", ".join(f"{name}={reprlib.repr(value)}" for name, value in example.asDict().items())
-        raise DataQualityError(f"{problem}: {shown}")
+        fields = (f"{name}={reprlib.repr(value)}" for name, value in example.asDict().items())
+        raise DataQualityError(f"{problem}: {', '.join(fields)}")

@@ -29,8 +29,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """
     most = 2 * shuffle_partitions(rows.sparkSession)
     counts = (
-        rows.selectExpr(f"{_key_hash(keys)} AS key")
-        .sample(_PROBE_FRACTION, seed=0)
+        rows.sample(_PROBE_FRACTION, seed=0)
+        .selectExpr(f"{_key_hash(keys)} AS key")
         .rollup("key")
         .agg(F.expr("count(*) AS hits"))
         .orderBy(F.desc("hits"))

@@ -126,7 +126,8 @@ def _centred_values_and_ranks(cells: DataFrame, score: str) -> DataFrame:
 
 def derive_vocabulary(postings: DataFrame, current: Sequence[str], size: int = 15) -> DataFrame:
     """The tags with the most answered questions, each with its index in the current vocabulary."""
-    counts = cut_lineage(high_scores(postings).groupBy("tag").agg(F.expr("count(*) AS n_questions")))
+    per_tag = high_scores(postings).groupBy("tag")
+    counts = cut_lineage(per_tag.agg(F.expr("count(*) AS n_questions")))
     answered = counts.selectExpr("sum(n_questions)").scalar()
     leaders = counts.where("tag != ''").orderBy(F.desc("n_questions"), "tag").limit(size)
     in_order = "OVER (ORDER BY n_questions DESC, tag)"

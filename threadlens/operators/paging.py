@@ -53,13 +53,12 @@ def _page_whole_threads(pairs: DataFrame, page_size: int) -> DataFrame:
 def _page_sliced_threads(pairs: DataFrame, page_size: int) -> DataFrame:
     """Page distinct pairs that stand for ``copies`` rows each; copies unfold only on their page."""
     first = "(through - copies)"
+    pages = f"sequence({first} div {page_size}, (through - 1) div {page_size})"
     on_page = f"least(through, (page + 1) * {page_size}) - greatest({first}, page * {page_size})"
     repeated = f"array_repeat(struct({_PAIR_ORDER}), int({on_page}))"
     return (
         running_total(pairs, THREAD_KEY, _PAIR_FIELDS, "copies")
-        .selectExpr(
-            "*", f"explode(sequence({first} div {page_size}, (through - 1) div {page_size})) AS page"
-        )
+        .selectExpr("*", f"explode({pages}) AS page")
         .repartition("question_id", "page")
         .groupBy("question_id", "page", "total")
         .agg(F.expr(f"sort_array(flatten(collect_list({repeated}))) AS pairs"))

@@ -62,7 +62,7 @@ def place_on_axis(answered: DataFrame, axis: LanguageAxis, strict: bool = False)
     A question without a language is skipped, or fails if ``strict``.
     """
     if strict:
-        require_no_rows(answered.where("lang_index IS NULL"), "answered question without a language")
+        require_no_rows(answered.where("lang_index IS NULL"), "question without a language")
     return answered.where("lang_index IS NOT NULL").selectExpr(
         "question_id", f"lang_index * {axis.spread} AS x", "high_score AS y"
     )
@@ -111,6 +111,13 @@ def collapse(rows: DataFrame, columns: Sequence[str] = AXES) -> DataFrame:
     return rows.groupBy(*columns).agg(F.expr("count(*) AS weight"))
 
 
+def rows_per_language(indexed: DataFrame, languages: Sequence[str]) -> list[int]:
+    """The number of rows for each ``lang_index`` of the vocabulary, in index order."""
+    known = indexed.where(f"lang_index BETWEEN 0 AND {len(languages) - 1}")
+    counts = dict(known.groupBy("lang_index").count().collect())
+    return [counts.get(index, 0) for index in range(len(languages))]
+
+
 def count_points(answered: DataFrame, expected: int) -> DataFrame:
     """One row that tells how many answered questions give a point, and if that is as expected."""
     return answered.selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.errors import DataQualityError
 from threadlens.functions.languages import suggested_language
-from threadlens.operators.joins import find_hot_keys, salted_join
+from threadlens.operators.joins import find_hot_keys, lookup, salted_join
 from threadlens.operators.parsing import POSTING_COLUMNS, classify_lines
 from threadlens.operators.points import encode_language
 from threadlens.operators.threads import (
@@ -19,6 +19,7 @@ from threadlens.operators.threads import (
     select_answers,
     select_questions,
 )
+from threadlens.runtime import cut_lineage
 
 # Each check: its name, whether it stops a strict run, and, in terms of the counts that
 # ``_counts_per_id`` keeps, the number of offending rows and the least id among them.
@@ -101,20 +102,24 @@ def require_valid_postings(postings: DataFrame, languages: Sequence[str]) -> Non
     """Fail if any fatal check of ``validate_postings`` has rows."""
     failed = validate_postings(postings, languages).where("fatal AND n_rows > 0").collect()
     if failed:
-        raise DataQualityError(
-            "; ".join(f"{row.check_name}: {row.n_rows} rows from id {row.lowest_id}" for row in failed)
-        )
+        findings = (f"{name}: {rows} rows from id {lowest}" for name, _, rows, lowest in failed)
+        raise DataQualityError("; ".join(findings))
 
 
 def repeated_ids(postings: DataFrame) -> DataFrame:
-    """The ids with several rows, and the columns, if any, in which those rows differ."""
+    """The ids with several rows, and the columns, if any, in which those rows differ.
+
+    A first pass over the ids alone finds the few repeated ones, so only their rows are compared.
+    """
+    repeated = cut_lineage(postings.groupBy("id").count().where("count > 1").select("id"))
     differing = ", ".join(
         f"if(min({name}) != max({name}) OR count({name}) NOT IN (0, count(*)), '{name}', NULL)"
         for name in POSTING_COLUMNS
         if name != "id"
     )
     return (
-        postings.groupBy(*POSTING_COLUMNS)
+        lookup(postings, repeated, ["id"], "left_semi")
+        .groupBy(*POSTING_COLUMNS)
         .agg(F.expr("count(*) AS copies"))
         .groupBy("id")
         .agg(
@@ -122,7 +127,6 @@ def repeated_ids(postings: DataFrame) -> DataFrame:
             F.expr("count(*) AS n_versions"),
             F.expr(f"concat_ws(',', {differing}) AS differing"),
         )
-        .where("n_rows > 1")
     )
 
 

@@ -93,4 +93,5 @@ def median_of_cumulated(value: str) -> Column:
 def weighted_medians(weighted: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """The exact median of ``value`` per group, where a row counts ``weight`` times."""
     histogram = weighted.groupBy(*keys, value).agg(F.expr("sum(weight) AS weight"))
-    return cumulate(histogram, keys, value).groupBy(*keys).agg(median_of_cumulated(value).alias(name))
+    groups = cumulate(histogram, keys, value).groupBy(*keys)
+    return groups.agg(median_of_cumulated(value).alias(name))

@@ -1,12 +1,12 @@
 """Check a table of requested runs against the data, and draw their starting centres.
 
 ``scores`` are ``language_scores``, which do not depend on a run's spread, so all runs share them.
+``supply`` is their ``rows_per_language``.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from threadlens.config import DEFAULT_SEED, STRATIFIED_FROM_SPREAD
 from threadlens.operators.gates import require_no_rows
@@ -15,22 +15,25 @@ from threadlens.operators.sampling import draw
 from threadlens.runtime import cut_lineage
 
 
-def check_runs(runs: DataFrame, scores: DataFrame, languages: Sequence[str]) -> DataFrame:
+def check_runs(runs: DataFrame, supply: Sequence[int]) -> DataFrame:
     """Add each run's ``seeding``, the points ``needed`` and ``available``, and its ``verdict``."""
-    count = len(languages)
-    points = dict.fromkeys(range(count), 0) | dict(scores.groupBy("lang_index").count().collect())
     uniform = f"spread < {STRATIFIED_FROM_SPREAD}"
-    flaw = f"CASE WHEN spread <= 0 THEN 'bad_spread' WHEN k <= 0 OR k % {count} != 0 THEN 'bad_k' END"
-    available = f"if({uniform}, {sum(points.values())}L, {min(points.values())}L)"
-    return runs.selectExpr(
+    flaw = f"""
+        CASE WHEN spread <= 0 THEN 'bad_spread'
+             WHEN k <= 0 OR k % {len(supply)} != 0 THEN 'bad_k' END"""
+    measured = runs.selectExpr(
         "*",
         f"if({uniform}, 'uniform', 'stratified') AS seeding",
-        f"if({flaw} IS NULL, if({uniform}, k, k div {count}), NULL) AS needed",
-        f"if({flaw} IS NULL, {available}, NULL) AS available",
-    ).selectExpr("*", f"coalesce({flaw}, if(available < needed, 'too_few_points', 'ok')) AS verdict")
+        f"if({flaw} IS NULL, if({uniform}, k, k div {len(supply)}), NULL) AS needed",
+        f"if({flaw} IS NULL, if({uniform}, {sum(supply)}L, {min(supply)}L), NULL) AS available",
+    )
+    verdict = f"coalesce({flaw}, if(available < needed, 'too_few_points', 'ok'))"
+    return measured.selectExpr("*", f"{verdict} AS verdict")
 
 
-def seed_runs(checked: DataFrame, scores: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+def seed_runs(
+    checked: DataFrame, scores: DataFrame, supply: Sequence[int], seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Exactly ``k`` starting centres for every run whose verdict is 'ok'.
 
     One draw per kind of seeding serves all runs: each takes as many of its first rows as it
@@ -38,12 +41,13 @@ def seed_runs(checked: DataFrame, scores: DataFrame, seed: int = DEFAULT_SEED) -
     """
     valid = checked.where("verdict = 'ok'")
     longest = dict(valid.groupBy("seeding").max("needed").collect())
-    uniform, stratified = (
-        draw(scores, strata, longest.get(seeding, 0), seed).withColumn("seeding", F.lit(seeding))
-        for seeding, strata in (("uniform", []), ("stratified", ["lang_index"]))
+    uniform = draw(scores, longest.get("uniform", 0), seed, [sum(supply)])
+    stratified = draw(scores, longest.get("stratified", 0), seed, supply, "lang_index")
+    draws = uniform.selectExpr("*", "'uniform' AS seeding").union(
+        stratified.selectExpr("*", "'stratified' AS seeding")
     )
     seeds = cut_lineage(
-        lookup(uniform.union(stratified), valid, ["seeding"])
+        lookup(draws, valid, ["seeding"])
         .where("draw_no <= needed")
         .selectExpr(
             "run_name",
@@ -54,6 +58,6 @@ def seed_runs(checked: DataFrame, scores: DataFrame, seed: int = DEFAULT_SEED) -
             "high_score AS cy",
         )
     )
-    drawn = valid.select("run_name", "k").join(seeds.groupBy("run_name").count(), "run_name", "left")
-    require_no_rows(drawn.where("NOT count <=> k"), "run without exactly k starting centres")
+    counted = valid.join(seeds.groupBy("run_name").count(), "run_name", "left")
+    require_no_rows(counted.where("NOT count <=> k"), "run without exactly k starting centres")
     return seeds

@@ -1,34 +1,50 @@
 """Draws of an exact size without replacement.
 
-Rows are ordered by a seeded hash of ``question_id``. Every row has the same chance, and the
-same seed gives the same rows however the table is stored, partitioned or retried.
+Every row gets a ticket from a seeded hash of its ``question_id``, and the lowest tickets win.
+All rows have the same chance, and the same seed gives the same rows however the table is
+stored, partitioned or retried.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from threadlens.config import DEFAULT_SEED, LanguageAxis, Settings
 from threadlens.errors import DataQualityError
-from threadlens.operators.points import decode_language
+from threadlens.functions.scalars import unit_uniform
+from threadlens.operators.points import decode_language, rows_per_language
 from threadlens.operators.ranking import top_per_group
 from threadlens.runtime import cut_lineage
 
 
-def draw(rows: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
-    """Up to ``size`` random rows of each stratum, numbered from 1 in ``draw_no``."""
-    ticketed = rows.selectExpr("*", f"xxhash64({seed}L, question_id) AS ticket")
-    drawn = top_per_group(ticketed, strata, ["ticket", "question_id"], size)
-    return drawn.selectExpr("place AS draw_no", *rows.columns)
+def draw(
+    rows: DataFrame, size: int, seed: int, supply: Sequence[int], stratum: str | None = None
+) -> DataFrame:
+    """``size`` random rows, of each stratum if one is named, numbered from 1 in ``draw_no``.
+
+    ``supply`` holds the number of rows in stratum 0, 1 and so on. It tells how low a ticket must
+    be to stand a chance, so that only a few more than ``size`` rows are sorted. Should that
+    generous estimate ever fall short, all rows are ranked instead.
+    """
+    ticketed = rows.withColumn("ticket", unit_uniform(seed, "question_id"))
+    expected = size + 10 * math.sqrt(size) + 100
+    limits = ", ".join(f"{expected / max(count, 1)}D" for count in supply)
+    promising = ticketed.where(f"ticket <= get(array({limits}), try_cast({stratum or 0} AS INT))")
+    for pool in (promising, ticketed):
+        ranked = top_per_group(pool, [stratum] if stratum else [], ["ticket", "question_id"], size)
+        drawn = cut_lineage(ranked.selectExpr("place AS draw_no", *rows.columns))
+        if drawn.count() == size * len(supply):
+            break
+    return drawn
 
 
 def sample_uniform(points: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` random rows. Fails if there are fewer."""
-    drawn = cut_lineage(draw(points, [], size, seed))
-    found = drawn.count()
-    if found < size:
-        raise DataQualityError(f"cannot draw {size} points from {found}")
-    return drawn
+    supply = points.count()
+    if supply < size:
+        raise DataQualityError(f"cannot draw {size} points from {supply}")
+    return draw(points, size, seed, [supply])
 
 
 def sample_stratified(
@@ -36,12 +52,11 @@ def sample_stratified(
 ) -> DataFrame:
     """Exactly ``size`` random points of every language. Fails, naming them, if some have fewer."""
     pool = decode_language(points, axis).where("lang IS NOT NULL")
-    drawn = cut_lineage(draw(pool, ["lang_index"], size, seed))
-    found = dict.fromkeys(axis.languages, 0) | dict(drawn.groupBy("lang").count().collect())
-    short = [f"{language} has {count}" for language, count in found.items() if count < size]
+    supply = rows_per_language(pool, axis.languages)
+    short = [f"{name} has {count}" for name, count in zip(axis.languages, supply) if count < size]
     if short:
         raise DataQualityError(f"cannot draw {size} points per language: {', '.join(short)}")
-    return drawn
+    return draw(pool, size, seed, supply, "lang_index")
 
 
 def seed_centres(points: DataFrame, settings: Settings) -> DataFrame:

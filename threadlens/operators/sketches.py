@@ -60,11 +60,15 @@ def active_threads(sketches: DataFrame) -> DataFrame:
         .groupBy(F.expr("date_add(day, age) AS day"))
         .agg(
             F.expr("any(age = 0) AS active"),
-            F.expr("hll_sketch_estimate(hll_union_agg(if(age = 0, sketch, NULL), true)) AS threads_day"),
-            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS threads_week"),
+            F.expr("hll_union_agg(if(age = 0, sketch, NULL)) AS own_day"),
+            F.expr("hll_union_agg(sketch) AS week"),
         )
         .where("active")
-        .drop("active")
+        .selectExpr(
+            "day",
+            "hll_sketch_estimate(own_day) AS threads_day",
+            "hll_sketch_estimate(week) AS threads_week",
+        )
     )
 
 

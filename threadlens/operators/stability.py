@@ -56,8 +56,8 @@ def bootstrap_stability(
     everything = weighted.selectExpr("0 AS run", "x", "y", "weight").union(
         resample(weighted, resamples, seed)
     )
-    fits = kmeans.fit_runs(cut_lineage(everything), dict.fromkeys(range(resamples + 1), start), stop)
-    refits = kmeans.final_centres(fits)
+    starts = dict.fromkeys(range(resamples + 1), start)
+    refits = kmeans.final_centres(kmeans.fit_runs(cut_lineage(everything), starts, stop))
     original = refits.pop(0)
     refit_centres = small_table(
         spark,
@@ -79,14 +79,15 @@ def bootstrap_stability(
         )
         .withColumnRenamed("original_id", "cluster_id")
     )
-    return centres_table(spark, original).join(figures, "cluster_id", "left").fillna(0, ["n_points"])
+    per_centre = centres_table(spark, original).join(figures, "cluster_id", "left")
+    return per_centre.fillna(0, ["n_points"])
 
 
 def _best_matches(weighted: DataFrame, original: Centres, refits: dict[int, Centres]) -> DataFrame:
     """For each refit and original cluster, the refit's most similar cluster."""
-    labelled = assign(weighted, original).selectExpr("x", "y", "weight", "cluster_id AS original_id")
+    labelled = assign(weighted, original).withColumnRenamed("cluster_id", "original_id")
     overlaps = (
-        assign_runs(labelled, refits)
+        assign_runs(labelled.drop("distance"), refits)
         .groupBy("run", "original_id", "cluster_id")
         .agg(F.expr("sum(weight) AS shared"))
         .selectExpr(

@@ -18,7 +18,7 @@ from threadlens.runtime import cut_lineage, small_table
 def compare_starts(
     weighted: DataFrame, starts: Mapping[str, Centres], stop: StopRule = StopRule()
 ) -> tuple[DataFrame, dict[str, Centres]]:
-    """Fit prepared points from every named start. Returns a row of figures per fit, and its centres."""
+    """Fit prepared points from every named start; return each fit's figures and its centres."""
     fits = kmeans.fit_runs(weighted, dict(enumerate(starts.values())), stop)
     runs = small_table(
         weighted.sparkSession,
@@ -61,9 +61,10 @@ def spread_sweep(
     ``start`` lies on an axis of ``start_spread`` and is rescaled for every run.
     """
     weighted = prepare_at_spreads(scores, spreads)
+    scales = (Fraction(spread, start_spread) for spread in spreads)
     starts = {
-        run: {key: (int(Fraction(cx * spread, start_spread)), cy) for key, (cx, cy) in start.items()}
-        for run, spread in enumerate(spreads)
+        run: {key: (int(cx * scale), cy) for key, (cx, cy) in start.items()}
+        for run, scale in enumerate(scales)
     }
     fits = kmeans.fit_runs(weighted, starts, stop)
     purity = (

@@ -79,7 +79,8 @@ def bisect(weighted: DataFrame, depth: int = 6, stop: StopRule = StopRule()) ->
         }
         if level == depth or not starts:
             break
-        children = assign_runs(members, kmeans.final_centres(kmeans.fit_runs(members, starts, stop)))
+        fits = kmeans.fit_runs(members, starts, stop)
+        children = assign_runs(members, kmeans.final_centres(fits))
         members = cut_lineage(children.selectExpr("int(cluster_id) AS run", "x", "y", "weight"))
     schema = "node INT, n_points BIGINT, cx BIGINT, cy BIGINT, min_y BIGINT, max_y BIGINT"
     return small_table(weighted.sparkSession, sorted(nodes), schema)

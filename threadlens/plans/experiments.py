@@ -12,7 +12,7 @@ from threadlens.operators.assignment import assign
 from threadlens.operators.centres import MAX_CENTRES, Centres, centres_table
 from threadlens.operators.coresets import summarise
 from threadlens.operators.evaluation import inertia
-from threadlens.operators.points import language_scores
+from threadlens.operators.points import language_scores, rows_per_language
 from threadlens.operators.run_settings import check_runs, seed_runs
 from threadlens.operators.tuning import compare_starts, prepare_at_spreads
 from threadlens.runtime import cached, collect_bounded, cut_lineage, small_table
@@ -35,12 +35,13 @@ def fit_each_setting(
     """
     spark = postings.sparkSession
     with cached(language_scores(postings, languages)) as scores:
-        checked = check_runs(requested, scores, languages).withColumn(
+        supply = rows_per_language(scores, languages)
+        checked = check_runs(requested, supply).withColumn(
             "verdict", F.expr(f"if(verdict = 'ok' AND k > {MAX_CENTRES}, 'k_too_large', verdict)")
         )
         VersionedTable(spark, f"{output}/skipped").write(checked.where("verdict != 'ok'"))
         runs = collect_bounded(checked.where("verdict = 'ok'"), MAX_CENTRES, "runs")
-        seeds = collect_bounded(seed_runs(checked, scores, seed), MAX_CENTRES, "centres in all runs")
+        seeds = collect_bounded(seed_runs(checked, scores, supply, seed), MAX_CENTRES, "centres")
         weighted = prepare_at_spreads(scores, [run.spread for run in runs])
 
     numbers = {run.run_name: number for number, run in enumerate(runs)}
@@ -60,7 +61,8 @@ def fit_each_setting(
         "run_name STRING, cluster_id BIGINT, seed_question_id BIGINT, cx BIGINT, cy BIGINT,"
         " cluster_size BIGINT, rounds INT"
     )
-    return VersionedTable(spark, f"{output}/centres").write(small_table(spark, rows, schema).coalesce(1))
+    centres = small_table(spark, rows, schema)
+    return VersionedTable(spark, f"{output}/centres").write(centres.coalesce(1))
 
 
 def keep_best_start(

@@ -20,7 +20,7 @@ PARTITION_COLUMNS = ("section", "kind")
 
 def route_lines(lines: DataFrame) -> DataFrame:
     """Parse a batch or stream of dump lines and name the section and kind of each."""
-    kind = f"CASE WHEN {IS_QUESTION} THEN 'question' WHEN {IS_ANSWER} THEN 'answer' ELSE 'other' END"
+    kind = f"if({IS_QUESTION}, 'question', if({IS_ANSWER}, 'answer', 'other'))"
     return classify_lines(lines.select("dump_file", "value")).selectExpr(
         "dump_file",
         *POSTING_COLUMNS,

@@ -14,7 +14,7 @@ from threadlens.operators.points import (
     place_on_axis,
     require_point_count,
 )
-from threadlens.operators.threads import IS_PARENTLESS_ANSWER, IS_QUESTION, THREAD_KEY
+from threadlens.operators.threads import IS_ANSWER, IS_PARENTLESS_ANSWER, IS_QUESTION, THREAD_KEY
 from threadlens.runtime import cached
 from threadlens.sources.upserts import UpsertTable
 from threadlens.sources.versions import VersionedTable
@@ -53,12 +53,13 @@ def _rejected_postings(
     postings: DataFrame, answered: DataFrame, languages: Sequence[str]
 ) -> DataFrame:
     """The rows to repair, each with a ``reason``. Unanswered questions are never among them."""
-    parentless = postings.where(IS_PARENTLESS_ANSWER)
-    off_vocabulary = encode_language(postings, languages).where(
-        f"{IS_QUESTION} AND lang_index IS NULL"
+    suspects = encode_language(postings, languages).where(
+        f"({IS_PARENTLESS_ANSWER}) OR ({IS_QUESTION} AND lang_index IS NULL)"
     )
-    lost_ids = answered.where("lang_index IS NULL").selectExpr("question_id AS id")
-    lost = lookup(off_vocabulary, lost_ids, ["id"], "left_semi")
-    return parentless.selectExpr(*POSTING_COLUMNS, "'answer_without_parent' AS reason").union(
-        lost.selectExpr(*POSTING_COLUMNS, "'question_without_language' AS reason")
+    lost = answered.where("lang_index IS NULL").selectExpr("question_id AS id", "true AS lost")
+    reason = f"if({IS_ANSWER}, 'answer_without_parent', 'question_without_language')"
+    return (
+        lookup(suspects, lost, ["id"], "left")
+        .where(f"{IS_ANSWER} OR lost")
+        .selectExpr(*POSTING_COLUMNS, f"{reason} AS reason")
     )

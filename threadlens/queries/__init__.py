@@ -4,3 +4,23 @@ A query that writes tables puts them in a new folder under ``spark.checkpoint.di
 behind it to choose the folder. Where plain SQL can say what a query returns, a DuckDB statement
 stands beside it. It is written for clarity, not for scale, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Query]:
+    """Every query of this package by name: the functions that take ``spark`` and ``data_dir``."""
+    return {
+        name: member
+        for module in pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+        for name, member in vars(importlib.import_module(module.name)).items()
+        if inspect.isfunction(member)
+        and list(inspect.signature(member).parameters) == ["spark", "data_dir"]
+    }

@@ -59,7 +59,8 @@ def compare_clusterings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far 'tiers' and the five 'restart' sets agree on the grouping of the points."""
     data = Dataset(spark, data_dir)
     chosen = data.table("centroids").where("set_name RLIKE '^(tiers|restart_[1-5])$'")
-    return evaluation.compare_clusterings(collapse(data.table("points")), collect_centre_sets(chosen))
+    weighted = collapse(data.table("points"))
+    return evaluation.compare_clusterings(weighted, collect_centre_sets(chosen))
 
 
 COMPARE_CLUSTERINGS_SQL = f"""

@@ -42,7 +42,7 @@ FROM {sql.fit_steps(sql.for_each_run("points", "starts"), "starts")}
 
 
 def kmeans_best_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit from the five 'restart' sets, mark the fit with the least inertia and store its centres."""
+    """Fit from the five 'restart' sets, and mark and store the fit with the least inertia."""
     data = Dataset(spark, data_dir)
     starts = collect_centre_sets(data.table("centroids").where("set_name RLIKE '^restart_[1-5]$'"))
     return keep_best_start(data.table("points"), starts, new_work_folder(spark, "restarts"))

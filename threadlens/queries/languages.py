@@ -30,7 +30,8 @@ def top_questions_per_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_QUESTIONS_PER_LANGUAGE_SQL = f"""
 SELECT lang,
-       row_number() OVER (PARTITION BY lang ORDER BY high_score DESC, question_id)::INTEGER AS place,
+       row_number() OVER (
+           PARTITION BY lang ORDER BY high_score DESC, question_id)::INTEGER AS place,
        question_id, high_score,
        (SELECT first(id ORDER BY score DESC, id) FROM postings
         WHERE posting_type = 2 AND parent_id = question_id) AS best_answer_id

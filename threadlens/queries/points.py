@@ -61,4 +61,5 @@ def seed_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     languages = data.languages()
     with cached(points.language_scores(data.table("postings"), languages)) as scores:
-        return seed_runs(check_runs(data.table("run_settings"), scores, languages), scores)
+        supply = points.rows_per_language(scores, languages)
+        return seed_runs(check_runs(data.table("run_settings"), supply), scores, supply)

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import quality
-from threadlens.operators.points import answered_questions, count_points, language_scores
+from threadlens.operators.points import (
+    answered_questions,
+    count_points,
+    language_scores,
+    rows_per_language,
+)
 from threadlens.operators.run_settings import check_runs
 from threadlens.queries import sql
 from threadlens.sources.dataset import Dataset
@@ -59,7 +64,7 @@ def check_run_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     languages = data.languages()
     scores = language_scores(data.table("postings"), languages)
-    checked = check_runs(data.table("run_settings"), scores, languages)
+    checked = check_runs(data.table("run_settings"), rows_per_language(scores, languages))
     return checked.select("run_name", "seeding", "needed", "available", "verdict")
 
 

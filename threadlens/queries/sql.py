@@ -1,7 +1,8 @@
 """Shared parts of the DuckDB statements. Each constant or function gives a subquery."""
 
 _INTEGER_FIELDS = ", ".join(
-    f"if(regexp_full_match(f[{place}], '[+-]?[0-9]+'), try_cast(f[{place}] AS {kind}), NULL) AS {name}"
+    f"if(regexp_full_match(f[{place}], '[+-]?[0-9]+'), try_cast(f[{place}] AS {kind}), NULL)"
+    f" AS {name}"
     for place, name, kind in (
         (1, "posting_type", "INTEGER"),
         (2, "id", "BIGINT"),

@@ -26,7 +26,8 @@ def cluster_language_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CLUSTER_LANGUAGE_COUNTS_SQL = f"""
 SELECT cluster_id, lang, count(*) AS n_points,
-       row_number() OVER (PARTITION BY cluster_id ORDER BY count(*) DESC, lang_index) = 1 AS dominant
+       row_number() OVER (
+           PARTITION BY cluster_id ORDER BY count(*) DESC, lang_index) = 1 AS dominant
 FROM {_AROUND_COARSE} GROUP BY cluster_id, lang, lang_index
 """
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import thread_stats, threads
-from threadlens.operators.paging import thread_pages
+from threadlens.operators.paging import high_scores_of_pages, thread_pages
 from threadlens.queries import sql
 from threadlens.sources.dataset import Dataset
 
@@ -58,6 +58,16 @@ GROUP BY ALL
 """
 
 
+def high_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each thread's best answer score, taken from its nested pages rather than from postings."""
+    return high_scores_of_pages(group_threads(spark, data_dir))
+
+
+THREAD_HIGH_SCORES_SQL = f"""
+SELECT question_id, tag, high_score FROM {sql.questions()} WHERE high_score IS NOT NULL
+"""
+
+
 def question_high_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every answered question with the score of its best answer, at least 0."""
     return threads.high_scores(Dataset(spark, data_dir).table("postings"))

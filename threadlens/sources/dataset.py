@@ -42,8 +42,8 @@ class Dataset:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, bytes_per_batch: int = 16 << 30) -> DataFrame:
-        """A table as a stream of its files, those that land later included."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        """An existing table as a stream of its files, those that land later included."""
+        reader = self.spark.readStream.schema(self.table(name).schema)
         # As a glob pattern the path may name a single file; a plain path must be a folder.
         pattern = f"{self.folder}/{{{name}.parquet}}"
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)

@@ -7,14 +7,20 @@ class Files:
     """Lists, reads and creates small files under one root. It never replaces or deletes any."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         hadoop_settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(root).getFileSystem(hadoop_settings)
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern, in ascending order."""
-        found = self._system.globStatus(self._path(pattern)) or []
-        return sorted(status.getPath().toString() for status in found)
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's entries in ascending order; none if the folder is missing."""
+        path = self._path(folder)
+        if not self._system.exists(path):
+            return []
+        entries = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._system.listStatus(path))
+        # Joined in the JVM, because fetching entries one by one takes milliseconds each.
+        listing = self._jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
+        return sorted(entry.rpartition("/")[2] for entry in listing.splitlines())
 
     def read_text(self, path: str) -> str:
         """The whole content of a UTF-8 file."""

@@ -11,11 +11,14 @@ def replay(table: DataFrame, order: str, batches: int, folder: str) -> Iterator[
     The ranges hold about equally many rows. After each has landed this yields the stream over
     the folder, for the caller to catch up with.
     """
+    # Quantiles are kept as doubles, which tell large ids apart only by their offset from the least.
+    least = table.selectExpr(f"coalesce(min({order}), 0)").first()[0]
+    offset = f"double({order} - {least}BD)"
     shares = ", ".join(f"{number / batches}D" for number in range(1, batches + 1))
-    ends = table.selectExpr(f"percentile_approx({order}, array({shares}))").first()[0] or [0]
-    bounds = sorted(set(ends[:-1]))
-    lower = ["true", *(f"{order} > {bound}L" for bound in bounds)]
-    upper = [*(f"{order} <= {bound}L" for bound in bounds), "true"]
+    ends = table.selectExpr(f"percentile_approx({offset}, array({shares}))").first()[0] or []
+    bounds = sorted({least + int(end) for end in ends[:-1]})
+    lower = ["true", *(f"{order} > {bound}" for bound in bounds)]
+    upper = [*(f"{order} <= {bound}" for bound in bounds), "true"]
     for above, up_to in zip(lower, upper):
         table.where(f"{above} AND {up_to}").write.parquet(folder, mode="append")
         yield table.sparkSession.readStream.schema(table.schema).parquet(folder)

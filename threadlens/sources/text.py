@@ -12,16 +12,24 @@ def read_dump(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_dump(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """``read_dump`` as a stream that picks up files as they land in a folder."""
-    return _with_file_name(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    return _with_file_name(reader.text(folder))
 
 
 def _with_file_name(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr("_metadata.file_name AS dump_file", "value")
+    """Spark reports the name as part of a URI, in which a plus sign stands for itself."""
+    name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    return lines.selectExpr(f"{name} AS dump_file", "value")
 
 
 def write_dump(lines: DataFrame, folder: str) -> None:
     """Export the column ``value`` as a new folder of headerless text files, one per task."""
-    lines.select("value").write.text(folder)
+    # Readers drop a byte order mark that opens a file, so a line that has one there gets another.
+    # As part of a generator, the test for that runs in the writing task and is never folded away.
+    opens_file = f"monotonically_increasing_id() % {2**33} = 0"
+    guarded = rf"if({opens_file} AND startswith(value, '\uFEFF'), '\uFEFF' || value, value)"
+    text = lines.selectExpr(f"explode(array({guarded})) AS value")
+    text.write.option("maxRecordsPerFile", 0).text(folder)
 
 
 def write_report(lines: DataFrame, path: str) -> str:

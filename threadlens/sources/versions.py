@@ -1,12 +1,12 @@
 """Outputs that are replaced by publishing a new version next to the old ones.
 
-A version is a folder ``v<number>-<attempt>``, and it counts once its marker file exists. Readers
-therefore see the old or the new content but never a half-written one, and a rerun needs to
-delete nothing. Of several attempts at one number, as after a replayed batch, the newest counts.
+A version is a folder ``v<number>-<attempt>``. It counts once an empty file of the same name exists
+in ``_published``. Readers therefore see the old or the new content but never a half-written one,
+and a rerun needs to delete nothing. Of several attempts at one number, as after a replayed batch,
+the newest counts. An output has one writer at a time.
 """
 
 import json
-import re
 import time
 import uuid
 from collections.abc import Iterator, Sequence
@@ -18,9 +18,6 @@ from pyspark.sql.types import StructType
 
 from threadlens.sources.files import Files
 
-_MARKER = "_PUBLISHED"
-_PUBLISHED = re.compile(rf"(?P<folder>.*/v(?P<number>\d+)-[^/]+)/{_MARKER}")
-
 
 class Versions:
     """The published versions under one path."""
@@ -32,9 +29,8 @@ class Versions:
 
     def folders(self, before: int | None = None) -> dict[int, str]:
         """The folder of each published version, oldest first, optionally below a number."""
-        markers = self._files.matching(f"{self.path}/v*/{_MARKER}")
-        matches = filter(None, map(_PUBLISHED.fullmatch, markers))
-        numbered = {int(match["number"]): match["folder"] for match in matches}
+        names = self._files.names_in(f"{self.path}/_published")
+        numbered = {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names}
         return {key: numbered[key] for key in numbered if before is None or key < before}
 
     def latest(self, before: int | None = None) -> str:
@@ -52,9 +48,9 @@ class Versions:
     def publishing(self, number: int | None = None) -> Iterator[str]:
         """Hand out a new folder, and publish it if the ``with`` block ends without an error."""
         number = self.next_number() if number is None else number
-        folder = f"{self.path}/v{number:010d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        yield folder
-        self._files.create_text(f"{folder}/{_MARKER}", "")
+        name = f"v{number:010d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        yield f"{self.path}/{name}"
+        self._files.create_text(f"{self.path}/_published/{name}", "")
 
 
 class VersionedTable(Versions):

@@ -1,4 +1,4 @@
-"""Streaming aggregations whose updated groups are upserted into a stored table."""
+"""Stateful aggregations of postings and changes, each kept current in a stored table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,8 @@ from threadlens.functions.scalars import utc_day
 from threadlens.operators.changes import latest_changes
 from threadlens.operators.threads import IS_ANSWER, IS_QUESTION, THREAD_ID
 from threadlens.sources.upserts import UpsertTable
-from threadlens.streaming.job import BatchwiseJob
+from threadlens.sources.versions import VersionedTable
+from threadlens.streaming.job import BatchwiseJob, add_to_totals
 
 
 class UpsertJob(BatchwiseJob):
@@ -58,26 +59,41 @@ class LatestPostings(UpsertJob):
         return latest_changes(stream)
 
 
-class DailyActivity(UpsertJob):
-    """Changes per UTC day and kind. A late change corrects the day on which it happened."""
+class DailyActivity(BatchwiseJob):
+    """Changes per UTC day and kind. A late change corrects the day on which it happened.
 
-    keys = ("day", "change_kind")
+    Repeats are found by an aggregation, because ``dropDuplicates`` would shuffle every copy of a
+    change to one task. A change is new while the first and last batch that held it are the same.
+    """
+
+    def __init__(self, spark: SparkSession, output: str) -> None:
+        super().__init__(spark, output)
+        self._days = VersionedTable(spark, f"{output}/days")
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        changes = stream.select(
+            "change_id",
+            utc_day("changed_at").alias("day"),
+            "change_kind",
+            "posting_type",
+            F.expr("arrived_at > changed_at + INTERVAL 1 HOUR AS late"),
+        )
         return (
-            stream.select(
-                "change_id",
-                utc_day("changed_at").alias("day"),
-                "change_kind",
-                "posting_type",
-                F.expr("arrived_at > changed_at + INTERVAL 1 HOUR AS late"),
-            )
-            .dropDuplicates(["change_id"])
-            .groupBy(*self.keys)
-            .agg(
-                F.expr("count(*) AS n_changes"),
-                F.expr(f"count_if({IS_QUESTION}) AS n_questions"),
-                F.expr(f"count_if({IS_ANSWER}) AS n_answers"),
-                F.expr("count_if(late) AS n_late"),
-            )
+            changes.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*changes.columns)
+            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .where("is_new")
+        )
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        keys = ["day", "change_kind"]
+        counts = batch.groupBy(*keys).agg(
+            F.expr("count(*) AS n_changes"),
+            F.expr(f"count_if({IS_QUESTION}) AS n_questions"),
+            F.expr(f"count_if({IS_ANSWER}) AS n_answers"),
+            F.expr("count_if(late) AS n_late"),
         )
+        add_to_totals(self._days, counts, keys, number)
+
+    def result(self) -> DataFrame:
+        return self._days.read()

@@ -13,7 +13,7 @@ from threadlens.operators.points import AXES, build_points, collapse
 from threadlens.operators.summary import label_with_language, summarise_clusters
 from threadlens.sources.versions import VersionedTable
 from threadlens.streaming.aggregates import LatestPostings
-from threadlens.streaming.job import BatchwiseJob
+from threadlens.streaming.job import BatchwiseJob, add_to_totals
 
 
 class ClusterTotals(BatchwiseJob):
@@ -27,14 +27,11 @@ class ClusterTotals(BatchwiseJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         labelled = self._labelled.write(assign(batch, self._centres).drop("distance"), number)
-        totals = labelled.groupBy("cluster_id").agg(
+        sums = labelled.groupBy("cluster_id").agg(
             F.expr("count(*) AS n_points"),
             *(exact_sum(axis, weight="1").alias(f"sum_{axis}") for axis in AXES),
         )
-        if number:
-            sums = [F.sum(name).alias(name) for name in totals.columns[1:]]
-            totals = totals.union(self._totals.read(before=number)).groupBy("cluster_id").agg(*sums)
-        self._totals.write(totals, number)
+        add_to_totals(self._totals, sums, ["cluster_id"], number)
 
     def labelled_points(self) -> DataFrame:
         """Every point that has arrived, once, with its ``cluster_id``."""
@@ -59,7 +56,9 @@ class OnlineKMeans(BatchwiseJob):
     The means are kept unrounded, so that small moves add up; ``cx`` and ``cy`` truncate them.
     """
 
-    def __init__(self, spark: SparkSession, output: str, start: Centres, decay: float = 0.9) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, start: Centres, decay: float = 0.9
+    ) -> None:
         if not 0 <= decay <= 1:
             raise SettingsError(f"decay must lie between 0 and 1, got {decay}")
         super().__init__(spark, output)
@@ -124,16 +123,16 @@ class LiveSummary(LatestPostings):
 
     def store(self, batch: DataFrame, number: int) -> None:
         changes = self.table.upsert(batch, number)
-        if number:
-            earlier, weighted = self.table.read(before=number), self._weights.read(before=number)
-        else:
-            earlier, weighted = None, collapse(build_points(self._postings, self._axis))
-        corrections = point_changes(self._postings, changes, self._axis, earlier).selectExpr(
-            "stack(2, old_x, old_y, -1L, x, y, 1L) AS (x, y, weight)"
+        earlier = self.table.read(before=number) if number else None
+        increments = (
+            point_changes(self._postings, changes, self._axis, earlier)
+            .selectExpr("stack(2, old_x, old_y, -1L, x, y, 1L) AS (x, y, weight)")
+            .where("x IS NOT NULL")
         )
-        corrected = weighted.union(corrections).groupBy(*AXES).agg(F.expr("sum(weight) AS weight"))
-        stored = self._weights.write(corrected.where("x IS NOT NULL AND weight > 0"), number)
-        labelled = label_with_language(stored, self._centres, self._axis)
+        if number == 0:
+            increments = increments.union(collapse(build_points(self._postings, self._axis)))
+        weighted = add_to_totals(self._weights, increments, AXES, number).where("weight > 0")
+        labelled = label_with_language(weighted, self._centres, self._axis)
         self._summaries.write(summarise_clusters(labelled), number)
 
     def result(self) -> DataFrame:

@@ -1,12 +1,22 @@
 """What all streaming jobs share: triggers, saved progress and the choice of state store."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from threadlens.runtime import unless_configured
+from threadlens.sources.versions import VersionedTable
+
+# No change is ever too late for these jobs, so their state never expires and belongs on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -28,21 +38,11 @@ class StreamJob(ABC):
         """The job's table as of the last finished batch."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or go on at an interval such as '1 minute'.
-
-        No change is ever too late for these jobs, so their state never expires. Unless the
-        session names a state store, it is kept in RocksDB rather than on the heap.
-        """
+        """Process what has arrived and stop, or go on at an interval such as '1 minute'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).trigger(**trigger)
-        writer = writer.option("checkpointLocation", f"{self.output}/progress")
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
+        with unless_configured(self.spark, _STATE_ON_DISK):
+            return writer.start(checkpointLocation=f"{self.output}/progress")
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, and return the ``result``."""
@@ -67,3 +67,12 @@ class BatchwiseJob(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.transform(stream).writeStream.outputMode("update").foreachBatch(self.store)
+
+
+def add_to_totals(
+    totals: VersionedTable, increments: DataFrame, keys: Sequence[str], number: int
+) -> DataFrame:
+    """Publish batch ``number``'s increments plus the totals before it; return them as read back."""
+    rows = increments.unionByName(totals.read(before=number)) if number else increments
+    sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
+    return totals.write(rows.groupBy(*keys).agg(*sums), number)

@@ -59,7 +59,8 @@ class FirstAnswerWait(UpsertJob):
         questions = (
             creates.where("answer_id IS NULL")
             .groupBy("question_id")
-            .agg(F.expr("min(created) AS asked"), F.expr(f"min(created) + {self._patience}L AS due"))
+            .agg(F.expr("min(created) AS asked"))
+            .selectExpr("*", f"asked + {self._patience}L AS due")
         )
         answers = creates.where("answer_id IS NOT NULL")
         firsts = (
