@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.compare import assert_close, rows
 from tests.sites import INT_MAX, INT_MIN, odd_points
-from threadlens import SettingsError
+from threadlens import DataQualityError, SettingsError
 from threadlens.functions import proximity
 from threadlens.operators.assignment import assign, assign_by_grid, assign_to_table
 from threadlens.operators.centres import centres_table
@@ -67,6 +67,12 @@ def test_an_empty_set_of_centres_is_rejected(spark, points, method):
         method(points([(0, 0)]), centres_table(spark, {}))
 
 
+def test_a_centre_with_two_places_is_rejected(spark, points):
+    mixed_up = centres_table(spark, {3: (0, 0)}).union(centres_table(spark, {3: (0, 1)}))
+    with pytest.raises(DataQualityError, match="centre 3"):
+        assign_to_table(points([(0, 0)]), mixed_up)
+
+
 def test_too_many_centres_for_memory_are_joined_instead(spark, table, monkeypatch):
     draw = random.Random(0)
     centres = {key: (50_000 * draw.randrange(9), draw.randrange(40)) for key in range(200)}

@@ -50,6 +50,11 @@ def test_both_sides_of_an_inner_join_may_be_hot(spark):
         salted_join(left, right, KEY, "left", left_hot, right_hot)
 
 
+def test_keys_that_would_hash_differently_are_rejected(skewed, names):
+    with pytest.raises(TypeError, match="same type"):
+        salted_join(skewed, names.selectExpr("int(key)"), KEY, "left", find_hot_keys(skewed, KEY))
+
+
 @pytest.mark.usefixtures("no_broadcasts")
 def test_salting_evens_out_the_tasks(spark, skewed, names):
     with unless_configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -21,6 +21,7 @@ from threadlens.queries import (
 
 STATEMENTS = {
     jobs.cluster_dump_from_centres: jobs.CLUSTER_DUMP_FROM_CENTRES_SQL,
+    jobs.cluster_report: jobs.FITTED_CLUSTER_REPORT_SQL,
     jobs.build_point_table: jobs.QUESTION_POINTS_SQL,
     jobs.resume_kmeans_fit: jobs.RESUME_KMEANS_FIT_SQL,
     jobs.label_questions_with_clusters: jobs.LABELLED_QUESTIONS_SQL,
@@ -56,6 +57,7 @@ STATEMENTS = {
     languages.question_answer_score_correlation: languages.SCORE_CORRELATION_SQL,
     languages.derive_vocabulary: languages.DERIVE_VOCABULARY_SQL,
     assignment.point_centre_distances: assignment.POINT_CENTRE_DISTANCES_SQL,
+    assignment.squared_distance: assignment.COORDINATE_DISTANCES_SQL,
     assignment.assign_clusters: assignment.ASSIGN_CLUSTERS_SQL,
     assignment.assign_clusters_large_k: assignment.ASSIGN_CLUSTERS_LARGE_K_SQL,
     assignment.cluster_means: assignment.CLUSTER_MEANS_SQL,

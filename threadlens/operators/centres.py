@@ -1,7 +1,9 @@
 """Sets of centres: the small model that every task of a fit receives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from threadlens.errors import DataQualityError
 from threadlens.runtime import collect_bounded, small_table
 
 Place = tuple[int, ...]
@@ -20,8 +22,7 @@ def squared_move(old: Place, new: Place) -> int:
 
 def collect_centres(table: DataFrame) -> Centres:
     """Read a table of ``cluster_id``, ``cx`` and ``cy`` into memory, after checking its size."""
-    rows = collect_bounded(table.select("cluster_id", "cx", "cy"), MAX_CENTRES, "centres")
-    return {cluster_id: (cx, cy) for cluster_id, cx, cy in sorted(rows)}
+    return collect_centre_sets(table.withColumn("set_name", F.lit(""))).get("", {})
 
 
 def collect_centre_sets(table: DataFrame) -> dict[str, Centres]:
@@ -29,7 +30,8 @@ def collect_centre_sets(table: DataFrame) -> dict[str, Centres]:
     columns = table.select("set_name", "cluster_id", "cx", "cy")
     sets: dict[str, Centres] = {}
     for name, cluster_id, cx, cy in sorted(collect_bounded(columns, MAX_CENTRES, "centres")):
-        sets.setdefault(name, {})[cluster_id] = (cx, cy)
+        if sets.setdefault(name, {}).setdefault(cluster_id, (cx, cy)) != (cx, cy):
+            raise DataQualityError(f"centre {cluster_id} has more than one place")
     return sets
 
 

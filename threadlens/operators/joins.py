@@ -58,9 +58,10 @@ def salted_join(
 ) -> DataFrame:
     """An equi-join in which the rows of a hot key are dealt out over all tasks.
 
-    The other side's rows for that key are copied to each of those tasks. The key columns must
-    have the same types on both sides, and only an inner join can have hot keys on the right.
+    The other side's rows for that key are copied to each of those tasks.
     """
+    if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
+        raise TypeError(f"{', '.join(keys)} must have the same type on both sides to hash alike")
     if right_hot and how != "inner":
         raise ValueError("only an inner join can spread hot keys of its right side")
     if not left_hot and not right_hot:

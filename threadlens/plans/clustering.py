@@ -13,6 +13,7 @@ It publishes these outputs in its output folder::
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.config import Settings
+from threadlens.errors import SettingsError
 from threadlens.operators import kmeans
 from threadlens.operators.assignment import assign
 from threadlens.operators.centres import Centres, centres_table, collect_centres
@@ -79,9 +80,11 @@ def cluster_dump(
 
 
 def _check_before_reading(settings: Settings, start: Centres | None) -> None:
-    """Reject a ``k`` that cannot be drawn now, not after the data has been scanned."""
+    """Reject a start that cannot work now, not after the data has been scanned."""
     if start is None:
         settings.centres_per_language()
+    elif not start:
+        raise SettingsError("the set of starting centres is empty")
 
 
 def _one_row_per_centre(seeds: DataFrame, centres: DataFrame, profiles: DataFrame) -> DataFrame:

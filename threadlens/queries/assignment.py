@@ -24,6 +24,19 @@ FROM {sql.for_each_run("points", sql.centres("coarse"))} JOIN {sql.centres("coar
 """
 
 
+def squared_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct coordinate's squared distance to every 'tiers' centre, with its weight."""
+    data = Dataset(spark, data_dir)
+    return centre_distances(collapse(data.table("points")), data.centres("tiers"))
+
+
+COORDINATE_DISTANCES_SQL = f"""
+WITH places AS (SELECT x, y, count(*) AS weight FROM points GROUP BY x, y)
+SELECT x, y, weight, cluster_id, ({sql.SQUARED_DISTANCE})::DOUBLE AS distance
+FROM {sql.for_each_run("places", sql.centres("tiers"))} JOIN {sql.centres("tiers")} USING (run)
+"""
+
+
 def assign_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's nearest 'tiers' centre and its squared distance."""
     data = Dataset(spark, data_dir)

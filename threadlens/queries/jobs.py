@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from threadlens.config import LanguageAxis, Settings
 from threadlens.operators import kmeans
 from threadlens.operators.points import build_points
+from threadlens.operators.summary import report_lines
 from threadlens.plans import point_table
 from threadlens.plans.clustering import cluster_dump, cluster_postings, label_questions
 from threadlens.plans.experiments import fit_each_setting
@@ -58,6 +59,21 @@ FROM model JOIN {sql.summary(sql.nearest("scored", "model"))} USING (cluster_id)
 """
 
 
+def cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text that the main job prints for the typed export, starting from the 'tiers' centres."""
+    data = Dataset(spark, data_dir)
+    output, start = new_work_folder(spark, "clusters"), data.centres("tiers")
+    summary = cluster_postings(data.table("postings"), output, Settings(data.axis()), start=start)
+    return report_lines(summary)
+
+
+FITTED_CLUSTER_REPORT_SQL = f"""
+WITH scored AS MATERIALIZED {sql.question_points()},
+model AS MATERIALIZED {sql.fitted_from("scored", "tiers")}
+SELECT * FROM {sql.report(sql.nearest("scored", "model"))}
+"""
+
+
 def cluster_each_setting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every valid row of ``run_settings``; the others are recorded and skipped."""
     data = Dataset(spark, data_dir)

@@ -135,3 +135,15 @@ def summary(labelled: str) -> str:
            row_number() OVER (ORDER BY trunc(median(y)), cluster_id)::INTEGER AS position
     FROM (SELECT *, count(*) OVER (PARTITION BY cluster_id, lang) AS peers FROM {labelled})
     GROUP BY cluster_id)"""
+
+
+def report(labelled: str) -> str:
+    """The numbered lines of the text report on such points."""
+    return f"""(
+    SELECT 1 AS line_no, 'Resulting clusters:' AS line
+    UNION ALL SELECT 2, '  Score  Dominant language (%percent)  Questions'
+    UNION ALL SELECT 3, repeat('=', 48)
+    UNION ALL
+    SELECT position + 3,
+           printf('%7d  %-17s (%-5.1f%%)      %7d', median_score, lang, lang_percent, cluster_size)
+    FROM {summary(labelled)})"""

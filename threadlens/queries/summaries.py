@@ -92,12 +92,4 @@ def cluster_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines
 
 
-CLUSTER_REPORT_TEXT_SQL = f"""
-SELECT 1 AS line_no, 'Resulting clusters:' AS line
-UNION ALL SELECT 2, '  Score  Dominant language (%percent)  Questions'
-UNION ALL SELECT 3, repeat('=', 48)
-UNION ALL
-SELECT position + 3,
-       printf('%7d  %-17s (%-5.1f%%)      %7d', median_score, lang, lang_percent, cluster_size)
-FROM {sql.summary(_AROUND_TIERS)}
-"""
+CLUSTER_REPORT_TEXT_SQL = f"SELECT * FROM {sql.report(_AROUND_TIERS)}"

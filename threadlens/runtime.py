@@ -18,9 +18,12 @@ SESSION_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def session_builder(app_name: str = "threadlens") -> SparkSession.Builder:
     """A builder with the library's defaults. Master and sizing are left to the caller."""
@@ -78,8 +81,12 @@ def write_through(table: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``table`` for the length of a ``with`` block."""
-    table.persist()
+    """Cache ``table`` for the length of a ``with`` block, in partitions sized to its data.
+
+    Lineage is kept, so partitions that are lost with an executor are computed again.
+    """
+    with unless_configured(table.sparkSession, _ADAPTIVE_CACHE):
+        table.persist()
     try:
         yield table
     finally:

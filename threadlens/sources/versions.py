@@ -29,7 +29,7 @@ class Versions:
 
     def folders(self, before: int | None = None) -> dict[int, str]:
         """The folder of each published version, oldest first, optionally below a number."""
-        names = self._files.names_in(f"{self.path}/_published")
+        names = [name for name in self._files.names_in(f"{self.path}/_published") if name[0] == "v"]
         numbered = {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names}
         return {key: numbered[key] for key in numbered if before is None or key < before}
 
