@@ -35,7 +35,7 @@ def score_mixtures(scores: DataFrame, languages: Sequence[str]) -> DataFrame:
     The log likelihood is then taken over the true scores.
     """
     histogram = cut_lineage(collapse(scores, ["lang_index", "high_score"]))
-    models = (
+    one_model_per_language = (
         histogram.groupBy("lang_index", F.expr(f"floor(log1p(high_score) * {_BUCKETS_PER_LOG})"))
         .agg(F.expr("sum(weight) AS n"), F.expr("sum(double(high_score) * weight) AS mass"))
         .selectExpr("lang_index", "mass / n AS score", "n")
@@ -45,7 +45,7 @@ def score_mixtures(scores: DataFrame, languages: Sequence[str]) -> DataFrame:
     log_term = "ln(share) - high_score * log1p(1 / mean) - log1p(mean)"
     log_sum = "array_max(terms) + ln(aggregate(terms, 0D, (s, t) -> s + exp(t - array_max(terms))))"
     components = (
-        histogram.join(models, "lang_index")
+        histogram.join(F.broadcast(one_model_per_language), "lang_index")
         .selectExpr("*", f"zip_with(weights, means, (share, mean) -> {log_term}) AS terms")
         .groupBy("lang_index", "weights", "means")
         .agg(

@@ -58,18 +58,19 @@ def salted_join(
 ) -> DataFrame:
     """An equi-join in which the rows of a hot key are dealt out over all tasks.
 
-    The other side's rows for that key are copied to each of those tasks.
+    The other side's rows for that key are copied to each of those tasks. Neither side is ever
+    broadcast: repeated rows compress so well that a huge table can look small to the planner.
     """
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError(f"{', '.join(keys)} must have the same type on both sides to hash alike")
     if right_hot and how != "inner":
         raise ValueError("only an inner join can spread hot keys of its right side")
-    if not left_hot and not right_hot:
-        return left.join(right, list(keys), how)
-    right_hot -= left_hot
-    left = _with_salt(left, keys, dealt=left_hot, copied=right_hot)
-    right = _with_salt(right, keys, dealt=right_hot, copied=left_hot)
-    return left.join(right, [*keys, "salt"], how).drop("salt")
+    if left_hot or right_hot:
+        right_hot -= left_hot
+        left = _with_salt(left, keys, dealt=left_hot, copied=right_hot)
+        right = _with_salt(right, keys, dealt=right_hot, copied=left_hot)
+        keys = [*keys, "salt"]
+    return left.join(right.hint("merge"), list(keys), how).drop("salt")
 
 
 def _with_salt(rows: DataFrame, keys: Sequence[str], dealt: HotKeys, copied: HotKeys) -> DataFrame:

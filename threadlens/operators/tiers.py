@@ -34,12 +34,12 @@ def optimal_tiers(scores: DataFrame, languages: Sequence[str], fan_out: int = 24
     for level in range(int(math.log(longest, fan_out)), 0, -1):
         candidates = _candidate_cuts(prefixes, fan_out**level, solved, fan_out)
         solved = cut_lineage(_best_cuts(candidates, ["lang_index", "first"]))
-    cuts = _best_cuts(_candidate_cuts(prefixes, 1, solved, fan_out), ["lang_index"])
+    one_per_language = _best_cuts(_candidate_cuts(prefixes, 1, solved, fan_out), ["lang_index"])
 
     # A language with fewer than three distinct scores has no cuts, and a tier per score.
     tier = "coalesce(int(place_through > first) + int(place_through > second), place_through - 1)"
     tiers = (
-        prefixes.join(cuts, "lang_index", "left")
+        prefixes.join(F.broadcast(one_per_language), "lang_index", "left")
         .groupBy("lang_index", F.expr(f"int({tier}) AS tier"))
         .agg(
             F.expr("min(high_score) AS min_score"),

@@ -56,9 +56,8 @@ def assign_clusters_large_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ASSIGN_CLUSTERS_LARGE_K_SQL = f"""
-WITH places AS (SELECT min(question_id) AS question_id, x, y FROM points GROUP BY x, y)
-SELECT points.question_id, cluster_id, distance::DOUBLE AS distance
-FROM points JOIN {sql.nearest("places", sql.centres("fine"))} USING (x, y)
+SELECT question_id, cluster_id, distance::DOUBLE AS distance
+FROM {sql.nearest("points", sql.centres("fine"))}
 """
 
 

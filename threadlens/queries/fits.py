@@ -135,7 +135,7 @@ KMEDIANS_FIT_SQL = f"""
 WITH starts AS {sql.centres("tiers")}, copies AS {sql.for_each_run("points", "starts")},
 model AS MATERIALIZED {sql.fitted("copies", "starts", medians=True)}
 SELECT cluster_id, cx, cy, count(question_id) AS n_points, rounds
-FROM model LEFT JOIN {sql.nearest_in_run("copies", "model", "abs(x - cx) + abs(y - cy)")}
+FROM model LEFT JOIN {sql.nearest_in_run("copies", "model", sql.MANHATTAN_DISTANCE)}
 USING (cluster_id, cx, cy, rounds) GROUP BY ALL
 """
 

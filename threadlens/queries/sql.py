@@ -45,6 +45,7 @@ MERGED_POSTINGS = f"""(
 POINTS_WITH_LANGUAGE = "(SELECT * FROM points JOIN languages ON lang_index = x // 50000)"
 
 SQUARED_DISTANCE = "(x - cx)::HUGEINT * (x - cx) + (y - cy)::HUGEINT * (y - cy)"
+MANHATTAN_DISTANCE = "abs(x - cx) + abs(y - cy)"
 
 
 def questions(postings: str = "postings") -> str:
@@ -78,8 +79,12 @@ def for_each_run(points: str, runs: str) -> str:
 def nearest_in_run(points: str, runs: str, distance: str = SQUARED_DISTANCE) -> str:
     """Points that carry a ``run``, each with that run's nearest centre and the distance to it."""
     return f"""(
-    SELECT *, {distance} AS distance FROM {points} JOIN {runs} USING (run)
-    QUALIFY row_number() OVER (PARTITION BY run, question_id ORDER BY distance, cluster_id) = 1)"""
+    WITH placed AS (FROM {points})
+    SELECT * FROM placed JOIN (
+        SELECT *, {distance} AS distance
+        FROM (SELECT DISTINCT run, x, y FROM placed) JOIN {runs} USING (run)
+        QUALIFY row_number() OVER (PARTITION BY run, x, y ORDER BY distance, cluster_id) = 1
+    ) USING (run, x, y))"""
 
 
 def nearest(points: str, runs: str) -> str:
@@ -89,7 +94,7 @@ def nearest(points: str, runs: str) -> str:
 
 def fit_steps(points: str, starts: str, medians: bool = False) -> str:
     """Every iteration of a fit per ``run``, with the default threshold and limit."""
-    distance = "abs(x - cx) + abs(y - cy)" if medians else SQUARED_DISTANCE
+    distance = MANHATTAN_DISTANCE if medians else SQUARED_DISTANCE
     new_x, new_y = (f"trunc(median({a}))" if medians else f"sum({a}) // count(*)" for a in "xy")
     return f"""(
     WITH RECURSIVE members AS MATERIALIZED (SELECT run, question_id, x, y FROM {points}),
@@ -103,10 +108,7 @@ def fit_steps(points: str, starts: str, medians: bool = False) -> str:
         FROM (SELECT *, coalesce(new_x, cx)::BIGINT AS x, coalesce(new_y, cy)::BIGINT AS y
               FROM steps LEFT JOIN (
                   SELECT run, cluster_id, {new_x} AS new_x, {new_y} AS new_y
-                  FROM members JOIN (
-                      SELECT run, x, y, arg_min(cluster_id, ({distance}, cluster_id)) AS cluster_id
-                      FROM (SELECT DISTINCT run, x, y FROM members) JOIN steps USING (run)
-                      GROUP BY ALL) USING (run, x, y)
+                  FROM {nearest_in_run("members", "steps", distance)}
                   GROUP BY ALL) USING (run, cluster_id)
               WHERE shift >= 20 AND iteration < 120))
     SELECT * FROM steps WHERE iteration > 0)"""
