@@ -2,14 +2,16 @@
 
 import random
 import statistics
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import final_plan, rows
 from tests.sites import INT_MAX, INT_MIN
 from threadlens.operators.joins import find_hot_keys, is_hot, lookup, salted_join
 from threadlens.operators.ranking import running_total, top_per_group, weighted_medians
-from threadlens.runtime import small_table, unless_configured
+from threadlens.runtime import cut_lineage, small_table, unless_configured
 
 KEY = ["key"]
 
@@ -26,6 +28,12 @@ def names(spark):
     return spark.range(0, 30_000, 7).selectExpr("id AS key", "-id AS name")
 
 
+@pytest.fixture
+def fixed_partitions(spark):
+    with unless_configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 def test_only_heavy_keys_count_as_hot(skewed, names):
     hot_rows = skewed.where(is_hot(KEY, find_hot_keys(skewed, KEY)))
     assert rows(hot_rows.select("key").distinct()) == [(7,), (None,)]
@@ -55,12 +63,25 @@ def test_keys_that_would_hash_differently_are_rejected(skewed, names):
         salted_join(skewed, names.selectExpr("int(key)"), KEY, "left", find_hot_keys(skewed, KEY))
 
 
-@pytest.mark.usefixtures("no_broadcasts")
-def test_salting_evens_out_the_tasks(spark, skewed, names):
-    with unless_configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        tasks = lookup(skewed, names, KEY, "left").selectExpr("spark_partition_id() AS task")
-        loads = [load for _, load in tasks.groupBy("task").count().collect()]
-    assert max(loads) < sum(loads) / 3
+@pytest.mark.parametrize("payload", ["id", "0"], ids=["distinct rows", "exact copies"])
+@pytest.mark.usefixtures("no_broadcasts", "fixed_partitions")
+def test_salting_evens_out_the_tasks(spark, names, payload):
+    one_key = spark.range(0, 30_000, 1, 1).selectExpr("7L AS key", f"{payload} AS payload")
+    tasks = lookup(one_key, names, KEY, "left").selectExpr("*", "spark_partition_id() AS task")
+    loads = Counter(row.task for row in tasks.collect())
+    assert loads.total() == 30_000 and max(loads.values()) < 30_000 / 4
+
+
+@pytest.mark.usefixtures("fixed_partitions")
+def test_a_task_deals_the_same_way_whatever_the_order_of_its_rows(skewed, names):
+    hot = find_hot_keys(skewed, KEY)
+
+    def placement(order):
+        reordered = cut_lineage(skewed.sortWithinPartitions(order))
+        joined = salted_join(reordered, names, KEY, "left", hot)
+        return rows(joined.selectExpr("*", "spark_partition_id()"))
+
+    assert placement(F.asc("payload")) == placement(F.desc("payload"))
 
 
 def test_a_lookup_broadcasts_only_what_it_counted_small(skewed, names, no_broadcasts, monkeypatch):
@@ -70,13 +91,13 @@ def test_a_lookup_broadcasts_only_what_it_counted_small(skewed, names, no_broadc
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.usefixtures("fixed_partitions")
 def test_running_totals_continue_across_slices(spark, keys):
     amounts = spark.range(5000).selectExpr("int(id % 10 = 0) AS key", "-id AS at", "id % 4 AS n")
     group = "PARTITION BY key" if keys else ""
     through, total = f"sum(n) OVER ({group} ORDER BY at)", f"sum(n) OVER ({group})"
     expected = amounts.selectExpr("*", through, total)
-    with unless_configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert rows(running_total(amounts, keys, ["at"], "n")) == rows(expected)
+    assert rows(running_total(amounts, keys, ["at"], "n")) == rows(expected)
 
 
 @pytest.mark.parametrize("size", [0, 3, 1500])

@@ -6,6 +6,7 @@ import pytest
 
 from tests.compare import final_plan
 from threadlens import LanguageAxis
+from threadlens.operators import kmeans
 from threadlens.operators.points import build_points
 from threadlens.queries import assignment, dumps, evaluation, languages, quality, summaries, threads
 from threadlens.sources.dataset import Dataset
@@ -51,6 +52,12 @@ def test_branches_share_their_scans(spark, small_site, query, scans):
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
+def test_a_fit_never_goes_back_to_its_input(spark, small_site):
+    weighted = kmeans.prepare(Dataset(spark, small_site).table("points"))
+    lineage = weighted.rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage and "FileScanRDD" not in lineage
+
+
 def test_lines_are_split_once(spark, small_site):
     assert final_plan(dumps.parse_postings(spark, small_site)).count("split(") == 1
 
@@ -66,4 +73,4 @@ def test_top_rows_are_trimmed_before_the_shuffle(spark, odd_site, query):
     "query", [threads.join_answers, threads.accepted_versus_best, quality.orphan_answers]
 )
 def test_joins_of_answer_rows_are_salted(spark, medium_site, query):
-    assert re.search(r"hashpartitioning\(\S+, salt", final_plan(query(spark, medium_site)))
+    assert re.search(r"hashpartitioning\(\S+, \w+_salt", final_plan(query(spark, medium_site)))

@@ -1,5 +1,6 @@
-"""Joins that stay balanced when one key holds a large share of all rows."""
+"""Joins that stay balanced when one key, or one repeated row, holds a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,12 +14,15 @@ MAX_BROADCAST_ROWS = 2_000_000
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 3
 
-# Hot keys are kept as 64-bit hashes, so that keys of any type and width look alike.
-HotKeys = frozenset[int]
+# A hot key is cut into pieces this much smaller than a partition, so that collisions even out.
+_SALTS_PER_PARTITION = 16
 
+# The number of salts for each hot key, heaviest first. Keys of any type are kept as 64-bit hashes.
+HotKeys = dict[int, int]
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
+
+def _hash(columns: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(columns)})"
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -27,25 +31,26 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     There can be at most twice as many as partitions. They are estimated from a small probe of
     the key columns, which decides how work is spread and never what a join returns.
     """
-    most = 2 * shuffle_partitions(rows.sparkSession)
+    partitions = shuffle_partitions(rows.sparkSession)
     counts = (
         rows.sample(_PROBE_FRACTION, seed=0)
-        .selectExpr(f"{_key_hash(keys)} AS key")
+        .selectExpr(f"{_hash(keys)} AS key")
         .rollup("key")
         .agg(F.expr("count(*) AS hits"))
         .orderBy(F.desc("hits"))
-        .take(most + 1)
+        .take(2 * partitions + 1)
     )
-    probed = max((row.hits for row in counts), default=0)
-    enough = max(probed / most, _MIN_PROBE_HITS)
-    return frozenset(row.key for row in counts if row.key is not None and row.hits >= enough)
+    per_partition = max((row.hits for row in counts), default=0) / partitions
+    return {
+        row.key: math.ceil(row.hits / per_partition * _SALTS_PER_PARTITION)
+        for row in counts
+        if row.key is not None and row.hits >= max(per_partition / 2, _MIN_PROBE_HITS)
+    }
 
 
 def is_hot(keys: Sequence[str], hot: HotKeys) -> str:
     """A SQL condition that holds for the rows of the given hot keys."""
-    if not hot:
-        return "false"
-    return f"{_key_hash(keys)} IN ({', '.join(f'{key}L' for key in sorted(hot))})"
+    return f"{_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
 
 
 def salted_join(
@@ -54,9 +59,9 @@ def salted_join(
     keys: Sequence[str],
     how: str,
     left_hot: HotKeys,
-    right_hot: HotKeys = frozenset(),
+    right_hot: HotKeys | None = None,
 ) -> DataFrame:
-    """An equi-join in which the rows of a hot key are dealt out over all tasks.
+    """An equi-join in which the rows of a hot key are dealt out over many tasks.
 
     The other side's rows for that key are copied to each of those tasks. Neither side is ever
     broadcast: repeated rows compress so well that a huge table can look small to the planner.
@@ -65,24 +70,31 @@ def salted_join(
         raise TypeError(f"{', '.join(keys)} must have the same type on both sides to hash alike")
     if right_hot and how != "inner":
         raise ValueError("only an inner join can spread hot keys of its right side")
-    if left_hot or right_hot:
-        right_hot -= left_hot
-        left = _with_salt(left, keys, dealt=left_hot, copied=right_hot)
-        right = _with_salt(right, keys, dealt=right_hot, copied=left_hot)
-        keys = [*keys, "salt"]
-    return left.join(right.hint("merge"), list(keys), how).drop("salt")
-
-
-def _with_salt(rows: DataFrame, keys: Sequence[str], dealt: HotKeys, copied: HotKeys) -> DataFrame:
-    """Salt by content and input partition: that parts even exact copies, and repeats on retry."""
-    salts = shuffle_partitions(rows.sparkSession)
-    dealt_salt = f"pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), {salts})"
-    salt = f"if({is_hot(keys, dealt)}, {dealt_salt}, 0)"
-    if not copied:
-        return rows.selectExpr("*", f"{salt} AS salt")
-    return rows.selectExpr("*", f"{salt} AS own_salt").selectExpr(
-        *rows.columns,
-        f"explode(if({is_hot(keys, copied)}, sequence(0, {salts - 1}), array(own_salt))) AS salt",
+    salts = []
+    if left_hot:
+        left, right = _salt(left, right, keys, left_hot, "left_salt")
+        salts.append("left_salt")
+    if right_hot:
+        right, left = _salt(right, left, keys, right_hot, "right_salt")
+        salts.append("right_salt")
+    return left.join(right.hint("merge"), [*keys, *salts], how).drop(*salts)
+
+
+def _salt(
+    dealt: DataFrame, copied: DataFrame, keys: Sequence[str], hot: HotKeys, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give the rows of one side their key's salts in turn, and the other side's rows all of them.
+
+    Taking turns parts even exact copies. Each task first orders its hot rows by content, so that
+    it deals the same way when it is retried and receives them in another order.
+    """
+    entries = ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
+    count = f"if({is_hot(keys, hot)}, map({entries})[{_hash(keys)}], 1)"
+    content = F.expr(f"if({is_hot(keys, hot)}, {_hash(dealt.columns)}, 0)")
+    in_turn = f"int(monotonically_increasing_id() % {count})"
+    return (
+        dealt.sortWithinPartitions(content).selectExpr("*", f"{in_turn} AS {name}"),
+        copied.selectExpr("*", f"explode(sequence(0, {count} - 1)) AS {name}"),
     )
 
 
