@@ -78,7 +78,9 @@ def test_first_answer_wait(spark, delivery, output):
     delivery("posting_feed").check(job, streams.FIRST_ANSWER_WAIT_SQL)
 
 
-def test_live_summary(delivery, output):
+@pytest.mark.parametrize("large_batches", [False, True])
+def test_live_summary(delivery, output, monkeypatch, large_batches):
+    monkeypatch.setattr("threadlens.operators.changes.fits_broadcast", lambda _: not large_batches)
     feed = delivery("posting_feed")
     data = feed.data
     job = partial(LiveSummary, data.table("postings"), output, data.centres("tiers"), data.axis())

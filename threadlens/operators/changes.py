@@ -10,7 +10,7 @@ from threadlens.config import LanguageAxis
 from threadlens.functions.languages import language_of_rank
 from threadlens.operators.assignment import assign
 from threadlens.operators.centres import Centres
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import fits_broadcast, lookup
 from threadlens.operators.parsing import POSTING_COLUMNS
 from threadlens.operators.points import collapse, thread_evidence
 from threadlens.operators.threads import THREAD_ID
@@ -46,13 +46,13 @@ def points_before_and_after(
 
     A side is null where the question has no point. One aggregation computes both sides.
     """
-    replaced = changes.selectExpr("id", "true AS replaced")
-    stored = lookup(postings, replaced, ["id"], "left").selectExpr(
-        *POSTING_COLUMNS, "true AS in_old", "replaced IS NULL AS in_new"
-    )
-    arriving = _live(changes).selectExpr("*", "false AS in_old", "true AS in_new")
+    evidence = ("question_id", "tag_rank", "floored_score")
+    stored = thread_evidence(postings, axis.languages).select("id", *evidence)
+    marked = lookup(stored, changes.selectExpr("id", "true AS replaced"), ["id"], "left")
+    arriving = thread_evidence(_live(changes), axis.languages)
     threads = (
-        thread_evidence(stored.union(arriving), axis.languages)
+        marked.selectExpr(*evidence, "true AS in_old", "replaced IS NULL AS in_new")
+        .union(arriving.selectExpr(*evidence, "false AS in_old", "true AS in_new"))
         .groupBy("question_id")
         .agg(
             F.expr("min(tag_rank) FILTER (WHERE in_old) AS old_rank"),
@@ -75,32 +75,45 @@ def points_before_and_after(
 def point_changes(
     postings: DataFrame, changes: DataFrame, axis: LanguageAxis, earlier: DataFrame | None = None
 ) -> DataFrame:
-    """The points that ``changes`` add, remove or move. Only touched threads are recomputed.
+    """The points that ``changes`` add, remove or move.
 
-    A change touches the thread that its posting leaves and the one that it joins. ``earlier``
-    holds changes that came before these but are not yet part of ``postings``.
+    ``earlier`` holds changes that came before these but are not yet part of ``postings``. While
+    the changed ids can be broadcast, only the threads that they touch are shuffled. Beyond that,
+    picking those threads out would take more shuffles than recomputing all of them.
     """
-
-    def current_rows(wanted: DataFrame) -> DataFrame:
-        def matching(rows: DataFrame) -> DataFrame:
-            keyed = rows.selectExpr("*", f"{THREAD_ID} AS question_id")
-            return lookup(keyed, wanted, wanted.columns, "left_semi").drop("question_id")
-
-        if earlier is None:
-            return matching(postings).select(*POSTING_COLUMNS)
-        still_stored = lookup(matching(postings), earlier.select("id"), ["id"], "left_anti")
-        return still_stored.select(*POSTING_COLUMNS).unionByName(matching(_live(earlier)))
-
-    old_and_new = current_rows(changes.select("id")).unionByName(_live(changes))
-    touched = cut_lineage(old_and_new.selectExpr(f"{THREAD_ID} AS question_id").dropna().distinct())
+    if fits_broadcast(changes):
+        current = _touched_threads(postings, changes, earlier)
+    else:
+        current = postings if earlier is None else apply_changes(postings, earlier)
     kind = "CASE WHEN old_x IS NULL THEN 'added' WHEN x IS NULL THEN 'removed' ELSE 'moved' END"
     return (
-        points_before_and_after(current_rows(touched), changes, axis)
+        points_before_and_after(current, changes, axis)
         .where("NOT (old_x <=> x AND old_y <=> y)")
         .selectExpr("question_id", f"{kind} AS change", *BOTH_POINTS)
     )
 
 
+def _touched_threads(
+    postings: DataFrame, changes: DataFrame, earlier: DataFrame | None
+) -> DataFrame:
+    """All current rows of the threads that a changed posting leaves or joins."""
+
+    def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        keyed = rows.selectExpr("*", f"{THREAD_ID} AS question_id")
+        return lookup(keyed, wanted, wanted.columns, "left_semi").select(*POSTING_COLUMNS)
+
+    def current_rows(wanted: DataFrame) -> DataFrame:
+        stored = matching(postings, wanted)
+        if earlier is None:
+            return stored
+        unchanged = lookup(stored, earlier.select("id"), ["id"], "left_anti")
+        return unchanged.unionByName(matching(_live(earlier), wanted))
+
+    old_and_new = current_rows(changes.select("id")).unionByName(_live(changes))
+    threads = old_and_new.selectExpr(f"{THREAD_ID} AS question_id").dropna().distinct()
+    return current_rows(cut_lineage(threads))
+
+
 def cluster_migration(before_and_after: DataFrame, centres: Centres) -> DataFrame:
     """Count questions by their cluster before and after; null stands for having no point."""
     moves = collapse(before_and_after, BOTH_POINTS).selectExpr(

@@ -98,11 +98,16 @@ def _salt(
     )
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Count whether a narrow table is small enough to send to every executor."""
+    return table.count() <= MAX_BROADCAST_ROWS
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a narrow ``table``: broadcast if it is counted small, salted otherwise.
 
     ``table`` should be stored, cached or checkpointed, so that counting it is cheap.
     """
-    if table.count() <= MAX_BROADCAST_ROWS:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, how, find_hot_keys(rows, keys))
