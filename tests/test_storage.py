@@ -70,17 +70,22 @@ def test_a_bounded_fetch_fails_rather_than_cuts(spark):
         collect_bounded(spark.range(5), 4, "rows")
 
 
-def stand_in_session(master, settings, chosen):
+def stand_in_session(master, settings, chosen, in_use=None):
     context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+        master=master, getCheckpointDir=lambda: in_use, setCheckpointDir=chosen.append
     )
     return SimpleNamespace(sparkContext=context, conf=settings)
 
 
-def test_scratch_space_is_the_folder_that_the_cluster_names():
+@pytest.mark.parametrize(
+    ("in_use", "redirected"),
+    [(None, True), ("file:/local/disk", True), ("hdfs://cluster/scratch/some-run", False)],
+)
+def test_scratch_space_is_the_folder_that_the_cluster_names(in_use, redirected):
     chosen = []
-    session = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///scratch"}, chosen)
-    assert [shared_folder(session)] == chosen == ["hdfs:///scratch"]
+    session = stand_in_session("yarn", {"spark.checkpoint.dir": "hdfs:///scratch"}, chosen, in_use)
+    assert shared_folder(session) == "hdfs:///scratch"
+    assert chosen == (["hdfs:///scratch"] if redirected else [])
 
 
 def test_only_a_local_session_falls_back_to_a_temporary_folder():

@@ -32,6 +32,15 @@ class Model(NamedTuple):
     places: np.ndarray
 
 
+class Search(NamedTuple):
+    """What a task looks for. ``by`` names the column that ties each row to one run, if any."""
+
+    models: Sequence[Model]
+    axes: Sequence[str]
+    by: str | None
+    metric: int
+
+
 def nearest(points: np.ndarray, centres: np.ndarray, metric: int) -> np.ndarray:
     """The position of each point's nearest centre; ties go to the first. Rows are axes.
 
@@ -82,36 +91,38 @@ def _compare_all(points: np.ndarray, centres: np.ndarray, metric: int) -> np.nda
 
 
 def _matches(
-    batches: Iterable[pa.RecordBatch], models: Sequence[Model], axes: Sequence[str], metric: int
+    search: Search, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[Model, pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Yield each model with its rows of a batch, their coordinates and their nearest centres."""
     for batch in batches:
-        runs = batch["run"].to_numpy() if "run" in batch.schema.names else None
-        for model in models:
-            rows = batch if runs is None else batch.filter(runs == model.run)
+        for model in search.models:
+            rows = batch.filter(batch[search.by].to_numpy() == model.run) if search.by else batch
             if rows.num_rows:
-                points = np.array([rows[axis].to_numpy() for axis in axes], dtype=np.int64)
-                yield model, rows, points, nearest(points, model.places, metric)
+                points = np.array([rows[axis].to_numpy() for axis in search.axes], dtype=np.int64)
+                yield model, rows, points, nearest(points, model.places, search.metric)
 
 
 def label_batches(
-    batches: Iterable[pa.RecordBatch], models: Sequence[Model], axes: Sequence[str], metric: int
+    search: Search, added: Sequence[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Append ``run`` (unless present), ``cluster_id`` and ``distance`` to every row."""
-    for model, rows, points, found in _matches(batches, models, axes, metric):
-        if "run" not in rows.schema.names:
-            rows = rows.append_column("run", pa.array(np.full(len(found), model.run, np.int32)))
+    """Append to every row those of ``run``, ``cluster_id`` and ``distance`` that are ``added``."""
+    for model, rows, points, found in _matches(search, batches):
         gaps = abs(points - model.places.take(found, axis=1)).astype(float)
-        rows = rows.append_column("cluster_id", pa.array(model.ids[found]))
-        yield rows.append_column("distance", pa.array((gaps**metric).sum(axis=0)))
+        labels = {
+            "run": np.full(len(found), model.run, np.int32),
+            "cluster_id": model.ids[found],
+            "distance": (gaps**search.metric).sum(axis=0),
+        }
+        for name in added:
+            rows = rows.append_column(name, pa.array(labels[name]))
+        yield rows
 
 
-def tally_batches(
-    batches: Iterable[pa.RecordBatch], models: Sequence[Model], axes: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
+def tally_batches(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a task's weighted points to one row per cluster: its weight, then a sum per axis."""
-    totals = {model.run: np.zeros((len(model.ids), len(axes) + 1), object) for model in models}
-    for model, rows, points, found in _matches(batches, models, axes, SQUARED_EUCLIDEAN):
+    width = len(search.axes) + 1
+    totals = {model.run: np.zeros((len(model.ids), width), object) for model in search.models}
+    for model, rows, points, found in _matches(search, batches):
         weights = rows["weight"].to_numpy().astype(np.int64)
         if weights.sum(dtype=float) * abs(points).max() >= 2.0**62:
             weights = weights.astype(object)
@@ -119,7 +130,7 @@ def tally_batches(
             sums = np.zeros(len(model.ids), weights.dtype)
             np.add.at(sums, found, amounts)
             totals[model.run][:, column] += sums.astype(object)
-    for model in models:
+    for model in search.models:
         used = totals[model.run][:, 0] > 0
         yield pa.record_batch(
             {

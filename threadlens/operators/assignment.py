@@ -1,7 +1,7 @@
 """Label points with their nearest centre. Ties go to the lowest cluster id.
 
-Several sets of centres, called runs, can be served in one pass. If the points have an integer
-column ``run``, each row meets only the centres of that run; otherwise it meets every run.
+Several numbered sets of centres, called runs, can be served in one pass. If ``by`` names a column,
+each row meets only the run of that number; otherwise each row meets every run.
 """
 
 from collections.abc import Mapping, Sequence
@@ -33,7 +33,9 @@ _DISTANCE = StructField("distance", DoubleType())
 _SUMS = StructField("sums", ArrayType(DecimalType(38, 0)))
 
 
-def _models(runs: Mapping[int, Centres]) -> list[proximity.Model]:
+def _search(
+    runs: Mapping[int, Centres], axes: Sequence[str], by: str | None, metric: int
+) -> proximity.Search:
     if not all(runs.values()):
         raise SettingsError("the set of centres is empty")
     if sum(map(len, runs.values())) > MAX_CENTRES:
@@ -43,18 +45,11 @@ def _models(runs: Mapping[int, Centres]) -> list[proximity.Model]:
         ids, places = zip(*sorted(centres.items()))
         by_axis = np.array(list(zip(*places)), dtype=np.int64)
         models.append(proximity.Model(run, np.array(ids, dtype=np.int64), by_axis))
-    return models
+    return proximity.Search(models, axes, by, metric)
 
 
-def assign_runs(
-    points: DataFrame,
-    runs: Mapping[int, Centres],
-    axes: Sequence[str] = AXES,
-    metric: int = proximity.SQUARED_EUCLIDEAN,
-) -> DataFrame:
-    """Add ``run``, ``cluster_id`` and ``distance`` to the points. Nothing is shuffled."""
-    added = [_CLUSTER_ID, _DISTANCE] if "run" in points.columns else [_RUN, _CLUSTER_ID, _DISTANCE]
-    label = partial(proximity.label_batches, models=_models(runs), axes=axes, metric=metric)
+def _label(points: DataFrame, search: proximity.Search, added: list[StructField]) -> DataFrame:
+    label = partial(proximity.label_batches, search, [field.name for field in added])
     return points.mapInArrow(label, StructType([*points.schema, *added]))
 
 
@@ -64,15 +59,30 @@ def assign(
     axes: Sequence[str] = AXES,
     metric: int = proximity.SQUARED_EUCLIDEAN,
 ) -> DataFrame:
-    """Add the nearest centre's ``cluster_id`` and the ``distance`` to it, squared by default."""
-    return assign_runs(points, {0: centres}, axes, metric).drop("run")
+    """Add the nearest centre's ``cluster_id`` and the ``distance`` to it. Nothing is shuffled."""
+    return _label(points, _search({0: centres}, axes, None, metric), [_CLUSTER_ID, _DISTANCE])
+
+
+def assign_runs(
+    points: DataFrame,
+    runs: Mapping[int, Centres],
+    axes: Sequence[str] = AXES,
+    by: str | None = None,
+) -> DataFrame:
+    """``assign`` for several runs.
+
+    Without ``by``, a point gives a row per run, told apart by a new column ``run``. With it, a
+    point gives one row if its run is among ``runs``.
+    """
+    added = [_CLUSTER_ID, _DISTANCE] if by else [_RUN, _CLUSTER_ID, _DISTANCE]
+    return _label(points, _search(runs, axes, by, proximity.SQUARED_EUCLIDEAN), added)
 
 
 def partial_sums(
-    weighted: DataFrame, runs: Mapping[int, Centres], axes: Sequence[str]
+    weighted: DataFrame, runs: Mapping[int, Centres], axes: Sequence[str], by: str | None
 ) -> DataFrame:
     """Assign and add up in one go: per task, run and cluster, ``sums`` of weight and each axis."""
-    tally = partial(proximity.tally_batches, models=_models(runs), axes=axes)
+    tally = partial(proximity.tally_batches, _search(runs, axes, by, proximity.SQUARED_EUCLIDEAN))
     return weighted.mapInArrow(tally, StructType([_RUN, _CLUSTER_ID, _SUMS]))
 
 

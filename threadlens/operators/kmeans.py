@@ -6,6 +6,7 @@ table, so lineage does not grow. All arithmetic is exact, so partitioning never
 """
 
 import logging
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -71,16 +72,18 @@ def prepare(points: DataFrame, columns: Sequence[str] = AXES) -> DataFrame:
 class ClusterSums:
     """Adds up prepared points by nearest centre, for one set of centres after another."""
 
-    def __init__(self, weighted: DataFrame, axes: Sequence[str] = AXES) -> None:
-        needed = {"run", "weight", *axes}
-        self._weighted = weighted.select(*(name for name in weighted.columns if name in needed))
+    def __init__(
+        self, weighted: DataFrame, axes: Sequence[str] = AXES, by: str | None = None
+    ) -> None:
+        self._weighted = weighted
         self._axes = axes
-        self._tasks = self._weighted.rdd.getNumPartitions()
+        self._by = by
+        self._tasks = weighted.rdd.getNumPartitions()
 
     def _totals(self, runs: Mapping[int, Centres]) -> dict[int, dict[int, list[int]]]:
         """Per run and non-empty cluster: its weight, then the weighted sum along each axis."""
         width = len(self._axes) + 1
-        partials = partial_sums(self._weighted, runs, self._axes)
+        partials = partial_sums(self._weighted, runs, self._axes, self._by)
         if self._tasks * sum(map(len, runs.values())) > MAX_PARTIAL_SUMS:
             merged = ", ".join(f"sum(sums[{position}])" for position in range(width))
             partials = partials.groupBy("run", "cluster_id").agg(F.expr(f"array({merged})"))
@@ -142,7 +145,11 @@ def _log_step(run: int, step: Step) -> None:
         )
         log.info(
             "run %d, iteration %d: shift %.0f against threshold %g; moves: %s",
-            *(run, step.iteration, step.shift, step.stop.eta, moves or "none"),
+            run,
+            step.iteration,
+            step.shift,
+            step.stop.eta,
+            moves or "none",
         )
     if step.hit_cap:
         log.warning("run %d hit the limit of %d iterations", run, step.stop.max_iter)
@@ -162,7 +169,7 @@ def fit(
     weighted: DataFrame, start: Centres, stop: StopRule = StopRule(), first_iteration: int = 1
 ) -> Step:
     """Fit ``prepare``d points from the given centres and return the last step."""
-    return dict(iterate(ClusterSums(weighted).means, {0: start}, stop, first_iteration))[0]
+    return deque(fit_steps(weighted, start, stop, first_iteration), maxlen=1).pop()
 
 
 def fit_runs(
@@ -170,12 +177,13 @@ def fit_runs(
     starts: Mapping[int, Centres],
     stop: StopRule | Mapping[int, StopRule] = StopRule(),
     axes: Sequence[str] = AXES,
+    by: str | None = None,
 ) -> dict[int, Step]:
     """Fit several runs side by side. Each gives the same last step as it would alone.
 
-    With a ``run`` column each point belongs to one run; without it all runs share the points.
+    All runs share the points, unless ``by`` names a column that gives each point its run.
     """
-    return dict(iterate(ClusterSums(weighted, axes).means, starts, stop))
+    return dict(iterate(ClusterSums(weighted, axes, by).means, starts, stop))
 
 
 def final_centres(fits: Mapping[int, Step]) -> dict[int, Centres]:

@@ -57,7 +57,7 @@ def bootstrap_stability(
         resample(weighted, resamples, seed)
     )
     starts = dict.fromkeys(range(resamples + 1), start)
-    refits = kmeans.final_centres(kmeans.fit_runs(cut_lineage(everything), starts, stop))
+    refits = kmeans.final_centres(kmeans.fit_runs(cut_lineage(everything), starts, stop, by="run"))
     original = refits.pop(0)
     refit_centres = small_table(
         spark,

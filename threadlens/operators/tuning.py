@@ -40,7 +40,7 @@ def elbow_sweep(
 
 
 def prepare_at_spreads(scores: DataFrame, spreads: Sequence[int]) -> DataFrame:
-    """Weighted points for one run per spread, from a single pass over ``language_scores``."""
+    """Weighted points for one ``run`` per spread, from a single pass over ``language_scores``."""
     each_spread = f"cast(array({', '.join(map(str, spreads))}) AS ARRAY<BIGINT>)"
     return cut_lineage(
         collapse(scores, ["lang_index", "high_score"])
@@ -66,9 +66,9 @@ def spread_sweep(
         run: {key: (int(cx * scale), cy) for key, (cx, cy) in start.items()}
         for run, scale in enumerate(scales)
     }
-    fits = kmeans.fit_runs(weighted, starts, stop)
+    fits = kmeans.fit_runs(weighted, starts, stop, by="run")
     purity = (
-        assign_runs(weighted, kmeans.final_centres(fits))
+        assign_runs(weighted, kmeans.final_centres(fits), by="run")
         .groupBy("run", "cluster_id", "x")
         .agg(F.expr("sum(weight) AS n"))
         .groupBy("run", "cluster_id")

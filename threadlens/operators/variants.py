@@ -22,17 +22,15 @@ def fit_per_language(
     stop: StopRule = StopRule(),
 ) -> DataFrame:
     """Fit one-dimensional tiers to each language's ``language_scores``, all in the same jobs."""
-    weighted = kmeans.prepare(
-        scores.selectExpr("int(lang_index) AS run", "high_score"), ["run", "high_score"]
-    )
-    sums = kmeans.ClusterSums(weighted, ["high_score"])
+    weighted = kmeans.prepare(scores, ["lang_index", "high_score"])
+    sums = kmeans.ClusterSums(weighted, axes=["high_score"], by="lang_index")
     tiers = {tier: (centre,) for tier, centre in enumerate(start)}
     fits = dict(kmeans.iterate(sums.means, dict.fromkeys(range(len(languages)), tiers), stop))
     rows = [
-        (languages[run], tier, centre, sizes[tier], fits[run].iteration)
-        for run, sizes in sums.sizes(kmeans.final_centres(fits)).items()
+        (languages[index], tier, centre, sizes[tier], fits[index].iteration)
+        for index, sizes in sums.sizes(kmeans.final_centres(fits)).items()
         if any(sizes.values())
-        for tier, (centre,) in fits[run].centres.items()
+        for tier, (centre,) in fits[index].centres.items()
     ]
     schema = "lang STRING, tier INT, centre BIGINT, n_questions BIGINT, rounds INT"
     return small_table(scores.sparkSession, rows, schema)
@@ -42,14 +40,12 @@ def fit_kmedians(weighted: DataFrame, start: Centres, stop: StopRule = StopRule(
     """Cluster prepared points by Manhattan distance around exact medians; a row per centre."""
 
     def medians(runs: Mapping[int, Centres]) -> dict[int, Centres]:
-        values = assign_runs(weighted, runs, metric=MANHATTAN).selectExpr(
-            "run", "cluster_id", "weight", "posexplode(array(x, y)) AS (axis, value)"
+        values = assign(weighted, runs[0], metric=MANHATTAN).selectExpr(
+            "cluster_id", "weight", "stack(2, 'x', x, 'y', y) AS (axis, value)"
         )
-        per_axis = weighted_medians(values, ["run", "cluster_id", "axis"], "value", "median")
-        moved: dict[int, Centres] = {run: {} for run in runs}
-        for run, cluster_id, _, median in sorted(per_axis.collect()):
-            moved[run][cluster_id] = (*moved[run].get(cluster_id, ()), median)
-        return moved
+        per_axis = weighted_medians(values, ["cluster_id", "axis"], "value", "median")
+        found = {(key, axis): median for key, axis, median in per_axis.collect()}
+        return {0: {key: (found[key, "x"], found[key, "y"]) for key, _ in found}}
 
     last = dict(kmeans.iterate(medians, {0: start}, stop))[0]
     labelled = assign(weighted, last.centres, metric=MANHATTAN)
@@ -68,29 +64,29 @@ def bisect(weighted: DataFrame, depth: int = 6, stop: StopRule = StopRule()) ->
     Node ``n`` splits into ``2n`` and ``2n + 1``, which start at its least and greatest point.
     All nodes of a level are fitted in the same jobs.
     """
-    members, nodes = weighted.selectExpr("1 AS run", "x", "y", "weight"), []
+    members, nodes = weighted.selectExpr("1 AS node", "x", "y", "weight"), []
     for level in range(depth + 1):
         described = collect_bounded(_describe_nodes(members), MAX_CENTRES, "nodes in a level")
         nodes += [row.profile for row in described]
         starts = {
-            row.run: {2 * row.run: tuple(row.least), 2 * row.run + 1: tuple(row.greatest)}
+            row.node: {2 * row.node: tuple(row.least), 2 * row.node + 1: tuple(row.greatest)}
             for row in described
             if row.least != row.greatest
         }
         if level == depth or not starts:
             break
-        fits = kmeans.fit_runs(members, starts, stop)
-        children = assign_runs(members, kmeans.final_centres(fits))
-        members = cut_lineage(children.selectExpr("int(cluster_id) AS run", "x", "y", "weight"))
+        fits = kmeans.fit_runs(members, starts, stop, by="node")
+        children = assign_runs(members, kmeans.final_centres(fits), by="node")
+        members = cut_lineage(children.selectExpr("int(cluster_id) AS node", "x", "y", "weight"))
     schema = "node INT, n_points BIGINT, cx BIGINT, cy BIGINT, min_y BIGINT, max_y BIGINT"
     return small_table(weighted.sparkSession, sorted(nodes), schema)
 
 
 def _describe_nodes(members: DataFrame) -> DataFrame:
     profile = F.struct(
-        "run", F.sum("weight"), truncated_mean("x"), truncated_mean("y"), F.min("y"), F.max("y")
+        "node", F.sum("weight"), truncated_mean("x"), truncated_mean("y"), F.min("y"), F.max("y")
     )
-    return members.groupBy("run").agg(
+    return members.groupBy("node").agg(
         profile.alias("profile"),
         F.expr("min(struct(x, y)) AS least"),
         F.expr("max(struct(x, y)) AS greatest"),

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadlens.config import DEFAULT_SEED, StopRule
@@ -43,26 +43,33 @@ def fit_each_setting(
         runs = collect_bounded(checked.where("verdict = 'ok'"), MAX_CENTRES, "runs")
         seeds = collect_bounded(seed_runs(checked, scores, supply, seed), MAX_CENTRES, "centres")
         weighted = prepare_at_spreads(scores, [run.spread for run in runs])
+    centres = _fit_from_seeds(weighted, runs, seeds)
+    return VersionedTable(spark, f"{output}/centres").write(centres.coalesce(1))
+
 
+def _fit_from_seeds(weighted: DataFrame, runs: list[Row], seeds: list[Row]) -> DataFrame:
+    """One row per seed. The column ``run`` of the weighted points is a position in ``runs``."""
     numbers = {run.run_name: number for number, run in enumerate(runs)}
-    starts: dict[int, Centres] = {number: {} for number in numbers.values()}
-    for centre in seeds:
-        starts[numbers[centre.run_name]][centre.cluster_id] = (centre.cx, centre.cy)
-    rules = {numbers[run.run_name]: StopRule(run.eta, run.max_iter) for run in runs}
+    rules = {number: StopRule(run.eta, run.max_iter) for number, run in enumerate(runs)}
+    starts: dict[int, Centres] = {number: {} for number in rules}
+    for seed in seeds:
+        starts[numbers[seed.run_name]][seed.cluster_id] = (seed.cx, seed.cy)
 
-    sums = kmeans.ClusterSums(weighted)
+    sums = kmeans.ClusterSums(weighted, by="run")
     fits = dict(kmeans.iterate(sums.means, starts, rules))
     sizes = sums.sizes(kmeans.final_centres(fits))
-    rows = []
-    for name, key, _, question_id, *_ in sorted(seeds):
-        fit, size = fits[numbers[name]], sizes[numbers[name]][key]
-        rows.append((name, key, question_id, *fit.centres[key], size, fit.iteration))
-    schema = (
+
+    def outcome(seed: Row) -> tuple:
+        number, key = numbers[seed.run_name], seed.cluster_id
+        fitted = (*fits[number].centres[key], sizes[number][key], fits[number].iteration)
+        return seed.run_name, key, seed.question_id, *fitted
+
+    return small_table(
+        weighted.sparkSession,
+        sorted(map(outcome, seeds)),
         "run_name STRING, cluster_id BIGINT, seed_question_id BIGINT, cx BIGINT, cy BIGINT,"
-        " cluster_size BIGINT, rounds INT"
+        " cluster_size BIGINT, rounds INT",
     )
-    centres = small_table(spark, rows, schema)
-    return VersionedTable(spark, f"{output}/centres").write(centres.coalesce(1))
 
 
 def keep_best_start(
