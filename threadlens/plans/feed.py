@@ -1,6 +1,11 @@
 """Batch jobs that bring stored tables and models up to date with a feed of changes.
 
-Feeds must be applied in the order in which they were cut. Applying one twice is harmless.
+A periodic update chains them::
+
+    before = store.read()
+    changes = store.merge(feed)
+    refresh_points(points, before, changes, axis)
+    refit_model(model_path, points.read())
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +15,8 @@ from threadlens.config import LanguageAxis, StopRule
 from threadlens.functions.scalars import squared_distance
 from threadlens.operators import kmeans
 from threadlens.operators.centres import centres_table
-from threadlens.operators.changes import apply_changes, latest_changes, point_changes
+from threadlens.operators.changes import latest_changes, point_changes
 from threadlens.operators.parsing import POSTING_COLUMNS
-from threadlens.operators.points import build_points
 from threadlens.operators.sketches import active_threads, daily_thread_sketches
 from threadlens.runtime import write_through
 from threadlens.sources.models import ClusterModel
@@ -20,40 +24,59 @@ from threadlens.sources.upserts import UpsertTable
 from threadlens.sources.versions import VersionedTable
 
 
-def postings_table(spark: SparkSession, output: str) -> UpsertTable:
-    """The postings table in a job's output folder."""
-    return UpsertTable(spark, f"{output}/postings", ["id"])
+class PostingStore:
+    """A stored postings table that follows feeds, in whatever order and however often they come.
+
+    Beside the postings it keeps the last change applied to each id, deletes included, so that a
+    late change in a later feed cannot undo a newer one.
+    """
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._postings = UpsertTable(spark, f"{path}/postings", ["id"])
+        self._applied = UpsertTable(spark, f"{path}/applied", ["id"])
 
-def merge_feed(target: UpsertTable, feed: DataFrame) -> DataFrame:
-    """Apply the latest change of each id to a ``postings_table``; return it as read back.
+    def begin(self, export: DataFrame) -> None:
+        """Store the export that feeds build on. Does nothing if the store already holds one."""
+        if not self._postings.exists():
+            self._postings.replace(export)
 
-    Only the changes are written, in one step that is either published whole or not at all.
-    """
-    target.upsert(latest_changes(feed).selectExpr(*POSTING_COLUMNS, "deleted AS tombstone"))
-    return target.read()
+    def merge(self, feed: DataFrame) -> DataFrame:
+        """Apply the latest change of each id unless a newer one is known; return those applied.
+
+        Only the changes are written. After a stop the postings are as before or as after the
+        merge, and merging the same feed again completes it.
+        """
+        changes = latest_changes(feed)
+        if self._applied.exists():
+            version = "struct(changed_at, change_id)"
+            known = self._applied.read().selectExpr("id", f"{version} AS known")
+            changes = changes.join(known, "id", "left").where(f"({version} < known) IS NOT TRUE")
+        applied = self._applied.upsert(changes.drop("known"))
+        self._postings.upsert(applied.selectExpr(*POSTING_COLUMNS, "deleted AS tombstone"))
+        return applied
+
+    def read(self) -> DataFrame:
+        """The postings as they are now. Later merges do not alter the returned DataFrame."""
+        return self._postings.read()
 
 
 def refresh_points(
-    target: UpsertTable, postings: DataFrame, feed: DataFrame, axis: LanguageAxis
+    target: UpsertTable, postings: DataFrame, changes: DataFrame, axis: LanguageAxis
 ) -> DataFrame:
-    """Update the ``point_table`` of ``postings`` for a feed, and return the points that changed."""
-    changed = write_through(point_changes(postings, write_through(latest_changes(feed)), axis))
+    """Apply stored ``changes`` to the point table of ``postings``; return the changed points."""
+    changed = write_through(point_changes(postings, changes, axis))
     target.upsert(changed.selectExpr("question_id", "x", "y", "change = 'removed' AS tombstone"))
     return changed
 
 
-def refit_model(
-    model_path: str, postings: DataFrame, feed: DataFrame, stop: StopRule = StopRule()
-) -> DataFrame:
-    """Refit the saved model on the merged postings and tell how far each centre drifted.
+def refit_model(model_path: str, points: DataFrame, stop: StopRule = StopRule()) -> DataFrame:
+    """Refit the saved model on newer points and tell how far each centre drifted.
 
     The new model is published as the next version; the old one stays.
     """
-    spark = postings.sparkSession
+    spark = points.sparkSession
     old = ClusterModel.load(spark, model_path)
-    merged = apply_changes(postings, write_through(latest_changes(feed)))
-    refit = kmeans.fit(kmeans.prepare(build_points(merged, old.axis)), old.centres, stop)
+    refit = kmeans.fit(kmeans.prepare(points), old.centres, stop)
     ClusterModel(refit.centres, old.axis).save(spark, model_path)
     return (
         centres_table(spark, old.centres)

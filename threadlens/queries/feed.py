@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import changes, kmeans
 from threadlens.operators.points import build_points
-from threadlens.plans.feed import merge_feed, postings_table, refit_model, refresh_points
+from threadlens.plans.feed import PostingStore, refit_model, refresh_points
 from threadlens.plans.point_table import point_table
 from threadlens.queries import sql
 from threadlens.runtime import new_work_folder, write_through
@@ -15,12 +15,17 @@ _POINTS_BEFORE = sql.question_points()
 _POINTS_AFTER = sql.question_points(sql.MERGED_POSTINGS)
 
 
+def _latest_changes(data: Dataset) -> DataFrame:
+    return write_through(changes.latest_changes(data.table("posting_feed")))
+
+
 def merge_posting_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the export, apply the feed to it, and return the table as read back."""
     data = Dataset(spark, data_dir)
-    target = postings_table(spark, new_work_folder(spark, "merge"))
-    target.replace(data.table("postings"))
-    return merge_feed(target, data.table("posting_feed"))
+    store = PostingStore(spark, new_work_folder(spark, "merge"))
+    store.begin(data.table("postings"))
+    store.merge(data.table("posting_feed"))
+    return store.read()
 
 
 MERGED_POSTINGS_SQL = f"SELECT * FROM {sql.MERGED_POSTINGS}"
@@ -32,7 +37,7 @@ def refresh_point_table(spark: SparkSession, data_dir: str) -> DataFrame:
     postings, axis = data.table("postings"), data.axis()
     target = point_table(spark, new_work_folder(spark, "refresh"))
     target.replace(build_points(postings, axis))
-    return refresh_points(target, postings, data.table("posting_feed"), axis)
+    return refresh_points(target, postings, _latest_changes(data), axis)
 
 
 POINT_CHANGES_SQL = f"""
@@ -48,7 +53,7 @@ WHERE old.x IS DISTINCT FROM new.x OR old.y IS DISTINCT FROM new.y
 def cluster_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many questions the feed moves from each 'tiers' cluster to each other one."""
     data = Dataset(spark, data_dir)
-    latest = write_through(changes.latest_changes(data.table("posting_feed")))
+    latest = _latest_changes(data)
     points = changes.points_before_and_after(data.table("postings"), latest, data.axis())
     return changes.cluster_migration(points, data.centres("tiers"))
 
@@ -67,7 +72,8 @@ def refit_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     postings, axis, path = data.table("postings"), data.axis(), new_work_folder(spark, "model")
     first = kmeans.fit(kmeans.prepare(build_points(postings, axis)), data.centres("tiers"))
     ClusterModel(first.centres, axis).save(spark, path)
-    return refit_model(path, postings, data.table("posting_feed"))
+    merged = changes.apply_changes(postings, _latest_changes(data))
+    return refit_model(path, build_points(merged, axis))
 
 
 REFIT_AFTER_FEED_SQL = f"""

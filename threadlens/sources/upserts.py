@@ -25,6 +25,10 @@ class UpsertTable:
         self._keys = keys
         self._compact_after = compact_after
 
+    def exists(self) -> bool:
+        """Whether anything has been stored yet."""
+        return any(self._parts(None))
+
     def replace(self, table: DataFrame) -> DataFrame:
         """Make ``table`` the whole content, and return it as read back."""
         return self._snapshots.write(table, self._changes.next_number())

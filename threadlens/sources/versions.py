@@ -33,12 +33,15 @@ class Versions:
         numbered = {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names}
         return {key: numbered[key] for key in numbered if before is None or key < before}
 
-    def latest(self, before: int | None = None) -> str:
-        """The folder of the newest published version. Fails if there is none."""
-        folders = self.folders(before)
+    def _require_folders(self, before: int | None = None) -> list[str]:
+        folders = list(self.folders(before).values())
         if not folders:
             raise FileNotFoundError(f"nothing is published in {self.path}")
-        return folders[max(folders)]
+        return folders
+
+    def latest(self, before: int | None = None) -> str:
+        """The folder of the newest published version. Fails if there is none."""
+        return self._require_folders(before)[-1]
 
     def next_number(self) -> int:
         """The number after the newest published one, or 0."""
@@ -75,7 +78,7 @@ class VersionedTable(Versions):
 
     def read_all(self) -> DataFrame:
         """All versions together, for a table that grows by one version per batch."""
-        return self.read_folders(*self.folders().values() or [self.latest()])
+        return self.read_folders(*self._require_folders())
 
     def read_folders(self, *folders: str) -> DataFrame:
         """The rows of the given version folders."""

@@ -8,7 +8,7 @@ from threadlens.errors import SettingsError
 from threadlens.functions.scalars import exact_sum, squared_distance
 from threadlens.operators.assignment import assign
 from threadlens.operators.centres import Centres, centres_table, collect_centres
-from threadlens.operators.changes import point_changes
+from threadlens.operators.changes import apply_changes, point_changes
 from threadlens.operators.points import AXES, build_points, collapse
 from threadlens.operators.summary import label_with_language, summarise_clusters
 from threadlens.sources.versions import VersionedTable
@@ -107,8 +107,8 @@ class OnlineKMeans(BatchwiseJob):
 class LiveSummary(LatestPostings):
     """The cluster summary of stored postings under a stream of creates, edits and deletes.
 
-    The postings are aggregated in full only once. After that a batch recomputes the threads
-    that it touches, and moves their points in a small table of weights per coordinate.
+    The first batch builds all points. Every later one recomputes the threads that it touches,
+    and moves their points in a small table of weights per coordinate.
     """
 
     def __init__(
@@ -123,14 +123,14 @@ class LiveSummary(LatestPostings):
 
     def store(self, batch: DataFrame, number: int) -> None:
         changes = self.table.upsert(batch, number)
-        earlier = self.table.read(before=number) if number else None
-        increments = (
-            point_changes(self._postings, changes, self._axis, earlier)
-            .selectExpr("stack(2, old_x, old_y, -1L, x, y, 1L) AS (x, y, weight)")
-            .where("x IS NOT NULL")
-        )
         if number == 0:
-            increments = increments.union(collapse(build_points(self._postings, self._axis)))
+            increments = collapse(build_points(apply_changes(self._postings, changes), self._axis))
+        else:
+            increments = (
+                point_changes(self._postings, changes, self._axis, self.table.read(before=number))
+                .selectExpr("stack(2, old_x, old_y, -1L, x, y, 1L) AS (x, y, weight)")
+                .where("x IS NOT NULL")
+            )
         weighted = add_to_totals(self._weights, increments, AXES, number).where("weight > 0")
         labelled = label_with_language(weighted, self._centres, self._axis)
         self._summaries.write(summarise_clusters(labelled), number)
