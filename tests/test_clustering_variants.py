@@ -11,7 +11,7 @@ from tests.compare import assert_close, rows, sql_rows, stored_centres
 from tests.sites import INT_MAX
 from threadlens.operators import kmeans
 from threadlens.operators.coresets import distance_weighted_seeds
-from threadlens.operators.evaluation import silhouette
+from threadlens.operators.evaluation import exemplars_and_outliers, silhouette
 from threadlens.operators.points import collapse
 from threadlens.operators.stability import bootstrap_stability, resample
 from threadlens.operators.tiers import optimal_tiers
@@ -70,6 +70,12 @@ def test_a_lone_cluster_has_silhouette_zero(points):
     assert rows(found) == [(0, 2, 0.0, 0.0)]
 
 
+def test_exemplars_are_ordered_by_exact_distance(points):
+    remote = points([(INT_MAX, 1), (INT_MAX, 0), (INT_MAX, 2)])
+    found = exemplars_and_outliers(remote, {0: (0, 0)}, size=1)
+    assert rows(found.select("kind", "question_id")) == [("exemplar", 1), ("outlier", 2)]
+
+
 def test_weighted_seeds_are_stored_points_that_rival_a_full_fit(spark, site):
     seeds = rows(fits.distance_weighted_seeds(spark, site))
     stored = sql_rows(site, "FROM points")

@@ -11,6 +11,12 @@ def squared_distance(x1: str, y1: str, x2: str, y2: str) -> Column:
     return F.expr(f"pow(bigint({x1}) - {x2}, 2) + pow(bigint({y1}) - {y2}, 2)")
 
 
+def exact_squared_distance(x1: str, y1: str, x2: str, y2: str) -> str:
+    """SQL for the same distance as a decimal, to order distances that doubles cannot tell apart."""
+    gaps = (f"cast({a} - {b} AS DECIMAL(18, 0))" for a, b in ((x1, x2), (y1, y2)))
+    return f"({' + '.join(f'{gap} * {gap}' for gap in gaps)})"
+
+
 def exact_sum(value: str, weight: str = "weight") -> Column:
     """The weighted sum of whole numbers in 38 digits, so neither size nor row order spoils it."""
     return F.expr(f"sum(cast({value} AS DECIMAL(38, 0)) * {weight})")

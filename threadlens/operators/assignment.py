@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 
 from threadlens.errors import SettingsError, SizeLimitError
 from threadlens.functions import proximity
+from threadlens.functions.scalars import exact_squared_distance
 from threadlens.operators.centres import MAX_CENTRES, Centres, collect_centres
 from threadlens.operators.joins import lookup
 from threadlens.operators.points import AXES
@@ -123,7 +124,7 @@ def _best_in_neighbourhood(places: DataFrame, sites: DataFrame, bits: int) -> Da
         places = places.selectExpr("*", f"shiftright({axis}, {bits}) AS cell_{axis}")
         cell = f"shiftright(c{axis}, {bits})"
         sites = sites.selectExpr("*", f"explode(sequence({cell} - 1, {cell} + 1)) AS cell_{axis}")
-    distance = " + ".join(f"cast({a} - c{a} AS DECIMAL(18, 0)) * ({a} - c{a})" for a in AXES)
+    distance = exact_squared_distance("x", "y", "cx", "cy")
     return (
         places.join(sites, ["cell_x", "cell_y"], "left")
         .groupBy(*AXES)

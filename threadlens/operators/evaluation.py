@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.errors import SettingsError
-from threadlens.functions.scalars import exact_sum, squared_distance
+from threadlens.functions.scalars import exact_squared_distance, exact_sum, squared_distance
 from threadlens.operators.assignment import assign, assign_runs
 from threadlens.operators.centres import MAX_CENTRES, Centres, centres_table
 from threadlens.operators.points import AXES
@@ -115,10 +115,12 @@ def exemplars_and_outliers(points: DataFrame, centres: Centres, size: int = 5) -
     """The questions nearest to and farthest from each centre; ties go to the lowest id."""
     # Only the lowest ids of a coordinate can win, so the rest need no label.
     contenders = top_per_group(points, AXES, ["question_id"], size).drop("place")
-    both_kinds = assign(contenders, centres).selectExpr(
-        "*", "explode(array('exemplar', 'outlier')) AS kind"
+    both_kinds = (
+        assign(contenders, centres)
+        .join(F.broadcast(centres_table(points.sparkSession, centres)), "cluster_id")
+        .selectExpr("*", "stack(2, 'exemplar', 1, 'outlier', -1) AS (kind, direction)")
     )
-    order = ["if(kind = 'exemplar', distance, -distance)", "question_id"]
+    order = [f"direction * {exact_squared_distance('x', 'y', 'cx', 'cy')}", "question_id"]
     chosen = top_per_group(both_kinds, ["cluster_id", "kind"], order, size)
     return chosen.select("cluster_id", "kind", "place", "question_id", "distance")
 
