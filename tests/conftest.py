@@ -38,6 +38,12 @@ def odd_site(tmp_path_factory):
     return sites.write_site(tmp_path_factory.mktemp("odd site"), sites.odd_site(), files=3)
 
 
+@pytest.fixture(scope="session")
+def seedable_odd_site(tmp_path_factory):
+    tables = sites.odd_site(threads_per_language=3)
+    return sites.write_site(tmp_path_factory.mktemp("seedable"), tables, files=2)
+
+
 @pytest.fixture(scope="session")
 def empty_site(tmp_path_factory):
     return sites.write_site(tmp_path_factory.mktemp("empty"), sites.empty_site())

@@ -207,10 +207,14 @@ def _fixed_tables():
     }
 
 
-def odd_site():
-    lines = [*map(as_line, odd_postings()), *ODD_LINES * 2]
+def odd_site(threads_per_language=0):
+    """Some languages have too few points to seed from, unless plain threads are added to each."""
+    postings = odd_postings()
+    for key, language in enumerate(DEFAULT_LANGUAGES * threads_per_language, start=9000):
+        postings += [question(key, language), answer(-key, key, key % 7)]
+    lines = [*map(as_line, postings), *ODD_LINES * 2]
     return _fixed_tables() | {
-        "postings": odd_postings(),
+        "postings": postings,
         "posting_lines": [(n, f"dump {n % 4}.csv", line) for n, line in enumerate(lines)],
         "posting_feed": odd_feed(),
         "points": odd_points(),

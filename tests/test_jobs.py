@@ -46,18 +46,20 @@ def dump(tmp_path):
     return str(folder)
 
 
+@pytest.fixture(params=["small_site", "seedable_odd_site"])
+def site(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.mark.parametrize(
-    ("query", "site_name", "postings", "spread"),
+    ("query", "postings", "spread"),
     [
-        (jobs.cluster_dump_to_report, "small_site", sql.PARSED_POSTINGS, 50_000),
-        (jobs.cluster_postings_to_report, "small_site", "postings", 50_000),
-        (jobs.cluster_postings_low_spread, "small_site", "postings", 10),
-        (jobs.cluster_postings_low_spread, "odd_site", "postings", 10),
+        pytest.param(jobs.cluster_dump_to_report, sql.PARSED_POSTINGS, 50_000, id="dump"),
+        pytest.param(jobs.cluster_postings_to_report, "postings", 50_000, id="export"),
+        pytest.param(jobs.cluster_postings_low_spread, "postings", 10, id="low spread"),
     ],
-    ids=["dump", "export", "low spread", "low spread on odd rows"],
 )
-def test_the_drawn_seeds_determine_the_report(spark, request, query, site_name, postings, spread):
-    site = request.getfixturevalue(site_name)
+def test_the_drawn_seeds_determine_the_report(spark, site, query, postings, spread):
     found = rows(query(spark, site))
     places = places_by_question(site, postings, spread)
     seeds = [row[1] for row in found]

@@ -3,14 +3,14 @@
 Both are written by one job, so the text is read and parsed once and the two always agree::
 
     section=postings/kind=question|answer|other/    typed postings
-    section=quarantine/kind=<reason>/               malformed lines, unchanged
+    section=quarantine/kind=malformed/              malformed lines, unchanged, with the reason
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators.gates import require_no_rows
-from threadlens.operators.parsing import POSTING_COLUMNS, classify_lines
+from threadlens.operators.parsing import POSTING_COLUMNS, classify_lines, malformed_lines
 from threadlens.operators.threads import IS_ANSWER, IS_QUESTION
 from threadlens.sources.text import read_dump
 from threadlens.sources.versions import VersionedTable
@@ -25,8 +25,9 @@ def route_lines(lines: DataFrame) -> DataFrame:
         "dump_file",
         *POSTING_COLUMNS,
         "if(reason IS NULL, NULL, value) AS value",
+        "reason",
         "if(reason IS NULL, 'postings', 'quarantine') AS section",
-        f"coalesce(reason, {kind}) AS kind",
+        f"if(reason IS NULL, {kind}, 'malformed') AS kind",
     )
 
 
@@ -48,8 +49,7 @@ class LoadedDump:
 
     def quarantine(self) -> DataFrame:
         """The malformed lines, each with its file and reason."""
-        rows = self._routed.where("section = 'quarantine'")
-        return rows.selectExpr("dump_file", "value", "kind AS reason")
+        return self._routed.where("section = 'quarantine'").select("dump_file", "value", "reason")
 
     def audit(self) -> DataFrame:
         """Per dump file, how many lines became questions, answers, other postings or nothing."""
@@ -57,10 +57,15 @@ class LoadedDump:
             F.expr("count_if(kind = 'question') AS n_questions"),
             F.expr("count_if(kind = 'answer') AS n_answers"),
             F.expr("count_if(kind = 'other') AS n_other"),
-            F.expr("count_if(section = 'quarantine') AS n_malformed"),
+            F.expr("count_if(kind = 'malformed') AS n_malformed"),
         )
 
 
+def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
+    """Publish only the malformed lines, gathered in few files, and return them as read back."""
+    return VersionedTable(lines.sparkSession, path).write(malformed_lines(lines).hint("rebalance"))
+
+
 def ingest_dump(spark: SparkSession, dump: str, path: str, strict: bool = False) -> LoadedDump:
     """Load the text files in ``dump`` as a new version under ``path``.
 

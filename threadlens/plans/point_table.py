@@ -40,7 +40,8 @@ def build_point_table(
     """
     spark = postings.sparkSession
     with cached(answered_questions(postings, axis.languages)) as answered:
-        rejected = _rejected_postings(postings, answered, axis.languages)
+        # Rejects are rare; without the rebalance every task would write a tiny file.
+        rejected = _rejected_postings(postings, answered, axis.languages).hint("rebalance")
         quarantine = VersionedTable(spark, f"{output}/quarantine").write(rejected)
         if strict:
             require_no_rows(quarantine, "unusable posting")

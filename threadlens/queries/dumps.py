@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import parsing
 from threadlens.operators.quality import line_accounting
-from threadlens.plans.ingest import ingest_dump
+from threadlens.plans.ingest import ingest_dump, quarantine_lines
 from threadlens.queries import sql
 from threadlens.runtime import new_work_folder
 from threadlens.sources.dataset import Dataset
 from threadlens.sources.text import read_dump, write_dump
-from threadlens.sources.versions import VersionedTable
 
 
 def export_dump(data: Dataset) -> str:
@@ -43,8 +42,8 @@ PARSED_POSTINGS_SQL = f"SELECT * FROM {sql.PARSED_POSTINGS}"
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every line that cannot be parsed, with its place and reason."""
-    malformed = parsing.malformed_lines(Dataset(spark, data_dir).table("posting_lines"))
-    return VersionedTable(spark, new_work_folder(spark, "quarantine")).write(malformed)
+    lines = Dataset(spark, data_dir).table("posting_lines")
+    return quarantine_lines(lines, new_work_folder(spark, "quarantine"))
 
 
 MALFORMED_LINES_SQL = f"""
