@@ -104,7 +104,7 @@ def test_pages_hold_every_pair_in_order_when_either_side_is_hot(table):
         *POSTINGS,
         *[question(1, None), *(answer(n % 700, 1, n % 3) for n in range(2000))],
         *[question(4, f"tag {n % 5}") for n in range(2000)],
-        *[answer(11, 10, 7)] * 2000,
+        *[answer(11, 10, 7)] * 5000,
     ]
     expected = []
     for key in (1, 4, 10):

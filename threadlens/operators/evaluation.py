@@ -146,7 +146,8 @@ def compare_clusterings(weighted: DataFrame, sets: Mapping[str, Centres]) -> Dat
         .groupingSets(groupings, *set_pair, "a", "b")
         .agg(F.expr("cast(sum(weight) AS DECIMAL(19, 0)) * (sum(weight) - 1) AS ordered_pairs"))
     )
-    # Pairs of points that share a cluster in both labellings, in a, in b, and all pairs.
+    # The in_* columns count the pairs of points that share a cluster in a, in b or in both. They
+    # are subtracted as exact decimals and only then multiplied as doubles, which cannot overflow.
     agreement = "double(in_both) * (all_pairs - in_a - in_b + in_both)"
     conflict = "double(in_a - in_both) * (in_b - in_both)"
     scale = "double(in_a) * (all_pairs - in_b) + double(in_b) * (all_pairs - in_a)"

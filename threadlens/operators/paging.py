@@ -10,6 +10,7 @@ from threadlens.operators.threads import THREAD_KEY, select_answers, select_ques
 
 _PAIR_FIELDS = ("answer_id", "answer_score", "question_score", "tag")
 _PAIR_ORDER = ", ".join(_PAIR_FIELDS)
+_PAGES_PER_BUNDLE = 32
 
 
 def thread_pages(postings: DataFrame, page_size: int = 500) -> DataFrame:
@@ -25,7 +26,7 @@ def thread_pages(postings: DataFrame, page_size: int = 500) -> DataFrame:
     hot = is_hot(THREAD_KEY, hot_questions | hot_answers)
 
     questions, answers = (side.where(f"NOT {hot}") for side in sides)
-    pages = _page_whole_threads(questions.join(answers, "question_id"), page_size)
+    pages = _page_whole_threads(questions.join(answers.hint("merge"), "question_id"), page_size)
     if hot_questions or hot_answers:
         questions, answers = (
             side.where(hot).groupBy(*side.columns).agg(F.expr(f"count(*) AS {name}"))
@@ -51,17 +52,31 @@ def _page_whole_threads(pairs: DataFrame, page_size: int) -> DataFrame:
 
 
 def _page_sliced_threads(pairs: DataFrame, page_size: int) -> DataFrame:
-    """Page distinct pairs that stand for ``copies`` rows each; copies unfold only on their page."""
-    first = "(through - copies)"
-    pages = f"sequence({first} div {page_size}, (through - 1) div {page_size})"
-    on_page = f"least(through, (page + 1) * {page_size}) - greatest({first}, page * {page_size})"
-    repeated = f"array_repeat(struct({_PAIR_ORDER}), int({on_page}))"
+    """Page distinct pairs that stand for ``copies`` rows each.
+
+    A pair travels once to every bundle of pages that it reaches into, and unfolds only there.
+    ``start`` and ``stop`` bound its positions in the thread, and are narrowed at each step.
+    """
+
+    def split(spans: DataFrame, part: str, size: int) -> DataFrame:
+        parts = f"explode(sequence(start div {size}, (stop - 1) div {size})) AS {part}"
+        return spans.selectExpr("*", parts).withColumns(
+            {
+                "start": F.expr(f"greatest(start, {part} * {size})"),
+                "stop": F.expr(f"least(stop, ({part} + 1) * {size})"),
+            }
+        )
+
+    placed = running_total(pairs, THREAD_KEY, _PAIR_FIELDS, "copies").selectExpr(
+        "*", "through - copies AS start", "through AS stop"
+    )
+    bundled = split(placed, "bundle", page_size * _PAGES_PER_BUNDLE)
+    repeated = f"array_repeat(struct({_PAIR_ORDER}), int(stop - start))"
     return (
-        running_total(pairs, THREAD_KEY, _PAIR_FIELDS, "copies")
-        .selectExpr("*", f"explode({pages}) AS page")
-        .repartition("question_id", "page")
-        .groupBy("question_id", "page", "total")
+        split(bundled.repartition("question_id", "bundle"), "page", page_size)
+        .groupBy("question_id", "bundle", "page", "total")
         .agg(F.expr(f"sort_array(flatten(collect_list({repeated}))) AS pairs"))
+        .drop("bundle")
     )
 
 
