@@ -2,6 +2,7 @@
 
 import pytest
 
+from tests.sites import answer, change, land
 from threadlens.cli import main
 from threadlens.operators.centres import centres_table
 from threadlens.queries import catalogue
@@ -26,6 +27,19 @@ def test_cluster_prints_the_report(folders, capsys):
     ]
 
 
+def test_update_prints_the_report_after_a_feed(folders, tmp_path, output, capsys):
+    land(tmp_path, "posting_feed", [change(1, 0, "create", answer(5, 1, 30))])
+    update = ["update", "--input", str(tmp_path / "posting_feed.parquet"), "--output", output]
+    assert main(update) == 1
+    assert "nothing is published" in capsys.readouterr().err
+    assert main(["cluster", *folders, "--languages", "Zig", "Go", "-k", "2"]) == 0
+    assert main(update) == 0
+    assert capsys.readouterr().out.splitlines()[-2:] == [
+        "      8  Zig               (100.0%)            1",
+        "     30  Go                (100.0%)            1",
+    ]
+
+
 def test_cluster_takes_typed_postings_and_given_centres(spark, small_site, tmp_path, capsys):
     centres = str(tmp_path / "centres")
     centres_table(spark, {0: (0, 0), 1: (700_000, 0)}).write.parquet(centres)

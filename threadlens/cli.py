@@ -4,16 +4,16 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.config import LanguageAxis, Settings, StopRule
 from threadlens.errors import ThreadlensError
 from threadlens.operators.centres import collect_centres
 from threadlens.operators.summary import report_lines
-from threadlens.plans.clustering import cluster_dump, cluster_postings
-from threadlens.plans.ingest import ingest_dump
+from threadlens.plans.clustering import cluster_dump, cluster_postings, update_clusters
+from threadlens.plans.ingest import LoadedDump, ingest_dump
 from threadlens.queries import catalogue
 from threadlens.runtime import session_builder
 from threadlens.sources.text import watch_dump
@@ -26,6 +26,11 @@ def _session() -> SparkSession:
     return session_builder().getOrCreate()
 
 
+def _print_report(summary: DataFrame) -> None:
+    for _, line in sorted(report_lines(summary).collect()):
+        print(line)
+
+
 def _cluster(options: argparse.Namespace) -> None:
     settings = Settings(
         axis=LanguageAxis(tuple(options.languages), options.spread),
@@ -44,8 +49,17 @@ def _cluster(options: argparse.Namespace) -> None:
     else:
         postings = spark.read.parquet(options.input)
         summary = cluster_postings(postings, options.output, settings, **extras)
-    for _, line in sorted(report_lines(summary).collect()):
-        print(line)
+    _print_report(summary)
+
+
+def _update(options: argparse.Namespace) -> None:
+    spark = _session()
+    if options.export:
+        export = spark.read.parquet(options.export)
+    else:
+        export = LoadedDump.open(spark, f"{options.output}/loaded").postings()
+    feed, stop = spark.read.parquet(options.input), StopRule(options.eta, options.max_iter)
+    _print_report(update_clusters(export, feed, options.output, stop))
 
 
 def _ingest(options: argparse.Namespace) -> None:
@@ -79,7 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action, summary: str, folders: bool = False) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable[[argparse.Namespace], None], summary: str, folders: bool = False
+    ) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(action=action)
         if folders:
@@ -94,13 +110,19 @@ def _parser() -> argparse.ArgumentParser:
     add("--languages", nargs="+", default=default.axis.languages, help="the tags, in axis order")
     add("--spread", type=int, default=default.axis.spread, help="distance between languages")
     add("-k", type=int, default=default.k, help="number of centres to draw")
-    add("--eta", type=float, default=default.stop.eta, help="stop below this sum of squared moves")
-    add("--max-iter", type=int, default=default.stop.max_iter, help="most iterations")
     add("--seed", type=int, default=default.seed, help="seed of the draw")
     add("--centres", help="Parquet table of cluster_id, cx and cy to start from instead")
     add("--strict", action="store_true", help="fail on unusable rows")
     add("--expected-points", type=int, help="fail unless there are exactly this many points")
 
+    update = command("update", _update, "apply a Parquet feed to a cluster run", folders=True)
+    update.add_argument("--export", help="the run's typed postings, unless it read a text dump")
+
+    for fitting in (cluster, update):
+        add = fitting.add_argument
+        add("--eta", type=float, default=default.stop.eta, help="stop below this total shift")
+        add("--max-iter", type=int, default=default.stop.max_iter, help="most iterations")
+
     ingest = command("ingest", _ingest, "load a text dump into a typed table", folders=True)
     ingest.add_argument("--strict", action="store_true", help="fail on malformed lines")
 
@@ -123,7 +145,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("threadlens").setLevel(logging.INFO)
     try:
         options.action(options)
-    except ThreadlensError as error:
+    except (ThreadlensError, FileNotFoundError) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0

@@ -8,11 +8,12 @@ It publishes these outputs in its output folder::
     model/         the fitted centres, with languages and spread
     summary/       one row per centre
     report/        the fixed-width text report
+    store/         the postings with all feeds merged (from the first update on)
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.config import Settings
+from threadlens.config import Settings, StopRule
 from threadlens.errors import SettingsError
 from threadlens.operators import kmeans
 from threadlens.operators.assignment import assign
@@ -20,8 +21,9 @@ from threadlens.operators.centres import Centres, centres_table, collect_centres
 from threadlens.operators.points import decode_language
 from threadlens.operators.sampling import seed_centres
 from threadlens.operators.summary import label_with_language, report_lines, summarise_clusters
+from threadlens.plans.feed import PostingStore, follow_feed
 from threadlens.plans.ingest import ingest_dump
-from threadlens.plans.point_table import build_point_table
+from threadlens.plans.point_table import build_point_table, point_table
 from threadlens.sources.models import ClusterModel
 from threadlens.sources.text import write_report
 from threadlens.sources.versions import VersionedTable
@@ -41,24 +43,15 @@ def cluster_postings(
     The fit begins at ``start``, or else at ``settings.k`` randomly drawn questions. The summary
     has a row for every centre; that of an empty cluster has size 0 and no profile.
     """
-    spark = postings.sparkSession
     _check_before_reading(settings, start)
     points = build_point_table(postings, output, settings.axis, strict, expected_points)
+    seeds = None
     if start is None:
         seeds = seed_centres(points, settings)
         start = collect_centres(seeds)
-    else:
-        seeds = centres_table(spark, start).selectExpr("*", "bigint(NULL) AS question_id")
-
     weighted = kmeans.prepare(points)
-    centres = kmeans.fit(weighted, start, settings.stop).centres
-    ClusterModel(centres, settings.axis).save(spark, f"{output}/model")
-
-    profiles = summarise_clusters(label_with_language(weighted, centres, settings.axis))
-    summary = _one_row_per_centre(seeds, centres_table(spark, centres), profiles)
-    stored = VersionedTable(spark, f"{output}/summary").write(summary)
-    write_report(report_lines(stored), f"{output}/report")
-    return stored
+    model = ClusterModel(kmeans.fit(weighted, start, settings.stop).centres, settings.axis)
+    return _publish_clusters(weighted, model, output, seeds)
 
 
 def cluster_dump(
@@ -79,6 +72,23 @@ def cluster_dump(
     )
 
 
+def update_clusters(
+    export: DataFrame, feed: DataFrame, output: str, stop: StopRule = StopRule()
+) -> DataFrame:
+    """Bring a finished job on ``export`` up to date with a feed, and return the new summary.
+
+    The fit goes on from the saved centres, so clusters keep their ids.
+    """
+    spark = export.sparkSession
+    old = ClusterModel.load(spark, f"{output}/model")
+    store, points = PostingStore(spark, f"{output}/store"), point_table(spark, output)
+    store.begin(export)
+    follow_feed(store, points, feed, old.axis)
+    weighted = kmeans.prepare(points.read())
+    new = ClusterModel(kmeans.fit(weighted, old.centres, stop).centres, old.axis)
+    return _publish_clusters(weighted, new, output)
+
+
 def _check_before_reading(settings: Settings, start: Centres | None) -> None:
     """Reject a start that cannot work now, not after the data has been scanned."""
     if start is None:
@@ -87,25 +97,34 @@ def _check_before_reading(settings: Settings, start: Centres | None) -> None:
         raise SettingsError("the set of starting centres is empty")
 
 
-def _one_row_per_centre(seeds: DataFrame, centres: DataFrame, profiles: DataFrame) -> DataFrame:
-    return (
-        seeds.select("cluster_id", "question_id")
-        .join(centres, "cluster_id")
-        .join(profiles, "cluster_id", "left")
-        .selectExpr(
-            "cluster_id",
-            "question_id AS seed_question_id",
-            "cx",
-            "cy",
-            "coalesce(cluster_size, 0) AS cluster_size",
-            "lang",
-            "lang_percent_exact",
-            "lang_percent",
-            "median_score",
-            "position",
-            "coalesce(sum(cluster_size) OVER (), 0) AS total_points",
-        )
+def _publish_clusters(
+    weighted: DataFrame, model: ClusterModel, output: str, seeds: DataFrame | None = None
+) -> DataFrame:
+    """Publish model, summary and report, and return the summary as read back."""
+    spark = weighted.sparkSession
+    model.save(spark, f"{output}/model")
+    centres = centres_table(spark, model.centres)
+    if seeds is None:
+        centres = centres.selectExpr("*", "bigint(NULL) AS question_id")
+    else:
+        centres = centres.join(seeds.select("cluster_id", "question_id"), "cluster_id")
+    profiles = summarise_clusters(label_with_language(weighted, model.centres, model.axis))
+    summary = centres.join(profiles, "cluster_id", "left").selectExpr(
+        "cluster_id",
+        "question_id AS seed_question_id",
+        "cx",
+        "cy",
+        "coalesce(cluster_size, 0) AS cluster_size",
+        "lang",
+        "lang_percent_exact",
+        "lang_percent",
+        "median_score",
+        "position",
+        "coalesce(sum(cluster_size) OVER (), 0) AS total_points",
     )
+    stored = VersionedTable(spark, f"{output}/summary").write(summary)
+    write_report(report_lines(stored), f"{output}/report")
+    return stored
 
 
 def label_questions(points: DataFrame, model_path: str, path: str) -> DataFrame:

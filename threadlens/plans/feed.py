@@ -1,12 +1,4 @@
-"""Batch jobs that bring stored tables and models up to date with a feed of changes.
-
-A periodic update chains them::
-
-    before = store.read()
-    changes = store.merge(feed)
-    refresh_points(points, before, changes, axis)
-    refit_model(model_path, points.read())
-"""
+"""Batch jobs that bring stored tables and models up to date with a feed of changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,37 +15,41 @@ from threadlens.sources.models import ClusterModel
 from threadlens.sources.upserts import UpsertTable
 from threadlens.sources.versions import VersionedTable
 
+_STORED_COLUMNS = ("id", *(name for name in POSTING_COLUMNS if name != "id"))
+
 
 class PostingStore:
     """A stored postings table that follows feeds, in whatever order and however often they come.
 
-    Beside the postings it keeps the last change applied to each id, deletes included, so that a
+    Beside the postings it keeps the last accepted change of each id, deletes included, so that a
     late change in a later feed cannot undo a newer one.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._postings = UpsertTable(spark, f"{path}/postings", ["id"])
-        self._applied = UpsertTable(spark, f"{path}/applied", ["id"])
+        self._accepted = UpsertTable(spark, f"{path}/accepted", ["id"])
 
     def begin(self, export: DataFrame) -> None:
         """Store the export that feeds build on. Does nothing if the store already holds one."""
         if not self._postings.exists():
-            self._postings.replace(export)
-
-    def merge(self, feed: DataFrame) -> DataFrame:
-        """Apply the latest change of each id unless a newer one is known; return those applied.
+            self._postings.replace(export.select(*_STORED_COLUMNS))
 
-        Only the changes are written. After a stop the postings are as before or as after the
-        merge, and merging the same feed again completes it.
-        """
+    def accept(self, feed: DataFrame) -> DataFrame:
+        """Record and return the feed's latest change of each id, unless a newer one is known."""
         changes = latest_changes(feed)
-        if self._applied.exists():
+        if self._accepted.exists():
             version = "struct(changed_at, change_id)"
-            known = self._applied.read().selectExpr("id", f"{version} AS known")
+            known = self._accepted.read().selectExpr("id", f"{version} AS known")
             changes = changes.join(known, "id", "left").where(f"({version} < known) IS NOT TRUE")
-        applied = self._applied.upsert(changes.drop("known"))
-        self._postings.upsert(applied.selectExpr(*POSTING_COLUMNS, "deleted AS tombstone"))
-        return applied
+        return self._accepted.upsert(changes.drop("known"))
+
+    def apply(self, changes: DataFrame) -> None:
+        """Insert, update and delete postings for accepted changes. Only the changes are written."""
+        self._postings.upsert(changes.selectExpr(*POSTING_COLUMNS, "deleted AS tombstone"))
+
+    def merge(self, feed: DataFrame) -> None:
+        """Accept and apply a feed. A stop leaves the old or the new postings; a rerun completes."""
+        self.apply(self.accept(feed))
 
     def read(self) -> DataFrame:
         """The postings as they are now. Later merges do not alter the returned DataFrame."""
@@ -69,6 +65,16 @@ def refresh_points(
     return changed
 
 
+def follow_feed(
+    store: PostingStore, points: UpsertTable, feed: DataFrame, axis: LanguageAxis
+) -> None:
+    """Apply a feed to stored postings and their point table. After a stop, rerun the same feed."""
+    changes = store.accept(feed)
+    # Points go first: their changes can only be worked out while the postings are still the old.
+    refresh_points(points, store.read(), changes, axis)
+    store.apply(changes)
+
+
 def refit_model(model_path: str, points: DataFrame, stop: StopRule = StopRule()) -> DataFrame:
     """Refit the saved model on newer points and tell how far each centre drifted.
 
