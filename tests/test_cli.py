@@ -38,6 +38,8 @@ def test_update_prints_the_report_after_a_feed(folders, tmp_path, output, capsys
         "      8  Zig               (100.0%)            1",
         "     30  Go                (100.0%)            1",
     ]
+    assert main(["cluster", *folders]) == 1
+    assert "follows a feed" in capsys.readouterr().err
 
 
 def test_cluster_takes_typed_postings_and_given_centres(spark, small_site, tmp_path, capsys):

@@ -8,7 +8,13 @@ import pytest
 from tests import sites
 from tests.compare import rows
 from threadlens import DataQualityError, LanguageAxis, SettingsError, SizeLimitError
-from threadlens.runtime import collect_bounded, shared_folder, small_table, unless_configured
+from threadlens.runtime import (
+    cached,
+    collect_bounded,
+    shared_folder,
+    small_table,
+    unless_configured,
+)
 from threadlens.sources.dataset import Dataset
 from threadlens.sources.upserts import UpsertTable
 from threadlens.sources.versions import VersionedDocument, VersionedTable
@@ -70,6 +76,15 @@ def test_a_bounded_fetch_fails_rather_than_cuts(spark):
         collect_bounded(spark.range(5), 4, "rows")
 
 
+def test_caching_ends_with_its_block_unless_the_caller_began_it(spark):
+    numbers = spark.range(7)
+    with cached(numbers):
+        with cached(numbers):
+            assert numbers.storageLevel.useDisk
+        assert numbers.storageLevel.useDisk
+    assert not numbers.storageLevel.useDisk
+
+
 def stand_in_session(master, settings, chosen, in_use=None):
     context = SimpleNamespace(
         master=master, getCheckpointDir=lambda: in_use, setCheckpointDir=chosen.append

@@ -20,7 +20,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MANHATTAN = 1
 SQUARED_EUCLIDEAN = 2
 
-_BLOCK_PAIRS = 1 << 15
+_BLOCK_PAIRS = 1 << 16
 _LARGEST_EXACT_DOUBLE = 2.0**53
 
 
@@ -45,7 +45,7 @@ def nearest(points: np.ndarray, centres: np.ndarray, metric: int) -> np.ndarray:
     """The position of each point's nearest centre; ties go to the first. Rows are axes.
 
     The points are halved into ever smaller boxes. Each box forgets the centres that cannot be
-    nearest to anything in it, so thousands of centres cost little more than dozens.
+    nearest to anything in it, so a point is compared with few of even thousands of centres.
     """
     found = np.empty(points.shape[1], dtype=np.int64)
     boxes = [(np.arange(points.shape[1]), np.arange(centres.shape[1]))]

@@ -70,19 +70,14 @@ def silhouette(weighted: DataFrame, centres: Centres) -> DataFrame:
     mean plus the cluster's variance. Two passes therefore replace all pairs of points.
     """
     labelled = cut_lineage(assign(weighted, centres))
-    shapes = _constant(
-        _cluster_shapes(labelled), "id BIGINT, n BIGINT, x DOUBLE, y DOUBLE, variance DOUBLE"
-    )
-    gap = "pow(x - c.x, 2) + pow(y - c.y, 2) + c.variance"
-    own = f"if(c.id = cluster_id, try_divide(({gap}) * c.n, c.n - 1), NULL)"
-    other = f"if(c.id = cluster_id, NULL, {gap})"
+    fields = "id BIGINT, n BIGINT, mean_x DOUBLE, mean_y DOUBLE, variance DOUBLE"
+    gap = "(pow(x - mean_x, 2) + pow(y - mean_y, 2) + variance)"
     return (
-        labelled.withColumn("shapes", shapes)
-        .selectExpr(
-            "cluster_id",
-            "weight",
-            f"array_min(transform(shapes, c -> {own})) AS a",
-            f"array_min(transform(shapes, c -> {other})) AS b",
+        labelled.select("*", F.inline(_constant(_cluster_shapes(labelled), fields)))
+        .groupBy(*AXES, "cluster_id", "weight")
+        .agg(
+            F.expr(f"min({gap} * n / (n - 1)) FILTER (WHERE id = cluster_id AND n > 1) AS a"),
+            F.expr(f"min({gap}) FILTER (WHERE id != cluster_id) AS b"),
         )
         .groupBy("cluster_id")
         .agg(
@@ -106,8 +101,8 @@ def _cluster_shapes(labelled: DataFrame) -> list[dict]:
     shapes = []
     for cluster_id, n, *totals in collect_bounded(sums, MAX_CENTRES, "clusters"):
         x, y, square = (Fraction(int(total), n) for total in totals)
-        moments = {"x": float(x), "y": float(y), "variance": float(square - x * x - y * y)}
-        shapes.append({"id": cluster_id, "n": n, **moments})
+        mean = {"mean_x": float(x), "mean_y": float(y)}
+        shapes.append({"id": cluster_id, "n": n, **mean, "variance": float(square - x * x - y * y)})
     return shapes
 
 

@@ -18,7 +18,7 @@ from threadlens.config import StopRule
 from threadlens.operators.assignment import partial_sums
 from threadlens.operators.centres import Centres, squared_move
 from threadlens.operators.points import AXES, collapse
-from threadlens.runtime import cut_lineage, small_table
+from threadlens.runtime import cached, cut_lineage, small_table
 
 log = logging.getLogger(__name__)
 
@@ -161,8 +161,9 @@ def fit_steps(
     weighted: DataFrame, start: Centres, stop: StopRule = StopRule(), first_iteration: int = 1
 ) -> Iterator[Step]:
     """The steps of one fit on ``prepare``d points, each computed when it is asked for."""
-    steps = iterate(ClusterSums(weighted).means, {0: start}, stop, first_iteration)
-    return (step for _, step in steps)
+    with cached(weighted):
+        for _, step in iterate(ClusterSums(weighted).means, {0: start}, stop, first_iteration):
+            yield step
 
 
 def fit(
@@ -183,7 +184,8 @@ def fit_runs(
 
     All runs share the points, unless ``by`` names a column that gives each point its run.
     """
-    return dict(iterate(ClusterSums(weighted, axes, by).means, starts, stop))
+    with cached(weighted):
+        return dict(iterate(ClusterSums(weighted, axes, by).means, starts, stop))
 
 
 def final_centres(fits: Mapping[int, Step]) -> dict[int, Centres]:

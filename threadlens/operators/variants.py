@@ -12,7 +12,7 @@ from threadlens.operators import kmeans
 from threadlens.operators.assignment import assign, assign_runs
 from threadlens.operators.centres import MAX_CENTRES, Centres, centres_table
 from threadlens.operators.ranking import weighted_medians
-from threadlens.runtime import collect_bounded, cut_lineage, small_table
+from threadlens.runtime import cached, collect_bounded, cut_lineage, small_table
 
 
 def fit_per_language(
@@ -23,12 +23,13 @@ def fit_per_language(
 ) -> DataFrame:
     """Fit one-dimensional tiers to each language's ``language_scores``, all in the same jobs."""
     weighted = kmeans.prepare(scores, ["lang_index", "high_score"])
-    sums = kmeans.ClusterSums(weighted, axes=["high_score"], by="lang_index")
+    layout = {"axes": ["high_score"], "by": "lang_index"}
     tiers = {tier: (centre,) for tier, centre in enumerate(start)}
-    fits = dict(kmeans.iterate(sums.means, dict.fromkeys(range(len(languages)), tiers), stop))
+    fits = kmeans.fit_runs(weighted, dict.fromkeys(range(len(languages)), tiers), stop, **layout)
+    all_sizes = kmeans.ClusterSums(weighted, **layout).sizes(kmeans.final_centres(fits))
     rows = [
         (languages[index], tier, centre, sizes[tier], fits[index].iteration)
-        for index, sizes in sums.sizes(kmeans.final_centres(fits)).items()
+        for index, sizes in all_sizes.items()
         if any(sizes.values())
         for tier, (centre,) in fits[index].centres.items()
     ]
@@ -47,7 +48,8 @@ def fit_kmedians(weighted: DataFrame, start: Centres, stop: StopRule = StopRule(
         found = {(key, axis): median for key, axis, median in per_axis.collect()}
         return {0: {key: (found[key, "x"], found[key, "y"]) for key, _ in found}}
 
-    last = dict(kmeans.iterate(medians, {0: start}, stop))[0]
+    with cached(weighted):
+        last = dict(kmeans.iterate(medians, {0: start}, stop))[0]
     labelled = assign(weighted, last.centres, metric=MANHATTAN)
     sizes = labelled.groupBy("cluster_id").agg(F.expr("sum(weight) AS n_points"))
     return (

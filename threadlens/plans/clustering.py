@@ -43,7 +43,7 @@ def cluster_postings(
     The fit begins at ``start``, or else at ``settings.k`` randomly drawn questions. The summary
     has a row for every centre; that of an empty cluster has size 0 and no profile.
     """
-    _check_before_reading(settings, start)
+    _check_before_reading(postings.sparkSession, output, settings, start)
     points = build_point_table(postings, output, settings.axis, strict, expected_points)
     seeds = None
     if start is None:
@@ -65,7 +65,7 @@ def cluster_dump(
     expected_points: int | None = None,
 ) -> DataFrame:
     """``cluster_postings`` for a folder of headerless text files."""
-    _check_before_reading(settings, start)
+    _check_before_reading(spark, output, settings, start)
     postings = ingest_dump(spark, dump, f"{output}/loaded", strict).postings()
     return cluster_postings(
         postings, output, settings, start=start, strict=strict, expected_points=expected_points
@@ -89,8 +89,12 @@ def update_clusters(
     return _publish_clusters(weighted, new, output)
 
 
-def _check_before_reading(settings: Settings, start: Centres | None) -> None:
-    """Reject a start that cannot work now, not after the data has been scanned."""
+def _check_before_reading(
+    spark: SparkSession, output: str, settings: Settings, start: Centres | None
+) -> None:
+    """Reject a run that cannot work now, not after the data has been scanned."""
+    if PostingStore(spark, f"{output}/store").exists():
+        raise SettingsError(f"{output} follows a feed; cluster a new export into a new folder")
     if start is None:
         settings.centres_per_language()
     elif not start:

@@ -55,9 +55,8 @@ def _fit_from_seeds(weighted: DataFrame, runs: list[Row], seeds: list[Row]) -> D
     for seed in seeds:
         starts[numbers[seed.run_name]][seed.cluster_id] = (seed.cx, seed.cy)
 
-    sums = kmeans.ClusterSums(weighted, by="run")
-    fits = dict(kmeans.iterate(sums.means, starts, rules))
-    sizes = sums.sizes(kmeans.final_centres(fits))
+    fits = kmeans.fit_runs(weighted, starts, rules, by="run")
+    sizes = kmeans.ClusterSums(weighted, by="run").sizes(kmeans.final_centres(fits))
 
     def outcome(seed: Row) -> tuple:
         number, key = numbers[seed.run_name], seed.cluster_id
@@ -96,8 +95,7 @@ def fit_on_summary(
     """
     spark = points.sparkSession
     weighted = kmeans.prepare(points)
-    stored = VersionedTable(spark, f"{output}/summary").write(summarise(weighted, size))
-    with cached(stored) as summary:
-        centres = kmeans.fit(summary, start, stop).centres
+    summary = VersionedTable(spark, f"{output}/summary").write(summarise(weighted, size))
+    centres = kmeans.fit(summary, start, stop).centres
     quality = inertia(assign(weighted, centres), ["cluster_id"]).drop("n_clusters")
     return centres_table(spark, centres).join(quality, "cluster_id", "left").fillna(0)

@@ -29,9 +29,13 @@ class PostingStore:
         self._postings = UpsertTable(spark, f"{path}/postings", ["id"])
         self._accepted = UpsertTable(spark, f"{path}/accepted", ["id"])
 
+    def exists(self) -> bool:
+        """Whether the store holds an export yet."""
+        return self._postings.exists()
+
     def begin(self, export: DataFrame) -> None:
         """Store the export that feeds build on. Does nothing if the store already holds one."""
-        if not self._postings.exists():
+        if not self.exists():
             self._postings.replace(export.select(*_STORED_COLUMNS))
 
     def accept(self, feed: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from threadlens.config import StopRule
 from threadlens.operators import kmeans
 from threadlens.operators.centres import Centres, centres_table
 from threadlens.operators.points import collapse
-from threadlens.runtime import cached
 from threadlens.sources.models import centres_from_json, centres_to_json
 from threadlens.sources.versions import VersionedDocument, VersionedTable
 
@@ -38,10 +37,9 @@ class ResumableFit:
         if saved["ended"]:
             return
         centres, stop = centres_from_json(saved["centres"]), StopRule(**saved["stop"])
-        with cached(self._weighted.read()) as weighted:
-            for step in kmeans.fit_steps(weighted, centres, stop, saved["iteration"] + 1):
-                self._save(step.iteration, step.centres, stop, step.final)
-                yield step
+        for step in kmeans.fit_steps(self._weighted.read(), centres, stop, saved["iteration"] + 1):
+            self._save(step.iteration, step.centres, stop, step.final)
+            yield step
 
     def finish(self) -> DataFrame:
         """Run the remaining iterations, if any, then publish and return the final centres."""

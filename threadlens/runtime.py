@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from urllib.parse import urlparse
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
@@ -84,8 +85,12 @@ def write_through(table: DataFrame) -> DataFrame:
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache ``table`` for the length of a ``with`` block, in partitions sized to its data.
 
-    Lineage is kept, so partitions that are lost with an executor are computed again.
+    Lineage is kept, so partitions that are lost with an executor are computed again. A table
+    that the caller has cached already stays cached.
     """
+    if table.storageLevel != StorageLevel.NONE:
+        yield table
+        return
     with unless_configured(table.sparkSession, _ADAPTIVE_CACHE):
         table.persist()
     try:
