@@ -11,6 +11,7 @@ import pytest
 from tests.compare import assert_close, rows, sql_rows
 from tests.sites import answer, question
 from threadlens import DEFAULT_LANGUAGES
+from threadlens.learning.folds import FOLD, FoldModels
 from threadlens.learning.mixture import score_mixtures
 from threadlens.learning.predictions import predict_accepted, predict_answered, predict_high_score
 from threadlens.learning.thread_kinds import ThreadKinds, find_thread_kinds, thread_measures
@@ -92,7 +93,12 @@ def test_a_fold_is_predicted_without_its_own_labels(spark, table, output):
     questions = [question(key, "Java", draw.randrange(9)) for key in range(300)]
     answers = [answer(-1, row.id) for row in questions if draw.randrange(9) <= row.score]
     before = rows(predict_answered(table("postings", questions + answers), ["Java"], output))
-    assert len(VersionedDocument(spark, f"{output}/models").read()["coefficients"]) == 5
+    inputs = table("postings", questions).selectExpr(
+        "id AS question_id", "0 AS lang_index", "score AS question_score", FOLD
+    )
+    saved = FoldModels.load(spark, f"{output}/models")
+    reapplied = inputs.select("question_id", saved.prediction())
+    assert rows(reapplied) == [(row[0], row[3]) for row in before]
     losses = VersionedDocument(spark, f"{output}/evaluation").read()
     assert losses["held_out_loss"] < losses["baseline_loss"]
 

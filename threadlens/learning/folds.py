@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from threadlens.config import DEFAULT_SEED
 from threadlens.runtime import cut_lineage
+from threadlens.sources.versions import VersionedDocument
 
 FOLDS = 5
 FOLD = f"int(pmod(xxhash64({DEFAULT_SEED}L, 'fold', question_id), {FOLDS})) AS fold"
@@ -31,6 +32,15 @@ class FoldModels:
     features: Sequence[str]
     coefficients: list[list[float]]
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Publish the models as the newest version under ``path``."""
+        VersionedDocument(spark, path).write(asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FoldModels":
+        """The newest models under ``path``."""
+        return cls(**VersionedDocument(spark, path).read())
+
     def prediction(self) -> Column:
         """The held-out prediction for a row's ``fold``; a probability is never exactly 0 or 1."""
         terms = zip(["1", *self.features], zip(*self.coefficients))

@@ -6,14 +6,13 @@ returns the predictions as read back. The evaluation sets the held-out loss besi
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.functions.scalars import damped
 from threadlens.learning.folds import FOLD, FoldModels, fit_folds
-from threadlens.operators.joins import find_hot_keys, salted_join
+from threadlens.operators.joins import HotKeys, find_hot_keys, salted_join
 from threadlens.operators.points import encode_language
 from threadlens.operators.threads import (
     THREAD_KEY,
@@ -99,38 +98,42 @@ def predict_accepted(postings: DataFrame, output: str) -> DataFrame:
     """
     with cached(distinct_answers(postings)) as answers:
         hot = find_hot_keys(answers, THREAD_KEY)
-        threads = _contested_threads(distinct_questions(postings), answers)
-        described = salted_join(answers, threads, THREAD_KEY, "inner", hot).selectExpr(
-            *answers.columns,
-            "answer_id = accepted_id AS accepted",
-            "best_score",
-            "n_answers",
-            "answer_id = first_id AS is_first",
-            "answer_id = last_id AS is_last",
-            FOLD,
-        )
-        with cached(described) as examples:
+        with cached(_competing_answers(distinct_questions(postings), answers, hot)) as examples:
             inputs = ["answer_score", "best_score", "n_answers", "is_first", "is_last"]
             labelled = examples.where("accepted IS NOT NULL")
             models = fit_folds(labelled, inputs, _ANSWER_FEATURES, "accepted", "binomial")
-            rated = examples.select(
-                "question_id", "answer_id", "accepted", "fold", models.prediction().alias("chance")
-            )
-            totals = rated.groupBy("question_id").agg(
-                F.expr("sum(chance) AS total"), F.expr("count(*) AS n_answers")
-            )
-            shares = salted_join(rated, totals, THREAD_KEY, "inner", hot).selectExpr(
-                "* EXCEPT (chance, total)", "chance / total AS probability"
-            )
             return _publish(
                 output,
                 models,
-                shares,
+                _shares_within_threads(examples, models, hot),
                 loss="-avg(ln(probability)) FILTER (WHERE accepted)",
                 baseline="avg(ln(n_answers)) FILTER (WHERE accepted)",
             )
 
 
+def _competing_answers(questions: DataFrame, answers: DataFrame, hot: HotKeys) -> DataFrame:
+    """The answers of contested threads, each with its label and its standing in the thread."""
+    threads = _contested_threads(questions, answers)
+    return salted_join(answers, threads, THREAD_KEY, "inner", hot).selectExpr(
+        *answers.columns,
+        "answer_id = accepted_id AS accepted",
+        "best_score",
+        "n_answers",
+        "answer_id = first_id AS is_first",
+        "answer_id = last_id AS is_last",
+        FOLD,
+    )
+
+
+def _shares_within_threads(examples: DataFrame, models: FoldModels, hot: HotKeys) -> DataFrame:
+    """The models rate each answer alone, so the ratings are scaled to sum to 1 per thread."""
+    kept = ["question_id", "answer_id", "accepted", "fold", "n_answers"]
+    rated = examples.select(*kept, models.prediction().alias("rating"))
+    totals = rated.groupBy("question_id").agg(F.expr("sum(rating) AS total"))
+    joined = salted_join(rated, totals, THREAD_KEY, "inner", hot)
+    return joined.selectExpr(*kept, "rating / total AS probability")
+
+
 def _contested_threads(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Threads with several answers; ``accepted_id`` is null unless it is one of those answers."""
     shapes = answers.groupBy("question_id").agg(
@@ -154,7 +157,7 @@ def _publish(
 ) -> DataFrame:
     """Store models and predictions, then the two SQL aggregates that rate the predictions."""
     spark = predictions.sparkSession
-    VersionedDocument(spark, f"{output}/models").write(asdict(models))
+    models.save(spark, f"{output}/models")
     stored = VersionedTable(spark, f"{output}/predictions").write(predictions)
     losses = stored.selectExpr(f"{loss} AS held_out_loss", f"{baseline} AS baseline_loss").first()
     VersionedDocument(spark, f"{output}/evaluation").write(losses.asDict())
