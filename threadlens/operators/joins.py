@@ -13,6 +13,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 3
+_MIN_HOT_WEIGHT = _MIN_PROBE_HITS / _PROBE_FRACTION
 
 # A hot key is cut into pieces this much smaller than a partition, so that collisions even out.
 _SALTS_PER_PARTITION = 16
@@ -48,6 +49,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     }
 
 
+def weigh_hot_keys(counted: DataFrame, keys: Sequence[str], weight: str) -> HotKeys:
+    """``find_hot_keys`` from a stored table that has one row per key with its exact ``weight``."""
+    partitions = shuffle_partitions(counted.sparkSession)
+    weights = counted.selectExpr(f"{_hash(keys)} AS key", f"double({weight}) AS weight")
+    per_partition = (weights.agg(F.sum("weight")).first()[0] or 0) / partitions
+    hot = weights.where(F.col("weight") >= max(per_partition / 2, _MIN_HOT_WEIGHT))
+    return {
+        row.key: math.ceil(row.weight / per_partition * _SALTS_PER_PARTITION)
+        for row in sorted(hot.collect(), key=lambda row: -row.weight)
+    }
+
+
 def is_hot(keys: Sequence[str], hot: HotKeys) -> str:
     """A SQL condition that holds for the rows of the given hot keys."""
     return f"{_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
@@ -98,6 +111,13 @@ def _salt(
     )
 
 
+def spread_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join stored ``rows`` to a ``table`` of any size, with the hot keys of ``rows`` salted."""
+    return salted_join(rows, table, keys, how, find_hot_keys(rows, keys))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Count whether a narrow table is small enough to send to every executor."""
     return table.count() <= MAX_BROADCAST_ROWS
@@ -110,4 +130,4 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how, find_hot_keys(rows, keys))
+    return spread_join(rows, table, keys, how)

@@ -73,11 +73,11 @@ def cut_lineage(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def write_through(table: DataFrame) -> DataFrame:
+def write_through(table: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``cut_lineage``, but as Parquet: for large tables that are read in parts."""
     spark = table.sparkSession
     folder = new_work_folder(spark, "stage")
-    table.write.parquet(folder)
+    table.write.parquet(folder, compression=compression)
     return spark.read.schema(table.schema).parquet(folder)
 
 
