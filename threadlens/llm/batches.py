@@ -71,6 +71,10 @@ class Ragged(NamedTuple):
         """The number of values in each row."""
         return np.diff(self.offsets)
 
+    def row(self, number: int) -> np.ndarray:
+        """The values of one row."""
+        return self.values[self.offsets[number] : self.offsets[number + 1]]
+
     def take(self, rows: np.ndarray) -> Self:
         """The given rows, in the given order."""
         lengths = self.lengths[rows]
@@ -86,3 +90,9 @@ class Ragged(NamedTuple):
         buffers = [None, offsets, pa.py_buffer(np.ascontiguousarray(self.values))]
         rows = pa.Array.from_buffers(pa.large_binary(), len(self.offsets) - 1, buffers)
         return rows.cast(pa.binary())
+
+
+def lower_case_bytes(column: pa.Array) -> Ragged:
+    """The bytes of every text in lower case, with a space before and after it."""
+    lowered = pc.utf8_lower(column.cast(pa.string()))
+    return Ragged.of(pc.binary_join_element_wise("", lowered, "", " "))

@@ -38,6 +38,11 @@ def texts(docs: DataFrame, *more: str) -> DataFrame:
     )
 
 
+def optional(table: DataFrame, column: str) -> str:
+    """SQL for a string column that is null throughout if the table lacks it."""
+    return f"string({column if column in table.columns else 'NULL'})"
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``rejected``, with all their columns.
 

@@ -3,8 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.llm.corpus import read_table
+from threadlens.llm.decontamination import flag_contaminated
 from threadlens.llm.exact_dedup import find_exact_copies
+from threadlens.llm.host_reputation import Rule, filter_urls, label_pages
+from threadlens.llm.language_id import (
+    document_evidence,
+    identify_languages,
+    page_evidence,
+    train_text_model,
+)
 from threadlens.llm.packing import pack_documents
+from threadlens.llm.perplexity import filter_by_perplexity, train_language_model, trusted_documents
 from threadlens.llm.sharding import assign_shards
 from threadlens.llm.simhash import find_near_copies
 from threadlens.llm.substring_dedup import remove_repeated_passages
@@ -12,6 +21,15 @@ from threadlens.llm.token_files import read_tokens, write_tokens
 from threadlens.llm.tokens import Vocabulary
 from threadlens.runtime import new_work_folder
 
+# The addresses that are allowed or blocked whatever the reputation of their host.
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as coded token ids, and tell from the files what each one holds."""
@@ -28,6 +46,27 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, data_dir, "documents"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted text; the worst tenth per language go."""
+    docs = read_table(spark, data_dir, "documents")
+    trusted = trusted_documents(docs, read_table(spark, data_dir, "labels"))
+    return filter_by_perplexity(docs, train_language_model(trusted))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page, by rule or else by what labelled pages say about its host."""
+    tables = (read_table(spark, data_dir, name) for name in ("pages", "documents", "labels"))
+    return filter_urls(label_pages(*tables), URL_RULES)
+
+
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document and of every page; a row has a ``doc_id`` or a ``page_id``."""
+    docs = document_evidence(read_table(spark, data_dir, "documents"))
+    pages = page_evidence(read_table(spark, data_dir, "pages"))
+    both = docs.unionByName(pages, allowMissingColumns=True)
+    return identify_languages(both, train_text_model(docs), keys=("doc_id", "page_id"))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in 16 shards of near-equal bytes that keep equal texts together."""
     return assign_shards(read_table(spark, data_dir, "documents"), shards=16).selectExpr(
@@ -66,6 +105,13 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(read_table(spark, data_dir, "documents"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it contains a benchmark item, and the evidence if it does."""
+    return flag_contaminated(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash, and the group of those linked by three differing bits or fewer."""
     groups = find_near_copies(read_table(spark, data_dir, "documents"), shingle_words=3, radius=3)
