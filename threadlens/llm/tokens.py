@@ -30,8 +30,8 @@ _TEXTS_PER_CALL = 256
 _IS_GAP = byte_class(b" \n")
 _IS_LETTER = byte_class(string.ascii_letters.encode())
 _IS_MARK = byte_class(b'.,;:!?)"#$%&*')
-# First bytes of characters that cannot be white space: all that of Unicode starts with C2 or E1-E3.
-_STARTS_INK = byte_class([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# Bytes that start neither white space, as C2 and E1 to E3 may, nor a special token, as "<" does.
+_STARTS_INK = byte_class({*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)} - {*b"<"})
 
 # Every kind of place at which words are cut, to try a tokenizer on.
 _PROBE = "It's a test, (isn't it)?  Yes.\nNo...\n\n\tÉté  12 a.b c;'d  \n e:f g!h i$j k&l "
@@ -87,7 +87,7 @@ class _Encoder:
         self._word_ids = self._whole(self._words)
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probe = pa.array([_PROBE, *(f"a {token} b{token}." for token in added)])
+        probe = pa.array([_PROBE, *(f"a\n\n{token} b{token}." for token in added)])
         same = np.array_equal(self._by_word(probe).values, self._whole(probe).values)
         self.encode = self._by_word if same else self._whole
 
