@@ -1,6 +1,6 @@
 """NumPy views of the Arrow batches that a task receives."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -46,9 +46,10 @@ def run_offsets(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
-def byte_class(members: Iterable[int]) -> np.ndarray:
-    """A table that tells for each byte value whether it is among ``members``."""
-    return np.isin(np.arange(256), list(members))
+def byte_class(members: Iterable[int]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that tells for each byte of an array whether it is among ``members``."""
+    table = np.isin(np.arange(256), list(members)).tobytes()
+    return lambda content: np.frombuffer(bytearray(content.data).translate(table), bool)
 
 
 class Ragged(NamedTuple):
@@ -75,11 +76,6 @@ class Ragged(NamedTuple):
         """The values of one row."""
         return self.values[self.offsets[number] : self.offsets[number + 1]]
 
-    def take(self, rows: np.ndarray) -> Self:
-        """The given rows, in the given order."""
-        lengths = self.lengths[rows]
-        return type(self)(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
-
     def astype(self, dtype: np.dtype | str) -> Self:
         """The same rows in another number type."""
         return self._replace(values=self.values.astype(dtype))

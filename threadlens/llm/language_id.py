@@ -42,7 +42,7 @@ SUFFIX_LANGUAGES = {
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 _PSEUDO_COUNT = 0.05
-_IS_LETTER = byte_class([*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)])
+_is_letter = byte_class([*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)])
 
 # Each byte is part of three trigrams, so their summed evidence counts it three times.
 _OVERLAP = 3
@@ -183,7 +183,7 @@ def _language_code(tag: str) -> Column:
 def _trigrams(column: pa.Array) -> Ragged:
     """Per text, the bucket of each byte of a letter together with its two neighbours."""
     content, offsets = lower_case_bytes(column)
-    is_letter = _IS_LETTER[content]
+    is_letter = _is_letter(content)
     letters = (content * is_letter).astype(np.uint32)
     trigrams = letters[:-2] << 16 | letters[1:-1] << 8 | letters[2:]
     centres = np.flatnonzero(is_letter[1:-1])

@@ -34,7 +34,7 @@ _OVERSAMPLING = 10
 _POWER_STEPS = 2
 _STRIPE_ROWS = 1024
 
-_IN_WORD = byte_class([*b"0123456789", *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)])
+_in_word = byte_class([*b"0123456789", *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)])
 
 
 class Passages(NamedTuple):
@@ -70,7 +70,7 @@ class LatentSpace(NamedTuple):
 def hash_words(column: pa.Array) -> Ragged:
     """Per text, a hash of each run of letters and digits, regardless of case."""
     content, offsets = lower_case_bytes(column)
-    in_word = _IN_WORD[content]
+    in_word = _in_word(content)
     # Typographic quotes, dashes and spaces start with these bytes, and no letter in common use does.
     for lead, width in ((0xC2, 2), (0xE2, 3)):
         in_word[np.flatnonzero(content == lead)[:, None] + np.arange(width)] = False

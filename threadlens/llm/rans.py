@@ -15,7 +15,7 @@ SCALE_BITS = 20
 
 _SCALE = 1 << SCALE_BITS
 _LEAST_STATE = 1 << 31
-_MAX_LANES = 512
+_MAX_LANES = 1024
 _MAX_SEGMENT_STEPS = 512
 
 
@@ -48,23 +48,23 @@ class Coder:
 
     def encode(self, symbols: np.ndarray) -> Block:
         """Code one or more symbols. Short blocks get fewer lanes, and so smaller checkpoints."""
+        if not (self._frequencies > 0)[symbols].all():
+            raise ValueError("a symbol is missing from the frequency table")
         segments = math.ceil(len(symbols) / (_MAX_LANES * _MAX_SEGMENT_STEPS))
         lanes = math.ceil(len(symbols) / (segments * _MAX_SEGMENT_STEPS))
         steps = math.ceil(len(symbols) / (segments * lanes))
-        grid = np.full((segments * steps, lanes), self._frequencies.argmax())
+        grid = np.full((segments * steps, lanes), symbols[0])
         grid.reshape(-1)[: len(symbols)] = symbols
-        frequencies, first_slots = self._frequencies[grid], self._first_slots[grid]
-        if not frequencies.all():
-            raise ValueError("a symbol is missing from the frequency table")
 
         state = np.full(lanes, _LEAST_STATE)
         states = np.empty((segments, lanes), np.int64)
         low_words, flushed = np.empty(grid.shape, np.uint32), np.empty(grid.shape, bool)
         for step in reversed(range(len(grid))):
+            frequency = self._frequencies.take(grid[step])
             low_words[step] = state
-            flushed[step] = full = state >> (63 - SCALE_BITS) >= frequencies[step]
-            whole, rest = np.divmod(np.where(full, state >> 32, state), frequencies[step])
-            state = (whole << SCALE_BITS) + rest + first_slots[step]
+            flushed[step] = full = state >> (63 - SCALE_BITS) >= frequency
+            whole, rest = np.divmod(state >> 32 * full, frequency)
+            state = (whole << SCALE_BITS) + rest + self._first_slots.take(grid[step])
             if step % steps == 0:
                 states[step // steps] = state
         per_segment = flushed.reshape(segments, -1).sum(axis=1)
@@ -76,7 +76,7 @@ class Coder:
         steps = math.ceil(block.size / block.states.size)
         wanted = slice(start // (steps * lanes), math.ceil(stop / (steps * lanes)))
         state, position = block.states[wanted], block.positions[wanted, None]
-        words = np.concatenate([[0], block.words])
+        words = np.insert(block.words, 0, 0)
         grid = np.empty((len(state), steps, lanes), np.uint32)
         for step in range(steps):
             slot = state & (_SCALE - 1)
@@ -85,6 +85,6 @@ class Coder:
             state += slot - self._first_slots.take(symbol)
             drained = state < _LEAST_STATE
             position = position[:, -1:] + drained.cumsum(axis=1)
-            state = np.where(drained, state << 32 | words.take(position, mode="clip"), state)
+            state = (state << 32 * drained) | words.take(position) * drained
         skipped = wanted.start * steps * lanes
         return grid.reshape(-1)[start - skipped : stop - skipped]

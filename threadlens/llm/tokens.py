@@ -8,12 +8,13 @@ import os
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -23,15 +24,18 @@ from threadlens.llm.batches import Batches, Ragged, byte_class, offsets_of, slic
 RESULT_ID_TYPE = "<u4"
 
 _SPLITS_PER_TASK = 8
-_SLICE_BYTES = 6 << 20
-_REMEMBERED_BYTES = 12 << 20
+_SLICE_BYTES = 4 << 20
+_REMEMBERED_BYTES = 24 << 20
 _TEXTS_PER_CALL = 256
 
-_IS_GAP = byte_class(b" \n")
-_IS_LETTER = byte_class(string.ascii_letters.encode())
-_IS_MARK = byte_class(b'.,;:!?)"#$%&*')
+_is_gap = byte_class(b" \n")
+_is_letter = byte_class(string.ascii_letters.encode())
+_is_mark = byte_class(b'.,;:!?)"#$%&*')
 # Bytes that start neither white space, as C2 and E1 to E3 may, nor a special token, as "<" does.
-_STARTS_INK = byte_class({*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)} - {*b"<"})
+_starts_ink = byte_class({*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)} - {*b"<"})
+
+# How vocabularies mark the token that begins a word, or else the one that ends it.
+_WORD_START, _WORD_END = "Ġ", "</w>"
 
 # Every kind of place at which words are cut, to try a tokenizer on.
 _PROBE = "It's a test, (isn't it)?  Yes.\nNo...\n\n\tÉté  12 a.b c;'d  \n e:f g!h i$j k&l "
@@ -83,18 +87,20 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._id_type = vocabulary.id_type
-        self._words = pa.array([], pa.binary())
-        self._word_ids = self._whole(self._words)
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+
+        tokens = [self._tokenizer.id_to_token(number) or "" for number in range(vocabulary.size)]
+        self._opens_word = np.array([token.startswith(_WORD_START) for token in tokens])
+        self._closes_word = np.array([token.endswith(_WORD_END) for token in tokens])
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         probe = pa.array([_PROBE, *(f"a\n\n{token} b{token}." for token in added)])
         same = np.array_equal(self._by_word(probe).values, self._whole(probe).values)
         self.encode = self._by_word if same else self._whole
 
-    def _whole(self, texts: pa.Array) -> Ragged:
+    def _whole(self, texts: pa.Array, at_once: int = _TEXTS_PER_CALL) -> Ragged:
         ids, lengths = [np.empty(0, self._id_type)], []
-        for first in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts.slice(first, _TEXTS_PER_CALL).cast(pa.string()).to_numpy(False).tolist()
+        for some in batched(texts.to_numpy(False), at_once):
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             rows = [encoding.ids for encoding in encoded]
             ids.append(np.fromiter(chain.from_iterable(rows), self._id_type))
@@ -106,32 +112,46 @@ class _Encoder:
             self._forget_latest_words()
         content = Ragged.of(texts)
         cuts = _word_cuts(content)
-        known = len(self._words)
-        words = Ragged(content.values, cuts).to_binary()
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        old, new = self._word_ids, self._whole(self._words[known:])
-        self._word_ids = Ragged(
-            np.concatenate([old.values, new.values]),
-            np.concatenate([old.offsets, old.offsets[-1] + new.offsets[1:]]),
-        )
-        ids, offsets = self._word_ids.take(numbered.indices.to_numpy()[known:])
+        words = Ragged(content.values, cuts).to_binary().view(pa.string()).dictionary_encode()
+        ids, offsets = Ragged.of(self._recall(words.dictionary).take(words.indices), self._id_type)
         return Ragged(ids, offsets[np.searchsorted(cuts, content.offsets)])
 
+    def _recall(self, distinct: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those that are new are encoded and remembered."""
+        # Searching this way round hashes the few words at hand, not the many in memory.
+        places = pc.index_in(self._words, distinct)
+        numbers = np.full(len(distinct), -1)
+        numbers[places.drop_null()] = pc.indices_nonzero(places.is_valid())
+        new = np.flatnonzero(numbers < 0)
+        plain = pc.match_substring_regex(distinct.take(new), r"^ \pL+$").to_numpy(False)
+        for chosen, encode in ((new[plain], self._in_phrases), (new[~plain], self._whole)):
+            numbers[chosen] = len(self._words) + np.arange(len(chosen))
+            words = distinct.take(chosen)
+            self._words = pa.concat_arrays([self._words, words])
+            self._word_ids = pa.concat_arrays([self._word_ids, encode(words).to_binary()])
+        return self._word_ids.take(numbers)
+
+    def _in_phrases(self, words: pa.Array) -> Ragged:
+        """Encode words of a blank and letters many to a text, which halves the cost of each."""
+        phrases = ["".join(some) for some in batched(words.to_numpy(False), _TEXTS_PER_CALL)]
+        ids = self._whole(pa.array(phrases, pa.string()), at_once=1).values
+        edges = np.append(self._opens_word[ids], True) | np.append(True, self._closes_word[ids])
+        if edges.sum() != len(words) + 1:
+            return self._whole(words)
+        return Ragged(ids, np.flatnonzero(edges))
+
     def _forget_latest_words(self) -> None:
         """Common words turn up early, so the earlier half is the one worth keeping."""
         kept = len(self._words) // 2
-        ids, offsets = self._word_ids
-        self._words = self._words[:kept]
-        self._word_ids = Ragged(ids[: offsets[kept]], offsets[: kept + 1])
+        self._words, self._word_ids = self._words[:kept], self._word_ids[:kept]
 
 
 def _word_cuts(texts: Ragged) -> np.ndarray:
     """Cut between texts, before the blank that leads a word, and between a letter and a mark."""
     before, after = texts.values[:-1], texts.values[1:]
     cut = np.zeros(len(texts.values) + 1, bool)
-    cut[:-2] = _IS_GAP[before] & _STARTS_INK[after]
+    cut[:-2] = _is_gap(before) & _starts_ink(after)
     cut[texts.offsets - 1] = False
-    cut[1:-1] |= _IS_LETTER[before] & _IS_MARK[after]
+    cut[1:-1] |= _is_letter(before) & _is_mark(after)
     cut[texts.offsets] = True
     return np.flatnonzero(cut)
