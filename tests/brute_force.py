@@ -4,21 +4,28 @@ import statistics
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations, count
+from math import comb
+
+from tests.sites import Posting
 
 
 def distance(a, b):
     return sum((p - q) ** 2 for p, q in zip(a, b))
 
 
-def nearest(place, centres):
-    return min(centres, key=lambda key: (distance(place, centres[key]), key))
+def manhattan(a, b):
+    return sum(abs(p - q) for p, q in zip(a, b))
+
 
+def nearest(place, centres, metric=distance):
+    return min(centres, key=lambda key: (metric(place, centres[key]), key))
 
-def clusters(places, centres):
+
+def clusters(places, centres, metric=distance):
     """The points of each non-empty cluster."""
     members = defaultdict(list)
     for place, copies in Counter(places).items():
-        members[nearest(place, centres)] += [place] * copies
+        members[nearest(place, centres, metric)] += [place] * copies
     return dict(members)
 
 
@@ -31,10 +38,14 @@ def truncated_mean(places):
     return tuple(int(Fraction(sum(values), len(places))) for values in zip(*places))
 
 
-def fit(places, centres, eta=20, max_iter=120):
+def truncated_median(places):
+    return tuple(int(statistics.median(map(Fraction, values))) for values in zip(*places))
+
+
+def fit(places, centres, eta=20, max_iter=120, metric=distance, middle=truncated_mean):
     """The final centres and the number of iterations."""
     for iteration in count(1):
-        means = {key: truncated_mean(own) for key, own in clusters(places, centres).items()}
+        means = {key: middle(own) for key, own in clusters(places, centres, metric).items()}
         shift = sum(distance(centres[key], means[key]) for key in means)
         centres = centres | means
         if shift < eta or iteration >= max_iter:
@@ -97,3 +108,48 @@ def silhouettes(places, centres):
         key: [value for place, copies in own.items() for value in [rate(place, key)] * copies]
         for key, own in members.items()
     }
+
+
+def components(links):
+    """The least node that each linked node reaches."""
+    groups = {}
+    for one, other in links:
+        small, large = sorted((groups.setdefault(node, {node}) for node in (one, other)), key=len)
+        if small is not large:
+            large |= small
+            groups.update(dict.fromkeys(small, large))
+    return {node: min(group) for node, group in groups.items()}
+
+
+def question_points(postings, axis):
+    """The place of every answered question whose least tag is a language."""
+    tags, best = defaultdict(list), defaultdict(int)
+    for row in postings:
+        if row.posting_type == 1:
+            tags[row.id].append(row.tag or "")
+        elif row.posting_type == 2:
+            best[row.parent_id] = max(best[row.parent_id], row.score)
+    return {
+        key: (axis.spread * axis.languages.index(min(own)), best[key])
+        for key, own in tags.items()
+        if key in best and min(own) in axis.languages
+    }
+
+
+def adjusted_rand(cells):
+    """The index from the number of points under each pair of labels."""
+    margins = Counter(), Counter()
+    for labels, size in cells.items():
+        for margin, label in zip(margins, labels):
+            margin[label] += size
+    both, a, b = (sum(comb(size, 2) for size in sizes.values()) for sizes in (cells, *margins))
+    by_chance = Fraction(a * b, comb(sum(cells.values()), 2))
+    most = Fraction(a + b, 2)
+    return float((both - by_chance) / (most - by_chance)) if most != by_chance else 1.0
+
+
+def merged(postings, feed):
+    """The postings after the latest change of each id."""
+    latest = {row[4]: row for row in sorted(feed, key=lambda row: (row[1], row[0]))}
+    changed = [Posting(*row[4:]) for row in latest.values() if row[3] != "delete"]
+    return [row for row in postings if row.id not in latest] + changed

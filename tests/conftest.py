@@ -7,6 +7,9 @@ from tests import sites
 from threadlens.runtime import session_builder, small_table, unless_configured
 from threadlens.sources.dataset import SCHEMAS
 
+# On tables of a few rows, the optimising compiler costs more time than it saves.
+_SHORT_RUN_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +18,8 @@ def spark():
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", _SHORT_RUN_OPTIONS)
+        .config("spark.buffer.pageSize", "2m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .getOrCreate()
@@ -23,14 +28,20 @@ def spark():
     return session
 
 
+def sample_site(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample sites")
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_site():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_site("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_site():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_site("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -77,3 +88,10 @@ def no_broadcasts(spark, monkeypatch):
     monkeypatch.setattr("threadlens.operators.joins.MAX_BROADCAST_ROWS", -1)
     with unless_configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keeps every shuffle at its full number of tasks, however few rows it has."""
+    with unless_configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

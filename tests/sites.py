@@ -218,6 +218,7 @@ def odd_site(threads_per_language=0):
         "posting_lines": [(n, f"dump {n % 4}.csv", line) for n, line in enumerate(lines)],
         "posting_feed": odd_feed(),
         "points": odd_points(),
+        "point_feed": [(key, (-1, 2, 10)[key % 5 // 2], x, y) for key, x, y in odd_points()],
     }
 
 

@@ -22,6 +22,7 @@ SCHEMAS = {
         + _POSTING
     ),
     "points": "question_id BIGINT, x BIGINT, y BIGINT",
+    "point_feed": "question_id BIGINT, delivery_no INT, x BIGINT, y BIGINT",
     "languages": "lang STRING, lang_index BIGINT",
     "centroids": "set_name STRING, cluster_id BIGINT, cx BIGINT, cy BIGINT",
     "run_settings": "run_name STRING, spread INT, k INT, eta DOUBLE, max_iter INT",
