@@ -7,7 +7,7 @@ from tests.sites import ODD_TAGS, Posting, answer, question
 from threadlens import DEFAULT_LANGUAGES, DataQualityError, LanguageAxis, SettingsError
 from threadlens.operators import points as point_operators
 from threadlens.operators import threads
-from threadlens.operators.paging import thread_pages
+from threadlens.operators.paging import high_scores_of_pages, thread_pages
 from threadlens.operators.points import answered_questions, build_points, vectorize
 from threadlens.operators.quality import require_valid_postings
 
@@ -121,6 +121,25 @@ def test_pages_hold_every_pair_in_order_when_either_side_is_hot(table):
     assert sorted(thread_pages(table("postings", postings), page_size=70).collect()) == expected
 
 
+@pytest.mark.usefixtures("no_broadcasts", "fixed_partitions")
+def test_a_thread_that_is_hot_only_by_its_pairs_is_spread(table):
+    ordinary = [row for key in range(1, 9000) for row in (question(key), answer(-key, key))]
+    square = [question(0, score=n) for n in range(300)] + [answer(n, 0) for n in range(400)]
+    postings = table("postings", ordinary + square)
+    for pairs in (
+        threads.join_answers(postings).selectExpr("spark_partition_id() AS task", "1 AS n"),
+        thread_pages(postings, 20).selectExpr("spark_partition_id() AS task", "size(pairs) AS n"),
+    ):
+        loads = [load for _, load in pairs.groupBy("task").sum("n").collect()]
+        assert sum(loads) == 8999 + 300 * 400 and max(loads) < 2 * sum(loads) / 8
+
+
+def test_nested_pages_give_the_same_scores_as_postings(table):
+    postings = table("postings", [*POSTINGS, question(1, None), question(4, "Go")])
+    expected = threads.high_scores(postings).select("question_id", "tag", "high_score")
+    assert rows(high_scores_of_pages(thread_pages(postings, page_size=3))) == rows(expected)
+
+
 def test_pages_need_room_for_a_pair(table):
     with pytest.raises(SettingsError):
         thread_pages(table("postings", POSTINGS), page_size=0)

@@ -50,15 +50,38 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def weigh_hot_keys(counted: DataFrame, keys: Sequence[str], weight: str) -> HotKeys:
-    """``find_hot_keys`` from a stored table that has one row per key with its exact ``weight``."""
+    """``find_hot_keys`` from a table that has one row per key with its exact ``weight``."""
+    return weigh_hot_pairs(counted, keys, weight, "0")[0]
+
+
+def weigh_hot_pairs(
+    counted: DataFrame, keys: Sequence[str], left_rows: str, right_rows: str
+) -> tuple[HotKeys, HotKeys]:
+    """The hot keys of both sides of an inner join, from each key's exact number of rows on each.
+
+    A key weighs its rows and the pairs that they make, so it can be hot though neither side is.
+    The longer side is dealt out first, and the shorter one only if that does not suffice.
+    """
     partitions = shuffle_partitions(counted.sparkSession)
-    weights = counted.selectExpr(f"{_hash(keys)} AS key", f"double({weight}) AS weight")
-    per_partition = (weights.agg(F.sum("weight")).first()[0] or 0) / partitions
-    hot = weights.where(F.col("weight") >= max(per_partition / 2, _MIN_HOT_WEIGHT))
-    return {
-        row.key: math.ceil(row.weight / per_partition * _SALTS_PER_PARTITION)
-        for row in sorted(hot.collect(), key=lambda row: -row.weight)
-    }
+    weight = f"double({left_rows}) * {right_rows} + {left_rows} + {right_rows}"
+    heaviest = (
+        counted.selectExpr("*", f"if({weight} >= {_MIN_HOT_WEIGHT}, {_hash(keys)}, NULL) AS hashed")
+        .rollup("hashed")
+        .agg(*(F.expr(f"sum({amount})") for amount in (weight, left_rows, right_rows)))
+        .toDF("key", "weight", "left_rows", "right_rows")
+        .orderBy(F.desc("weight"))
+        .take(2 * partitions + 2)
+    )
+    per_partition = max((row.weight for row in heaviest), default=0) / partitions
+    left_hot, right_hot = {}, {}
+    for key, weight, left, right in heaviest:
+        if key is not None and weight >= per_partition / 2:
+            pieces = math.ceil(weight / per_partition * _SALTS_PER_PARTITION)
+            longer, shorter = (left_hot, right_hot) if left >= right else (right_hot, left_hot)
+            longer[key] = min(pieces, max(left, right))
+            if longer[key] < pieces and min(left, right) > 1:
+                shorter[key] = math.ceil(pieces / longer[key])
+    return left_hot, right_hot
 
 
 def is_hot(keys: Sequence[str], hot: HotKeys) -> str:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.errors import SettingsError
-from threadlens.operators.joins import find_hot_keys, is_hot, salted_join
+from threadlens.operators.joins import is_hot, salted_join
 from threadlens.operators.ranking import running_total
-from threadlens.operators.threads import THREAD_KEY, select_answers, select_questions
+from threadlens.operators.threads import THREAD_KEY, hot_threads, select_answers, select_questions
 
 _PAIR_FIELDS = ("answer_id", "answer_score", "question_score", "tag")
 _PAIR_ORDER = ", ".join(_PAIR_FIELDS)
@@ -22,7 +22,7 @@ def thread_pages(postings: DataFrame, page_size: int = 500) -> DataFrame:
     if page_size <= 0:
         raise SettingsError(f"page size must be positive, got {page_size}")
     sides = select_questions(postings), select_answers(postings)
-    hot_questions, hot_answers = (find_hot_keys(side, THREAD_KEY) for side in sides)
+    hot_questions, hot_answers = hot_threads(postings)
     hot = is_hot(THREAD_KEY, hot_questions | hot_answers)
 
     questions, answers = (side.where(f"NOT {hot}") for side in sides)
@@ -82,11 +82,7 @@ def _page_sliced_threads(pairs: DataFrame, page_size: int) -> DataFrame:
 
 def high_scores_of_pages(pages: DataFrame) -> DataFrame:
     """Score threads that are already nested: least ``tag`` and ``high_score`` per question."""
-    return (
-        pages.selectExpr("question_id", "inline(pairs)")
-        .groupBy("question_id")
-        .agg(
-            F.expr("min(struct(tag)).tag AS tag"),
-            F.expr("greatest(max(answer_score), 0L) AS high_score"),
-        )
+    return pages.groupBy("question_id").agg(
+        F.expr("min(struct(sort_array(pairs.tag)[0] AS tag)).tag AS tag"),
+        F.expr("greatest(max(array_max(pairs.answer_score)), 0L) AS high_score"),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.operators.gates import require_no_rows
-from threadlens.operators.joins import find_hot_keys, salted_join
+from threadlens.operators.joins import HotKeys, salted_join, weigh_hot_pairs
 
 IS_QUESTION = "posting_type = 1"
 IS_ANSWER = "posting_type = 2"
@@ -65,11 +65,18 @@ def thread_sizes(postings: DataFrame) -> DataFrame:
     )
 
 
+def hot_threads(postings: DataFrame) -> tuple[HotKeys, HotKeys]:
+    """The salts for the questions and for the answers of threads with very many pairs or rows."""
+    sides = postings.groupBy(F.expr(f"{THREAD_ID} AS question_id")).agg(
+        F.expr(f"count_if({IS_QUESTION}) AS questions"), F.expr(f"count_if({IS_ANSWER}) AS answers")
+    )
+    return weigh_hot_pairs(sides.dropna(), THREAD_KEY, "questions", "answers")
+
+
 def join_answers(postings: DataFrame, strict: bool = False) -> DataFrame:
     """Pair each question row with each of its answer rows. Hot threads are salted."""
     questions, answers = select_questions(postings), select_answers(postings, strict)
-    hot = [find_hot_keys(side, THREAD_KEY) for side in (questions, answers)]
-    return salted_join(questions, answers, THREAD_KEY, "inner", *hot)
+    return salted_join(questions, answers, THREAD_KEY, "inner", *hot_threads(postings))
 
 
 def high_scores(postings: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import points, sampling
 from threadlens.operators.run_settings import check_runs, seed_runs
-from threadlens.operators.threads import high_scores, select_questions
+from threadlens.operators.threads import select_questions
 from threadlens.queries import sql
 from threadlens.runtime import cached
 from threadlens.sources.dataset import Dataset
@@ -26,7 +26,7 @@ FROM postings LEFT JOIN languages ON lang = tag WHERE posting_type = 1
 def vectorize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The point of every scored question that has a language, without storing anything."""
     data = Dataset(spark, data_dir)
-    return points.vectorize(high_scores(data.table("postings")), data.axis())
+    return points.build_points(data.table("postings"), data.axis())
 
 
 VECTORIZE_SQL = f"SELECT question_id, x, y FROM {sql.question_points()}"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import thread_stats, threads
-from threadlens.operators.paging import high_scores_of_pages, thread_pages
+from threadlens.operators.paging import thread_pages
 from threadlens.queries import sql
 from threadlens.sources.dataset import Dataset
 
@@ -59,8 +59,8 @@ GROUP BY ALL
 
 
 def high_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each thread's best answer score, taken from its nested pages rather than from postings."""
-    return high_scores_of_pages(group_threads(spark, data_dir))
+    """Each thread's least tag and best answer score."""
+    return question_high_scores(spark, data_dir).select("question_id", "tag", "high_score")
 
 
 THREAD_HIGH_SCORES_SQL = f"""
