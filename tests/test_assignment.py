@@ -1,4 +1,4 @@
-"""Finding nearest centres, in a task and by join."""
+"""Finding nearest centres: by expression, by a search in the task, and tile by tile."""
 
 import random
 
@@ -8,11 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import brute_force
-from tests.compare import assert_close, rows
+from tests.compare import assert_close, final_plan, rows
 from tests.sites import INT_MAX, INT_MIN, odd_points
 from threadlens import DataQualityError, SettingsError
 from threadlens.functions import proximity
-from threadlens.operators.assignment import assign, assign_by_grid, assign_to_table
+from threadlens.operators.assignment import assign, assign_to_table
 from threadlens.operators.centres import centres_table
 from threadlens.operators.evaluation import centre_distances
 
@@ -21,6 +21,18 @@ coordinate = st.integers(-4, 4) | extreme | st.integers(INT_MIN, INT_MAX)
 some_places = st.lists(st.tuples(coordinate, coordinate), min_size=1, max_size=30)
 
 
+@pytest.fixture(params=["expression", "search", "tiles"])
+def label(request, spark, monkeypatch):
+    """``assign``, made to take each of its ways in turn."""
+    if request.param == "tiles":
+        monkeypatch.setattr("threadlens.operators.centres.MAX_CENTRES", 1)
+        monkeypatch.setattr("threadlens.operators.assignment.TILE_ROWS", 7)
+        return lambda points, centres: assign(points, centres_table(spark, centres))
+    if request.param == "search":
+        monkeypatch.setattr("threadlens.operators.assignment.MAX_EXPRESSION_CENTRES", 0)
+    return assign
+
+
 def search(places, centres, metric=proximity.SQUARED_EUCLIDEAN):
     return proximity.nearest(np.array(places).T, np.array(centres).T, metric).tolist()
 
@@ -48,8 +60,26 @@ def test_a_difference_too_small_for_doubles_still_decides():
     assert search([(INT_MAX, 9)], [(0, 1), (0, 15)]) == [1]
 
 
-def test_ties_go_to_the_lowest_id(points):
-    labelled = assign(points([(5, 0), (1, 0)]), {9: (0, 0), -2: (10, 0), 4: (10, 0)})
+def test_every_way_is_exact_for_tied_and_remote_points(points, label):
+    draw = random.Random(0)
+    centres = {3 * n - 50: (draw.randint(-4, 4), draw.randint(-4, 4)) for n in range(40)}
+    centres |= {100: (0, 15), 101: (700_000, 1)}
+    values = [*range(-5, 6), 9, INT_MIN, INT_MAX, 2**50]
+    places = [(x, y) for x in values for y in values]
+    found = rows(label(points(places), centres))
+    assert [row[3] for row in found] == [brute_force.nearest(place, centres) for place in places]
+    distances = [brute_force.distance(row[1:3], centres[row[3]]) for row in found]
+    assert [row[4] for row in found] == pytest.approx(distances, rel=1e-15)
+
+
+@pytest.mark.parametrize(("count", "in_python"), [(1, False), (64, False), (65, True)])
+def test_only_many_centres_need_python(points, count, in_python):
+    labelled = assign(points([(0, 0)]).repartition(2), {n: (50_000 * n, 0) for n in range(count)})
+    assert ("Arrow" in final_plan(labelled)) == in_python
+
+
+def test_ties_go_to_the_lowest_id(points, label):
+    labelled = label(points([(5, 0), (1, 0)]), {9: (0, 0), -2: (10, 0), 4: (10, 0)})
     assert rows(labelled) == [(0, 5, 0, -2, 25.0), (1, 1, 0, 9, 1.0)]
 
 
@@ -61,7 +91,7 @@ def test_distances_are_squared_and_do_not_overflow(points):
     )
 
 
-@pytest.mark.parametrize("method", [assign_to_table, assign_by_grid])
+@pytest.mark.parametrize("method", [assign_to_table, assign])
 def test_an_empty_set_of_centres_is_rejected(spark, points, method):
     with pytest.raises(SettingsError, match="empty"):
         method(points([(0, 0)]), centres_table(spark, {}))
@@ -78,5 +108,6 @@ def test_too_many_centres_for_memory_are_joined_instead(spark, table, monkeypatc
     centres = {key: (50_000 * draw.randrange(9), draw.randrange(40)) for key in range(200)}
     odd = table("points", odd_points())
     expected = rows(assign(odd, centres))
-    monkeypatch.setattr("threadlens.operators.centres.MAX_CENTRES", 199)
+    monkeypatch.setattr("threadlens.operators.centres.MAX_CENTRES", 99)
+    monkeypatch.setattr("threadlens.operators.assignment.TILE_ROWS", 30)
     assert_close(rows(assign_to_table(odd, centres_table(spark, centres))), expected)

@@ -1,8 +1,7 @@
 """Exact nearest-centre search on the Arrow batches of one task.
 
-This is the one step that built-in expressions do badly. ``transform`` over an array of centres
-is interpreted, and an unrolled ``least`` over a few dozen centres outgrows the largest method
-that the JVM compiles. Both are about ten times slower than NumPy.
+An expression compares a point with every centre, which suits a few dozen of them. This search skips
+most centres, and needs no new generated code when they move, so it serves large sets and fits.
 """
 
 import sys
@@ -90,6 +89,34 @@ def _compare_all(points: np.ndarray, centres: np.ndarray, metric: int) -> np.nda
     return best
 
 
+def route_batches(
+    sample: np.ndarray, boxes: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Repeat each place for every tile that is no farther from it than the nearest of ``sample``.
+
+    The rows of ``boxes`` hold the tiles' numbers, their least x and y, and their greatest x and y.
+    """
+    tiles, low, high = boxes[0].astype(np.int32), boxes[1:3, None], boxes[3:, None]
+    step = max(1, _BLOCK_PAIRS // len(tiles))
+    for batch in batches:
+        points = np.array(batch.columns, dtype=np.int64)
+        known = sample.take(nearest(points, sample, SQUARED_EUCLIDEAN), axis=1)
+        bounds = ((points - known).astype(float) ** 2).sum(axis=0) * (1 + 1e-12)
+        for first in range(0, batch.num_rows, step):
+            some = points[:, first : first + step, None]
+            gaps = np.maximum(np.maximum(low - some, some - high), 0).astype(float)
+            rows, visited = np.nonzero((gaps**2).sum(axis=0) <= bounds[first : first + step, None])
+            yield pa.record_batch([*some[:, rows, 0], tiles[visited]], ["x", "y", "tile"])
+
+
+def search_tile(places: pa.Table, tile: pa.Table) -> pa.Table:
+    """Each place with the id and the coordinates of its nearest centre in one tile."""
+    tile = tile.select(["cluster_id", "cx", "cy"]).sort_by("cluster_id")
+    points, centres = np.array([places["x"], places["y"]]), np.array([tile["cx"], tile["cy"]])
+    found = tile.take(nearest(points, centres, SQUARED_EUCLIDEAN))
+    return found.add_column(0, "y", places["y"]).add_column(0, "x", places["x"])
+
+
 def _matches(
     search: Search, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[tuple[Model, pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -139,3 +166,22 @@ def tally_batches(search: Search, batches: Iterable[pa.RecordBatch]) -> Iterator
                 "sums": pa.array(totals[model.run][used].tolist(), pa.list_(pa.decimal128(38, 0))),
             }
         )
+
+
+def silhouette_batches(
+    ids: np.ndarray, shapes: np.ndarray, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Rate labelled points. The rows of ``shapes`` are the clusters' size, mean and variance."""
+    sizes, mean_x, mean_y, variances = shapes
+    step = _BLOCK_PAIRS // max(len(ids), 1) + 1
+    for batch in batches:
+        for first in range(0, batch.num_rows, step):
+            rows = batch.slice(first, step)
+            x, y, labels = (rows[name].to_numpy()[:, None] for name in ("x", "y", "cluster_id"))
+            gaps, is_own = (x - mean_x) ** 2 + (y - mean_y) ** 2 + variances, labels == ids
+            size = sizes[is_own.argmax(axis=1)]
+            own = gaps[is_own] * size / np.maximum(size - 1, 1)
+            other = np.where(is_own, np.inf, gaps).min(axis=1)
+            defined = (size > 1) & np.isfinite(other)
+            rated = np.divide(other - own, np.maximum(own, other), out=0 * own, where=defined)
+            yield rows.select(["cluster_id", "weight"]).append_column("silhouette", pa.array(rated))

@@ -4,10 +4,12 @@ Several numbered sets of centres, called runs, can be served in one pass. If ``b
 each row meets only the run of that number; otherwise each row meets every run.
 """
 
+import math
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,11 +25,17 @@ from pyspark.sql.types import (
 from threadlens.errors import SettingsError, SizeLimitError
 from threadlens.functions import proximity
 from threadlens.functions.scalars import exact_squared_distance
-from threadlens.operators.centres import MAX_CENTRES, Centres, collect_centres
+from threadlens.operators.centres import AnyCentres, Centres, fits_memory, hold_centres
 from threadlens.operators.joins import lookup
 from threadlens.operators.points import AXES
 from threadlens.runtime import write_through
 
+# Up to this many centres are compared by a generated expression, more by a pruned search.
+MAX_EXPRESSION_CENTRES = 64
+
+# The most centres, and the most places, that one task of a search by tiles holds.
+TILE_ROWS = 100_000
+
 _RUN = StructField("run", IntegerType())
 _CLUSTER_ID = StructField("cluster_id", LongType())
 _DISTANCE = StructField("distance", DoubleType())
@@ -39,8 +47,8 @@ def _search(
 ) -> proximity.Search:
     if not all(runs.values()):
         raise SettingsError("the set of centres is empty")
-    if sum(map(len, runs.values())) > MAX_CENTRES:
-        raise SizeLimitError(f"more than {MAX_CENTRES} centres")
+    if not fits_memory(sum(map(len, runs.values()))):
+        raise SizeLimitError("too many centres for memory; pass them as a table")
     models = []
     for run, centres in runs.items():
         ids, places = zip(*sorted(centres.items()))
@@ -56,11 +64,23 @@ def _label(points: DataFrame, search: proximity.Search, added: list[StructField]
 
 def assign(
     points: DataFrame,
-    centres: Centres,
+    centres: AnyCentres,
     axes: Sequence[str] = AXES,
     metric: int = proximity.SQUARED_EUCLIDEAN,
 ) -> DataFrame:
-    """Add the nearest centre's ``cluster_id`` and the ``distance`` to it. Nothing is shuffled."""
+    """Add the nearest centre's ``cluster_id`` and the ``distance`` to it.
+
+    Centres in memory need no shuffle, and a few of them no Python either. A table of centres lies
+    on the usual axes, and is searched tile by tile if even its distinct places are too many.
+    """
+    if isinstance(centres, DataFrame):
+        sites = centres.groupBy("cx", "cy").agg(F.expr("min(cluster_id) AS cluster_id"))
+        centres = hold_centres(sites)
+    if isinstance(centres, DataFrame):
+        return _assign_by_tiles(points, centres)
+    if metric == proximity.SQUARED_EUCLIDEAN and 0 < len(centres) <= MAX_EXPRESSION_CENTRES:
+        if _exact_reach(centres) >= 2**31:
+            return _assign_by_expression(points, centres, axes)
     return _label(points, _search({0: centres}, axes, None, metric), [_CLUSTER_ID, _DISTANCE])
 
 
@@ -87,46 +107,97 @@ def partial_sums(
     return weighted.mapInArrow(tally, StructType([_RUN, _CLUSTER_ID, _SUMS]))
 
 
+def sums_in_memory(weighted: pa.Table, centres: Centres) -> dict[int, list[int]]:
+    """The ``partial_sums`` of each non-empty cluster, for a few points that are already at hand."""
+    search = _search({0: centres}, AXES, None, proximity.SQUARED_EUCLIDEAN)
+    (tally,) = proximity.tally_batches(search, weighted.to_batches())
+    return {row["cluster_id"]: list(map(int, row["sums"])) for row in tally.to_pylist()}
+
+
 def assign_to_table(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """``assign`` for a table of centres of any size: shipped if it is small, joined otherwise."""
-    try:
-        in_memory = collect_centres(centres)
-    except SizeLimitError:
-        return assign_by_grid(points, centres)
-    return assign(points, in_memory)
+    """``assign`` for a table of centres, which is read into memory first if it fits."""
+    return assign(points, hold_centres(centres))
+
 
+def _exact_reach(centres: Centres) -> int:
+    """The greatest coordinate at which the scores of ``_assign_by_expression`` fit 64 bits."""
+    room = 2**62 // len(centres) - max(sum(c * c for c in place) for place in centres.values())
+    return room // max(2 * sum(map(abs, place)) + 1 for place in centres.values())
 
-def assign_by_grid(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Find nearest centres by equi-joins on ever coarser grids, with no centre in memory.
 
-    A coordinate meets the centres of its own and the eight adjacent cells. Every other centre
-    is more than a cell width away, so a match within that width is final. The remaining
-    coordinates try again on cells eight times as wide.
+def _assign_by_expression(points: DataFrame, centres: Centres, axes: Sequence[str]) -> DataFrame:
+    """Compare centres by ``c * c - 2 * c * point``, which orders them as their distances do.
+
+    That score is a whole number and linear in the point. Scaled up, it carries the centre's
+    position as its remainder, so one ``least`` finds the winner and breaks ties.
     """
-    sites = write_through(centres.groupBy("cx", "cy").agg(F.expr("min(cluster_id) AS cluster_id")))
-    if sites.isEmpty():
-        raise SettingsError("the set of centres is empty")
-    pending, settled, bits = points.select(*AXES).distinct(), [], 0
-    while not settled or not pending.isEmpty():
-        bits += 3
-        matched = write_through(_best_in_neighbourhood(pending, sites, bits))
-        is_final = f"coalesce(best.distance <= {4**bits}, false)"
-        settled.append(matched.where(is_final))
-        pending = matched.where(f"NOT {is_final}").select(*AXES)
-    labels = reduce(DataFrame.union, settled).selectExpr(
-        *AXES, "best.cluster_id", "double(best.distance) AS distance"
+    ids, places = zip(*sorted(centres.items()))
+    count = len(ids)
+    scores = [
+        " + ".join(f"{-2 * count * c}L * {axis}" for c, axis in zip(place, axes))
+        + f" + {count * sum(c * c for c in place) + position}L"
+        for position, place in enumerate(places)
+    ]
+
+    def listed(values: Sequence[int], position: str) -> str:
+        return f"array({', '.join(f'{value}L' for value in values)})[{position}]"
+
+    def gaps(position: str) -> list[str]:
+        return [f"{axis} - {listed(values, position)}" for axis, values in zip(axes, zip(*places))]
+
+    # Remote points are compared in decimals. That branch also keeps the projection out of
+    # whole-stage generation, whose single method would be too long for the JVM to compile.
+    decimals = (f"cast({gap} AS DECIMAL(18, 0))" for gap in gaps("i"))
+    exact = " + ".join(f"{gap} * {gap}" for gap in decimals)
+    in_reach = " AND ".join(f"abs(bigint({axis})) <= {_exact_reach(centres)}" for axis in axes)
+    nearest = f"""
+        if({in_reach}, int(pmod(least({", ".join(scores)}, NULL), {count})),
+           array_min(transform(sequence(0, {count - 1}), i -> struct({exact}, i AS i))).i)"""
+    return points.selectExpr("*", f"{nearest} AS nearest").selectExpr(
+        "* EXCEPT (nearest)",
+        f"{listed(ids, 'nearest')} AS cluster_id",
+        " + ".join(f"pow({gap}, 2)" for gap in gaps("nearest")) + " AS distance",
     )
-    return lookup(points, labels, AXES).select(*points.columns, "cluster_id", "distance")
 
 
-def _best_in_neighbourhood(places: DataFrame, sites: DataFrame, bits: int) -> DataFrame:
-    for axis in AXES:
-        places = places.selectExpr("*", f"shiftright({axis}, {bits}) AS cell_{axis}")
-        cell = f"shiftright(c{axis}, {bits})"
-        sites = sites.selectExpr("*", f"explode(sequence({cell} - 1, {cell} + 1)) AS cell_{axis}")
-    distance = exact_squared_distance("x", "y", "cx", "cy")
-    return (
-        places.join(sites, ["cell_x", "cell_y"], "left")
+def _assign_by_tiles(points: DataFrame, sites: DataFrame) -> DataFrame:
+    """Search stored, distinct centres without ever holding more than a tile of them.
+
+    The centres are cut by place into tiles of even size. A sample of them bounds how far each
+    coordinate's nearest centre can be, and the coordinate visits the tiles within that bound. A
+    tile with many visitors is copied to several tasks.
+    """
+    tiles = math.ceil(sites.count() / TILE_ROWS)
+    tiled = write_through(
+        sites.repartitionByRange(tiles, "cx", "cy").selectExpr("*", "spark_partition_id() AS tile")
+    )
+    corners = (extreme(f"c{axis}") for extreme in (F.min, F.max) for axis in AXES)
+    boxes = np.array(tiled.groupBy("tile").agg(*corners).collect()).T
+    sample = sites.select("cx", "cy").orderBy(F.xxhash64("cx", "cy")).limit(TILE_ROWS).toArrow()
+    visits = write_through(
+        points.select(*AXES)
+        .distinct()
+        .mapInArrow(
+            partial(proximity.route_batches, np.array(sample.columns), boxes),
+            "x BIGINT, y BIGINT, tile INT",
+        )
+    )
+    copies = visits.groupBy("tile").agg(F.expr(f"ceil(count(*) / {TILE_ROWS}) AS copies"))
+    visitors = lookup(visits, copies, ["tile"]).selectExpr(
+        "x", "y", "array(tile, pmod(xxhash64(x, y), copies)) AS task"
+    )
+    hosts = (
+        lookup(tiled, copies, ["tile"])
+        .selectExpr("*", "explode(sequence(0, copies - 1)) AS copy")
+        .selectExpr("cluster_id", "cx", "cy", "array(tile, copy) AS task")
+    )
+    best = f"min(struct({exact_squared_distance('x', 'y', 'cx', 'cy')} AS distance, cluster_id))"
+    labels = write_through(
+        visitors.groupBy("task")
+        .cogroup(hosts.groupBy("task"))
+        .applyInArrow(proximity.search_tile, "x LONG, y LONG, cluster_id LONG, cx LONG, cy LONG")
         .groupBy(*AXES)
-        .agg(F.expr(f"min(struct({distance} AS distance, cluster_id)) AS best"))
+        .agg(F.expr(f"{best} AS best"))
+        .selectExpr(*AXES, "best.cluster_id", "double(best.distance) AS distance")
     )
+    return lookup(points, labels, AXES).select(*points.columns, "cluster_id", "distance")

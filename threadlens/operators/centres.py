@@ -1,20 +1,28 @@
-"""Sets of centres: the small model that every task of a fit receives."""
+"""Sets of centres: a small model that every task receives, or a table if there are too many."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.errors import DataQualityError
-from threadlens.runtime import collect_bounded, small_table
+from threadlens.errors import DataQualityError, SizeLimitError
+from threadlens.runtime import collect_bounded, small_table, write_through
 
 Place = tuple[int, ...]
 
 # The place of each cluster id.
 Centres = dict[int, Place]
 
+# Centres in memory, or a stored table of ``cluster_id``, ``cx`` and ``cy``.
+AnyCentres = Centres | DataFrame
+
 # The most centres that travel to the tasks at once: about 6 MB.
 MAX_CENTRES = 250_000
 
 
+def fits_memory(centres: int) -> bool:
+    """Whether this many centres may travel to the tasks at once."""
+    return centres <= MAX_CENTRES
+
+
 def squared_move(old: Place, new: Place) -> int:
     """The exact squared distance between two places."""
     return sum((before - after) ** 2 for before, after in zip(old, new, strict=True))
@@ -25,6 +33,14 @@ def collect_centres(table: DataFrame) -> Centres:
     return collect_centre_sets(table.withColumn("set_name", F.lit(""))).get("", {})
 
 
+def hold_centres(table: DataFrame) -> AnyCentres:
+    """Read a table of centres into memory if it fits, and store it otherwise."""
+    try:
+        return collect_centres(table)
+    except SizeLimitError:
+        return write_through(table.select("cluster_id", "cx", "cy"))
+
+
 def collect_centre_sets(table: DataFrame) -> dict[str, Centres]:
     """Like ``collect_centres`` for several sets, in the order of their ``set_name``."""
     columns = table.select("set_name", "cluster_id", "cx", "cy")
@@ -35,7 +51,9 @@ def collect_centre_sets(table: DataFrame) -> dict[str, Centres]:
     return sets
 
 
-def centres_table(spark: SparkSession, centres: Centres) -> DataFrame:
+def centres_table(spark: SparkSession, centres: AnyCentres) -> DataFrame:
     """The centres as a table of ``cluster_id``, ``cx`` and ``cy``."""
+    if isinstance(centres, DataFrame):
+        return centres
     rows = [(cluster_id, *place) for cluster_id, place in centres.items()]
     return small_table(spark, rows, "cluster_id BIGINT, cx BIGINT, cy BIGINT")

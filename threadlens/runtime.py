@@ -73,6 +73,16 @@ def cut_lineage(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def settle(table: DataFrame) -> DataFrame:
+    """``cut_lineage`` for a table that several groupings and joins will read.
+
+    If adaptive execution found it small enough for one partition, the planner is told so, and
+    plans all of them without a shuffle.
+    """
+    stored = cut_lineage(table)
+    return stored.coalesce(1) if stored.rdd.getNumPartitions() == 1 else stored
+
+
 def write_through(table: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``cut_lineage``, but as Parquet: for large tables that are read in parts."""
     spark = table.sparkSession
