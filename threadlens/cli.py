@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.config import LanguageAxis, Settings, StopRule
 from threadlens.errors import ThreadlensError
-from threadlens.operators.centres import collect_centres
+from threadlens.operators.centres import hold_centres
 from threadlens.operators.summary import report_lines
 from threadlens.plans.clustering import cluster_dump, cluster_postings, update_clusters
 from threadlens.plans.ingest import LoadedDump, ingest_dump
@@ -40,7 +40,7 @@ def _cluster(options: argparse.Namespace) -> None:
     )
     spark = _session()
     extras = {
-        "start": collect_centres(spark.read.parquet(options.centres)) if options.centres else None,
+        "start": hold_centres(spark.read.parquet(options.centres)) if options.centres else None,
         "strict": options.strict,
         "expected_points": options.expected_points,
     }

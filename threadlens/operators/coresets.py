@@ -1,6 +1,6 @@
 """Small, well-spread stand-ins for all points: as starting centres or as a weighted summary.
 
-Both rest on scalable k-means++ (Bahmani et al., 2012). A few passes each draw a fixed number of
+Starts rest on scalable k-means++ (Bahmani et al., 2012). A few passes each draw a fixed number of
 points, favouring those far from the ones drawn so far, so rare and extreme points are covered.
 """
 
@@ -96,12 +96,24 @@ def distance_weighted_seeds(points: DataFrame, k: int, seed: int = DEFAULT_SEED)
     )
 
 
-def summarise(weighted: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
+def summarise(
+    weighted: DataFrame, centres: Centres, size: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """At most ``size`` weighted points with the same total weight as the prepared points.
 
-    Each stands, at their rounded mean, for the points nearest to one of a ``spread_sample``.
+    Each stands, at their rounded mean, for the points nearest to one anchor. Rough ``centres`` let
+    a single draw find the anchors: one from every cluster, and the rest by weight times distance.
     """
-    anchors = spread_sample(weighted, size, seed=seed)
+    waiting = -F.ln(unit_uniform(seed, *AXES)) / F.expr("weight * (distance + 1)")
+    pool = assign(weighted, centres).select("cluster_id", waiting.alias("waiting"), *AXES)
+    firsts = pool.groupBy("cluster_id").agg(F.expr("min(struct(waiting, x, y)) AS first"))
+    drawn = (
+        firsts.selectExpr("0D AS waiting", "first.x", "first.y")
+        .union(pool.drop("cluster_id"))
+        .orderBy("waiting", *AXES)
+        .take(size + len(centres))
+    )
+    anchors = dict(zip(range(size), dict.fromkeys(row[1:] for row in drawn)))
     if not anchors:
         return weighted
     means = [F.round(exact_sum(axis) / F.sum("weight")).cast("bigint").alias(axis) for axis in AXES]

@@ -9,22 +9,29 @@ import logging
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.config import StopRule
-from threadlens.operators.assignment import partial_sums
-from threadlens.operators.centres import Centres, squared_move
+from threadlens.operators.assignment import partial_sums, sums_in_memory
+from threadlens.operators.centres import MAX_CENTRES, Centres, squared_move
 from threadlens.operators.points import AXES, collapse
-from threadlens.runtime import cached, cut_lineage, small_table
+from threadlens.runtime import cached, settle, small_table, write_through
 
 log = logging.getLogger(__name__)
 
 # Up to this many partial sums are fetched as they are; more are first merged by a shuffle.
 MAX_PARTIAL_SUMS = 20_000
 
+_TRACE = (
+    "iteration INT, cluster_id BIGINT, old_cx BIGINT, old_cy BIGINT, cx BIGINT, cy BIGINT,"
+    " move DOUBLE, shift DOUBLE, converged BOOLEAN, hit_cap BOOLEAN"
+)
+
 # Maps the centres of each run to the new places of those that attracted points.
 Update = Callable[[Mapping[int, Centres]], dict[int, Centres]]
 
@@ -66,7 +73,7 @@ class Step:
 
 def prepare(points: DataFrame, columns: Sequence[str] = AXES) -> DataFrame:
     """Collapse equal points and checkpoint them: the only pass of a fit over the full input."""
-    return cut_lineage(collapse(points, columns))
+    return settle(collapse(points, columns))
 
 
 class ClusterSums:
@@ -103,14 +110,15 @@ class ClusterSums:
     def means(self, runs: Mapping[int, Centres]) -> dict[int, Centres]:
         """The ``Update`` of k-means: each non-empty cluster's mean, truncated toward zero."""
         return {
-            run: {
-                cluster_id: tuple(total // n if total >= 0 else -(-total // n) for total in sums)
-                for cluster_id, (n, *sums) in clusters.items()
-            }
+            run: {cluster_id: _truncated_mean(*sums) for cluster_id, sums in clusters.items()}
             for run, clusters in self._totals(runs).items()
         }
 
 
+def _truncated_mean(weight: int, *sums: int) -> tuple[int, ...]:
+    return tuple(total // weight if total >= 0 else -(-total // weight) for total in sums)
+
+
 def iterate(
     update: Update,
     starts: Mapping[int, Centres],
@@ -173,6 +181,16 @@ def fit(
     return deque(fit_steps(weighted, start, stop, first_iteration), maxlen=1).pop()
 
 
+def fit_summary(summary: pa.Table, start: Centres, stop: StopRule = StopRule()) -> Step:
+    """``fit`` for a weighted summary of bounded size, which is not worth a Spark job per step."""
+
+    def means(runs: Mapping[int, Centres]) -> dict[int, Centres]:
+        sums = sums_in_memory(summary, runs[0])
+        return {0: {cluster_id: _truncated_mean(*sums[cluster_id]) for cluster_id in sums}}
+
+    return dict(iterate(means, {0: start}, stop))[0]
+
+
 def fit_runs(
     weighted: DataFrame,
     starts: Mapping[int, Centres],
@@ -194,19 +212,21 @@ def final_centres(fits: Mapping[int, Step]) -> dict[int, Centres]:
 
 
 def trace_table(spark: SparkSession, steps: Iterable[Step]) -> DataFrame:
-    """One row per step and centre: where it was, where it went, and how the fit stands."""
-    rows = [
+    """One row per step and centre: where it was, where it went, and how the fit stands.
+
+    A long trace is moved to the shared folder part by part while the steps are computed.
+    """
+    rows = (
         (step.iteration, key, *step.previous[key], *step.centres[key], float(move))
         + (step.shift, step.converged, step.hit_cap)
         for step in steps
         for key, move in step.moves.items()
-    ]
-    return small_table(
-        spark,
-        rows,
-        "iteration INT, cluster_id BIGINT, old_cx BIGINT, old_cy BIGINT, cx BIGINT, cy BIGINT,"
-        " move DOUBLE, shift DOUBLE, converged BOOLEAN, hit_cap BOOLEAN",
     )
+    parts = []
+    for some in batched(rows, MAX_CENTRES):
+        part = small_table(spark, some, _TRACE).coalesce(1)
+        parts.append(write_through(part) if len(some) == MAX_CENTRES else part)
+    return reduce(DataFrame.union, parts)
 
 
 def fit_table(spark: SparkSession, last: Step) -> DataFrame:

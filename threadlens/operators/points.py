@@ -111,10 +111,10 @@ def collapse(rows: DataFrame, columns: Sequence[str] = AXES) -> DataFrame:
     return rows.groupBy(*columns).agg(F.expr("count(*) AS weight"))
 
 
-def rows_per_language(indexed: DataFrame, languages: Sequence[str]) -> list[int]:
-    """The number of rows for each ``lang_index`` of the vocabulary, in index order."""
+def rows_per_language(indexed: DataFrame, languages: Sequence[str], weight: str = "1") -> list[int]:
+    """The summed ``weight`` of the rows with each ``lang_index``, in index order."""
     known = indexed.where(f"lang_index BETWEEN 0 AND {len(languages) - 1}")
-    counts = dict(known.groupBy("lang_index").count().collect())
+    counts = dict(known.groupBy("lang_index").agg(F.expr(f"sum({weight})")).collect())
     return [counts.get(index, 0) for index in range(len(languages))]
 
 

@@ -29,7 +29,8 @@ def top_per_group(
         placed = rows.selectExpr("*", f"row_number() {_over(keys, order)} AS place")
     else:
         placed = running_total(rows, keys, order, "1").selectExpr(*rows.columns, "through AS place")
-    return placed.where(f"place <= {size}").withColumn("place", F.expr("int(place)"))
+    place_type = "int" if size < 2**31 else "bigint"
+    return placed.where(f"place <= {size}").withColumn("place", F.col("place").cast(place_type))
 
 
 def running_total(

@@ -46,8 +46,11 @@ def seed_runs(
     draws = uniform.selectExpr("*", "'uniform' AS seeding").union(
         stratified.selectExpr("*", "'stratified' AS seeding")
     )
+    # Joining on the number of binary digits too, a run meets at most twice the draws that it needs.
+    wanted = valid.selectExpr("*", "explode(sequence(1, length(bin(needed)))) AS digits")
+    offered = draws.selectExpr("*", "length(bin(draw_no)) AS digits")
     seeds = cut_lineage(
-        lookup(draws, valid, ["seeding"])
+        lookup(offered, wanted, ["seeding", "digits"])
         .where("draw_no <= needed")
         .selectExpr(
             "run_name",

@@ -15,7 +15,9 @@ from threadlens.errors import DataQualityError
 from threadlens.functions.scalars import unit_uniform
 from threadlens.operators.points import decode_language, rows_per_language
 from threadlens.operators.ranking import top_per_group
-from threadlens.runtime import cut_lineage
+from threadlens.runtime import settle
+
+_SEED_COLUMNS = ("question_id", "x AS cx", "y AS cy")
 
 
 def draw(
@@ -33,42 +35,60 @@ def draw(
     promising = ticketed.where(f"ticket <= get(array({limits}), try_cast({stratum or 0} AS INT))")
     for pool in (promising, ticketed):
         ranked = top_per_group(pool, [stratum] if stratum else [], ["ticket", "question_id"], size)
-        drawn = cut_lineage(ranked.selectExpr("place AS draw_no", *rows.columns))
+        drawn = settle(ranked.selectExpr("place AS draw_no", *rows.columns))
         if drawn.count() == size * len(supply):
             break
     return drawn
 
 
-def sample_uniform(points: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly ``size`` random rows. Fails if there are fewer."""
-    supply = points.count()
+def sample_uniform(
+    points: DataFrame, size: int, seed: int = DEFAULT_SEED, weighted: DataFrame | None = None
+) -> DataFrame:
+    """Exactly ``size`` random rows. Fails if there are fewer.
+
+    The collapsed points, if they are at hand as ``weighted``, save the scan that counts the rows.
+    """
+    counted, weight = (points, "1") if weighted is None else (weighted, "weight")
+    supply = counted.selectExpr(f"coalesce(sum({weight}), 0)").first()[0]
     if supply < size:
         raise DataQualityError(f"cannot draw {size} points from {supply}")
     return draw(points, size, seed, [supply])
 
 
 def sample_stratified(
-    points: DataFrame, axis: LanguageAxis, size: int, seed: int = DEFAULT_SEED
+    points: DataFrame,
+    axis: LanguageAxis,
+    size: int,
+    seed: int = DEFAULT_SEED,
+    weighted: DataFrame | None = None,
 ) -> DataFrame:
     """Exactly ``size`` random points of every language. Fails, naming them, if some have fewer."""
-    pool = decode_language(points, axis).where("lang IS NOT NULL")
-    supply = rows_per_language(pool, axis.languages)
+    counted, weight = (points, "1") if weighted is None else (weighted, "weight")
+    supply = rows_per_language(decode_language(counted, axis), axis.languages, weight)
     short = [f"{name} has {count}" for name, count in zip(axis.languages, supply) if count < size]
     if short:
         raise DataQualityError(f"cannot draw {size} points per language: {', '.join(short)}")
+    pool = decode_language(points, axis).where("lang IS NOT NULL")
     return draw(pool, size, seed, supply, "lang_index")
 
 
-def seed_centres(points: DataFrame, settings: Settings) -> DataFrame:
+def seed_centres(
+    points: DataFrame, settings: Settings, weighted: DataFrame | None = None
+) -> DataFrame:
     """Exactly ``k`` starting centres, each with the ``question_id`` that it was drawn from.
 
     They are drawn per language, and numbered in language order, if the languages lie far apart.
     """
     quota = settings.centres_per_language()
-    if settings.stratified:
-        drawn = sample_stratified(points, settings.axis, quota, settings.seed)
-        cluster_id = f"lang_index * {quota} + draw_no - 1"
-    else:
-        drawn = sample_uniform(points, settings.k, settings.seed)
-        cluster_id = "draw_no - 1L"
-    return drawn.selectExpr(f"{cluster_id} AS cluster_id", "question_id", "x AS cx", "y AS cy")
+    if not settings.stratified:
+        return uniform_seeds(points, settings.k, settings.seed, weighted)
+    drawn = sample_stratified(points, settings.axis, quota, settings.seed, weighted)
+    return drawn.selectExpr(f"lang_index * {quota} + draw_no - 1 AS cluster_id", *_SEED_COLUMNS)
+
+
+def uniform_seeds(
+    points: DataFrame, k: int, seed: int = DEFAULT_SEED, weighted: DataFrame | None = None
+) -> DataFrame:
+    """``k`` starting centres drawn from all points, whatever their language."""
+    drawn = sample_uniform(points, k, seed, weighted)
+    return drawn.selectExpr("draw_no - 1L AS cluster_id", *_SEED_COLUMNS)

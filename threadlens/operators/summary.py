@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from threadlens.config import LanguageAxis
 from threadlens.operators.assignment import assign
-from threadlens.operators.centres import Centres
+from threadlens.operators.centres import AnyCentres
 from threadlens.operators.points import decode_language
 from threadlens.operators.ranking import weighted_medians
-from threadlens.runtime import small_table
+from threadlens.runtime import settle, small_table
 
 # The fixed text of the report: its heading, and the format of one cluster's line.
 REPORT_HEADING = (
@@ -27,13 +27,14 @@ _DOMINANCE = "struct(n_points, -lang_index)"
 
 
 def label_with_language(
-    weighted: DataFrame, centres: Centres, axis: LanguageAxis, strict: bool = False
+    weighted: DataFrame, centres: AnyCentres, axis: LanguageAxis, strict: bool = False
 ) -> DataFrame:
-    """Give weighted points their language and cluster.
+    """Give weighted points their language and cluster, once for all the figures that follow.
 
     A point outside the vocabulary is skipped, or fails if ``strict``.
     """
-    return assign(decode_language(weighted, axis, strict).where("lang IS NOT NULL"), centres)
+    known = decode_language(weighted, axis, strict).where("lang IS NOT NULL")
+    return settle(assign(known, centres))
 
 
 def _points_per_language(labelled: DataFrame) -> DataFrame:

@@ -37,7 +37,8 @@ def carry_forward(centres: DataFrame, means: DataFrame) -> DataFrame:
     )
 
 
-def _with_move(paired: DataFrame) -> DataFrame:
+def with_move(paired: DataFrame) -> DataFrame:
+    """Add ``move``, the squared distance from a centre's old place to its new one."""
     return paired.withColumn("move", squared_distance("old_cx", "old_cy", "cx", "cy"))
 
 
@@ -46,7 +47,7 @@ def centroid_shift(old: DataFrame, new: DataFrame, stop: StopRule = StopRule())
 
     Fails unless both tables hold the same cluster ids.
     """
-    paired = cut_lineage(_with_move(_as_old(old).join(new, "cluster_id", "full")))
+    paired = cut_lineage(with_move(_as_old(old).join(new, "cluster_id", "full")))
     require_no_rows(paired.where("move IS NULL").select("cluster_id"), "centre in only one set")
     totals = paired.selectExpr("count(*) AS n_centres", "coalesce(sum(move), 0D) AS shift")
     return totals.withColumn("converged", F.col("shift") < stop.eta)
@@ -56,7 +57,7 @@ def kmeans_step(points: DataFrame, centres: Centres, stop: StopRule = StopRule()
     """One update from the given centres: a row per centre with its old and new place."""
     means = cluster_means(assign(collapse(points), centres))
     return (
-        _with_move(carry_forward(centres_table(points.sparkSession, centres), means))
+        with_move(carry_forward(centres_table(points.sparkSession, centres), means))
         .selectExpr("*", "sum(move) OVER () AS shift")
         .withColumn("converged", F.col("shift") < stop.eta)
     )

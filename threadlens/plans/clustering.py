@@ -6,18 +6,24 @@ It publishes these outputs in its output folder::
     quarantine/    parentless answers and answered questions without a language
     points/        one point per answered question
     model/         the fitted centres, with languages and spread
+    fit/           the settings, and how the fit ended: rounds, last shift, outcome, inertia
+    trace/         every round's shift and every centre's move
     summary/       one row per centre
     report/        the fixed-width text report
     store/         the postings with all feeds merged (from the first update on)
 """
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.config import Settings, StopRule
 from threadlens.errors import SettingsError
 from threadlens.operators import kmeans
 from threadlens.operators.assignment import assign
-from threadlens.operators.centres import Centres, centres_table, collect_centres
+from threadlens.operators.centres import AnyCentres, centres_table, hold_centres
+from threadlens.operators.evaluation import inertia
+from threadlens.operators.fitting import fit_any_k
 from threadlens.operators.points import decode_language
 from threadlens.operators.sampling import seed_centres
 from threadlens.operators.summary import label_with_language, report_lines, summarise_clusters
@@ -26,7 +32,7 @@ from threadlens.plans.ingest import ingest_dump
 from threadlens.plans.point_table import build_point_table, point_table
 from threadlens.sources.models import ClusterModel
 from threadlens.sources.text import write_report
-from threadlens.sources.versions import VersionedTable
+from threadlens.sources.versions import VersionedDocument, VersionedTable
 
 
 def cluster_postings(
@@ -34,7 +40,7 @@ def cluster_postings(
     output: str,
     settings: Settings = Settings(),
     *,
-    start: Centres | None = None,
+    start: AnyCentres | None = None,
     strict: bool = False,
     expected_points: int | None = None,
 ) -> DataFrame:
@@ -45,13 +51,23 @@ def cluster_postings(
     """
     _check_before_reading(postings.sparkSession, output, settings, start)
     points = build_point_table(postings, output, settings.axis, strict, expected_points)
-    seeds = None
+    return cluster_points(points, output, settings, start)
+
+
+def cluster_points(
+    points: DataFrame, output: str, settings: Settings = Settings(), start: AnyCentres | None = None
+) -> DataFrame:
+    """The part of ``cluster_postings`` that follows the stored point table. Any ``k`` works."""
+    weighted, seeds = kmeans.prepare(points), None
     if start is None:
-        seeds = seed_centres(points, settings)
-        start = collect_centres(seeds)
-    weighted = kmeans.prepare(points)
-    model = ClusterModel(kmeans.fit(weighted, start, settings.stop).centres, settings.axis)
-    return _publish_clusters(weighted, model, output, seeds)
+        seeds = seed_centres(points, settings, weighted)
+        start = hold_centres(seeds)
+    return _fit_and_publish(weighted, start, settings, output, seeds)
+
+
+def fit_record(spark: SparkSession, output: str) -> dict:
+    """The settings of the latest fit in an output folder, and how it ended."""
+    return VersionedDocument(spark, f"{output}/fit").read()
 
 
 def cluster_dump(
@@ -60,7 +76,7 @@ def cluster_dump(
     output: str,
     settings: Settings = Settings(),
     *,
-    start: Centres | None = None,
+    start: AnyCentres | None = None,
     strict: bool = False,
     expected_points: int | None = None,
 ) -> DataFrame:
@@ -85,35 +101,53 @@ def update_clusters(
     store.begin(export)
     follow_feed(store, points, feed, old.axis)
     weighted = kmeans.prepare(points.read())
-    new = ClusterModel(kmeans.fit(weighted, old.centres, stop).centres, old.axis)
-    return _publish_clusters(weighted, new, output)
+    return _fit_and_publish(weighted, old.centres, Settings(old.axis, stop=stop), output)
 
 
 def _check_before_reading(
-    spark: SparkSession, output: str, settings: Settings, start: Centres | None
+    spark: SparkSession, output: str, settings: Settings, start: AnyCentres | None
 ) -> None:
     """Reject a run that cannot work now, not after the data has been scanned."""
     if PostingStore(spark, f"{output}/store").exists():
         raise SettingsError(f"{output} follows a feed; cluster a new export into a new folder")
     if start is None:
         settings.centres_per_language()
-    elif not start:
+    elif start == {}:
         raise SettingsError("the set of starting centres is empty")
 
 
-def _publish_clusters(
-    weighted: DataFrame, model: ClusterModel, output: str, seeds: DataFrame | None = None
+def _fit_and_publish(
+    weighted: DataFrame,
+    start: AnyCentres,
+    settings: Settings,
+    output: str,
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish model, summary and report, and return the summary as read back."""
-    spark = weighted.sparkSession
-    model.save(spark, f"{output}/model")
-    centres = centres_table(spark, model.centres)
+    """Publish record, trace, model, summary and report, and return the summary as read back."""
+    spark, axis = weighted.sparkSession, settings.axis
+    fit = fit_any_k(weighted, start, settings.stop, traced=True)
+    labelled = label_with_language(weighted, fit.centres, axis)
+    totals = inertia(labelled, []).fillna(0).first()
+    VersionedTable(spark, f"{output}/trace").write(fit.trace)
+    VersionedDocument(spark, f"{output}/fit").write(
+        {
+            **asdict(axis),
+            **asdict(settings.stop),
+            **({} if seeds is None else {"k": settings.k, "seed": settings.seed}),
+            **totals.asDict(),
+            "rounds": fit.rounds,
+            "shift": fit.shift,
+            "outcome": "converged" if fit.converged else "round_limit",
+        }
+    )
+    ClusterModel(fit.centres, axis).save(spark, f"{output}/model")
+
+    centres = centres_table(spark, fit.centres)
     if seeds is None:
         centres = centres.selectExpr("*", "bigint(NULL) AS question_id")
     else:
         centres = centres.join(seeds.select("cluster_id", "question_id"), "cluster_id")
-    profiles = summarise_clusters(label_with_language(weighted, model.centres, model.axis))
-    summary = centres.join(profiles, "cluster_id", "left").selectExpr(
+    summary = centres.join(summarise_clusters(labelled), "cluster_id", "left").selectExpr(
         "cluster_id",
         "question_id AS seed_question_id",
         "cx",
@@ -124,7 +158,7 @@ def _publish_clusters(
         "lang_percent",
         "median_score",
         "position",
-        "coalesce(sum(cluster_size) OVER (), 0) AS total_points",
+        f"{totals.n_points}L AS total_points",
     )
     stored = VersionedTable(spark, f"{output}/summary").write(summary)
     write_report(report_lines(stored), f"{output}/report")

@@ -1,23 +1,32 @@
 """Jobs that try several fits, or a cheaper one, and keep what is worth reusing."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from threadlens.config import DEFAULT_SEED, StopRule
+from threadlens.errors import SettingsError
 from threadlens.operators import kmeans
 from threadlens.operators.assignment import assign
-from threadlens.operators.centres import MAX_CENTRES, Centres, centres_table
+from threadlens.operators.centres import Centres, centres_table, fits_memory, hold_centres
 from threadlens.operators.coresets import summarise
 from threadlens.operators.evaluation import inertia
+from threadlens.operators.fitting import describe_fit, fit_any_k
 from threadlens.operators.points import language_scores, rows_per_language
 from threadlens.operators.run_settings import check_runs, seed_runs
+from threadlens.operators.sampling import uniform_seeds
 from threadlens.operators.tuning import compare_starts, prepare_at_spreads
-from threadlens.runtime import cached, collect_bounded, cut_lineage, small_table
+from threadlens.runtime import cached, cut_lineage, small_table, write_through
 from threadlens.sources.versions import VersionedTable
 
+_FITTED_CENTRE = (
+    "cluster_id BIGINT, seed_question_id BIGINT, cx BIGINT, cy BIGINT, cluster_size BIGINT,"
+    " rounds INT"
+)
+
 log = logging.getLogger(__name__)
 
 
@@ -30,24 +39,40 @@ def fit_each_setting(
 ) -> DataFrame:
     """Fit every valid requested run from one pass over the postings.
 
-    The centres of all runs go to ``output/centres`` and are returned as read back. Skipped runs
-    go to ``output/skipped`` with their verdict.
+    Runs are fitted side by side in groups whose centres fit in memory. A larger run is fitted
+    alone, on tables. The centres of all runs go to ``output/centres`` and are returned as read
+    back. Skipped runs go to ``output/skipped`` with their verdict.
     """
     spark = postings.sparkSession
+    fitted = [small_table(spark, [], f"run_name STRING, {_FITTED_CENTRE}")]
     with cached(language_scores(postings, languages)) as scores:
         supply = rows_per_language(scores, languages)
-        checked = check_runs(requested, supply).withColumn(
-            "verdict", F.expr(f"if(verdict = 'ok' AND k > {MAX_CENTRES}, 'k_too_large', verdict)")
-        )
+        checked = check_runs(requested, supply)
         VersionedTable(spark, f"{output}/skipped").write(checked.where("verdict != 'ok'"))
-        runs = collect_bounded(checked.where("verdict = 'ok'"), MAX_CENTRES, "runs")
-        seeds = collect_bounded(seed_runs(checked, scores, supply, seed), MAX_CENTRES, "centres")
-        weighted = prepare_at_spreads(scores, [run.spread for run in runs])
-    centres = _fit_from_seeds(weighted, runs, seeds)
-    return VersionedTable(spark, f"{output}/centres").write(centres.coalesce(1))
-
-
-def _fit_from_seeds(weighted: DataFrame, runs: list[Row], seeds: list[Row]) -> DataFrame:
+        seeds = seed_runs(checked, scores, supply, seed)
+        for runs in _memory_sized_groups(checked.where("verdict = 'ok'").collect()):
+            weighted = prepare_at_spreads(scores, [run.spread for run in runs])
+            own_seeds = seeds.where(F.col("run_name").isin([run.run_name for run in runs]))
+            if fits_memory(runs[0].k):
+                fitted.append(write_through(_fit_together(weighted, runs, own_seeds.collect())))
+            else:
+                fitted.append(_fit_alone(weighted, runs[0], own_seeds))
+    return VersionedTable(spark, f"{output}/centres").write(reduce(DataFrame.union, fitted))
+
+
+def _memory_sized_groups(runs: Iterable[Row]) -> Iterator[list[Row]]:
+    group, centres = [], 0
+    for run in sorted(runs, key=lambda run: (run.k, run.run_name)):
+        if group and not fits_memory(centres + run.k):
+            yield group
+            group, centres = [], 0
+        group.append(run)
+        centres += run.k
+    if group:
+        yield group
+
+
+def _fit_together(weighted: DataFrame, runs: list[Row], seeds: list[Row]) -> DataFrame:
     """One row per seed. The column ``run`` of the weighted points is a position in ``runs``."""
     numbers = {run.run_name: number for number, run in enumerate(runs)}
     rules = {number: StopRule(run.eta, run.max_iter) for number, run in enumerate(runs)}
@@ -63,12 +88,35 @@ def _fit_from_seeds(weighted: DataFrame, runs: list[Row], seeds: list[Row]) -> D
         fitted = (*fits[number].centres[key], sizes[number][key], fits[number].iteration)
         return seed.run_name, key, seed.question_id, *fitted
 
-    return small_table(
-        weighted.sparkSession,
-        sorted(map(outcome, seeds)),
-        "run_name STRING, cluster_id BIGINT, seed_question_id BIGINT, cx BIGINT, cy BIGINT,"
-        " cluster_size BIGINT, rounds INT",
-    )
+    rows = sorted(map(outcome, seeds))
+    schema = f"run_name STRING, {_FITTED_CENTRE}"
+    return small_table(weighted.sparkSession, rows, schema).coalesce(1)
+
+
+def _fit_alone(weighted: DataFrame, run: Row, seeds: DataFrame) -> DataFrame:
+    start = seeds.select("cluster_id", "cx", "cy")
+    fit = fit_any_k(weighted, start, StopRule(run.eta, run.max_iter))
+    return describe_fit(weighted, seeds, fit).select(F.lit(run.run_name).alias("run_name"), "*")
+
+
+def fit_from_uniform_draw(
+    points: DataFrame, k: int, output: str, stop: StopRule = StopRule(), seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Fit from ``k`` randomly drawn points, for any ``k`` that they can supply.
+
+    All centres, empty ones included, go to ``output/centres`` and are returned as read back. Only
+    a table without points can be fitted with ``k`` = 0.
+    """
+    spark, weighted = points.sparkSession, kmeans.prepare(points)
+    target = VersionedTable(spark, f"{output}/centres")
+    if k == 0 and weighted.isEmpty():
+        return target.write(small_table(spark, [], f"{_FITTED_CENTRE}, converged BOOLEAN"))
+    if k <= 0:
+        raise SettingsError(f"k must be positive, got {k}")
+    seeds = uniform_seeds(points, k, seed, weighted)
+    fit = fit_any_k(weighted, hold_centres(seeds), stop)
+    centres = describe_fit(weighted, seeds, fit)
+    return target.write(centres.withColumn("converged", F.lit(fit.converged)))
 
 
 def keep_best_start(
@@ -94,8 +142,8 @@ def fit_on_summary(
     The summary stays in ``output/summary``, where later fits can read it.
     """
     spark = points.sparkSession
-    weighted = kmeans.prepare(points)
-    summary = VersionedTable(spark, f"{output}/summary").write(summarise(weighted, size))
-    centres = kmeans.fit(summary, start, stop).centres
+    with cached(kmeans.prepare(points)) as weighted:
+        summary = VersionedTable(spark, f"{output}/summary").write(summarise(weighted, start, size))
+    centres = kmeans.fit_summary(summary.toArrow(), start, stop).centres
     quality = inertia(assign(weighted, centres), ["cluster_id"]).drop("n_clusters")
     return centres_table(spark, centres).join(quality, "cluster_id", "left").fillna(0)

@@ -2,11 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.config import LanguageAxis
-from threadlens.operators.centres import Centres
-from threadlens.sources.versions import VersionedDocument
+from threadlens.operators.centres import AnyCentres, Centres
+from threadlens.sources.versions import VersionedDocument, VersionedTable
 
 
 def centres_to_json(centres: Centres) -> list[dict]:
@@ -23,22 +23,26 @@ def centres_from_json(entries: list[dict]) -> Centres:
 class ClusterModel:
     """Fitted centres, with the language axis that gives their coordinates a meaning."""
 
-    centres: Centres
+    centres: AnyCentres
     axis: LanguageAxis
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Publish the model as the newest version under ``path``. Older versions stay."""
-        VersionedDocument(spark, path).write(
-            {
-                "languages": self.axis.languages,
-                "spread": self.axis.spread,
-                "centres": centres_to_json(self.centres),
-            }
-        )
+        document = {"languages": self.axis.languages, "spread": self.axis.spread}
+        if isinstance(self.centres, DataFrame):
+            tables = VersionedTable(spark, f"{path}/centres")
+            document["centre_table"] = tables.next_number()
+            tables.write(self.centres, document["centre_table"])
+        else:
+            document["centres"] = centres_to_json(self.centres)
+        VersionedDocument(spark, path).write(document)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, before: int | None = None) -> "ClusterModel":
         """The newest model under ``path``, optionally among the versions below a number."""
         saved = VersionedDocument(spark, path).read(before)
         axis = LanguageAxis(tuple(saved["languages"]), saved["spread"])
+        if "centre_table" in saved:
+            tables = VersionedTable(spark, f"{path}/centres")
+            return cls(tables.read(before=saved["centre_table"] + 1), axis)
         return cls(centres_from_json(saved["centres"]), axis)
