@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from threadlens.runtime import cut_lineage
+from threadlens.runtime import write_through
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,4 +33,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _with_lowest_link(downward: DataFrame) -> DataFrame:
     distinct = downward.groupBy("node", "link").agg({"moved": "max"}).toDF(*downward.columns)
-    return cut_lineage(distinct.selectExpr("*", "min(link) OVER (PARTITION BY node) AS lowest"))
+    # Parquet has a true size. A checkpoint would pass on an estimate that each round squares.
+    return write_through(distinct.selectExpr("*", "min(link) OVER (PARTITION BY node) AS lowest"))

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.operators import coresets, kmeans, tuning, variants
+from threadlens.operators import coresets, density, kmeans, tuning, variants
 from threadlens.operators.centres import collect_centre_sets
 from threadlens.operators.points import build_points, language_scores
 from threadlens.operators.tiers import optimal_tiers
-from threadlens.plans.experiments import fit_on_summary, keep_best_start
+from threadlens.plans.experiments import fit_from_uniform_draw, fit_on_summary, keep_best_start
 from threadlens.queries import sql
 from threadlens.runtime import new_work_folder
 from threadlens.sources.dataset import Dataset
@@ -27,6 +27,12 @@ FROM {sql.fitted_from("points", "tiers")}
 """
 
 
+def kmeans_fit_any_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit one centre for every ten points, however many that makes, from a uniform draw."""
+    points = Dataset(spark, data_dir).table("points")
+    return fit_from_uniform_draw(points, (points.count() + 9) // 10, new_work_folder(spark, "fit"))
+
+
 def kmeans_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every centre's path through the fit from 'restart_1'."""
     data = Dataset(spark, data_dir)
@@ -145,6 +151,12 @@ def bisecting_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.bisect(kmeans.prepare(Dataset(spark, data_dir).table("points")), depth=6)
 
 
+def density_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense groups of points, each with ten neighbours within 3; isolated points are noise."""
+    points = Dataset(spark, data_dir).table("points")
+    return density.density_clusters(points, radius=3, min_neighbours=10)
+
+
 def optimal_score_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provably best three score tiers of each language."""
     data = Dataset(spark, data_dir)
