@@ -1,6 +1,6 @@
 """The batch jobs from end to end, with their outputs, gates and restarts."""
 
-from itertools import islice
+from itertools import islice, pairwise
 from pathlib import Path
 
 import pytest
@@ -16,13 +16,14 @@ from threadlens import (
     SettingsError,
     StopRule,
 )
-from threadlens.operators.centres import collect_centres
+from threadlens.operators.centres import centres_table, collect_centres
 from threadlens.plans import experiments
-from threadlens.plans.clustering import cluster_dump
+from threadlens.plans.clustering import cluster_dump, cluster_points, fit_record
 from threadlens.plans.ingest import LoadedDump, ingest_dump
 from threadlens.plans.point_table import build_point_table, point_table
+from threadlens.plans.releases import ModelRegistry
 from threadlens.plans.resumable_fit import ResumableFit
-from threadlens.queries import jobs, quality, sql
+from threadlens.queries import fits, jobs, quality, sql
 from threadlens.sources.models import ClusterModel
 from threadlens.sources.versions import VersionedTable
 
@@ -82,6 +83,16 @@ def test_the_drawn_seeds_determine_the_report(spark, site, query, postings, spre
 
 
 def test_each_setting_is_fitted_as_if_alone(spark, site):
+    assert_each_setting_matches_brute_force(spark, site)
+
+
+def test_runs_beyond_the_memory_for_centres_are_fitted_too(spark, seedable_odd_site, monkeypatch):
+    monkeypatch.setattr("threadlens.operators.centres.MAX_CENTRES", 15)
+    monkeypatch.setattr("threadlens.operators.assignment.TILE_ROWS", 12)
+    assert_each_setting_matches_brute_force(spark, seedable_odd_site)
+
+
+def assert_each_setting_matches_brute_force(spark, site):
     found = rows(jobs.cluster_each_setting(spark, site))
     valid = f"SELECT run_name FROM ({quality.CHECK_RUN_SETTINGS_SQL}) WHERE verdict = 'ok'"
     expected = []
@@ -99,8 +110,7 @@ def test_each_setting_is_fitted_as_if_alone(spark, site):
     assert found == expected
 
 
-def test_skipped_runs_are_recorded_and_the_others_go_on(spark, table, output, monkeypatch):
-    monkeypatch.setattr(experiments, "MAX_CENTRES", 30)
+def test_skipped_runs_are_recorded_and_the_others_go_on(spark, table, output):
     postings = [row for key in range(50) for row in (question(key), answer(-1, key, key))]
     requested = [
         ("fine", 10, 15, 20.0, 1),
@@ -112,11 +122,10 @@ def test_skipped_runs_are_recorded_and_the_others_go_on(spark, table, output, mo
     fitted = experiments.fit_each_setting(
         table("postings", postings), table("run_settings", requested), DEFAULT_LANGUAGES, output
     )
-    assert rows(fitted.groupBy("run_name").count()) == [("fine", 15)]
+    assert rows(fitted.groupBy("run_name").count()) == [("fine", 15), ("huge", 45)]
     skipped = VersionedTable(spark, f"{output}/skipped").read().select("run_name", "verdict")
     assert rows(skipped) == [
         ("flat", "bad_spread"),
-        ("huge", "k_too_large"),
         ("uneven", "bad_k"),
         ("wide", "too_few_points"),
     ]
@@ -141,6 +150,75 @@ def test_the_job_publishes_all_its_outputs(spark, dump, output):
     assert clusters == [["5", "Go"], ["8", "Zig"]]
 
 
+@pytest.mark.parametrize("most_centres", [250_000, 2], ids=["in memory", "on tables"])
+def test_the_job_records_how_its_fit_ended(spark, points, output, monkeypatch, most_centres):
+    monkeypatch.setattr("threadlens.operators.centres.MAX_CENTRES", most_centres)
+    settings = Settings(LanguageAxis(("Go",)), k=3, stop=StopRule(eta=0, max_iter=2))
+    summary = rows(cluster_points(points(SQUARES), output, settings))
+    path = [{key: SQUARES[seed] for key, seed, *_ in summary}]
+    path += [brute_force.fit(SQUARES, path[0], 0, limit)[0] for limit in (1, 2)]
+    moves = [
+        (iteration, key, *old[key], *new[key], brute_force.distance(old[key], new[key]))
+        for iteration, (old, new) in enumerate(pairwise(path), start=1)
+        for key in old
+    ]
+    assert [row[:7] for row in rows(VersionedTable(spark, f"{output}/trace").read())] == moves
+    assert {row[0]: row[2:4] for row in summary} == path[2]
+    saved = centres_table(spark, ClusterModel.load(spark, f"{output}/model").centres)
+    assert rows(saved) == [(key, *place) for key, place in path[2].items()]
+    expected = {
+        "k": 3,
+        "max_iter": 2,
+        "n_points": 40,
+        "rounds": 2,
+        "outcome": "round_limit",
+        "shift": sum(move[-1] for move in moves[3:]),
+        "inertia": brute_force.inertia(SQUARES, path[2]),
+    }
+    assert expected.items() <= fit_record(spark, output).items()
+
+
+def test_only_a_finished_and_converged_run_is_released(spark, points, output):
+    registry, places = ModelRegistry(spark, output), points(SQUARES)
+    registry.run(places, Settings(stop=StopRule(max_iter=1)), LOW_START)
+    with pytest.raises(FileNotFoundError, match="no model is released"):
+        registry.current_model()
+    centres, rounds = brute_force.fit(SQUARES, LOW_START)
+    registry.run(places, Settings(stop=StopRule(max_iter=rounds)), LOW_START)
+    with pytest.raises(DataQualityError):
+        registry.run(places, Settings())
+    registry.run(places, Settings(stop=StopRule(max_iter=2)), LOW_START)
+    assert rows(registry.history().select("run_no", "rounds", "outcome", "released_run_no")) == [
+        (1, 1, "round_limit", None),
+        (2, rounds, "converged", 2),
+        (3, 2, "round_limit", 2),
+    ]
+    assert ModelRegistry(spark, output).current_model().centres == centres
+    assert len(list(Path(output).glob("*/report/*/*.txt"))) == 3
+
+
+def test_a_centre_for_every_ten_points(spark, site):
+    found = rows(fits.kmeans_fit_any_k(spark, site))
+    places = {key: (x, y) for key, x, y in sql_rows(site, "FROM points")}
+    seeds = [row[1] for row in found]
+    assert len(set(seeds)) == -(-len(places) // 10)
+    start = {key: places[seed] for key, seed in enumerate(seeds)}
+    centres, rounds = brute_force.fit(list(places.values()), start)
+    members = brute_force.clusters(places.values(), centres)
+    assert found == [
+        (key, seed, *centres[key], len(members.get(key, [])), rounds, True)
+        for key, seed in enumerate(seeds)
+    ]
+
+
+def test_k_is_refused_only_if_the_points_cannot_supply_it(points, output):
+    assert experiments.fit_from_uniform_draw(points(SQUARES), 40, output).count() == 40
+    assert experiments.fit_from_uniform_draw(points([]), 0, output).count() == 0
+    for k, error in ((41, DataQualityError), (0, SettingsError)):
+        with pytest.raises(error):
+            experiments.fit_from_uniform_draw(points(SQUARES), k, output)
+
+
 def test_a_bad_k_fails_before_anything_is_read(spark, dump, output):
     with pytest.raises(SettingsError):
         cluster_dump(spark, dump, output, Settings(k=44))

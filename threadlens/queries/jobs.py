@@ -4,13 +4,15 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.config import LanguageAxis, Settings
+from threadlens.config import LanguageAxis, Settings, StopRule
 from threadlens.operators import kmeans
 from threadlens.operators.points import build_points
 from threadlens.operators.summary import report_lines
 from threadlens.plans import point_table
 from threadlens.plans.clustering import cluster_dump, cluster_postings, label_questions
 from threadlens.plans.experiments import fit_each_setting
+from threadlens.plans.ingest import ingest_dump
+from threadlens.plans.releases import ModelRegistry
 from threadlens.plans.resumable_fit import ResumableFit
 from threadlens.queries import sql
 from threadlens.queries.dumps import export_dump
@@ -18,6 +20,8 @@ from threadlens.runtime import cached, new_work_folder
 from threadlens.sources.dataset import Dataset
 from threadlens.sources.models import ClusterModel
 
+RELEASE_ROUND_LIMITS = (1, 120, 2)
+
 
 def cluster_dump_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: from the text dump to 45 clusters by language and best answer score."""
@@ -74,6 +78,36 @@ SELECT * FROM {sql.report(sql.nearest("scored", "model"))}
 """
 
 
+def release_cluster_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of three runs on the dump from 'tiers'; only one that converges is released."""
+    data = Dataset(spark, data_dir)
+    axis, start, output = data.axis(), data.centres("tiers"), new_work_folder(spark, "releases")
+    postings = ingest_dump(spark, export_dump(data), f"{output}/loaded").postings()
+    points = point_table.build_point_table(postings, output, axis)
+    for limit in RELEASE_ROUND_LIMITS:
+        settings = Settings(axis, stop=StopRule(max_iter=limit))
+        ModelRegistry(spark, f"{output}/runs").run(points, settings, start)
+    return ModelRegistry(spark, f"{output}/runs").history()
+
+
+RELEASE_HISTORY_SQL = f"""
+WITH scored AS MATERIALIZED {sql.question_points(sql.PARSED_POSTINGS)},
+starts AS {sql.centres("tiers")},
+path AS MATERIALIZED {sql.fit_steps(sql.for_each_run("scored", "starts"), "starts")},
+model AS MATERIALIZED (
+    SELECT run_no::INTEGER AS run, max_iter, iteration AS rounds, shift, cluster_id, cx, cy
+    FROM unnest({list(RELEASE_ROUND_LIMITS)}) WITH ORDINALITY AS limits(max_iter, run_no)
+    JOIN path ON iteration = least(max_iter, (SELECT max(iteration) FROM path)))
+SELECT run AS run_no, max_iter, count(distance) AS n_points, rounds,
+       if(shift < 20, 'converged', 'round_limit') AS outcome, shift,
+       coalesce(sum(distance), 0)::DOUBLE AS inertia,
+       max(if(shift < 20, run, NULL)) OVER (ORDER BY run) AS released_run_no
+FROM (SELECT DISTINCT run, max_iter, rounds, shift FROM model)
+LEFT JOIN (SELECT run, distance FROM {sql.nearest("scored", "model")}) USING (run)
+GROUP BY run, max_iter, rounds, shift
+"""
+
+
 def cluster_each_setting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit every valid row of ``run_settings``; the others are recorded and skipped."""
     data = Dataset(spark, data_dir)
