@@ -22,6 +22,7 @@ from threadlens.queries import (
 STATEMENTS = {
     jobs.cluster_dump_from_centres: jobs.CLUSTER_DUMP_FROM_CENTRES_SQL,
     jobs.cluster_report: jobs.FITTED_CLUSTER_REPORT_SQL,
+    jobs.release_cluster_model: jobs.RELEASE_HISTORY_SQL,
     jobs.build_point_table: jobs.QUESTION_POINTS_SQL,
     jobs.resume_kmeans_fit: jobs.RESUME_KMEANS_FIT_SQL,
     jobs.label_questions_with_clusters: jobs.LABELLED_QUESTIONS_SQL,
@@ -29,6 +30,7 @@ STATEMENTS = {
     dumps.parse_postings: dumps.PARSED_POSTINGS_SQL,
     dumps.ingest_posting_dump: dumps.PARSED_POSTINGS_SQL,
     dumps.quarantine_malformed_lines: dumps.MALFORMED_LINES_SQL,
+    dumps.repair_posting_dump: dumps.REPAIRED_LINES_SQL,
     dumps.dump_line_accounting: dumps.DUMP_LINE_ACCOUNTING_SQL,
     quality.validate_postings: quality.VALIDATE_POSTINGS_SQL,
     quality.vector_count_check: quality.VECTOR_COUNT_CHECK_SQL,
@@ -111,6 +113,7 @@ WITH_LARGE_JOINS = (
 
 SENSITIVE_TO_EMPTY_INPUT = (
     jobs.cluster_dump_from_centres,
+    dumps.repair_posting_dump,
     quality.validate_postings,
     quality.vector_count_check,
     quality.check_run_settings,

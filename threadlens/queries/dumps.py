@@ -1,10 +1,13 @@
 """Reading, parsing and reconciling the raw text dump in ``posting_lines``."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import parsing
 from threadlens.operators.quality import line_accounting
 from threadlens.plans.ingest import ingest_dump, quarantine_lines
+from threadlens.plans.repair import repair_dump
 from threadlens.queries import sql
 from threadlens.runtime import new_work_folder
 from threadlens.sources.dataset import Dataset
@@ -51,6 +54,39 @@ SELECT line_id, dump_file, value, reason FROM {sql.CLASSIFIED_LINES} WHERE reaso
 """
 
 
+def repair_posting_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a clean dump that strict mode accepts, quarantine the rest, and return its lines."""
+    data = Dataset(spark, data_dir)
+    output = new_work_folder(spark, "repaired")
+    repaired = repair_dump(data.table("posting_lines"), data.languages(), output)
+    return read_dump(spark, repaired.folder).select("value")
+
+
+_ASCII_CASE = f"'{ascii_uppercase}', '{ascii_lowercase}'"
+
+REPAIRED_LINES_SQL = f"""
+WITH good AS {sql.PARSED_POSTINGS},
+asked AS (
+    SELECT posting_type, id, accepted_answer, parent_id, score, lang AS tag
+    FROM good JOIN (SELECT translate(lang, {_ASCII_CASE}) AS folded,
+                           arg_min(lang, lang_index) AS lang
+                    FROM languages GROUP BY ALL)
+         ON folded = translate(trim(good.tag, ' ' || chr(9)), {_ASCII_CASE})
+    WHERE posting_type = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY id
+        ORDER BY lang, score, accepted_answer NULLS FIRST, parent_id NULLS FIRST) = 1),
+answers AS (
+    SELECT * REPLACE (NULL AS tag) FROM good
+    WHERE posting_type = 2 AND parent_id IN (SELECT id FROM asked)
+    QUALIFY row_number() OVER (
+        PARTITION BY id, parent_id ORDER BY score DESC, accepted_answer NULLS FIRST) = 1)
+SELECT concat(posting_type, ',', id, ',', accepted_answer, ',', parent_id, ',', score, ',', tag)
+       AS value
+FROM (FROM asked UNION ALL FROM answers)
+"""
+
+
 def dump_line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dump file, how many lines feed the clustering and where the others are lost."""
     data = Dataset(spark, data_dir)
