@@ -16,6 +16,7 @@ from threadlens.runtime import (
     unless_configured,
 )
 from threadlens.sources.dataset import Dataset
+from threadlens.sources.keyed_log import KeyedLog
 from threadlens.sources.upserts import UpsertTable
 from threadlens.sources.versions import VersionedDocument, VersionedTable
 
@@ -70,6 +71,16 @@ def test_upserts_insert_replace_and_delete(spark, pairs, output, compact_after):
     assert rows(table.read()) == [(7, "fresh")]
 
 
+def test_a_log_merges_its_runs_and_forgets_a_replaced_attempt(spark, pairs, output):
+    log = KeyedLog(spark, output, "key BIGINT, value STRING", "key")
+    for number, value in [(0, "a"), (1, "lost"), (1, "b"), (2, "c"), (3, "d"), (4, "e")]:
+        log.append(pairs((number % 2, value)), number)
+    assert [run["rows"] for run in VersionedDocument(spark, f"{output}/manifest").read()] == [4, 1]
+    assert rows(log.matching(pairs((1, None), (9, None)), before=5)) == [(1, "b"), (1, "d")]
+    assert rows(log.between(0, 1, before=3)) == [(0, "a"), (0, "c")]
+    assert rows(log.between(0, 9, before=0)) == []
+
+
 def test_a_bounded_fetch_fails_rather_than_cuts(spark):
     assert len(collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(SizeLimitError, match="more than 4 rows"):

@@ -2,6 +2,7 @@
 
 from datetime import date
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,9 +10,10 @@ from pyspark.errors import StreamingQueryException
 from tests import sites
 from tests.compare import assert_close, assert_matches_sql, rows, sql_rows
 from tests.sites import answer, change, question
-from threadlens import SettingsError
-from threadlens.queries import streams
-from threadlens.sources.dataset import Dataset
+from threadlens import LanguageAxis, SettingsError
+from threadlens.queries import sql, streams
+from threadlens.sources import keyed_log
+from threadlens.sources.dataset import SCHEMAS, Dataset
 from threadlens.sources.text import watch_dump
 from threadlens.streaming.aggregates import DailyActivity, HighScores, LatestPostings
 from threadlens.streaming.clusters import ClusterTotals, LiveSummary, OnlineKMeans
@@ -80,13 +82,68 @@ def test_first_answer_wait(spark, delivery, output):
 
 @pytest.mark.parametrize("large_batches", [False, True])
 def test_live_summary(delivery, output, monkeypatch, large_batches):
-    monkeypatch.setattr("threadlens.operators.changes.fits_broadcast", lambda _: not large_batches)
+    monkeypatch.setattr(keyed_log, "FILE_ROWS", 500)
+    monkeypatch.setattr(keyed_log, "MAX_SOUGHT_KEYS", 0 if large_batches else 1000)
     feed = delivery("posting_feed")
     data = feed.data
     job = partial(LiveSummary, data.table("postings"), output, data.centres("tiers"), data.axis())
     feed.check(job, streams.LIVE_SUMMARY_SQL, hidden=["lang_percent", "position"])
 
 
+@pytest.fixture
+def files_read(monkeypatch):
+    """Collects the files that logs are asked for, and makes those files small."""
+    found, read_files = [], keyed_log.KeyedLog._read_files
+
+    def record(log, *arguments):
+        stored = read_files(log, *arguments)
+        found.extend(stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(keyed_log, "FILE_ROWS", 100)
+    monkeypatch.setattr(keyed_log.KeyedLog, "_read_files", record)
+    return found
+
+
+def stored_files(output):
+    return list(Path(output).glob("*/run-*/*.parquet"))
+
+
+def test_one_change_to_the_summary_reads_few_files(table, delivery, output, files_read):
+    export = [row for key in range(1000) for row in (question(key), answer(-1 - key, key, 1))]
+    job = LiveSummary(table("postings", export), output, {0: (0, 0), 1: (0, 99)}, LanguageAxis())
+    stream = delivery("posting_feed").land([change(1, 0, "edit", answer(-8, 500, 80))])
+    assert rows(job.catch_up(stream).select("cluster_size", "median_score")) == [(1, 80), (998, 1)]
+    assert 0 < len(files_read) <= len(stored_files(output)) / 8
+
+
+def test_one_create_reads_few_of_the_earlier_ones(spark, delivery, output, files_read):
+    feed, job = delivery("posting_feed"), FirstAnswerWait(spark, output)
+    job.catch_up(feed.land([change(key, key, "create", question(key)) for key in range(2000)]))
+    files_read.clear()
+    states = job.catch_up(feed.land([change(-1, 2000, "create", answer(-1, 1990))]))
+    counts = dict(rows(states.groupBy("status").count()))
+    assert counts == {"answered": 1, "overdue": 1976, "waiting": 23}
+    assert 0 < len(files_read) <= len(stored_files(output)) / 8
+
+
+def test_jobs_have_a_result_before_any_file_has_landed(spark, odd_site, tmp_path):
+    def nothing(name):
+        return spark.readStream.schema(SCHEMAS[name]).parquet(str(tmp_path / "landing"))
+
+    (tmp_path / "landing").mkdir()
+    data = Dataset(spark, odd_site)
+    tiers = data.centres("tiers")
+    live = LiveSummary(data.table("postings"), f"{tmp_path}/live", tiers, data.axis())
+    exported = sql.summary(sql.nearest(sql.question_points(), sql.centres("tiers")))
+    assert_matches_sql(live.catch_up(nothing("posting_feed")), odd_site, f"FROM {exported}")
+    for job in (DailyActivity, FirstAnswerWait, LatestPostings):
+        assert job(spark, f"{tmp_path}/{job.__name__}").catch_up(nothing("posting_feed")).isEmpty()
+    for job in (ClusterTotals, OnlineKMeans):
+        model = job(spark, f"{tmp_path}/{job.__name__}", tiers).catch_up(nothing("points"))
+        assert rows(model.select("n_points")) == [(0,)] * 45
+
+
 def test_cluster_totals_label_each_point_once(spark, delivery, output):
     arriving = delivery("points")
     job = partial(ClusterTotals, spark, output, arriving.data.centres("tiers"))
@@ -159,6 +216,14 @@ def test_the_online_model_rejects_a_growing_memory(spark, output):
         OnlineKMeans(spark, output, {0: (0, 0)}, decay=1.5)
 
 
+def test_numbered_deliveries_reach_the_online_model_in_order(spark, odd_site):
+    model = streams.stream_point_deliveries(spark, odd_site).collect()
+    sizes = sql_rows(odd_site, "SELECT delivery_no, count(*) FROM point_feed GROUP BY ALL")
+    remembered = sum(size * 0.9**age for age, (_, size) in enumerate(reversed(sizes)))
+    assert {row.batches for row in model} == {len(sizes)}
+    assert sum(row.weight for row in model) == pytest.approx(remembered)
+
+
 def test_a_replay_feeds_the_online_model_every_point_once(spark, site):
     model = streams.stream_online_kmeans(spark, site).collect()
     assert len(model) == 45 and {row.batches for row in model} == {4}

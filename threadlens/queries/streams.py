@@ -1,11 +1,11 @@
 """Streaming jobs, run until they have caught up with the files of a table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from threadlens.queries import sql
 from threadlens.runtime import new_work_folder
 from threadlens.sources.dataset import Dataset
-from threadlens.sources.replay import replay
+from threadlens.sources.replay import range_number, replay
 from threadlens.streaming.aggregates import DailyActivity, HighScores, LatestPostings
 from threadlens.streaming.clusters import ClusterTotals, LiveSummary, OnlineKMeans
 from threadlens.streaming.ingest import DumpIngest
@@ -125,7 +125,19 @@ def stream_online_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     They come in four deliveries. Each is taken up by a new run that resumes from the saved model.
     """
     data = Dataset(spark, data_dir)
-    start, output = data.centres("tiers"), new_work_folder(spark, "online-kmeans")
-    for stream in replay(data.table("points"), "question_id", 4, f"{output}/landing"):
-        OnlineKMeans(spark, output, start).catch_up(stream)
-    return OnlineKMeans(spark, output, start).result()
+    points = data.table("points")
+    return _learn_online(data, points, range_number(points, "question_id", 4))
+
+
+def stream_point_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The online model from 'tiers' after it has followed the drift of every numbered delivery."""
+    data = Dataset(spark, data_dir)
+    feed = data.table("point_feed")
+    return _learn_online(data, feed, feed["delivery_no"])
+
+
+def _learn_online(data: Dataset, points: DataFrame, delivery: Column) -> DataFrame:
+    start, output = data.centres("tiers"), new_work_folder(data.spark, "online-kmeans")
+    for stream in replay(points, delivery, f"{output}/landing"):
+        OnlineKMeans(data.spark, output, start).catch_up(stream)
+    return OnlineKMeans(data.spark, output, start).result()

@@ -2,23 +2,31 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from threadlens.sources.files import Files
 
-def replay(table: DataFrame, order: str, batches: int, folder: str) -> Iterator[DataFrame]:
-    """Land ``table`` in ``folder`` range by range of the integer column ``order``.
+_SAMPLED_PER_RANGE = 1000
 
-    The ranges hold about equally many rows. After each has landed this yields the stream over
-    the folder, for the caller to catch up with.
+
+def range_number(table: DataFrame, order: str, ranges: int) -> Column:
+    """Numbers ranges of the integer column ``order`` that hold about equally many rows."""
+    drawn = table.select(order).orderBy(F.xxhash64(order)).take(ranges * _SAMPLED_PER_RANGE)
+    values = sorted(row[0] for row in drawn)
+    bounds = {values[len(values) * number // ranges] for number in range(1, ranges) if values}
+    return F.expr(" + ".join(["0", *(f"int({order} >= {bound})" for bound in sorted(bounds))]))
+
+
+def replay(table: DataFrame, delivery: Column, folder: str) -> Iterator[DataFrame]:
+    """Write ``table`` to a new ``folder`` in one pass, split by the whole number ``delivery``.
+
+    Then yield, delivery after delivery, the stream of all so far, for the caller to catch up with.
     """
-    # Quantiles are kept as doubles, which tell large ids apart only by their offset from the least.
-    least = table.selectExpr(f"coalesce(min({order}), 0)").first()[0]
-    offset = f"double({order} - {least}BD)"
-    shares = ", ".join(f"{number / batches}D" for number in range(1, batches + 1))
-    ends = table.selectExpr(f"percentile_approx({offset}, array({shares}))").first()[0] or []
-    bounds = sorted({least + int(end) for end in ends[:-1]})
-    lower = ["true", *(f"{order} > {bound}" for bound in bounds)]
-    upper = [*(f"{order} <= {bound}" for bound in bounds), "true"]
-    for above, up_to in zip(lower, upper):
-        table.where(f"{above} AND {up_to}").write.parquet(folder, mode="append")
-        yield table.sparkSession.readStream.schema(table.schema).parquet(folder)
+    spark = table.sparkSession
+    table.withColumn("delivery", delivery).write.parquet(folder, partitionBy="delivery")
+    names = (name.partition("delivery=") for name in Files(spark, folder).names_in(folder))
+    numbers = sorted((number for _, _, number in names if number), key=int)
+    for arrived in range(1, max(len(numbers), 1) + 1):
+        pattern = f"{folder}/delivery={{{','.join(numbers[:arrived])}}}"
+        yield spark.readStream.schema(table.schema).parquet(pattern)

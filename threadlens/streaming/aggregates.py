@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from threadlens.functions.scalars import utc_day
 from threadlens.operators.changes import latest_changes
 from threadlens.operators.threads import IS_ANSWER, IS_QUESTION, THREAD_ID
+from threadlens.runtime import cut_lineage
+from threadlens.sources.keyed_log import KeyedLog
 from threadlens.sources.upserts import UpsertTable
 from threadlens.sources.versions import VersionedTable
 from threadlens.streaming.job import BatchwiseJob, add_to_totals
@@ -62,32 +64,31 @@ class LatestPostings(UpsertJob):
 class DailyActivity(BatchwiseJob):
     """Changes per UTC day and kind. A late change corrects the day on which it happened.
 
-    Repeats are found by an aggregation, because ``dropDuplicates`` would shuffle every copy of a
-    change to one task. A change is new while the first and last batch that held it are the same.
+    A change counts in the first batch that holds it. The ids of earlier batches are kept in a log,
+    of which a batch reads only the files that its own ids fall into.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self._days = VersionedTable(spark, f"{output}/days")
+        self._seen = KeyedLog(spark, f"{output}/seen", "change_id BIGINT", "change_id")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        changes = stream.select(
+        return stream.select(
             "change_id",
             utc_day("changed_at").alias("day"),
             "change_kind",
             "posting_type",
             F.expr("arrived_at > changed_at + INTERVAL 1 HOUR AS late"),
         )
-        return (
-            changes.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*changes.columns)
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .where("is_new")
-        )
 
     def store(self, batch: DataFrame, number: int) -> None:
+        arrived = cut_lineage(batch.distinct())
+        repeats = self._seen.matching(arrived, before=number)
+        fresh = cut_lineage(arrived.join(repeats, "change_id", "left_anti"))
+        self._seen.append(fresh.select("change_id"), number)
         keys = ["day", "change_kind"]
-        counts = batch.groupBy(*keys).agg(
+        counts = fresh.groupBy(*keys).agg(
             F.expr("count(*) AS n_changes"),
             F.expr(f"count_if({IS_QUESTION}) AS n_questions"),
             F.expr(f"count_if({IS_ANSWER}) AS n_answers"),

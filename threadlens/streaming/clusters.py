@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from threadlens.config import LanguageAxis
 from threadlens.errors import SettingsError
 from threadlens.functions.scalars import exact_sum, squared_distance
 from threadlens.operators.assignment import assign
 from threadlens.operators.centres import Centres, centres_table, collect_centres
-from threadlens.operators.changes import apply_changes, point_changes
+from threadlens.operators.changes import latest_changes, points_before_and_after
+from threadlens.operators.parsing import POSTING_COLUMNS
 from threadlens.operators.points import AXES, build_points, collapse
 from threadlens.operators.summary import label_with_language, summarise_clusters
+from threadlens.operators.threads import THREAD_ID
+from threadlens.runtime import cut_lineage, write_through
+from threadlens.sources.dataset import SCHEMAS
+from threadlens.sources.keyed_log import KeyedLog
 from threadlens.sources.versions import VersionedTable
-from threadlens.streaming.aggregates import LatestPostings
 from threadlens.streaming.job import BatchwiseJob, add_to_totals
 
 
@@ -101,14 +106,18 @@ class OnlineKMeans(BatchwiseJob):
         self._models.write(updated.repartition(1), number)
 
     def result(self) -> DataFrame:
-        return self._models.read()
+        if self._models.folders():
+            return self._models.read()
+        return self._model_before(0).selectExpr("*", "0 AS batches")
 
 
-class LiveSummary(LatestPostings):
+class LiveSummary(BatchwiseJob):
     """The cluster summary of stored postings under a stream of creates, edits and deletes.
 
-    The first batch builds all points. Every later one recomputes the threads that it touches,
-    and moves their points in a small table of weights per coordinate.
+    Before the first batch, the export is summarised and copied into a log by thread, beside a log
+    that tells the threads of each id. A batch reads from these only the threads that it touches,
+    and moves their points in a small table of weights per coordinate. The export is version 0 of
+    everything, and batch ``n`` is version ``n + 1``.
     """
 
     def __init__(
@@ -118,22 +127,55 @@ class LiveSummary(LatestPostings):
         self._postings = postings
         self._centres = centres
         self._axis = axis
+        versioned = f"question_id BIGINT, version BIGINT, {SCHEMAS['postings']}"
+        self._threads = KeyedLog(self.spark, f"{output}/threads", versioned, "question_id")
+        self._homes = KeyedLog(self.spark, f"{output}/homes", "id BIGINT, question_id BIGINT", "id")
         self._weights = VersionedTable(self.spark, f"{output}/weighted_points")
         self._summaries = VersionedTable(self.spark, f"{output}/summary")
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        if not self._summaries.folders():
+            export = write_through(_in_threads(self._postings).distinct())
+            self._publish(export, collapse(build_points(export, self._axis)), version=0)
+        return super().start(stream, every)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return latest_changes(stream)
+
     def store(self, batch: DataFrame, number: int) -> None:
-        changes = self.table.upsert(batch, number)
-        if number == 0:
-            increments = collapse(build_points(apply_changes(self._postings, changes), self._axis))
-        else:
-            increments = (
-                point_changes(self._postings, changes, self._axis, self.table.read(before=number))
-                .selectExpr("stack(2, old_x, old_y, -1L, x, y, 1L) AS (x, y, weight)")
-                .where("x IS NOT NULL")
-            )
-        weighted = add_to_totals(self._weights, increments, AXES, number).where("weight > 0")
-        labelled = label_with_language(weighted, self._centres, self._axis)
-        self._summaries.write(summarise_clusters(labelled), number)
+        version, changes = number + 1, cut_lineage(batch)
+        # A row without content marks that a posting has left a thread.
+        entries = cut_lineage(
+            self._homes.matching(changes, before=version)
+            .distinct()
+            .join(_in_threads(changes.where("NOT deleted")), ["question_id", "id"], "full")
+        )
+        touched = cut_lineage(entries.select("question_id").distinct())
+        current = (
+            self._threads.matching(touched, before=version)
+            .selectExpr("*", "max(version) OVER (PARTITION BY question_id, id) AS newest")
+            .where("version = newest")
+        )
+        increments = (
+            points_before_and_after(current, changes, self._axis)
+            .selectExpr("stack(2, old_x, old_y, -1L, x, y, 1L) AS (x, y, weight)")
+            .where("x IS NOT NULL")
+        )
+        self._publish(entries, increments, version)
 
     def result(self) -> DataFrame:
         return self._summaries.read()
+
+    def _publish(self, entries: DataFrame, increments: DataFrame, version: int) -> None:
+        """The summary goes last, so that it vouches for the rest of its version."""
+        self._threads.append(entries.selectExpr("*", f"{version}L AS version"), version)
+        arrivals = entries.where("posting_type IS NOT NULL")
+        self._homes.append(arrivals.select("id", "question_id"), version)
+        weighted = add_to_totals(self._weights, increments, AXES, version).where("weight > 0")
+        labelled = label_with_language(weighted, self._centres, self._axis)
+        self._summaries.write(summarise_clusters(labelled), version)
+
+
+def _in_threads(postings: DataFrame) -> DataFrame:
+    keyed = postings.selectExpr(f"{THREAD_ID} AS question_id", *POSTING_COLUMNS)
+    return keyed.where("question_id IS NOT NULL")

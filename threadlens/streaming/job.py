@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from threadlens.runtime import unless_configured
+from threadlens.runtime import small_table, unless_configured
 from threadlens.sources.versions import VersionedTable
 
 # No change is ever too late for these jobs, so their state never expires and belongs on disk.
@@ -65,6 +65,15 @@ class BatchwiseJob(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         """Publish the outcome of one batch."""
 
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """If nothing has ever arrived, an empty batch stands in until the first one replaces it."""
+        self.start(stream).awaitTermination()
+        try:
+            return self.result()
+        except FileNotFoundError:
+            self.store(small_table(self.spark, [], self.transform(stream).schema.toDDL()), 0)
+            return self.result()
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.transform(stream).writeStream.outputMode("update").foreachBatch(self.store)
 

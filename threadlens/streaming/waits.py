@@ -5,22 +5,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators.joins import find_hot_keys, lookup, salted_join
+from threadlens.operators.joins import spread_join
 from threadlens.operators.threads import IS_ANSWER, THREAD_ID, THREAD_KEY
 from threadlens.runtime import cached, cut_lineage
-from threadlens.sources.versions import VersionedDocument, VersionedTable
+from threadlens.sources.keyed_log import KeyedLog
+from threadlens.sources.versions import VersionedDocument
 from threadlens.streaming.aggregates import UpsertJob
 
 _BEFORE_ALL_TIME = -(2**62)
+_CREATE = "question_id BIGINT, answer_id BIGINT, created BIGINT"
 
 
 class FirstAnswerWait(UpsertJob):
     """The state of every created question: 'answered', 'overdue' or still 'waiting'.
 
     A late create can move the moment of asking back, and so make any earlier answer the first.
-    All creates are therefore kept in a table, not in per-question state that a huge thread would
-    overflow. A batch recomputes the questions that it touches and those whose time it runs out.
-    Times are microseconds, and the clock is the latest create seen.
+    All creates are therefore kept in a log by thread, not in per-question state that a huge thread
+    would overflow, and questions in a second log by time. A batch reads and recomputes only the
+    questions that it touches and those whose time it runs out. Times are microseconds, and the
+    clock is the latest create seen.
     """
 
     keys = THREAD_KEY
@@ -30,7 +33,8 @@ class FirstAnswerWait(UpsertJob):
     ) -> None:
         super().__init__(spark, output)
         self._patience = patience // timedelta(microseconds=1)
-        self._creates = VersionedTable(spark, f"{output}/creates")
+        self._creates = KeyedLog(spark, f"{output}/creates", _CREATE, "question_id")
+        self._asked = KeyedLog(spark, f"{output}/asked", _CREATE, "created")
         self._clock = VersionedDocument(spark, f"{output}/clock")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -41,18 +45,17 @@ class FirstAnswerWait(UpsertJob):
         )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        arrived = self._creates.write(batch.distinct(), number)
+        arrived = cut_lineage(batch.distinct())
         before = self._clock.read(before=number) if number else _BEFORE_ALL_TIME
         now = arrived.selectExpr(f"greatest(max(created), {before}L)").first()[0]
         self._clock.write(now, number)
 
-        history = self._creates.read_all()
-        run_out = history.where(
-            f"answer_id IS NULL AND created >= {before - self._patience}L"
-            f" AND created < {now - self._patience}L"
-        )
-        touched = cut_lineage(arrived.union(run_out).select("question_id").dropna().distinct())
-        with cached(lookup(history, touched, THREAD_KEY, "left_semi")) as creates:
+        in_threads = arrived.where("question_id IS NOT NULL")
+        self._creates.append(in_threads, number)
+        self._asked.append(in_threads.where("answer_id IS NULL"), number)
+        run_out = self._asked.between(before - self._patience, now - self._patience, before=number)
+        touched = cut_lineage(in_threads.union(run_out).select("question_id").distinct())
+        with cached(self._creates.matching(touched, before=number + 1)) as creates:
             self.table.upsert(self._states(creates, now), number)
 
     def _states(self, creates: DataFrame, now: int) -> DataFrame:
@@ -64,7 +67,7 @@ class FirstAnswerWait(UpsertJob):
         )
         answers = creates.where("answer_id IS NOT NULL")
         firsts = (
-            salted_join(answers, questions, THREAD_KEY, "inner", find_hot_keys(answers, THREAD_KEY))
+            spread_join(answers, questions, THREAD_KEY)
             .where("created BETWEEN asked AND due")
             .groupBy("question_id")
             .agg(F.expr("min(struct(created, answer_id)) AS first"))
