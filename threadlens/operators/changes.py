@@ -3,6 +3,8 @@
 A table of ``changes`` has one row per id, as ``latest_changes`` returns it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +21,16 @@ from threadlens.runtime import cut_lineage
 BOTH_POINTS = ("old_x", "old_y", "x", "y")
 
 
-def latest_changes(feed: DataFrame) -> DataFrame:
+def latest_changes(feed: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The last change of each id, by ``changed_at`` and then ``change_id``, for a batch or stream.
 
-    A delete keeps its row, marked ``deleted``, so that an older change cannot undo it.
+    A delete keeps its row, marked ``deleted``, so that an older change cannot undo it. Columns
+    named in ``within``, such as a day, give an id one row for each of their values.
     """
     content = ", ".join(name for name in POSTING_COLUMNS if name != "id")
     latest = f"max(struct(changed_at, change_id, change_kind = 'delete' AS deleted, {content}))"
-    return feed.groupBy("id").agg(F.expr(f"{latest} AS latest")).select("id", "latest.*")
+    grouped = feed.groupBy("id", *within).agg(F.expr(f"{latest} AS latest"))
+    return grouped.select("id", *within, "latest.*")
 
 
 def _live(changes: DataFrame) -> DataFrame:
@@ -72,19 +76,13 @@ def points_before_and_after(
     ).where("old_x IS NOT NULL OR x IS NOT NULL")
 
 
-def point_changes(
-    postings: DataFrame, changes: DataFrame, axis: LanguageAxis, earlier: DataFrame | None = None
-) -> DataFrame:
+def point_changes(postings: DataFrame, changes: DataFrame, axis: LanguageAxis) -> DataFrame:
     """The points that ``changes`` add, remove or move.
 
-    ``earlier`` holds changes that came before these but are not yet part of ``postings``. While
-    the changed ids can be broadcast, only the threads that they touch are shuffled. Beyond that,
-    picking those threads out would take more shuffles than recomputing all of them.
+    While the changed ids can be broadcast, only the threads that they touch are shuffled. Beyond
+    that, picking those threads out would take more shuffles than recomputing all of them.
     """
-    if fits_broadcast(changes):
-        current = _touched_threads(postings, changes, earlier)
-    else:
-        current = postings if earlier is None else apply_changes(postings, earlier)
+    current = _touched_threads(postings, changes) if fits_broadcast(changes) else postings
     kind = "CASE WHEN old_x IS NULL THEN 'added' WHEN x IS NULL THEN 'removed' ELSE 'moved' END"
     return (
         points_before_and_after(current, changes, axis)
@@ -93,37 +91,33 @@ def point_changes(
     )
 
 
-def _touched_threads(
-    postings: DataFrame, changes: DataFrame, earlier: DataFrame | None
-) -> DataFrame:
-    """All current rows of the threads that a changed posting leaves or joins."""
+def _touched_threads(postings: DataFrame, changes: DataFrame) -> DataFrame:
+    """All rows of the threads that a changed posting leaves or joins."""
 
-    def matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-        keyed = rows.selectExpr("*", f"{THREAD_ID} AS question_id")
+    def matching(wanted: DataFrame) -> DataFrame:
+        keyed = postings.selectExpr("*", f"{THREAD_ID} AS question_id")
         return lookup(keyed, wanted, wanted.columns, "left_semi").select(*POSTING_COLUMNS)
 
-    def current_rows(wanted: DataFrame) -> DataFrame:
-        stored = matching(postings, wanted)
-        if earlier is None:
-            return stored
-        unchanged = lookup(stored, earlier.select("id"), ["id"], "left_anti")
-        return unchanged.unionByName(matching(_live(earlier), wanted))
-
-    old_and_new = current_rows(changes.select("id")).unionByName(_live(changes))
+    old_and_new = matching(changes.select("id")).unionByName(_live(changes))
     threads = old_and_new.selectExpr(f"{THREAD_ID} AS question_id").dropna().distinct()
-    return current_rows(cut_lineage(threads))
+    return matching(cut_lineage(threads))
+
+
+def label_moves(moves: DataFrame, centres: Centres) -> DataFrame:
+    """Add ``old_cluster_id`` and ``new_cluster_id`` to ``BOTH_POINTS``; null without a point."""
+    labelled = moves.selectExpr("*", "old_x IS NOT NULL AS has_old", "x IS NOT NULL AS has_new")
+    for side, axes in (("old", BOTH_POINTS[:2]), ("new", BOTH_POINTS[2:])):
+        labelled = assign(labelled.fillna(0, axes), centres, axes).selectExpr(
+            f"* EXCEPT (cluster_id, distance, has_{side})",
+            f"if(has_{side}, cluster_id, NULL) AS {side}_cluster_id",
+        )
+    return labelled
 
 
 def cluster_migration(before_and_after: DataFrame, centres: Centres) -> DataFrame:
     """Count questions by their cluster before and after; null stands for having no point."""
-    moves = collapse(before_and_after, BOTH_POINTS).selectExpr(
-        "*", "old_x IS NOT NULL AS had_point", "x IS NOT NULL AS has_point"
-    )
-    with_old = assign(moves.fillna(0), centres, ["old_x", "old_y"]).selectExpr(
-        "x", "y", "weight", "has_point", "if(had_point, cluster_id, NULL) AS old_cluster_id"
-    )
     return (
-        assign(with_old, centres)
-        .groupBy("old_cluster_id", F.expr("if(has_point, cluster_id, NULL) AS new_cluster_id"))
+        label_moves(collapse(before_and_after, BOTH_POINTS), centres)
+        .groupBy("old_cluster_id", "new_cluster_id")
         .agg(F.expr("sum(weight) AS n_questions"))
     )

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from threadlens.config import LanguageAxis, StopRule
 from threadlens.functions.scalars import squared_distance
 from threadlens.operators import kmeans
-from threadlens.operators.centres import centres_table
+from threadlens.operators.centres import Centres, centres_table
 from threadlens.operators.changes import latest_changes, point_changes
+from threadlens.operators.fitting import fit_any_k
+from threadlens.operators.history import cluster_history
 from threadlens.operators.parsing import POSTING_COLUMNS
 from threadlens.operators.sketches import active_threads, daily_thread_sketches
 from threadlens.runtime import write_through
@@ -86,17 +88,28 @@ def refit_model(model_path: str, points: DataFrame, stop: StopRule = StopRule())
     """
     spark = points.sparkSession
     old = ClusterModel.load(spark, model_path)
-    refit = kmeans.fit(kmeans.prepare(points), old.centres, stop)
+    refit = fit_any_k(kmeans.prepare(points), old.centres, stop)
     ClusterModel(refit.centres, old.axis).save(spark, model_path)
     return (
         centres_table(spark, old.centres)
         .toDF("cluster_id", "old_cx", "old_cy")
         .join(centres_table(spark, refit.centres), "cluster_id")
         .withColumn("drift", squared_distance("old_cx", "old_cy", "cx", "cy"))
-        .withColumn("refit_rounds", F.lit(refit.iteration))
+        .withColumn("refit_rounds", F.lit(refit.rounds))
     )
 
 
+def backfill_history(
+    postings: DataFrame, feed: DataFrame, centres: Centres, axis: LanguageAxis, path: str
+) -> DataFrame:
+    """Publish the clusters' daily history with a folder per day, and return it as read back."""
+    history = cluster_history(postings, feed, centres, axis)
+    target = VersionedTable(postings.sparkSession, path)
+    with target.publishing() as folder:
+        stored = target.write_folder(history.repartition("day"), folder, ["day"])
+    return stored.select(history.columns)
+
+
 def record_thread_activity(feed: DataFrame, path: str) -> DataFrame:
     """Add a feed's daily sketches to those under ``path``, and estimate activity from them all.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadlens.operators import changes, kmeans
 from threadlens.operators.points import build_points
-from threadlens.plans.feed import PostingStore, refit_model, refresh_points
+from threadlens.plans.feed import PostingStore, backfill_history, refit_model, refresh_points
 from threadlens.plans.point_table import point_table
 from threadlens.queries import sql
 from threadlens.runtime import new_work_folder, write_through
@@ -66,6 +66,14 @@ FROM old FULL JOIN new USING (question_id) GROUP BY ALL
 """
 
 
+def backfill_cluster_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each 'tiers' cluster's size, median score and newcomers after every day of the feed."""
+    data = Dataset(spark, data_dir)
+    postings, feed = data.table("postings"), data.table("posting_feed")
+    output = new_work_folder(spark, "history")
+    return backfill_history(postings, feed, data.centres("tiers"), data.axis(), output)
+
+
 def refit_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the export from 'tiers', refit the saved model after the feed, and report the drift."""
     data = Dataset(spark, data_dir)
