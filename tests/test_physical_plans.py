@@ -1,15 +1,27 @@
 """The plans that matter on large tables: scans, shuffles, pushdown and per-task trimming."""
 
 import re
+import uuid
 
 import pytest
 
 from tests.compare import final_plan
 from threadlens import LanguageAxis
-from threadlens.operators import kmeans
+from threadlens.operators import kmeans, run_settings
 from threadlens.operators.points import build_points
-from threadlens.queries import assignment, dumps, evaluation, languages, quality, summaries, threads
+from threadlens.queries import (
+    assignment,
+    dumps,
+    evaluation,
+    fits,
+    languages,
+    points,
+    quality,
+    summaries,
+    threads,
+)
 from threadlens.sources.dataset import Dataset
+from threadlens.sources.replay import range_number, replay
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -18,6 +30,15 @@ def shuffles(plan):
     return len(re.findall(r"[-+:] Exchange ", plan))
 
 
+def jobs_of(spark, action):
+    """The number of Spark jobs that calling ``action`` runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def test_points_take_one_narrow_scan_and_one_shuffle(spark, small_site):
     plan = final_plan(build_points(Dataset(spark, small_site).table("postings"), LanguageAxis()))
     assert (plan.count("FileScan"), shuffles(plan)) == (1, 1)
@@ -39,7 +60,7 @@ def test_work_per_row_needs_no_shuffle_or_join(spark, small_site, query):
         (dumps.dump_line_accounting, 1),
         (quality.validate_postings, 1),
         (languages.language_answer_profile, 1),
-        (summaries.cluster_summary, 1),
+        (points.vectorize, 1),
         (evaluation.compare_clusterings, 1),
         (threads.question_high_scores, 2),
         (threads.thread_size_profile, 2),
@@ -52,6 +73,49 @@ def test_branches_share_their_scans(spark, small_site, query, scans):
     assert not re.search("Cartesian|NestedLoop", plan)
 
 
+def test_a_summary_labels_once_and_then_hardly_shuffles(spark, small_site):
+    plan = final_plan(summaries.cluster_summary(spark, small_site))
+    assert not re.search("FileScan|Arrow|Cartesian|NestedLoop", plan) and shuffles(plan) <= 3
+
+
+def test_high_scores_build_no_pairs(spark, small_site):
+    plan = final_plan(threads.high_score(spark, small_site))
+    assert not re.search("Window|collect_list|Generate", plan) and "partial_max" in plan
+
+
+def test_a_few_dozen_centres_are_assigned_in_the_scan(spark, small_site):
+    plan = final_plan(assignment.assign_clusters(spark, small_site))
+    assert not re.search("Exchange|Join|Python|Arrow", plan)
+
+
+@pytest.mark.parametrize("query", [evaluation.cluster_silhouette, evaluation.cluster_compactness])
+def test_ratings_neither_expand_points_nor_gather_clusters(spark, small_site, query):
+    assert not re.search("Generate|collect_list", final_plan(query(spark, small_site)))
+
+
+def test_a_run_meets_only_draws_of_its_own_magnitude(spark, small_site, monkeypatch):
+    monkeypatch.setattr(run_settings, "cut_lineage", lambda table: table)
+    plan = final_plan(points.seed_centroids(spark, small_site))
+    assert re.search(r"Join.* \[seeding#\d+, digits#", plan)
+
+
+def test_a_fit_on_a_summary_takes_fewer_jobs_than_the_full_fit(spark, medium_site):
+    cheap, full = (
+        jobs_of(spark, lambda query=query: query(spark, medium_site).collect())
+        for query in (fits.kmeans_fit_coreset, fits.kmeans_fit)
+    )
+    assert cheap < full
+
+
+def test_a_replay_reads_its_table_once_for_the_bounds_and_once_to_copy(spark, small_site, output):
+    table = Dataset(spark, small_site).table("points")
+
+    def deliveries():
+        assert len(list(replay(table, range_number(table, "question_id", 6), output))) == 6
+
+    assert jobs_of(spark, deliveries) == 2
+
+
 def test_a_fit_never_goes_back_to_its_input(spark, small_site):
     weighted = kmeans.prepare(Dataset(spark, small_site).table("points"))
     lineage = weighted.rdd.toDebugString().decode()

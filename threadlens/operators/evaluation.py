@@ -3,12 +3,15 @@
 import json
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.errors import SettingsError
+from threadlens.functions.proximity import silhouette_batches
 from threadlens.functions.scalars import exact_squared_distance, exact_sum, squared_distance
 from threadlens.operators.assignment import assign, assign_runs
 from threadlens.operators.centres import MAX_CENTRES, Centres, centres_table
@@ -16,6 +19,8 @@ from threadlens.operators.points import AXES
 from threadlens.operators.ranking import top_per_group
 from threadlens.runtime import collect_bounded, cut_lineage
 
+_TERMS_PER_TASK = 10_000_000
+
 
 def _constant(records: list[dict], fields: str) -> Column:
     """An array of structs that is folded into one literal, however many records it holds."""
@@ -42,6 +47,7 @@ def inertia(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def compactness(weighted: DataFrame, centres: Centres) -> DataFrame:
     """How tight each non-empty cluster is, and its Davies-Bouldin ``overlap`` with the others."""
+    spark = weighted.sparkSession
     spreads = (
         assign(weighted, centres)
         .groupBy("cluster_id")
@@ -54,11 +60,13 @@ def compactness(weighted: DataFrame, centres: Centres) -> DataFrame:
             F.expr("sqrt(max(distance)) AS radius"),
         )
     )
+    placed = cut_lineage(spreads.join(centres_table(spark, centres), "cluster_id"))
+    others = [row.asDict() for row in placed.select("cx", "cy", "mean_distance").collect()]
     # Non-empty clusters never share a centre, so only a cluster's own entry divides by zero.
     term = "try_divide(mean_distance + other.mean_distance, hypot(cx - other.cx, cy - other.cy))"
     return (
-        spreads.join(centres_table(weighted.sparkSession, centres), "cluster_id")
-        .selectExpr("*", "collect_list(struct(cx, cy, mean_distance)) OVER () AS clusters")
+        placed.repartition(len(others) ** 2 // _TERMS_PER_TASK + 1, "cluster_id")
+        .withColumn("clusters", _constant(others, "cx BIGINT, cy BIGINT, mean_distance DOUBLE"))
         .selectExpr(*spreads.columns, f"array_max(transform(clusters, other -> {term})) AS overlap")
     )
 
@@ -70,20 +78,11 @@ def silhouette(weighted: DataFrame, centres: Centres) -> DataFrame:
     mean plus the cluster's variance. Two passes therefore replace all pairs of points.
     """
     labelled = cut_lineage(assign(weighted, centres))
-    fields = "id BIGINT, n BIGINT, mean_x DOUBLE, mean_y DOUBLE, variance DOUBLE"
-    gap = "(pow(x - mean_x, 2) + pow(y - mean_y, 2) + variance)"
+    rate = partial(silhouette_batches, *_cluster_shapes(labelled))
     return (
-        labelled.select("*", F.inline(_constant(_cluster_shapes(labelled), fields)))
-        .groupBy(*AXES, "cluster_id", "weight")
-        .agg(
-            F.expr(f"min({gap} * n / (n - 1)) FILTER (WHERE id = cluster_id AND n > 1) AS a"),
-            F.expr(f"min({gap}) FILTER (WHERE id != cluster_id) AS b"),
-        )
+        labelled.mapInArrow(rate, "cluster_id BIGINT, weight BIGINT, silhouette DOUBLE")
         .groupBy("cluster_id")
-        .agg(
-            F.expr("sum(weight) AS n_points"),
-            F.expr("sum(weight * coalesce(try_divide(b - a, greatest(a, b)), 0)) AS summed"),
-        )
+        .agg(F.expr("sum(weight) AS n_points"), F.expr("sum(weight * silhouette) AS summed"))
         .selectExpr(
             "cluster_id",
             "n_points",
@@ -93,17 +92,16 @@ def silhouette(weighted: DataFrame, centres: Centres) -> DataFrame:
     )
 
 
-def _cluster_shapes(labelled: DataFrame) -> list[dict]:
-    """Each cluster's size, mean and variance, from exact sums so that nothing cancels."""
+def _cluster_shapes(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The ids in order, and their size, mean and variance from exact sums, so nothing cancels."""
     sums = labelled.groupBy("cluster_id").agg(
         F.sum("weight"), exact_sum("x"), exact_sum("y"), exact_sum("x * x") + exact_sum("y * y")
     )
-    shapes = []
-    for cluster_id, n, *totals in collect_bounded(sums, MAX_CENTRES, "clusters"):
+    shapes = {}
+    for cluster_id, n, *totals in sorted(collect_bounded(sums, MAX_CENTRES, "clusters")):
         x, y, square = (Fraction(int(total), n) for total in totals)
-        mean = {"mean_x": float(x), "mean_y": float(y)}
-        shapes.append({"id": cluster_id, "n": n, **mean, "variance": float(square - x * x - y * y)})
-    return shapes
+        shapes[cluster_id] = (n, x, y, square - x * x - y * y)
+    return np.array(list(shapes)), np.array(list(shapes.values()), float).reshape(-1, 4).T
 
 
 def exemplars_and_outliers(points: DataFrame, centres: Centres, size: int = 5) -> DataFrame:
