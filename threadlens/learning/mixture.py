@@ -1,5 +1,6 @@
 """Model each language's high scores as a mixture of three geometric distributions."""
 
+import logging
 import sys
 from collections.abc import Sequence
 from itertools import combinations
@@ -16,32 +17,36 @@ from threadlens.runtime import cut_lineage
 # Tasks receive the fitting code with their closure, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+log = logging.getLogger(__name__)
+
 _COMPONENTS = 3
-_MODEL_SCHEMA = "lang_index BIGINT, weights ARRAY<DOUBLE>, means ARRAY<DOUBLE>"
+_MODEL_SCHEMA = "lang_index BIGINT, weights ARRAY<DOUBLE>, means ARRAY<DOUBLE>, converged BOOLEAN"
 
 # Scores within 1/64 of each other share a bucket: at most 1,376 buckets for 32-bit scores.
 _BUCKETS_PER_LOG = 64
 
 _STARTING_MEANS = 6
-_MAX_STEPS = 200
 _MIN_GAIN = 1e-6
 _FLOOR = 1e-12
 
 
-def score_mixtures(scores: DataFrame, languages: Sequence[str]) -> DataFrame:
+def score_mixtures(scores: DataFrame, languages: Sequence[str], max_steps: int = 2000) -> DataFrame:
     """Three components per language of ``language_scores``, by ascending mean.
 
     Spark reduces each language to a bounded number of score buckets, and a task fits those.
-    The log likelihood is then taken over the true scores.
+    The log likelihood is then taken over the true scores. A fit that still gains after
+    ``max_steps`` is used as it stands, and a warning names its language.
     """
     histogram = cut_lineage(collapse(scores, ["lang_index", "high_score"]))
-    one_model_per_language = (
+    one_model_per_language = cut_lineage(
         histogram.groupBy("lang_index", F.expr(f"floor(log1p(high_score) * {_BUCKETS_PER_LOG})"))
         .agg(F.expr("sum(weight) AS n"), F.expr("sum(double(high_score) * weight) AS mass"))
         .selectExpr("lang_index", "mass / n AS score", "n")
         .groupBy("lang_index")
-        .applyInArrow(_fit_language, _MODEL_SCHEMA)
+        .applyInArrow(lambda buckets: _fit_language(buckets, max_steps), _MODEL_SCHEMA)
     )
+    for cut_off in one_model_per_language.where("NOT converged").collect():
+        log.warning("%s hit the limit of %d steps", languages[cut_off.lang_index], max_steps)
     log_term = "ln(share) - high_score * log1p(1 / mean) - log1p(mean)"
     log_sum = "array_max(terms) + ln(aggregate(terms, 0D, (s, t) -> s + exp(t - array_max(terms))))"
     components = (
@@ -65,7 +70,7 @@ def score_mixtures(scores: DataFrame, languages: Sequence[str]) -> DataFrame:
     return name_language(components, languages)
 
 
-def _fit_language(buckets: pa.Table) -> pa.Table:
+def _fit_language(buckets: pa.Table, max_steps: int) -> pa.Table:
     """Expectation-maximisation from many starts at once. Arrays are start x component x bucket."""
     buckets = buckets.sort_by("score")
     scores, counts = buckets["score"].to_numpy(), buckets["n"].to_numpy()
@@ -74,13 +79,15 @@ def _fit_language(buckets: pa.Table) -> pa.Table:
     means = np.array(list(combinations(ladder, _COMPONENTS)))[:, :, None]
     weights = np.full_like(means, 1 / _COMPONENTS)
     likelihood = np.full(len(means), -np.inf)
-    for _ in range(_MAX_STEPS):
+    converged = False
+    for _ in range(max_steps):
         terms = np.log(weights) - scores * np.log1p(1 / means) - np.log1p(means)
         peak = terms.max(axis=1, keepdims=True)
         claims = np.exp(terms - peak)
         density = claims.sum(axis=1, keepdims=True)
         previous, likelihood = likelihood, ((peak + np.log(density)) * shares).sum(axis=(1, 2))
-        if (likelihood - previous).max() < _MIN_GAIN:
+        converged = (likelihood - previous).max() < _MIN_GAIN
+        if converged:
             break
         claims *= shares / density
         weights = claims.sum(axis=2, keepdims=True) + _FLOOR
@@ -92,5 +99,6 @@ def _fit_language(buckets: pa.Table) -> pa.Table:
             "lang_index": buckets["lang_index"][:1],
             "weights": [weights[best, order, 0] / weights[best].sum()],
             "means": [means[best, order, 0]],
+            "converged": [converged],
         }
     )

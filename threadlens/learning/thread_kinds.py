@@ -22,7 +22,7 @@ _AXES = tuple(f"scaled_{measure}" for measure in MEASURES)
 
 # Features are counted in whole steps, which lets the exact integer k-means fit them.
 STEPS_PER_DEVIATION = 10_000
-_STOP = StopRule(eta=(STEPS_PER_DEVIATION / 50) ** 2, max_iter=50)
+DEFAULT_STOP = StopRule(eta=(STEPS_PER_DEVIATION / 50) ** 2)
 _RESTARTS = 8
 
 # The mean and the standard deviation of each measure's inverse hyperbolic sine.
@@ -60,14 +60,19 @@ class ThreadKinds:
     centres: Centres
 
     @classmethod
-    def fit(cls, threads: DataFrame, kinds: int, seed: int = DEFAULT_SEED) -> "ThreadKinds":
-        """Fit several well-spread starts side by side and keep the one with the least inertia."""
+    def fit(
+        cls, threads: DataFrame, kinds: int, seed: int = DEFAULT_SEED, stop: StopRule = DEFAULT_STOP
+    ) -> "ThreadKinds":
+        """Fit several well-spread starts side by side and keep the one with the least inertia.
+
+        A start that hits the round limit of ``stop`` is reported in a warning.
+        """
         scaling = _learn_scaling(threads)
         weighted = kmeans.prepare(_scale(threads, scaling), _AXES)
         starts = spread_starts(weighted, kinds, _RESTARTS, _AXES, seed)
         if not starts:
             return cls(scaling, {0: (0,) * len(_AXES)})
-        fits = kmeans.fit_runs(weighted, dict(enumerate(starts)), _STOP, _AXES)
+        fits = kmeans.fit_runs(weighted, dict(enumerate(starts)), stop, _AXES)
         rated = inertia(assign_runs(weighted, kmeans.final_centres(fits), _AXES), ["run"])
         return cls(scaling, fits[rated.orderBy("inertia", "run").first().run].centres)
 
@@ -89,9 +94,11 @@ class ThreadKinds:
         return cls(scaling, centres_from_json(saved["centres"]))
 
 
-def find_thread_kinds(postings: DataFrame, output: str, kinds: int = 8) -> DataFrame:
+def find_thread_kinds(
+    postings: DataFrame, output: str, kinds: int = 8, stop: StopRule = DEFAULT_STOP
+) -> DataFrame:
     """Label every answered question with its kind, and save the model in ``output/model``."""
     threads = write_through(thread_measures(postings))
-    model = ThreadKinds.fit(threads, kinds)
+    model = ThreadKinds.fit(threads, kinds, stop=stop)
     model.save(postings.sparkSession, f"{output}/model")
     return model.label(threads)
