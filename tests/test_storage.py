@@ -16,6 +16,7 @@ from threadlens.runtime import (
     unless_configured,
 )
 from threadlens.sources.dataset import Dataset
+from threadlens.sources.files import Files
 from threadlens.sources.keyed_log import KeyedLog
 from threadlens.sources.upserts import UpsertTable
 from threadlens.sources.versions import VersionedDocument, VersionedTable
@@ -48,6 +49,16 @@ def test_the_newest_attempt_at_a_number_counts(spark, tmp_path):
     assert documents.read() == {"text": "zweiter Versuch ✓"}
 
 
+def test_the_newest_version_is_found_without_listing_all(spark, output, monkeypatch):
+    documents, listed, names_in = VersionedDocument(spark, output), [], Files.names_in
+    for number in (0, 999, 1000, 2500, 11_000):
+        documents.write(number, number)
+    assert list(documents.folders()) == [0, 999, 1000, 2500, 11_000]
+    assert (documents.read(before=2500), documents.read(before=1000)) == (1000, 999)
+    monkeypatch.setattr(Files, "names_in", lambda *call: listed.append(call) or names_in(*call))
+    assert (documents.next_number(), len(listed)) == (11_001, 2)
+
+
 def test_publishing_leaves_other_files_alone(spark, pairs, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for value in "ab":
@@ -71,6 +82,17 @@ def test_upserts_insert_replace_and_delete(spark, pairs, output, compact_after):
     assert rows(table.read()) == [(7, "fresh")]
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, pairs, output):
+    table = UpsertTable(spark, output, ["key"], compact_after=3)
+    table.replace(pairs(*((key, "old") for key in range(100))))
+    table.upsert(pairs((0, None)).selectExpr("*", "true AS tombstone"))
+    for value in "abcde":
+        table.upsert(pairs((1, value)))
+    assert rows(table.read())[:2] == [(1, "e"), (2, "old")]
+    assert rows(table.read(before=4))[:2] == [(1, "c"), (2, "old")]
+    assert len(list(Path(output).glob("snapshots/v*"))) == 1
+
+
 def test_a_log_merges_its_runs_and_forgets_a_replaced_attempt(spark, pairs, output):
     log = KeyedLog(spark, output, "key BIGINT, value STRING", "key")
     for number, value in [(0, "a"), (1, "lost"), (1, "b"), (2, "c"), (3, "d"), (4, "e")]:

@@ -48,8 +48,7 @@ class ModelRegistry:
 
     def released_run(self) -> int | None:
         """The number of the latest run that converged, if any did."""
-        folders = list(self._runs.folders().values())
-        return self._released_by(folders[-1]) if folders else None
+        return self._released_by(self._runs.latest()) if self._runs.next_number() else None
 
     def current_model(self) -> ClusterModel:
         """The released model. Fails if no run has converged yet."""

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +10,16 @@ from pyspark.sql import functions as F
 from threadlens.operators.joins import lookup
 from threadlens.sources.versions import VersionedTable
 
+# The table is rewritten only once the changed rows amount to this share of it.
+_REWRITE_SHARE = 0.25
+
 
 class UpsertTable:
     """A full snapshot plus numbered sets of changed rows, merged when the table is read.
 
     Writing a change costs as much as the change, not as much as the table. Snapshot ``n``
-    contains all change sets below ``n``; a new one is written after ``compact_after`` sets.
+    contains all change sets below ``n``. After ``compact_after`` more, they are folded into a new
+    snapshot if they are large beside the table, and otherwise only merged with one another.
     """
 
     def __init__(
@@ -22,6 +27,7 @@ class UpsertTable:
     ) -> None:
         self._snapshots = VersionedTable(spark, f"{path}/snapshots")
         self._changes = VersionedTable(spark, f"{path}/changes")
+        self._merged = VersionedTable(spark, f"{path}/merged_changes")
         self._keys = keys
         self._compact_after = compact_after
 
@@ -43,16 +49,28 @@ class UpsertTable:
         if "tombstone" not in rows.columns:
             rows = rows.selectExpr("*", "false AS tombstone")
         stored = self._changes.write(rows, number)
-        if len(self._parts(None)[1]) >= self._compact_after:
-            self.replace(self.read())
+        snapshot, pending = self._parts(None)
+        if len(pending) >= self._compact_after:
+            self._compact(snapshot, pending)
         return stored.drop("tombstone")
 
+    def _compact(self, snapshot: str | None, pending: list[str]) -> None:
+        size = self._snapshots.read_folders(snapshot).count() if snapshot else 0
+        if self._changes.read_folders(*pending).count() >= _REWRITE_SHARE * size:
+            self.replace(self.read())
+        else:
+            sets = [self._changes.read_folders(folder) for folder in pending]
+            self._merged.write(self._newest_per_key(sets), self._changes.next_number())
+
     def _parts(self, before: int | None) -> tuple[str | None, list[str]]:
         """The folder of the snapshot to start from, if any, and those of the changes since."""
-        snapshots = self._snapshots.folders(None if before is None else before + 1)
-        since = max(snapshots, default=0)
-        changes = self._changes.folders(before)
-        return snapshots.get(since), [changes[number] for number in changes if number >= since]
+        up_to = None if before is None else before + 1
+        since, snapshot = next(self._snapshots.newest_first(up_to), (0, None))
+        merged_below, merged = next(self._merged.newest_first(up_to), (0, None))
+        first = max(since, merged_below)
+        later = takewhile(lambda version: version[0] >= first, self._changes.newest_first(before))
+        pending = [folder for _, folder in sorted(later)]
+        return snapshot, [merged, *pending] if merged_below > since else pending
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before change set number ``before``."""

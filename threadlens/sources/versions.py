@@ -11,6 +11,7 @@ import time
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from pyspark.sql.types import StructType
 
 from threadlens.sources.files import Files
 
+# Later marks go into subfolders of this many, so that finding the newest lists only a few.
+_PAGE_VERSIONS = 1000
+
 
 class Versions:
     """The published versions under one path."""
@@ -27,25 +31,31 @@ class Versions:
         self.path = path.rstrip("/")
         self._files = Files(spark, self.path)
 
-    def folders(self, before: int | None = None) -> dict[int, str]:
-        """The folder of each published version, oldest first, optionally below a number."""
-        names = [name for name in self._files.names_in(f"{self.path}/_published") if name[0] == "v"]
-        numbered = {int(name[1:].partition("-")[0]): f"{self.path}/{name}" for name in names}
-        return {key: numbered[key] for key in numbered if before is None or key < before}
-
-    def _require_folders(self, before: int | None = None) -> list[str]:
-        folders = list(self.folders(before).values())
-        if not folders:
-            raise FileNotFoundError(f"nothing is published in {self.path}")
-        return folders
+    def newest_first(self, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """The number and folder of each version, optionally below a number. Lists lazily."""
+        marks = f"{self.path}/_published"
+        first_page = self._files.names_in(marks)
+        later = (name for name in reversed(first_page) if name.startswith("page-"))
+        pages = (self._files.names_in(f"{marks}/{name}") for name in later)
+        for names in chain(pages, [first_page]):
+            numbered = {int(name[1:].partition("-")[0]): name for name in names if name[0] == "v"}
+            for number, name in reversed(numbered.items()):
+                if before is None or number < before:
+                    yield number, f"{self.path}/{name}"
+
+    def folders(self) -> dict[int, str]:
+        """The folder of every published version, oldest first."""
+        return dict(sorted(self.newest_first()))
 
     def latest(self, before: int | None = None) -> str:
         """The folder of the newest published version. Fails if there is none."""
-        return self._require_folders(before)[-1]
+        for _, folder in self.newest_first(before):
+            return folder
+        raise FileNotFoundError(f"nothing is published in {self.path}")
 
     def next_number(self) -> int:
         """The number after the newest published one, or 0."""
-        return max(self.folders(), default=-1) + 1
+        return next((number + 1 for number, _ in self.newest_first()), 0)
 
     @contextmanager
     def publishing(self, number: int | None = None) -> Iterator[str]:
@@ -53,7 +63,8 @@ class Versions:
         number = self.next_number() if number is None else number
         name = f"v{number:010d}-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         yield f"{self.path}/{name}"
-        self._files.create_text(f"{self.path}/_published/{name}", "")
+        page = f"page-{number // _PAGE_VERSIONS:07d}/" if number >= _PAGE_VERSIONS else ""
+        self._files.create_text(f"{self.path}/_published/{page}{name}", "")
 
 
 class VersionedTable(Versions):
@@ -78,7 +89,7 @@ class VersionedTable(Versions):
 
     def read_all(self) -> DataFrame:
         """All versions together, for a table that grows by one version per batch."""
-        return self.read_folders(*self._require_folders())
+        return self.read_folders(*self.folders().values() or [self.latest()])
 
     def read_folders(self, *folders: str) -> DataFrame:
         """The rows of the given version folders."""

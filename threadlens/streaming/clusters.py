@@ -106,7 +106,7 @@ class OnlineKMeans(BatchwiseJob):
         self._models.write(updated.repartition(1), number)
 
     def result(self) -> DataFrame:
-        if self._models.folders():
+        if self._models.next_number():
             return self._models.read()
         return self._model_before(0).selectExpr("*", "0 AS batches")
 
@@ -134,7 +134,7 @@ class LiveSummary(BatchwiseJob):
         self._summaries = VersionedTable(self.spark, f"{output}/summary")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        if not self._summaries.folders():
+        if not self._summaries.next_number():
             export = write_through(_in_threads(self._postings).distinct())
             self._publish(export, collapse(build_points(export, self._axis)), version=0)
         return super().start(stream, every)
