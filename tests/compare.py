@@ -5,17 +5,14 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from threadlens.sources.dataset import SCHEMAS
-
 
 def run_sql(folder, statement):
     """The column names and rows of a statement over the tables that exist in ``folder``."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(folder).glob("*.parquet"):
+            if path.stem in statement:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return _names_and_rows(connection.sql(statement).to_arrow_table())
 
 
