@@ -48,7 +48,7 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
     The rejected ids are counted. If they are few enough to broadcast, no text is shuffled.
     """
-    ids = cut_lineage(rejected.select("doc_id"))
+    ids = cut_lineage(rejected.selectExpr("doc_id AS rejected_id"))
     ids = F.broadcast(ids) if fits_broadcast(ids) else ids
     rows = documents(docs)
-    return rows.join(ids, rows["doc_id"] == ids["doc_id"], "left_anti")
+    return rows.join(ids, rows["doc_id"] == ids["rejected_id"], "left_anti")

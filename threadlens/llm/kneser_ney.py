@@ -91,6 +91,8 @@ def _last_words(keys: np.ndarray, order: int) -> np.ndarray:
     return keys & ((1 << order * WORD_BITS) - 1)
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def _look_up(
+    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float
+) -> np.ndarray:
     places = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
     return np.where(keys[places] == wanted, values[places], default)

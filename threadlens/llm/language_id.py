@@ -54,7 +54,7 @@ _HINTS = ("declared", "suffix_language")
 
 
 class TextModel(NamedTuple):
-    """Row ``i`` of ``log_odds`` weighs each trigram bucket for language ``i`` against pure chance."""
+    """Row ``i`` of ``log_odds`` weighs each trigram bucket for language ``i`` against chance."""
 
     languages: tuple[str, ...]
     log_odds: np.ndarray
@@ -65,7 +65,8 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 
     Null and repeated ids and other columns are treated as ``corpus`` describes.
     """
-    return texts(docs, f"{optional(docs, 'lang')} AS declared", f"{optional(docs, 'source')} AS host")
+    declared, host = optional(docs, "lang"), optional(docs, "source")
+    return texts(docs, f"{declared} AS declared", f"{host} AS host")
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
@@ -125,17 +126,18 @@ def identify_languages(
     )
     schema = carried.drop("text").schema.toDDL() + ", likelihood ARRAY<DOUBLE>, outcome INT"
     country = F.create_map(*(F.lit(code) for pair in SUFFIX_LANGUAGES.items() for code in pair))
-    scored = cut_lineage(carried.mapInArrow(partial(_score_texts, model), schema)).withColumns(
-        {"suffix_language": country[F.substring_index("site", ".", -1)], "codes": F.lit(list(codes))}
+    scored = (
+        cut_lineage(carried.mapInArrow(partial(_score_texts, model), schema))
+        .withColumn("suffix_language", country[F.substring_index("site", ".", -1)])
+        .withColumn("codes", F.lit(list(codes)))
     )
     overall, reliabilities = _corpus_statistics(scored, len(codes))
 
     def smoothed(level: str, own_tally: str, own_total: str) -> Column:
         """A level's shares without the texts of the one below, which must not count twice."""
-        return F.expr(
-            f"transform(prior, (share, i) -> ({level}_tally[i] - {own_tally} + {smoothing}D * share)"
-            f" / ({level}_total - {own_total} + {smoothing}D))"
-        )
+        others = f"{level}_tally[i] - {own_tally} + {smoothing}D * share"
+        total = f"{level}_total - {own_total} + {smoothing}D"
+        return F.expr(f"transform(prior, (share, i) -> ({others}) / ({total}))")
 
     sites = (
         tally_sites(scored, len(codes))
@@ -148,7 +150,7 @@ def identify_languages(
         f" * if({hint} <=> codes[i], {right}D, {(1 - right) / max(len(codes) - 1, 1)}D)"
         for hint, right in zip(_HINTS, reliabilities)
     )
-    accepted = [code for code in model.languages if wanted is None or code in wanted]
+    accepted = F.col("language").isin([c for c in model.languages if wanted is None or c in wanted])
     return (
         spread_join(scored, sites, ["site"])
         .withColumn("prior", smoothed("site", "int(outcome <=> i)", "int(outcome IS NOT NULL)"))
@@ -160,7 +162,7 @@ def identify_languages(
             f"coalesce(get(codes, outcome), '{UNDETERMINED}') AS text_language",
             "declared",
         )
-        .withColumn("kept", F.col("language").isin(accepted) & (F.col("confidence") >= min_confidence))
+        .withColumn("kept", accepted & (F.col("confidence") >= min_confidence))
     )
 
 

@@ -71,12 +71,12 @@ def hash_words(column: pa.Array) -> Ragged:
     """Per text, a hash of each run of letters and digits, regardless of case."""
     content, offsets = lower_case_bytes(column)
     in_word = _in_word(content)
-    # Typographic quotes, dashes and spaces start with these bytes, and no letter in common use does.
+    # These bytes start typographic quotes, dashes and spaces, but no letter in common use.
     for lead, width in ((0xC2, 2), (0xE2, 3)):
         in_word[np.flatnonzero(content == lead)[:, None] + np.arange(width)] = False
     starts, stops = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T
 
-    # A word is read eight bytes at a time, and each such part is mixed with its distance to the end.
+    # A word is read eight bytes at a time, and each part is mixed with its distance to the end.
     padded = np.concatenate([content, np.zeros(8, np.uint8)])
     eight_bytes = np.ndarray(len(content), "<u8", padded, strides=1)
     counts = (stops - starts + 7) >> 3

@@ -1,4 +1,4 @@
-"""Pack documents into training sequences by bounded-space online best fit (Csirik, Johnson 2001)."""
+"""Pack documents into sequences by bounded-space online best fit (Csirik, Johnson 2001)."""
 
 import math
 from collections import defaultdict

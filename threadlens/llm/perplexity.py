@@ -9,18 +9,18 @@ words make busy is copied to several tasks, which share its parcels.
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.errors import SettingsError
-from threadlens.llm import kneser_ney
-from threadlens.llm.batches import Batches, offsets_of, ranges, slices
+from threadlens.llm import kneser_ney, parcels
+from threadlens.llm.batches import Batches, offsets_of, ranges, run_offsets, slices
 from threadlens.llm.corpus import optional, texts
 from threadlens.llm.kneser_ney import MAX_ORDER, WORD_BITS, WORD_MASK, Counts
 from threadlens.operators.joins import lookup
@@ -32,6 +32,7 @@ _FIRST_WORD_ID = _UNKNOWN_CLASSES + 1
 _LONGEST_WORD = 64
 
 _SLICE_BYTES = 4 << 20
+_COUNTS = f"keys {parcels.SQL_TYPE}, counts {parcels.SQL_TYPE}"
 
 # Surprisal is summed in whole thousandths of a nat, so the order of summation never shows.
 _UNITS_PER_NAT = 1000
@@ -84,12 +85,10 @@ def train_language_model(trusted: DataFrame, order: int = 3, shards: int = 32) -
     encoding = Encoding(words, order, shards)
     every_shard = trusted.sparkSession.range(shards).selectExpr("int(id)", "NULL", "NULL")
     counts = write_through(
-        rows.mapInArrow(
-            partial(_count_ngrams, encoding), "shard INT, keys ARRAY<BINARY>, counts ARRAY<BINARY>"
-        )
+        rows.mapInArrow(partial(_count_ngrams, encoding), f"shard INT, {_COUNTS}")
         .union(every_shard)
         .groupBy("shard")
-        .applyInArrow(_merge_counts, "shard INT, uses BIGINT, keys ARRAY<BINARY>, counts ARRAY<BINARY>")
+        .applyInArrow(_merge_counts, f"shard INT, uses BIGINT, {_COUNTS}")
     )
     sums = (
         counts.mapInArrow(partial(_shard_statistics, order), "length INT, key BIGINT, n BIGINT")
@@ -116,12 +115,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     counts = model.counts.select(
         F.explode(F.sequence(first_task, next_task - 1)).alias("task"), "keys", "counts"
     )
-    requests = (
-        texts(docs, "spark_partition_id() AS turn")
-        .mapInArrow(
-            partial(_request_ngrams, model.encoding, copies),
-            "task INT, keys ARRAY<BINARY>, doc_ids ARRAY<BINARY>",
-        )
+    requests = texts(docs, "spark_partition_id() AS turn").mapInArrow(
+        partial(_request_ngrams, model.encoding, copies),
+        f"task INT, keys {parcels.SQL_TYPE}, doc_ids {parcels.SQL_TYPE}",
     )
     return (
         counts.unionByName(requests, allowMissingColumns=True)
@@ -144,6 +140,7 @@ def filter_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: float
 
     The threshold is the ``quantile`` of the perplexities of all documents of the language, rounded
     up to a step of 0.1%. A document is kept up to and at its threshold, so ties stay together.
+    The trusted documents themselves score very low, since the model has seen their n-grams.
 
     Documents without a language form a group of their own. A text without words, null and empty
     ones included, has a null perplexity, is not kept and does not move a threshold. Null and
@@ -152,11 +149,13 @@ def filter_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: float
     if not 0 < quantile <= 1:
         raise SettingsError(f"the quantile must be above 0 and at most 1, got {quantile}")
     languages = texts(docs, f"{optional(docs, 'lang')} AS lang").drop("text")
+    # As an array, a null language still groups and joins with itself.
     scored = cut_lineage(
         score_documents(docs, model)
         .join(languages, "doc_id")
         .withColumn("perplexity", F.expr("if(n_words > 0, perplexity, NULL)"))
-        .selectExpr("*", "array(lang) AS cohort", f"ceil(ln(perplexity) * {_UNITS_PER_NAT}) AS step")
+        .withColumn("cohort", F.array("lang"))
+        .withColumn("step", F.ceil(F.ln("perplexity") * _UNITS_PER_NAT))
     )
     # A language has at most a few ten thousand steps, however many documents it has.
     thresholds = (
@@ -211,7 +210,8 @@ def _ngrams(encoding: Encoding, column: pa.Array) -> tuple[np.ndarray, np.ndarra
     words, classes = split.flatten(), _unknown_class(split.flatten())
     positions = pc.index_in(words, encoding.words).fill_null(-1).to_numpy()
     ids = np.where(positions < 0, classes, positions + _FIRST_WORD_ID)[classes > 0]
-    lengths = np.bincount(pc.list_parent_indices(split).to_numpy()[classes > 0], minlength=len(column))
+    rows = pc.list_parent_indices(split).to_numpy()
+    lengths = np.bincount(rows[classes > 0], minlength=len(column))
 
     # Texts are laid out with enough boundary marks between them to fill a context.
     margin = encoding.order - 1
@@ -224,39 +224,20 @@ def _ngrams(encoding: Encoding, column: pa.Array) -> tuple[np.ndarray, np.ndarra
     return keys, shards, np.repeat(np.arange(len(column)), lengths + 1)
 
 
-def _members(groups: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each group number that occurs, with the positions of its members in their order."""
-    order = np.argsort(groups.astype(np.min_scalar_type(groups.max())), kind="stable")
-    offsets = offsets_of(np.bincount(groups))
-    for group in np.flatnonzero(np.diff(offsets)):
-        yield np.int32(group), order[offsets[group] : offsets[group + 1]]
-
-
-def _pack(numbers: np.ndarray) -> list[bytes]:
-    """64-bit numbers as eight compressed byte planes, each of which has statistics of its own."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    return [compressor.compress(plane.tobytes()) for plane in numbers.view(np.uint8).reshape(-1, 8).T]
-
-
-def _unpack(planes: list[bytes], dtype: type = np.uint64) -> np.ndarray:
-    decompressor = zstandard.ZstdDecompressor()
-    columns = [np.frombuffer(decompressor.decompress(plane), np.uint8) for plane in planes]
-    return np.stack(columns, axis=1).view(dtype).reshape(-1)
+def _by_shard(shards: np.ndarray) -> Iterator[tuple[np.int32, np.ndarray]]:
+    """Each shard that occurs, with the positions of its n-grams in their order."""
+    order = np.argsort(shards, kind="stable")
+    for start, stop in pairwise(run_offsets(shards[order])):
+        yield np.int32(shards[order[start]]), order[start:stop]
 
 
 def _pack_counts(keys: np.ndarray, counts: np.ndarray) -> dict[str, list[bytes]]:
-    return {"keys": _pack(np.diff(keys, prepend=np.uint64(0))), "counts": _pack(counts)}
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return {"keys": parcels.pack(steps), "counts": parcels.pack(counts)}
 
 
 def _unpack_counts(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return _unpack(row["keys"]).cumsum(), _unpack(row["counts"], np.int64)
-
-
-def _rows(batches: Batches) -> Iterator[dict]:
-    """The rows of large batches, one in memory at a time."""
-    for batch in batches:
-        for position in range(batch.num_rows):
-            yield from batch.slice(position, 1).to_pylist()
+    return parcels.unpack(row["keys"]).cumsum(), parcels.unpack(row["counts"], np.int64)
 
 
 def _count_ngrams(encoding: Encoding, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -265,23 +246,24 @@ def _count_ngrams(encoding: Encoding, batches: Batches) -> Iterator[pa.RecordBat
         yield pa.RecordBatch.from_pylist(
             [
                 {"shard": shard, **_pack_counts(*np.unique(keys[members], return_counts=True))}
-                for shard, members in _members(shards)
+                for shard, members in _by_shard(shards)
             ]
         )
 
 
-def _merge_counts(parcels: pa.Table) -> pa.Table:
-    parts = [_unpack_counts(row) for row in parcels.drop_null().to_pylist()]
+def _merge_counts(arrived: pa.Table) -> pa.Table:
+    parts = [_unpack_counts(row) for row in arrived.drop_null().to_pylist()]
     all_keys, all_counts = zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *parts)
     keys, position = np.unique(np.concatenate(all_keys), return_inverse=True)
     counts = np.bincount(position, np.concatenate(all_counts)).astype(np.int64)
-    shard = np.int32(parcels["shard"][0].as_py())
-    return pa.Table.from_pylist([{"shard": shard, "uses": counts.sum(), **_pack_counts(keys, counts)}])
+    shard = np.int32(arrived["shard"][0].as_py())
+    merged = {"shard": shard, "uses": counts.sum(), **_pack_counts(keys, counts)}
+    return pa.Table.from_pylist([merged])
 
 
 def _shard_statistics(order: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """For length 1 each word's continuation count, and for longer n-grams the counts of counts."""
-    for row in _rows(batches):
+    for row in parcels.one_by_one(batches):
         for length, keys, counts in kneser_ney.counts_by_order(Counts(order, *_unpack_counts(row))):
             if length > 1:
                 counts = kneser_ney.count_counts(counts)
@@ -304,24 +286,25 @@ def _request_ngrams(
             [
                 {
                     "task": np.int32(tasks[shard]),
-                    "keys": _pack(keys[members]),
-                    "doc_ids": _pack(np.diff(doc_ids[rows[members]], prepend=0)),
+                    "keys": parcels.pack(keys[members]),
+                    "doc_ids": parcels.pack(np.diff(doc_ids[rows[members]], prepend=0)),
                 }
-                for shard, members in _members(shards)
+                for shard, members in _by_shard(shards)
             ]
         )
 
 
-def _answer_requests(order: int, smoothing: Smoothing, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _answer_requests(
+    order: int, smoothing: Smoothing, batches: Batches
+) -> Iterator[pa.RecordBatch]:
     """A task's first row is its shard, and all others are parcels of n-grams for it."""
-    rows = _rows(batches)
+    rows = parcels.one_by_one(batches)
     counts = Counts(order, *_unpack_counts(next(rows)))
     shard = kneser_ney.Shard(counts, smoothing.discounts, smoothing.unigrams)
     for parcel in rows:
-        keys = _unpack(parcel["keys"])
+        keys = parcels.unpack(parcel["keys"])
         surprisal = smoothing.spelling[keys & WORD_MASK] - np.log(shard.probabilities(keys))
-        doc_ids, owners, n = np.unique(
-            _unpack(parcel["doc_ids"], np.int64).cumsum(), return_inverse=True, return_counts=True
-        )
+        senders = parcels.unpack(parcel["doc_ids"], np.int64).cumsum()
+        doc_ids, owners, n = np.unique(senders, return_inverse=True, return_counts=True)
         sums = np.bincount(owners, np.rint(surprisal * _UNITS_PER_NAT)).astype(np.int64)
         yield pa.record_batch({"doc_id": doc_ids, "n": n, "surprisal": sums})
