@@ -1,9 +1,17 @@
+import os
+
 import pytest
 
 from tests.llm.samples import odd_documents
 from threadlens.runtime import small_table
 
 
+@pytest.fixture(scope="session")
+def tokenizer_files():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the tokenizer files")
+
+
 @pytest.fixture
 def corpus(spark):
     """Builds documents from texts by id, or from a list of texts numbered from 0."""

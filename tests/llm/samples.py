@@ -42,7 +42,7 @@ ODD_TEXTS = {
     5: prose("copied").replace(" ", " \n\t"),
     6: prose("long", 40_000),
     7: "x" * 3000,
-    8: "漢字かな交じり文" * 60 + " 🙂   İẞ \x00",
+    8: "漢字かな交じり文" * 60 + " 🙂\u00a0\u2003 İẞ \x00",
     9: prose("twice", lang="de"),
     10: prose("conflict", lang="fr"),
     2**63 - 1: prose("highest"),
@@ -51,7 +51,7 @@ ODD_TEXTS = {
 
 def odd_documents(spark):
     """``ODD_TEXTS`` in a table with repeated rows, repeated and null ids and clashing columns."""
-    extra = [(9, ODD_TEXTS[9]), (10, None), (10, " lesser"), (None, prose("nameless")), (None, None)]
+    extra = [(9, ODD_TEXTS[9]), (10, None), (10, " lesser"), (None, prose("no id")), (None, None)]
     languages = {-7: None, 2: None, 8: "??", 9: "de", 10: "fr"}
     rows = [
         (key, text, languages.get(key, "en"), None if key in (0, 3) else "forum")

@@ -11,10 +11,12 @@ from tokenizers import Tokenizer
 from tests.llm.samples import ODD_TEXTS, prose
 from threadlens.llm.tokens import Vocabulary, encode_batches
 
+pytestmark = pytest.mark.usefixtures("tokenizer_files")
+
 FRAGMENTS = [
-    *"aZé1.,;:!?'\"|<>#ΣİK漢🙂\x00\x1ć",
+    *"aZé1.,;:!?'\"|<>#ΣİK漢🙂\x00\x1c\u0301",
     *" " * 6,
-    *"\n\t\r\x0b\u0085    　",
+    *"\n\t\r\x0b\u0085\u00a0\u1680\u2003\u2028\u3000",
     *("'s", "'re", "the", " The", "<|endoftext|>", "<|startoftext|>", "</w>", "Ġ"),
 ]
 
