@@ -71,6 +71,13 @@ def test_loading_prints_an_audit(folders, capsys, command):
     assert "|a.csv|2|2|0|1|" in capsys.readouterr().out.replace(" ", "")
 
 
+def test_repair_prints_its_losses_and_the_clean_folder(spark, folders, capsys):
+    assert main(["repair", *folders, "--languages", "Zig", "Go"]) == 0
+    printed = capsys.readouterr().out
+    assert "|too_few_fields|1|" in printed.replace(" ", "")
+    assert spark.read.text(printed.splitlines()[-1]).count() == 4
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["queries"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

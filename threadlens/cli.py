@@ -14,9 +14,10 @@ from threadlens.operators.centres import hold_centres
 from threadlens.operators.summary import report_lines
 from threadlens.plans.clustering import cluster_dump, cluster_postings, update_clusters
 from threadlens.plans.ingest import LoadedDump, ingest_dump
+from threadlens.plans.repair import repair_dump
 from threadlens.queries import catalogue
-from threadlens.runtime import session_builder
-from threadlens.sources.text import watch_dump
+from threadlens.runtime import session_builder, write_through
+from threadlens.sources.text import read_dump, watch_dump
 from threadlens.streaming.ingest import DumpIngest
 
 _SHOWN_ROWS = 50
@@ -67,6 +68,14 @@ def _ingest(options: argparse.Namespace) -> None:
     loaded.audit().show(_SHOWN_ROWS, truncate=False)
 
 
+def _repair(options: argparse.Namespace) -> None:
+    lines = read_dump(_session(), options.input)
+    numbered = write_through(lines.selectExpr("monotonically_increasing_id() AS line_id", "*"))
+    repaired = repair_dump(numbered, options.languages, options.output)
+    repaired.quarantine.groupBy("reason").count().orderBy("reason").show(truncate=False)
+    print(repaired.folder)
+
+
 def _watch(options: argparse.Namespace) -> None:
     spark = _session()
     job = DumpIngest(spark, options.output)
@@ -126,6 +135,9 @@ def _parser() -> argparse.ArgumentParser:
     ingest = command("ingest", _ingest, "load a text dump into a typed table", folders=True)
     ingest.add_argument("--strict", action="store_true", help="fail on malformed lines")
 
+    repair = command("repair", _repair, "write a dump that --strict accepts", folders=True)
+    repair.add_argument("--languages", nargs="+", default=default.axis.languages, help="the tags")
+
     watch = command("watch", _watch, "load the dump files not loaded before", folders=True)
     watch.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
