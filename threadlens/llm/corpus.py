@@ -2,7 +2,7 @@
 
 A document is a ``doc_id`` with a ``text``. Every operator reads its input by the same rules:
 
-- A null text is an empty text. Texts are read whole, however long.
+- A null text is an empty text. Texts are read whole, however long, with broken UTF-8 as U+FFFD.
 - A row without a ``doc_id`` is left out, because no result could name it.
 - Rows that repeat a ``doc_id`` are one document: the row with the greatest text.
 - Other columns are ignored, whatever their names. Filters hand them on unchanged.
@@ -34,7 +34,7 @@ def documents(docs: DataFrame) -> DataFrame:
 def texts(docs: DataFrame, *more: str) -> DataFrame:
     """Each document's ``doc_id`` and never-null ``text``, followed by ``more`` SQL expressions."""
     return documents(docs).selectExpr(
-        "bigint(doc_id) AS doc_id", "coalesce(string(text), '') AS text", *more
+        "bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(string(text), '')) AS text", *more
     )
 
 

@@ -122,7 +122,7 @@ def identify_languages(
         F.struct(*keys).alias("keys"),
         _language_code("declared").alias("declared"),
         F.coalesce(F.lower(site_of("host")), F.lit("")).alias("site"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
     )
     schema = carried.drop("text").schema.toDDL() + ", likelihood ARRAY<DOUBLE>, outcome INT"
     country = F.create_map(*(F.lit(code) for pair in SUFFIX_LANGUAGES.items() for code in pair))

@@ -106,33 +106,7 @@ def train_language_model(trusted: DataFrame, order: int = 3, shards: int = 32) -
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every document's ``perplexity`` over its ``n_words`` words and the end of its text."""
-    tasks = shuffle_partitions(docs.sparkSession)
-    uses = [n for _, n in sorted(model.counts.select("shard", "uses").collect())]
-    copies = [max(1, round(tasks * n / max(sum(uses), 1))) for n in uses]
-    bounds = F.lit(offsets_of(copies).tolist())
-    first_task, next_task = bounds[F.col("shard")], bounds[F.col("shard") + 1]
-
-    counts = model.counts.select(
-        F.explode(F.sequence(first_task, next_task - 1)).alias("task"), "keys", "counts"
-    )
-    requests = texts(docs, "spark_partition_id() AS turn").mapInArrow(
-        partial(_request_ngrams, model.encoding, copies),
-        f"task INT, keys {parcels.SQL_TYPE}, doc_ids {parcels.SQL_TYPE}",
-    )
-    return (
-        counts.unionByName(requests, allowMissingColumns=True)
-        .repartitionById(sum(copies), "task")
-        .sortWithinPartitions(F.col("counts").isNull())
-        .mapInArrow(
-            partial(_answer_requests, model.encoding.order, model.smoothing),
-            "doc_id BIGINT, n BIGINT, surprisal BIGINT",
-        )
-        .groupBy("doc_id")
-        .agg(
-            F.expr("sum(n) - 1 AS n_words"),
-            F.expr(f"exp(sum(surprisal) / sum(n) / {_UNITS_PER_NAT}) AS perplexity"),
-        )
-    )
+    return _score(texts(docs), model)
 
 
 def filter_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: float = 0.9) -> DataFrame:
@@ -148,11 +122,11 @@ def filter_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: float
     """
     if not 0 < quantile <= 1:
         raise SettingsError(f"the quantile must be above 0 and at most 1, got {quantile}")
-    languages = texts(docs, f"{optional(docs, 'lang')} AS lang").drop("text")
+    rows = texts(docs, f"{optional(docs, 'lang')} AS lang")
     # As an array, a null language still groups and joins with itself.
     scored = cut_lineage(
-        score_documents(docs, model)
-        .join(languages, "doc_id")
+        _score(rows, model)
+        .join(rows.drop("text"), "doc_id")
         .withColumn("perplexity", F.expr("if(n_words > 0, perplexity, NULL)"))
         .withColumn("cohort", F.array("lang"))
         .withColumn("step", F.ceil(F.ln("perplexity") * _UNITS_PER_NAT))
@@ -181,6 +155,37 @@ def filter_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: float
     )
 
 
+def _score(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """Join n-grams and counts by dealing both to the same tasks, with the counts sorted first."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    uses = [n for _, n in sorted(model.counts.select("shard", "uses").collect())]
+    copies = [max(1, round(tasks * n / max(sum(uses), 1))) for n in uses]
+    bounds = F.lit(offsets_of(copies).tolist())
+    first_task, next_task = bounds[F.col("shard")], bounds[F.col("shard") + 1]
+
+    counts = model.counts.select(
+        F.explode(F.sequence(first_task, next_task - 1)).alias("task"), "keys", "counts"
+    )
+    requests = rows.selectExpr("doc_id", "text", "spark_partition_id() AS turn").mapInArrow(
+        partial(_request_ngrams, model.encoding, copies),
+        f"task INT, keys {parcels.SQL_TYPE}, doc_ids {parcels.SQL_TYPE}",
+    )
+    return (
+        counts.unionByName(requests, allowMissingColumns=True)
+        .repartitionById(sum(copies), "task")
+        .sortWithinPartitions(F.col("counts").isNull())
+        .mapInArrow(
+            partial(_answer_requests, model.encoding.order, model.smoothing),
+            "doc_id BIGINT, n BIGINT, surprisal BIGINT",
+        )
+        .groupBy("doc_id")
+        .agg(
+            F.expr("sum(n) - 1 AS n_words"),
+            F.expr(f"exp(sum(surprisal) / sum(n) / {_UNITS_PER_NAT}) AS perplexity"),
+        )
+    )
+
+
 def _choose_words(rows: DataFrame) -> tuple[pa.Array, np.ndarray]:
     """The words that get their own ids, and each id's surprisal of spelling."""
     tokens = rows.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
