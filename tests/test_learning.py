@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import assert_close, rows, sql_rows
 from tests.sites import answer, question
-from threadlens import DEFAULT_LANGUAGES
+from threadlens import DEFAULT_LANGUAGES, StopRule
 from threadlens.learning.folds import FOLD, FoldModels
 from threadlens.learning.mixture import score_mixtures
 from threadlens.learning.predictions import predict_accepted, predict_answered, predict_high_score
@@ -183,3 +183,12 @@ def test_a_mixture_is_as_likely_as_the_one_that_made_the_scores(spark):
     assert found[0][5] >= log_likelihood(scores, truth)
     assert np.array([row[2:4] for row in found[:3]]) == pytest.approx(np.array(truth), rel=0.1)
     assert found[3][5] == pytest.approx(0, abs=1e-6)
+
+
+def test_fits_that_hit_their_limit_say_so(spark, small_site, caplog):
+    scores = small_table(spark, [(0, n * n) for n in range(99)], "lang_index LONG, high_score LONG")
+    score_mixtures(scores, ["Go"], max_steps=2)
+    assert "Go hit the limit of 2 steps" in caplog.text
+    threads = thread_measures(Dataset(spark, small_site).table("postings"))
+    ThreadKinds.fit(threads, kinds=2, stop=StopRule(eta=0, max_iter=1))
+    assert "hit the limit of 1 iterations" in caplog.text

@@ -47,7 +47,8 @@ def line_accounting(lines: DataFrame, languages: Sequence[str]) -> DataFrame:
              WHEN NOT {IS_QUESTION} THEN 'other_type'
              WHEN lang_index IS NULL THEN 'question_without_language'
              ELSE 'usable_question' END"""
-    thread = "OVER (PARTITION BY question_id)"
+    # Lines outside any thread need not meet, so they stay apart by file.
+    thread = "OVER (PARTITION BY question_id, if(question_id IS NULL, dump_file, NULL))"
     fate = f"""
         CASE WHEN question_id IS NULL THEN fate
              WHEN every(fate = 'matched_answer') {thread} THEN 'orphan_answer'
