@@ -88,7 +88,7 @@ def assert_only_repeats_went(texts, cleaned):
     """Every removed span occurs earlier, and the text is what the spans leave."""
     assert [row[0] for row in cleaned] == sorted(texts)
     earlier = b""
-    for key, text, spans, removed_bytes in cleaned:
+    for key, text, spans, removed_bytes, _ in cleaned:
         original = remains = (texts[key] or "").encode()
         for start, stop in reversed([tuple(span.values()) for span in spans]):
             assert original[start:stop] in earlier + original[: stop - 1]
@@ -106,7 +106,8 @@ def test_fifty_word_passages_go_wherever_they_stand_and_the_first_stays(corpus):
     texts |= {key: f"{prose(key)} {prose('motto', 8)} {prose(-key - 1)}" for key in range(300, 400)}
     cleaned = rows(remove_repeated_passages(corpus(texts)))
     assert_only_repeats_went(texts, cleaned)
-    assert [key for key, *_, removed_bytes in cleaned if removed_bytes] == list(range(100, 300))
+    assert [key for key, _, removed, *_ in cleaned if removed] == list(range(100, 300))
+    assert [key for key, *_, shared_bytes in cleaned if shared_bytes] == list(range(300))
     assert all(set(text.split()) <= set(texts[key].split()) for key, text, *_ in cleaned)
 
 

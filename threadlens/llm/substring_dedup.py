@@ -1,7 +1,7 @@
 """Remove passages that repeat earlier text, found as runs of equal content-defined chunks."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
@@ -21,6 +21,9 @@ CHUNK_SIZES = ChunkSizes(least=8, usual=32, greatest=256)
 
 Span = tuple[int, int]
 
+# A chunk's start and size, and whether its text is the first to hold it.
+Chunk = tuple[int, int, bool]
+
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _LONGEST_WORD = 40
 _WORD_END = re.compile(rb"\S{0,%d}\s" % _LONGEST_WORD)
@@ -36,7 +39,8 @@ def remove_repeated_passages(
     phrases and chance collisions cost nothing. The chunks at both ends of a copy mix with their
     surroundings and stay, about ten words in all. With the defaults, that leaves ample room to
     catch a copy of fifty words. Words are never cut apart. ``removed`` lists the spans in bytes
-    of the original text, and ``removed_bytes`` is their sum.
+    of the original text, and ``removed_bytes`` is their sum. ``shared_bytes`` measures all passages
+    that occur more than once, including those that stay because they appear here first.
 
     A null or empty text comes back empty, and so does a long enough copy of a whole text. Null
     and repeated ids, other columns and empty tables: see ``corpus``.
@@ -61,7 +65,7 @@ def remove_repeated_passages(
     return rows.join(per_document, "doc_id", "left").mapInArrow(
         partial(_rewrite, min_bytes),
         "doc_id BIGINT, text STRING, removed ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>,"
-        " removed_bytes BIGINT",
+        " removed_bytes BIGINT, shared_bytes BIGINT",
     )
 
 
@@ -87,37 +91,49 @@ def _digest_chunks(sizes: ChunkSizes, batches: Batches) -> Iterator[pa.RecordBat
 
 def _rewrite(min_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        remains, removed = [], []
-        for text, shared in zip(as_bytes(batch["text"]), batch["shared"]):
-            runs = _runs_of_repeats(text, shared.values) if shared.is_valid else []
-            trimmed = (_whole_words(text, *run) for run in runs if run[1] - run[0] >= min_bytes)
-            spans = [(start, stop) for start, stop in trimmed if start < stop]
+        remains, removed, shared = [], [], []
+        for text, listed in zip(as_bytes(batch["text"]), batch["shared"]):
+            fields = listed.values.flatten() if listed.is_valid else []
+            chunks = sorted(zip(*(field.to_numpy(False).tolist() for field in fields)))
+            passages = _passages(_repeats(text, chunks), min_bytes)
+            spans = [_whole_words(text, start, stop) for start, stop in passages]
             gaps = pairwise([(0, 0), *spans, (len(text), len(text))])
             remains.append(b"".join(text[before[1] : after[0]] for before, after in gaps))
-            removed.append(spans)
+            removed.append([(start, stop) for start, stop in spans if start < stop])
+            shared.append(_passages(chunks, min_bytes))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "text": pa.array(remains, pa.binary()).view(pa.string()),
                 "removed": pa.array(removed, _SPANS),
-                "removed_bytes": [sum(stop - start for start, stop in spans) for spans in removed],
+                "removed_bytes": list(map(_total_bytes, removed)),
+                "shared_bytes": list(map(_total_bytes, shared)),
             }
         )
 
 
-def _runs_of_repeats(text: bytes, shared: pa.StructArray) -> list[Span]:
-    """Merge adjacent shared chunks, but for the first use of those that this text introduced."""
-    runs: list[Span] = []
+def _repeats(text: bytes, shared: Iterable[Chunk]) -> Iterator[Chunk]:
+    """The shared chunks, but for the first use of those that this text introduces."""
     introduced = set()
-    for start, size, at_home in sorted(zip(*(field.to_pylist() for field in shared.flatten()))):
-        stop = start + size
-        if at_home and text[start:stop] not in introduced:
-            introduced.add(text[start:stop])
-        elif runs and runs[-1][1] == start:
-            runs[-1] = (runs[-1][0], stop)
+    for start, size, at_home in shared:
+        content = text[start : start + size]
+        if at_home and content not in introduced:
+            introduced.add(content)
         else:
-            runs.append((start, stop))
-    return runs
+            yield start, size, at_home
+
+
+def _passages(chunks: Iterable[Chunk], min_bytes: int) -> list[Span]:
+    """The runs of adjacent chunks that are long enough to count."""
+    runs: list[Span] = []
+    for start, size, _ in chunks:
+        first = runs.pop()[0] if runs and runs[-1][1] == start else start
+        runs.append((first, start + size))
+    return [(start, stop) for start, stop in runs if stop - start >= min_bytes]
+
+
+def _total_bytes(spans: Iterable[Span]) -> int:
+    return sum(stop - start for start, stop in spans)
 
 
 def _whole_words(text: bytes, start: int, stop: int) -> Span:
