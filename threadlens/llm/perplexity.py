@@ -112,8 +112,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def filter_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: float = 0.9) -> DataFrame:
     """Every document with ``lang``, ``n_words``, ``perplexity``, ``threshold`` and ``kept``.
 
-    The threshold is the ``quantile`` of the perplexities of all documents of the language, rounded
-    up to a step of 0.1%. A document is kept up to and at its threshold, so ties stay together.
+    The threshold is the ``quantile`` of the perplexities of all documents of the language, each
+    rounded up to a step of 0.1%. Documents are kept up to and at it, so ties stay together.
     The trusted documents themselves score very low, since the model has seen their n-grams.
 
     Documents without a language form a group of their own. A text without words, null and empty
@@ -133,17 +133,10 @@ def filter_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: float
     )
     # A language has at most a few ten thousand steps, however many documents it has.
     thresholds = (
-        scored.where("step IS NOT NULL")
-        .groupBy("cohort", "step")
+        scored.groupBy("cohort", "step")
         .count()
-        .selectExpr(
-            "*",
-            "sum(count) OVER (PARTITION BY cohort ORDER BY step) AS through",
-            "sum(count) OVER (PARTITION BY cohort) AS total",
-        )
-        .where(f"through >= {quantile} * total")
         .groupBy("cohort")
-        .agg(F.expr("min(step) AS last_step"))
+        .agg(F.percentile("step", quantile, F.col("count")).alias("last_step"))
     )
     return lookup(scored, cut_lineage(thresholds), ["cohort"], "left").selectExpr(
         "doc_id",
