@@ -183,14 +183,11 @@ def _choose_words(rows: DataFrame) -> tuple[pa.Array, np.ndarray]:
     """The words that get their own ids, and each id's surprisal of spelling."""
     tokens = rows.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
     with cached(tokens.where("word != ''").groupBy("word").count()) as counted:
-        chosen = (
-            counted.where(f"count > 1 AND octet_length(word) <= {_LONGEST_WORD}")
-            .orderBy(F.desc("count"), "word")
-            .take(WORD_MASK + 1 - _FIRST_WORD_ID)
-        )
+        eligible = counted.where(f"count > 1 AND octet_length(word) <= {_LONGEST_WORD}")
+        chosen = eligible.orderBy(F.desc("count"), "word").limit(WORD_MASK + 1 - _FIRST_WORD_ID)
+        words = chosen.toArrow()["word"].combine_chunks()
         by_length = counted.groupBy(F.expr(f"least(octet_length(word), {_UNKNOWN_CLASSES})"))
         different = dict(by_length.count().collect())
-    words = pa.array([row.word for row in chosen], pa.string())
     known = np.bincount(_unknown_class(words), minlength=_FIRST_WORD_ID)
     spelling = np.zeros(_FIRST_WORD_ID + len(words))
     for length, count in different.items():
