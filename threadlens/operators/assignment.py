@@ -177,6 +177,7 @@ def _assign_by_tiles(points: DataFrame, sites: DataFrame) -> DataFrame:
     visits = write_through(
         points.select(*AXES)
         .distinct()
+        .sortWithinPartitions(*AXES)
         .mapInArrow(
             partial(proximity.route_batches, np.array(sample.columns), boxes),
             "x BIGINT, y BIGINT, tile INT",

@@ -72,8 +72,11 @@ class Step:
 
 
 def prepare(points: DataFrame, columns: Sequence[str] = AXES) -> DataFrame:
-    """Collapse equal points and checkpoint them: the only pass of a fit over the full input."""
-    return settle(collapse(points, columns))
+    """Collapse equal points and checkpoint them: the only pass of a fit over the full input.
+
+    They are stored in order, so that each batch covers a small region and rules out most centres.
+    """
+    return settle(collapse(points, columns).sortWithinPartitions(*columns))
 
 
 class ClusterSums:
