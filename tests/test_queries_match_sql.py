@@ -88,6 +88,7 @@ STATEMENTS = {
     feed.merge_posting_feed: feed.MERGED_POSTINGS_SQL,
     feed.refresh_point_table: feed.POINT_CHANGES_SQL,
     feed.cluster_migration: feed.CLUSTER_MIGRATION_SQL,
+    feed.backfill_cluster_history: feed.CLUSTER_HISTORY_SQL,
     feed.refit_after_feed: feed.REFIT_AFTER_FEED_SQL,
     streams.stream_ingest_dump: streams.LOAD_AUDIT_SQL,
     streams.stream_high_scores: streams.CURRENT_HIGH_SCORES_SQL,

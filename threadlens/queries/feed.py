@@ -74,6 +74,36 @@ def backfill_cluster_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_history(postings, feed, data.centres("tiers"), data.axis(), output)
 
 
+CLUSTER_HISTORY_SQL = f"""
+WITH dated AS (SELECT *, make_timestamp(epoch_us(changed_at))::DATE AS since FROM posting_feed),
+days AS (
+    SELECT unnest(generate_series(min(since) - 1, max(since), INTERVAL 1 DAY))::DATE AS day
+    FROM dated),
+latest AS (
+    SELECT * FROM days JOIN dated ON since <= day
+    QUALIFY row_number() OVER (PARTITION BY day, id ORDER BY changed_at DESC, change_id DESC) = 1),
+states AS (
+    SELECT * FROM (SELECT *, unnest((SELECT list(day) FROM days)) AS day FROM postings)
+    ANTI JOIN latest USING (day, id)
+    UNION ALL BY NAME
+    SELECT * FROM latest WHERE change_kind <> 'delete'),
+scored AS MATERIALIZED (
+    SELECT day, question_id, lang_index * 50000 AS x, greatest(best, 0)::BIGINT AS y
+    FROM (SELECT day, if(posting_type = 1, id, parent_id) AS question_id,
+                 min(coalesce(tag, '')) FILTER (posting_type = 1) AS lang,
+                 max(score) FILTER (posting_type = 2) AS best
+          FROM states GROUP BY ALL)
+    JOIN languages USING (lang) WHERE best IS NOT NULL),
+labelled AS MATERIALIZED {sql.nearest("scored", sql.centres("tiers"))}
+SELECT day, cluster_id, count(*) AS cluster_size, trunc(median(y))::BIGINT AS median_score,
+       count(*) - count(stayed) AS n_entered
+FROM labelled
+LEFT JOIN (SELECT day + 1 AS day, question_id, cluster_id, true AS stayed FROM labelled)
+USING (day, question_id, cluster_id)
+WHERE day > (SELECT min(day) FROM days) GROUP BY ALL
+"""
+
+
 def refit_after_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the export from 'tiers', refit the saved model after the feed, and report the drift."""
     data = Dataset(spark, data_dir)
