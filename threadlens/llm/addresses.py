@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadlens.llm.corpus import or_empty
 from threadlens.operators.joins import spread_join
 from threadlens.runtime import cut_lineage
 
@@ -18,13 +19,13 @@ COMPOUND_SUFFIXES = (
 
 def host_of(url: str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lowered; else empty."""
-    host = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
+    host = F.regexp_extract(or_empty(url), "://([^/?#]*)", 1)
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def path_of(url: str) -> Column:
     """What follows the host up to ``?`` or ``#``; empty without a ``://``."""
-    return F.regexp_extract(F.coalesce(url, F.lit("")), "://[^/?#]*([^?#]*)", 1)
+    return F.regexp_extract(or_empty(url), "://[^/?#]*([^?#]*)", 1)
 
 
 def site_of(host: str) -> Column:

@@ -9,7 +9,7 @@ A document is a ``doc_id`` with a ``text``. Every operator reads its input by th
 - An empty table gives an empty result with the usual columns.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators.joins import fits_broadcast
@@ -33,9 +33,13 @@ def documents(docs: DataFrame) -> DataFrame:
 
 def texts(docs: DataFrame, *more: str) -> DataFrame:
     """Each document's ``doc_id`` and never-null ``text``, followed by ``more`` SQL expressions."""
-    return documents(docs).selectExpr(
-        "bigint(doc_id) AS doc_id", "make_valid_utf8(coalesce(string(text), '')) AS text", *more
-    )
+    key, text = F.expr("bigint(doc_id) AS doc_id"), or_empty("text").alias("text")
+    return documents(docs).select(key, text, *map(F.expr, more))
+
+
+def or_empty(column: str) -> Column:
+    """A column as valid text that is empty where it was null."""
+    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
 def optional(table: DataFrame, column: str) -> str:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.addresses import host_of, site_of, tally_sites
 from threadlens.llm.batches import Batches, Ragged, byte_class, lower_case_bytes, slices
-from threadlens.llm.corpus import optional, texts
+from threadlens.llm.corpus import optional, or_empty, texts
 from threadlens.llm.markup import declared_language, main_text
 from threadlens.operators.joins import spread_join
 from threadlens.runtime import cut_lineage
@@ -122,7 +122,7 @@ def identify_languages(
         F.struct(*keys).alias("keys"),
         _language_code("declared").alias("declared"),
         F.coalesce(F.lower(site_of("host")), F.lit("")).alias("site"),
-        F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text"),
+        or_empty("text").alias("text"),
     )
     schema = carried.drop("text").schema.toDDL() + ", likelihood ARRAY<DOUBLE>, outcome INT"
     country = F.create_map(*(F.lit(code) for pair in SUFFIX_LANGUAGES.items() for code in pair))

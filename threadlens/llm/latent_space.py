@@ -33,6 +33,7 @@ _NO_TERM = 1 << _TERM_BITS
 _OVERSAMPLING = 10
 _POWER_STEPS = 2
 _STRIPE_ROWS = 1024
+_PASSAGES_AT_ONCE = 8192
 
 _in_word = byte_class([*b"0123456789", *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)])
 
@@ -154,12 +155,16 @@ def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
 def _multiply(space: LatentSpace, idf: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
     product = np.zeros_like(space.vectors)
     for batch in slices(batches):
-        rows, _, terms = cut_passages(hash_words(batch["text"]))
-        repeats = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-        scale = batch["weight"].to_numpy()[rows] ** 2 / (repeats * idf[terms] ** 2).sum(axis=1)
-        projected = space.project(terms) * scale[:, None].astype(np.float32)
-        for features in space.feature_of[terms.T]:
-            np.add.at(product, features, projected)
+        passages = cut_passages(hash_words(batch["text"]))
+        weights = batch["weight"].to_numpy()[passages.rows]
+        for first in range(0, len(weights), _PASSAGES_AT_ONCE):
+            part = slice(first, first + _PASSAGES_AT_ONCE)
+            terms = passages.terms[part]
+            repeats = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
+            scale = weights[part] ** 2 / (repeats * idf[terms] ** 2).sum(axis=1)
+            projected = space.project(terms) * scale[:, None].astype(np.float32)
+            for features in space.feature_of[terms.T]:
+                np.add.at(product, features, projected)
     firsts = range(0, len(product), _STRIPE_ROWS)
     stripes = [product[first : first + _STRIPE_ROWS].tobytes() for first in firsts]
     yield pa.record_batch({"stripe": list(firsts), "sums": stripes})

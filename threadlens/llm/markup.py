@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from threadlens.llm.corpus import or_empty
+
 # An element that is never closed runs to the end, which also keeps each search linear.
 _UNSEEN = r"(?is)<(script|style|title)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)"
 _MAIN_PART = r"(?is)<(article|main)\b[^<>]*>(.*?)(</\1\s*>|\z)"
@@ -16,7 +18,7 @@ _DECLARATION = (
 
 def main_text(html: str) -> Column:
     """The running text of a page's article, or of the whole page if it marks none. Never null."""
-    seen = F.regexp_replace(F.coalesce(html, F.lit("")), _UNSEEN, " ")
+    seen = F.regexp_replace(or_empty(html), _UNSEEN, " ")
     main = F.coalesce(F.get(F.regexp_extract_all(seen, F.lit(_MAIN_PART), 2), 0), seen)
     return F.regexp_replace(main, _FURNITURE, " ")
 
