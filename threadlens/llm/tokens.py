@@ -73,6 +73,7 @@ def encode_batches(vocabulary: Vocabulary, batches: Batches) -> Iterator[tuple[p
     encoder = _Encoder(vocabulary)
     for batch in slices(batches, size=_SLICE_BYTES):
         ids, offsets = encoder.encode(batch["text"])
+        pa.default_memory_pool().release_unused()
         ended = np.insert(ids, offsets[1:], vocabulary.end_id)
         yield batch["doc_id"], Ragged(ended, offsets + np.arange(len(offsets)))
 
