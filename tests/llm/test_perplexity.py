@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import batched
 
 import pytest
 
@@ -95,6 +96,24 @@ def test_joined_counts_give_the_plain_perplexity(corpus, order, shards):
     ]
 
 
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_a_word_that_fills_a_third_of_the_text_is_split_and_scores_the_same(corpus, order):
+    def with_frequent_word(text):
+        return " the ".join(map(" ".join, batched(text.split(), 2)))
+
+    trusted = [with_frequent_word(text) for text in TRUSTED]
+    texts = [*trusted[:3], *(with_frequent_word(prose(-seed)) for seed in range(1, 6)), "the the"]
+    trained = train_language_model(corpus(trusted), order, shards=1, shard_ngrams=2000)
+    plain = PlainModel(trusted, order)
+    assert rows(score_documents(corpus(texts), trained)) == [
+        (key, len(text.split()), pytest.approx(plain.perplexity(text), rel=1e-3))
+        for key, text in enumerate(texts)
+    ]
+    uses = [row.uses for row in trained.counts.select("uses").collect()]
+    assert sum(uses) == sum(len(text.split()) + 1 for text in trusted)
+    assert order == 2 or max(uses) < 2500
+
+
 def test_each_language_is_cut_at_its_own_quantile_and_ties_stay_together(spark, model):
     docs = [(f"{n} {prose(n, 5 + n, lang)}", lang) for lang in ("en", "de") for n in range(20)]
     docs += [(prose("same"), None)] * 10
@@ -127,7 +146,7 @@ def test_only_good_harmless_documents_are_trusted_up_to_the_limit(spark, corpus)
     marks = [(0, 1, 0), (0, 1, 0), (1, 1, None), (2, 1, 1), (3, 0, 0), (4, None, 0), (None, 1, 0)]
     labels = small_table(spark, marks, "doc_id BIGINT, quality INT, toxic INT")
     docs = corpus(["a"] * 6)
-    assert rows(trusted_documents(docs, labels, limit=None)) == [(0, "a"), (1, "a")]
+    assert rows(trusted_documents(docs, labels)) == [(0, "a"), (1, "a")]
     assert trusted_documents(docs, labels, limit=1).count() == 1
 
 

@@ -2,11 +2,11 @@
 
 An n-gram is a 64-bit key of 16-bit word ids, with the predicted word lowest. A shard holds the
 n-grams whose last context word belongs to it. Shortening an n-gram from the front keeps that word,
-so a shard can derive all its lower-order counts and context totals alone. Only the unigram
-distribution and the discounts need sums over all shards.
+so a shard can derive its lower-order counts and context totals alone. Only the unigram distribution,
+the discounts and the bigrams of a word that spans several shards need sums over shards.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -63,18 +63,20 @@ def unigram_probabilities(counts: np.ndarray) -> np.ndarray:
 class Shard:
     """The probabilities of n-grams, seen or not, whose last context word lies in one shard."""
 
-    def __init__(self, highest: Counts, discounts: np.ndarray, unigrams: np.ndarray) -> None:
+    def __init__(
+        self, levels: Iterable[Counts], discounts: np.ndarray, unigrams: np.ndarray
+    ) -> None:
         self._unigrams = unigrams
         self._levels = []
-        for order, keys, counts in counts_by_order(highest):
+        for order, keys, counts in sorted(levels, key=lambda level: level.order):
             if order == 1 or not len(keys):
-                break
+                continue
             taken = discounts[order][np.minimum(counts, 3)]
             contexts, context_of = np.unique(keys >> WORD_BITS, return_inverse=True)
             totals = np.bincount(context_of, counts)
             own_shares = (counts - taken) / totals[context_of]
             passed_shares = np.bincount(context_of, taken) / totals
-            self._levels.insert(0, (order, keys, own_shares, contexts, passed_shares))
+            self._levels.append((order, keys, own_shares, contexts, passed_shares))
 
     def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
         """The probability of each n-gram's last word after the words before it."""

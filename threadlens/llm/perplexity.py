@@ -1,15 +1,18 @@
 """Rate documents by their perplexity under a Kneser-Ney model of trusted text.
 
-The model's counts are a table with one row per shard, and are never gathered in one place. Scoring
-joins every n-gram of the corpus with the shard that holds its counts, and sums the answers by
-document. N-grams travel in compressed parcels, at less than four bytes each. A shard that frequent
-words make busy is copied to several tasks, which share its parcels.
+The model's counts are a table of shards that grows with the trusted text, and are never gathered in
+one place. An n-gram's shard follows from its last context word. Rare words share a shard; a word too
+frequent for one is split over several by the word before it, and those share only its bigram counts.
+
+Scoring joins every n-gram of the corpus with the shard that holds its counts, and sums the answers
+by document. N-grams travel in compressed parcels, at less than four bytes each. A shard that one
+frequent context keeps busy is copied to several tasks, which share its parcels.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,16 +37,33 @@ _LONGEST_WORD = 64
 _SLICE_BYTES = 4 << 20
 _COUNTS = f"keys {parcels.SQL_TYPE}, counts {parcels.SQL_TYPE}"
 
+# A row of the model serves ``span`` shards from ``shard`` on. It holds n-grams of ``longest`` words,
+# from which the counts down to ``shortest`` words follow.
+_MODEL_ROW = f"shard INT, span INT, longest INT, shortest INT, uses BIGINT, {_COUNTS}"
+
 # Surprisal is summed in whole thousandths of a nat, so the order of summation never shows.
 _UNITS_PER_NAT = 1000
 
 
 class Encoding(NamedTuple):
-    """How texts become n-grams: the known ``words`` in id order, the ``order``, the ``shards``."""
+    """How texts become n-grams of one ``order``, given the known ``words`` in id order.
+
+    Contexts that end in id ``i`` lie in the ``spans[i]`` shards from ``first_shards[i]`` on.
+    """
 
     words: pa.Array
     order: int
-    shards: int
+    first_shards: np.ndarray
+    spans: np.ndarray
+
+    @property
+    def shards(self) -> int:
+        """The number of shards."""
+        return int(self.first_shards[-1] + self.spans[-1])
+
+    def is_split(self, shard: int) -> bool:
+        """Whether a shard holds only a part of its word's n-grams."""
+        return self.spans[self.first_shards.searchsorted(shard, "right") - 1] > 1
 
 
 class Smoothing(NamedTuple):
@@ -55,14 +75,14 @@ class Smoothing(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """A trained model. ``counts`` is a stored table with a row for every shard."""
+    """A trained model. ``counts`` is a stored table with a row per shard and per split word."""
 
     encoding: Encoding
     smoothing: Smoothing
     counts: DataFrame
 
 
-def trusted_documents(docs: DataFrame, labels: DataFrame, limit: int | None = 20_000) -> DataFrame:
+def trusted_documents(docs: DataFrame, labels: DataFrame, limit: int | None = None) -> DataFrame:
     """The documents that are labelled good and not toxic: all, or ``limit`` drawn by hash."""
     ids = labels.where("quality = 1 AND NOT toxic <=> 1").selectExpr("bigint(doc_id) AS doc_id")
     ids = ids.distinct()
@@ -71,27 +91,25 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, limit: int | None = 20
     return lookup(texts(docs), cut_lineage(ids), ["doc_id"], "left_semi")
 
 
-def train_language_model(trusted: DataFrame, order: int = 3, shards: int = 32) -> LanguageModel:
-    """Count the n-grams of all ``trusted`` documents. Allow a shard per few million words.
+def train_language_model(
+    trusted: DataFrame, order: int = 3, shards: int = 32, shard_ngrams: int = 4_000_000
+) -> LanguageModel:
+    """Count the n-grams of all ``trusted`` documents.
 
+    They are dealt to about ``shards`` shards, or to more if those would exceed ``shard_ngrams``.
     Words lie between ASCII white space and keep their case and punctuation. The commonest 65,520
     that occur twice or more get ids of their own, and the others one id per length. Without any
     trusted text, all ids are equally likely.
     """
-    if not 2 <= order <= MAX_ORDER or not 1 <= shards <= WORD_MASK:
-        raise SettingsError(f"order must be from 2 to {MAX_ORDER}, shards from 1 to {WORD_MASK}")
+    if not 2 <= order <= MAX_ORDER or min(shards, shard_ngrams) < 1:
+        raise SettingsError(f"order must be from 2 to {MAX_ORDER}, and shard settings positive")
     rows = texts(trusted)
-    words, spelling = _choose_words(rows)
-    encoding = Encoding(words, order, shards)
-    every_shard = trusted.sparkSession.range(shards).selectExpr("int(id)", "NULL", "NULL")
-    counts = write_through(
-        rows.mapInArrow(partial(_count_ngrams, encoding), f"shard INT, {_COUNTS}")
-        .union(every_shard)
-        .groupBy("shard")
-        .applyInArrow(_merge_counts, f"shard INT, uses BIGINT, {_COUNTS}")
-    )
+    words, uses, spelling = _choose_words(rows)
+    capacity = max(1, min(shard_ngrams, math.ceil(uses.sum() / shards)))
+    encoding = Encoding(words, order, *_deal_words(uses, capacity, order))
+    counts = _count_shards(rows, encoding)
     sums = (
-        counts.mapInArrow(partial(_shard_statistics, order), "length INT, key BIGINT, n BIGINT")
+        counts.mapInArrow(_shard_statistics, "length INT, key BIGINT, n BIGINT")
         .groupBy("length", "key")
         .sum("n")
         .toArrow()
@@ -148,17 +166,37 @@ def filter_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: float
     )
 
 
+def _count_shards(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    """The stored rows of a model. A split word's bigrams are summed over its shards."""
+    every_shard = rows.sparkSession.range(encoding.shards).selectExpr("int(id)", "NULL", "NULL")
+    counts = write_through(
+        rows.mapInArrow(partial(_count_ngrams, encoding), f"shard INT, {_COUNTS}")
+        .union(every_shard)
+        .groupBy("shard")
+        .applyInArrow(lambda arrived: _merge_counts(arrived, encoding), _MODEL_ROW)
+    )
+    if encoding.spans.max() == 1:
+        return counts
+    bigrams = write_through(
+        counts.where("shortest > 1")
+        .mapInArrow(_bigram_counts, "key BIGINT, n BIGINT")
+        .groupBy("key")
+        .agg(F.expr("sum(n) AS n"))
+        .groupBy(F.shiftright("key", WORD_BITS))
+        .applyInArrow(lambda followers: _pack_bigrams(followers, encoding), _MODEL_ROW)
+    )
+    return counts.union(bigrams)
+
+
 def _score(rows: DataFrame, model: LanguageModel) -> DataFrame:
     """Join n-grams and counts by dealing both to the same tasks, with the counts sorted first."""
     tasks = shuffle_partitions(rows.sparkSession)
-    uses = [n for _, n in sorted(model.counts.select("shard", "uses").collect())]
+    uses = [n for _, n in sorted(model.counts.groupBy("shard").sum("uses").collect())]
     copies = [max(1, round(tasks * n / max(sum(uses), 1))) for n in uses]
-    bounds = F.lit(offsets_of(copies).tolist())
-    first_task, next_task = bounds[F.col("shard")], bounds[F.col("shard") + 1]
+    bounds = F.expr(f"array({', '.join(map(str, offsets_of(copies)))})")
+    served = F.sequence(bounds[F.col("shard")], bounds[F.expr("shard + span")] - 1)
 
-    counts = model.counts.select(
-        F.explode(F.sequence(first_task, next_task - 1)).alias("task"), "keys", "counts"
-    )
+    counts = model.counts.withColumn("task", F.explode(served)).drop("shard", "span", "uses")
     requests = rows.selectExpr("doc_id", "text", "spark_partition_id() AS turn").mapInArrow(
         partial(_request_ngrams, model.encoding, copies),
         f"task INT, keys {parcels.SQL_TYPE}, doc_ids {parcels.SQL_TYPE}",
@@ -168,8 +206,7 @@ def _score(rows: DataFrame, model: LanguageModel) -> DataFrame:
         .repartitionById(sum(copies), "task")
         .sortWithinPartitions(F.col("counts").isNull())
         .mapInArrow(
-            partial(_answer_requests, model.encoding.order, model.smoothing),
-            "doc_id BIGINT, n BIGINT, surprisal BIGINT",
+            partial(_answer_requests, model.smoothing), "doc_id BIGINT, n BIGINT, surprisal BIGINT"
         )
         .groupBy("doc_id")
         .agg(
@@ -179,20 +216,39 @@ def _score(rows: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _choose_words(rows: DataFrame) -> tuple[pa.Array, np.ndarray]:
-    """The words that get their own ids, and each id's surprisal of spelling."""
+def _choose_words(rows: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words that get their own ids; and each id's number of uses and surprisal of spelling."""
     tokens = rows.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
     with cached(tokens.where("word != ''").groupBy("word").count()) as counted:
         eligible = counted.where(f"count > 1 AND octet_length(word) <= {_LONGEST_WORD}")
         chosen = eligible.orderBy(F.desc("count"), "word").limit(WORD_MASK + 1 - _FIRST_WORD_ID)
-        words = chosen.toArrow()["word"].combine_chunks()
+        words, word_uses = (column.combine_chunks() for column in chosen.toArrow().columns)
         by_length = counted.groupBy(F.expr(f"least(octet_length(word), {_UNKNOWN_CLASSES})"))
-        different = dict(by_length.count().collect())
-    known = np.bincount(_unknown_class(words), minlength=_FIRST_WORD_ID)
-    spelling = np.zeros(_FIRST_WORD_ID + len(words))
-    for length, count in different.items():
-        spelling[length] = math.log(count - known[length] + 1)
-    return words, spelling
+        totals = by_length.agg(F.count("*"), F.sum("count")).collect()
+    uses = np.concatenate([np.zeros(_FIRST_WORD_ID, np.int64), word_uses.to_numpy()])
+    uses[0] = rows.count()
+    spelling = np.zeros(len(uses))
+    for length, different, used in totals:
+        known = uses[_FIRST_WORD_ID:][_unknown_class(words) == length]
+        uses[length] = used - known.sum()
+        spelling[length] = math.log(different - len(known) + 1)
+    return words, uses, spelling
+
+
+def _deal_words(uses: np.ndarray, capacity: int, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each id's first shard and number of shards, filling them in id order up to ``capacity``.
+
+    A model of bigrams splits no word, since the vocabulary bounds what can follow one.
+    """
+    spans = np.clip(-(-uses // capacity), 1, len(uses) if order > 2 else 1)
+    first_shards, shards, room = [], 0, -1
+    for used, span in zip(uses.tolist(), spans.tolist()):
+        if used > room:
+            shards, room = shards + span, capacity
+        first_shards.append(shards - span)
+        room -= used
+    narrow = np.min_scalar_type(shards)
+    return np.array(first_shards, narrow), spans.astype(narrow)
 
 
 def _unknown_class(words: pa.Array) -> np.ndarray:
@@ -215,7 +271,9 @@ def _ngrams(encoding: Encoding, column: pa.Array) -> tuple[np.ndarray, np.ndarra
     stream[ranges(starts[:-1], lengths)] = ids
     ends = ranges(starts[:-1], lengths + 1)
     keys = sum(stream[ends - back] << back * WORD_BITS for back in range(encoding.order))
-    shards = stream[ends - 1].astype(np.uint16) % encoding.shards
+    last, before = (stream[ends - back].astype(np.uint16) for back in (1, min(2, margin)))
+    shards = encoding.first_shards[last]
+    shards += (before % encoding.spans[last]).astype(shards.dtype)
     return keys, shards, np.repeat(np.arange(len(column)), lengths + 1)
 
 
@@ -246,20 +304,48 @@ def _count_ngrams(encoding: Encoding, batches: Batches) -> Iterator[pa.RecordBat
         )
 
 
-def _merge_counts(arrived: pa.Table) -> pa.Table:
+def _model_row(keys: np.ndarray, counts: np.ndarray, uses: int, **place: int) -> pa.Table:
+    fields = {name: np.int32(value) for name, value in place.items()}
+    return pa.Table.from_pylist([{**fields, "uses": uses, **_pack_counts(keys, counts)}])
+
+
+def _merge_counts(arrived: pa.Table, encoding: Encoding) -> pa.Table:
     parts = [_unpack_counts(row) for row in arrived.drop_null().to_pylist()]
     all_keys, all_counts = zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *parts)
     keys, position = np.unique(np.concatenate(all_keys), return_inverse=True)
     counts = np.bincount(position, np.concatenate(all_counts)).astype(np.int64)
-    shard = np.int32(arrived["shard"][0].as_py())
-    merged = {"shard": shard, "uses": counts.sum(), **_pack_counts(keys, counts)}
-    return pa.Table.from_pylist([merged])
+    shard = arrived["shard"][0].as_py()
+    shortest = 3 if encoding.is_split(shard) else 1
+    return _model_row(
+        keys, counts, counts.sum(), shard=shard, span=1, longest=encoding.order, shortest=shortest
+    )
+
 
+def _levels(row: dict, shortest: int) -> Iterator[Counts]:
+    """The counts that a row of the model gives for n-grams down to ``shortest`` words."""
+    levels = kneser_ney.counts_by_order(Counts(row["longest"], *_unpack_counts(row)))
+    return islice(levels, row["longest"] - shortest + 1)
 
-def _shard_statistics(order: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+
+def _bigram_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
+    for row in parcels.one_by_one(batches):
+        *_, bigrams = _levels(row, shortest=2)
+        yield pa.record_batch({"key": bigrams.keys.astype(np.int64), "n": bigrams.counts})
+
+
+def _pack_bigrams(followers: pa.Table, encoding: Encoding) -> pa.Table:
+    """One row for all shards of a split word. It has at most one bigram per id."""
+    ordered = followers.sort_by("key")
+    keys, counts = ordered["key"].to_numpy().astype(np.uint64), ordered["n"].to_numpy()
+    word = keys[0] >> WORD_BITS
+    shard, span = encoding.first_shards[word], encoding.spans[word]
+    return _model_row(keys, counts, uses=0, shard=shard, span=span, longest=2, shortest=1)
+
+
+def _shard_statistics(batches: Batches) -> Iterator[pa.RecordBatch]:
     """For length 1 each word's continuation count, and for longer n-grams the counts of counts."""
     for row in parcels.one_by_one(batches):
-        for length, keys, counts in kneser_ney.counts_by_order(Counts(order, *_unpack_counts(row))):
+        for length, keys, counts in _levels(row, row["shortest"]):
             if length > 1:
                 counts = kneser_ney.count_counts(counts)
                 keys = np.arange(len(counts))
@@ -289,17 +375,20 @@ def _request_ngrams(
         )
 
 
-def _answer_requests(
-    order: int, smoothing: Smoothing, batches: Batches
-) -> Iterator[pa.RecordBatch]:
-    """A task's first row is its shard, and all others are parcels of n-grams for it."""
-    rows = parcels.one_by_one(batches)
-    counts = Counts(order, *_unpack_counts(next(rows)))
-    shard = kneser_ney.Shard(counts, smoothing.discounts, smoothing.unigrams)
-    for parcel in rows:
-        keys = parcels.unpack(parcel["keys"])
-        surprisal = smoothing.spelling[keys & WORD_MASK] - np.log(shard.probabilities(keys))
-        senders = parcels.unpack(parcel["doc_ids"], np.int64).cumsum()
-        doc_ids, owners, n = np.unique(senders, return_inverse=True, return_counts=True)
-        sums = np.bincount(owners, np.rint(surprisal * _UNITS_PER_NAT)).astype(np.int64)
-        yield pa.record_batch({"doc_id": doc_ids, "n": n, "surprisal": sums})
+def _answer_requests(smoothing: Smoothing, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """A task's first rows are the counts of its shard, and all others are parcels of n-grams."""
+    for asking, rows in groupby(parcels.one_by_one(batches), lambda row: row["counts"] is None):
+        if not asking:
+            levels = (level for row in rows for level in _levels(row, row["shortest"]))
+            shard = kneser_ney.Shard(levels, smoothing.discounts, smoothing.unigrams)
+        else:
+            yield from (_answer(parcel, shard, smoothing.spelling) for parcel in rows)
+
+
+def _answer(parcel: dict, shard: kneser_ney.Shard, spelling: np.ndarray) -> pa.RecordBatch:
+    keys = parcels.unpack(parcel["keys"])
+    surprisal = spelling[keys & WORD_MASK] - np.log(shard.probabilities(keys))
+    senders = parcels.unpack(parcel["doc_ids"], np.int64).cumsum()
+    doc_ids, owners, n = np.unique(senders, return_inverse=True, return_counts=True)
+    sums = np.bincount(owners, np.rint(surprisal * _UNITS_PER_NAT)).astype(np.int64)
+    return pa.record_batch({"doc_id": doc_ids, "n": n, "surprisal": sums})

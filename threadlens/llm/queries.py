@@ -47,7 +47,7 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's perplexity under a model of trusted text; a language's worst tenth goes."""
+    """Each document's perplexity, modelled on all trusted text; a language's worst tenth goes."""
     docs = read_table(spark, data_dir, "documents")
     trusted = trusted_documents(docs, read_table(spark, data_dir, "labels"))
     return filter_by_perplexity(docs, train_language_model(trusted))
