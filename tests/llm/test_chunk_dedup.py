@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from itertools import pairwise
 
 import pytest
@@ -18,12 +18,14 @@ from threadlens.llm.substring_dedup import remove_repeated_passages
 SMALL = ChunkSizes(8, 32, 64)
 
 
-def rolled_bounds(content, sizes):
+def rolled_bounds(content, sizes, cut_cycles):
     """The bounds from rolling the hash on byte by byte."""
-    bounds, rolling = [0], 0
+    bounds, rolling, recent = [0], 0, deque(maxlen=32)
     for end, byte in enumerate(content, start=1):
         rolling = ((rolling << 1) + int(GEAR[byte])) % 2**16
         size, marked = end - bounds[-1], rolling * (sizes.usual - sizes.least) < 2**16
+        marked |= cut_cycles and rolling == min(recent, default=None)
+        recent.append(rolling)
         if (marked and size >= sizes.least) or size == sizes.greatest or end == len(content):
             bounds.append(end)
     return bounds
@@ -45,9 +47,10 @@ def expected_copies(texts):
 
 
 @pytest.mark.parametrize("key", ODD_TEXTS)
-def test_cuts_are_those_of_the_rolling_hash(key):
+@pytest.mark.parametrize("cut_cycles", [False, True])
+def test_cuts_are_those_of_the_rolling_hash(key, cut_cycles):
     content = (ODD_TEXTS[key] or "").encode()
-    assert chunk_bounds(content, SMALL) == rolled_bounds(content, SMALL)
+    assert chunk_bounds(content, SMALL, cut_cycles) == rolled_bounds(content, SMALL, cut_cycles)
 
 
 def test_an_insertion_changes_only_the_chunks_around_it():
@@ -111,6 +114,18 @@ def test_fifty_word_passages_go_wherever_they_stand_and_the_first_stays(corpus):
     assert all(set(text.split()) <= set(texts[key].split()) for key, text, *_ in cleaned)
 
 
+def test_a_passage_of_one_repeated_word_goes_too(corpus):
+    words = sorted({word for word in prose("chant", 150).split() if len(word) > 2})
+    texts = {
+        key: f"{prose(key)} {' '.join([word] * 51)} {prose(-key - 1)}"
+        for key, word in enumerate(words * 2)
+    }
+    cleaned = rows(remove_repeated_passages(corpus(texts)))
+    assert_only_repeats_went(texts, cleaned)
+    assert all(removed for _, _, removed, *_ in cleaned)
+    assert all(prose(key) in text and prose(-key - 1) in text for key, text, *_ in cleaned)
+
+
 def test_repeats_among_odd_documents(odd_docs):
     cleaned = rows(remove_repeated_passages(odd_docs))
     assert_only_repeats_went(ODD_TEXTS, cleaned)

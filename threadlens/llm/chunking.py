@@ -3,6 +3,9 @@
 The hash moves on by ``hash = (hash << 1) + GEAR[byte]`` in 16 bits, so it forgets a byte after 16
 more. A chunk ends where the hash is small. Cuts thus follow the content rather than positions, and
 an insertion changes only the chunks next to it.
+
+Text that repeats one word has only a few different hashes, and none of them need be small. It can
+be cut where the least of the recent hashes comes round again, which other text hardly ever offers.
 """
 
 import hashlib
@@ -11,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 _HASH_BITS = 16
+_LONGEST_CYCLE = 32
 
 # One fixed, random-looking number per byte value.
 GEAR = np.frombuffer(hashlib.shake_128(b"gear").digest(2 * 256), "<u2")
@@ -34,12 +38,19 @@ def gear_hashes(content: bytes) -> np.ndarray:
     return hashes
 
 
-def chunk_bounds(content: bytes, sizes: ChunkSizes) -> list[int]:
-    """0 and the end of every chunk. Only the last chunk can be shorter than the least size."""
+def chunk_bounds(content: bytes, sizes: ChunkSizes, cut_cycles: bool = False) -> list[int]:
+    """0 and the end of every chunk. Only the last chunk can be shorter than the least size.
+
+    With ``cut_cycles``, text that repeats itself every 32 bytes or fewer gives equal chunks too.
+    """
     least, usual, greatest = sizes
     if not 0 < least < usual <= greatest:
         raise ValueError(f"chunk sizes must be positive and rise, got {sizes}")
-    ends = np.flatnonzero(gear_hashes(content) <= ((1 << _HASH_BITS) - 1) // (usual - least)) + 1
+    hashes = gear_hashes(content)
+    marked = hashes <= ((1 << _HASH_BITS) - 1) // (usual - least)
+    if cut_cycles:
+        marked[1:] |= hashes[1:] == _recent_minima(hashes)[:-1]
+    ends = np.flatnonzero(marked) + 1
     bounds, last = [0], 0
     for end in [*ends.tolist(), len(content)]:
         while end - last > greatest:
@@ -49,3 +60,12 @@ def chunk_bounds(content: bytes, sizes: ChunkSizes) -> list[int]:
             last = end
             bounds.append(last)
     return bounds if last == len(content) else [*bounds, len(content)]
+
+
+def _recent_minima(hashes: np.ndarray) -> np.ndarray:
+    """At each position, the least of the last ``_LONGEST_CYCLE`` hashes."""
+    minima, window = hashes.copy(), 1
+    while window < _LONGEST_CYCLE:
+        minima[window:] = np.minimum(minima[window:], minima[:-window])
+        window *= 2
+    return minima

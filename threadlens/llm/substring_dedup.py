@@ -73,7 +73,7 @@ def _digest_chunks(sizes: ChunkSizes, batches: Batches) -> Iterator[pa.RecordBat
     for batch in slices(batches):
         digests, starts, stops, counts = [], [], [], []
         for text in as_bytes(batch["text"]):
-            bounds = chunk_bounds(text, sizes)
+            bounds = chunk_bounds(text, sizes, cut_cycles=True)
             digests += [xxh3_64_intdigest(text[start:stop]) for start, stop in pairwise(bounds)]
             starts += bounds[:-1]
             stops += bounds[1:]
