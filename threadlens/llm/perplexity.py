@@ -1,12 +1,12 @@
 """Rate documents by their perplexity under a Kneser-Ney model of trusted text.
 
 The model's counts are a table of shards that grows with the trusted text, and are never gathered in
-one place. An n-gram's shard follows from its last context word. Rare words share a shard; a word too
-frequent for one is split over several by the word before it, and those share only its bigram counts.
+one place. An n-gram's shard follows from its last context word. Rare words share a shard. A word
+too frequent for one is split over several by the word before it, and those share only its bigrams.
 
 Scoring joins every n-gram of the corpus with the shard that holds its counts, and sums the answers
-by document. N-grams travel in compressed parcels, at less than four bytes each. A shard that one
-frequent context keeps busy is copied to several tasks, which share its parcels.
+by document. N-grams and answers travel in compressed parcels, at about four bytes each. A shard
+that one frequent context keeps busy is copied to several tasks, which share its parcels.
 """
 
 import math
@@ -36,9 +36,10 @@ _LONGEST_WORD = 64
 
 _SLICE_BYTES = 4 << 20
 _COUNTS = f"keys {parcels.SQL_TYPE}, counts {parcels.SQL_TYPE}"
+_ANSWERS = f"doc_ids {parcels.SQL_TYPE}, n {parcels.SQL_TYPE}, surprisal {parcels.SQL_TYPE}"
 
-# A row of the model serves ``span`` shards from ``shard`` on. It holds n-grams of ``longest`` words,
-# from which the counts down to ``shortest`` words follow.
+# A row of the model serves ``span`` shards from ``shard`` on. It holds n-grams of ``longest``
+# words, from which the counts down to ``shortest`` words follow.
 _MODEL_ROW = f"shard INT, span INT, longest INT, shortest INT, uses BIGINT, {_COUNTS}"
 
 # Surprisal is summed in whole thousandths of a nat, so the order of summation never shows.
@@ -199,15 +200,16 @@ def _score(rows: DataFrame, model: LanguageModel) -> DataFrame:
     counts = model.counts.withColumn("task", F.explode(served)).drop("shard", "span", "uses")
     requests = rows.selectExpr("doc_id", "text", "spark_partition_id() AS turn").mapInArrow(
         partial(_request_ngrams, model.encoding, copies),
-        f"task INT, keys {parcels.SQL_TYPE}, doc_ids {parcels.SQL_TYPE}",
+        f"task INT, origin BIGINT, keys {parcels.SQL_TYPE}, doc_ids {parcels.SQL_TYPE}",
     )
     return (
         counts.unionByName(requests, allowMissingColumns=True)
         .repartitionById(sum(copies), "task")
         .sortWithinPartitions(F.col("counts").isNull())
-        .mapInArrow(
-            partial(_answer_requests, model.smoothing), "doc_id BIGINT, n BIGINT, surprisal BIGINT"
-        )
+        .mapInArrow(partial(_answer_requests, model.smoothing), f"origin BIGINT, {_ANSWERS}")
+        .groupBy("origin")
+        .applyInArrow(_add_answers, "doc_id BIGINT, n BIGINT, surprisal BIGINT")
+        # A retried task may slice its texts differently, which gives a document two origins.
         .groupBy("doc_id")
         .agg(
             F.expr("sum(n) - 1 AS n_words"),
@@ -356,7 +358,10 @@ def _shard_statistics(batches: Batches) -> Iterator[pa.RecordBatch]:
 def _request_ngrams(
     encoding: Encoding, copies: list[int], batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    """Send each n-gram to one copy of its shard. Input partitions take the copies in turn."""
+    """Send each n-gram to one copy of its shard. Input partitions take the copies in turn.
+
+    The first id of a slice of texts is the ``origin`` under which the answers to it meet again.
+    """
     first_tasks, copies = offsets_of(copies), np.array(copies)
     for batch in slices(batches, size=_SLICE_BYTES):
         keys, shards, rows = _ngrams(encoding, batch["text"])
@@ -367,6 +372,7 @@ def _request_ngrams(
             [
                 {
                     "task": np.int32(tasks[shard]),
+                    "origin": doc_ids[0],
                     "keys": parcels.pack(keys[members]),
                     "doc_ids": parcels.pack(np.diff(doc_ids[rows[members]], prepend=0)),
                 }
@@ -389,6 +395,28 @@ def _answer(parcel: dict, shard: kneser_ney.Shard, spelling: np.ndarray) -> pa.R
     keys = parcels.unpack(parcel["keys"])
     surprisal = spelling[keys & WORD_MASK] - np.log(shard.probabilities(keys))
     senders = parcels.unpack(parcel["doc_ids"], np.int64).cumsum()
-    doc_ids, owners, n = np.unique(senders, return_inverse=True, return_counts=True)
-    sums = np.bincount(owners, np.rint(surprisal * _UNITS_PER_NAT)).astype(np.int64)
-    return pa.record_batch({"doc_id": doc_ids, "n": n, "surprisal": sums})
+    runs = run_offsets(senders)
+    units = np.rint(surprisal * _UNITS_PER_NAT).astype(np.int64)
+    return pa.record_batch(
+        {
+            "origin": [parcel["origin"]],
+            "doc_ids": [parcels.pack(np.diff(senders[runs[:-1]], prepend=0))],
+            "n": [parcels.pack(np.diff(runs))],
+            "surprisal": [parcels.pack(np.add.reduceat(units, runs[:-1]))],
+        }
+    )
+
+
+def _add_answers(answers: pa.Table) -> pa.Table:
+    """Sum, by document, what the shards have answered to one slice of texts."""
+
+    def unpacked(name: str) -> list[np.ndarray]:
+        return [parcels.unpack(parcel, np.int64) for parcel in answers[name].to_pylist()]
+
+    senders = np.concatenate([steps.cumsum() for steps in unpacked("doc_ids")])
+    doc_ids, owners = np.unique(senders, return_inverse=True)
+    n, surprisal = (
+        np.bincount(owners, np.concatenate(unpacked(name))).astype(np.int64)
+        for name in ("n", "surprisal")
+    )
+    return pa.table({"doc_id": doc_ids, "n": n, "surprisal": surprisal})
