@@ -2,11 +2,13 @@
 
 An n-gram is a 64-bit key of 16-bit word ids, with the predicted word lowest. A shard holds the
 n-grams whose last context word belongs to it. Shortening an n-gram from the front keeps that word,
-so a shard can derive its lower-order counts and context totals alone. Only the unigram distribution,
-the discounts and the bigrams of a word that spans several shards need sums over shards.
+so a shard can derive its lower-order counts and context totals alone. Only the unigrams, the
+discounts and the bigrams of a word that spans several shards need sums over shards.
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -68,7 +70,7 @@ class Shard:
     ) -> None:
         self._unigrams = unigrams
         self._levels = []
-        for order, keys, counts in sorted(levels, key=lambda level: level.order):
+        for order, keys, counts in _combine(levels):
             if order == 1 or not len(keys):
                 continue
             taken = discounts[order][np.minimum(counts, 3)]
@@ -89,6 +91,14 @@ class Shard:
         return found[position]
 
 
+def _combine(parts: Iterable[Counts]) -> Iterator[Counts]:
+    """One table per order, lowest first, from parts that have no n-gram in common."""
+    for order, same in groupby(sorted(parts, key=attrgetter("order")), attrgetter("order")):
+        keys, counts = map(np.concatenate, zip(*((part.keys, part.counts) for part in same)))
+        ascending = np.argsort(keys, kind="stable")
+        yield Counts(order, keys[ascending], counts[ascending])
+
+
 def _last_words(keys: np.ndarray, order: int) -> np.ndarray:
     return keys & ((1 << order * WORD_BITS) - 1)
 

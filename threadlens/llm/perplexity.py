@@ -76,7 +76,7 @@ class Smoothing(NamedTuple):
 
 
 class LanguageModel(NamedTuple):
-    """A trained model. ``counts`` is a stored table with a row per shard and per split word."""
+    """A trained model. ``counts`` is a stored table with rows for shards and for split words."""
 
     encoding: Encoding
     smoothing: Smoothing
@@ -183,8 +183,8 @@ def _count_shards(rows: DataFrame, encoding: Encoding) -> DataFrame:
         .mapInArrow(_bigram_counts, "key BIGINT, n BIGINT")
         .groupBy("key")
         .agg(F.expr("sum(n) AS n"))
-        .groupBy(F.shiftright("key", WORD_BITS))
-        .applyInArrow(lambda followers: _pack_bigrams(followers, encoding), _MODEL_ROW)
+        .sortWithinPartitions("key")
+        .mapInArrow(partial(_pack_bigrams, encoding), _MODEL_ROW)
     )
     return counts.union(bigrams)
 
@@ -335,13 +335,15 @@ def _bigram_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"key": bigrams.keys.astype(np.int64), "n": bigrams.counts})
 
 
-def _pack_bigrams(followers: pa.Table, encoding: Encoding) -> pa.Table:
-    """One row for all shards of a split word. It has at most one bigram per id."""
-    ordered = followers.sort_by("key")
-    keys, counts = ordered["key"].to_numpy().astype(np.uint64), ordered["n"].to_numpy()
-    word = keys[0] >> WORD_BITS
-    shard, span = encoding.first_shards[word], encoding.spans[word]
-    return _model_row(keys, counts, uses=0, shard=shard, span=span, longest=2, shortest=1)
+def _pack_bigrams(encoding: Encoding, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """For each run of sorted bigrams that begin with one word, a row for all of its shards."""
+    for batch in batches:
+        keys, counts = batch["key"].to_numpy().astype(np.uint64), batch["n"].to_numpy()
+        for start, stop in pairwise(run_offsets(keys >> WORD_BITS)):
+            word, run = keys[start] >> WORD_BITS, slice(start, stop)
+            place = {"shard": encoding.first_shards[word], "span": encoding.spans[word]}
+            row = _model_row(keys[run], counts[run], uses=0, **place, longest=2, shortest=1)
+            yield from row.to_batches()
 
 
 def _shard_statistics(batches: Batches) -> Iterator[pa.RecordBatch]:
