@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import defaultdict, deque
+from functools import partial
 from itertools import pairwise
 
 import pytest
@@ -88,16 +89,17 @@ def test_the_copies_query_matches_its_statement(spark, medium_site):
 
 
 def assert_only_repeats_went(texts, cleaned):
-    """Every removed span occurs earlier, and the text is what the spans leave."""
+    """Every removed span occurs earlier, however spaced, and the text is what the spans leave."""
+    even = partial(re.sub, rb"\s+", b" ")
     assert [row[0] for row in cleaned] == sorted(texts)
     earlier = b""
     for key, text, spans, removed_bytes, _ in cleaned:
         original = remains = (texts[key] or "").encode()
         for start, stop in reversed([tuple(span.values()) for span in spans]):
-            assert original[start:stop] in earlier + original[: stop - 1]
+            assert even(original[start:stop]) in earlier + even(original[: stop - 1])
             remains = remains[:start] + remains[stop:]
         assert (text.encode(), removed_bytes) == (remains, len(original) - len(remains))
-        earlier += original
+        earlier += even(original)
 
 
 def test_fifty_word_passages_go_wherever_they_stand_and_the_first_stays(corpus):
@@ -126,11 +128,24 @@ def test_a_passage_of_one_repeated_word_goes_too(corpus):
     assert all(prose(key) in text and prose(-key - 1) in text for key, text, *_ in cleaned)
 
 
+def test_a_copy_goes_however_it_is_wrapped_and_indentation_alone_stays(corpus):
+    passage, gap = prose("wrapped", 60), " " * 500
+    texts = {
+        key: f"{prose(key)}\n\n{passage.replace(' ', space)}\t{prose(-key - 1)}"
+        for key, space in enumerate([" ", "\n", "\r\n    ", "  "])
+    }
+    texts |= {key: f"{prose(key)}{gap}a{gap}b{gap}{prose(-key - 1)}" for key in (4, 5)}
+    cleaned = rows(remove_repeated_passages(corpus(texts)))
+    assert_only_repeats_went(texts, cleaned)
+    assert [key for key, _, removed, *_ in cleaned if removed] == [1, 2, 3]
+    assert all(prose(key) in text and prose(-key - 1) in text for key, text, *_ in cleaned)
+
+
 def test_repeats_among_odd_documents(odd_docs):
     cleaned = rows(remove_repeated_passages(odd_docs))
     assert_only_repeats_went(ODD_TEXTS, cleaned)
     remains = {key: text for key, text, *_ in cleaned}
-    assert (remains[-7], remains[4]) == ("", "")
+    assert (remains[-7], remains[4], remains[5]) == ("", "", "")
     assert all(remains[key] == ODD_TEXTS[key] for key in (3, 6, 9, 10))
     assert 0 < len(remains[8]) < len(ODD_TEXTS[8]) / 2
 

@@ -26,6 +26,7 @@ Chunk = tuple[int, int, bool]
 
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _LONGEST_WORD = 40
+_AS_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _WORD_END = re.compile(rb"\S{0,%d}\s" % _LONGEST_WORD)
 
 
@@ -34,13 +35,16 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Every document's ``text`` without the passages that occur earlier in the corpus.
 
-    A chunk is a repeat if its 64-bit digest occurs under a lower ``doc_id`` or earlier in the same
-    text. Adjacent repeats form a passage, which goes if it has ``min_bytes`` or more; so common
-    phrases and chance collisions cost nothing. The chunks at both ends of a copy mix with their
-    surroundings and stay, about ten words in all. With the defaults, that leaves ample room to
-    catch a copy of fifty words. Words are never cut apart. ``removed`` lists the spans in bytes
-    of the original text, and ``removed_bytes`` is their sum. ``shared_bytes`` measures all passages
-    that occur more than once, including those that stay because they appear here first.
+    Chunks are cut and digested with each run of ASCII white space read as one space, so a copy
+    may be wrapped or indented anew. A chunk is a repeat if its 64-bit digest occurs under a lower
+    ``doc_id`` or earlier in the same text. Adjacent repeats form a passage, which goes if it has
+    ``min_bytes`` or more in that reading; so common phrases and chance collisions cost nothing.
+    The chunks at both ends of a copy mix with their surroundings and stay, about ten words in all.
+    With the defaults, that leaves ample room to catch a copy of fifty words.
+
+    Words are never cut apart. ``removed`` lists the spans in bytes of the original text, and
+    ``removed_bytes`` is their sum. ``shared_bytes`` measures all passages that occur more than
+    once, including those that stay because they appear here first.
 
     A null or empty text comes back empty, and so does a long enough copy of a whole text. Null
     and repeated ids, other columns and empty tables: see ``corpus``.
@@ -69,12 +73,29 @@ def remove_repeated_passages(
     )
 
 
+def _even_spaces(text: bytes) -> bytes:
+    """The text with one space for each run of white space."""
+    even = text.translate(_AS_SPACES)
+    while b"  " in even:
+        even = even.replace(b"  ", b" ")
+    return even
+
+
+def _original_places(text: bytes) -> np.ndarray:
+    """Where each byte of the evenly spaced text, and its end, lie in ``text``."""
+    space = np.frombuffer(text.translate(_AS_SPACES), np.uint8) == ord(" ")
+    return np.flatnonzero(np.concatenate([[True], ~(space[1:] & space[:-1]), [True]]))
+
+
 def _digest_chunks(sizes: ChunkSizes, batches: Batches) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         digests, starts, stops, counts = [], [], [], []
         for text in as_bytes(batch["text"]):
-            bounds = chunk_bounds(text, sizes, cut_cycles=True)
-            digests += [xxh3_64_intdigest(text[start:stop]) for start, stop in pairwise(bounds)]
+            even = _even_spaces(text)
+            bounds = chunk_bounds(even, sizes, cut_cycles=True)
+            digests += [xxh3_64_intdigest(even[start:stop]) for start, stop in pairwise(bounds)]
+            if len(even) < len(text):
+                bounds = _original_places(text)[bounds].tolist()
             starts += bounds[:-1]
             stops += bounds[1:]
             counts.append(len(bounds) - 1)
@@ -95,12 +116,12 @@ def _rewrite(min_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
         for text, listed in zip(as_bytes(batch["text"]), batch["shared"]):
             fields = listed.values.flatten() if listed.is_valid else []
             chunks = sorted(zip(*(field.to_numpy(False).tolist() for field in fields)))
-            passages = _passages(_repeats(text, chunks), min_bytes)
+            passages = _passages(text, _repeats(text, chunks), min_bytes)
             spans = [_whole_words(text, start, stop) for start, stop in passages]
             gaps = pairwise([(0, 0), *spans, (len(text), len(text))])
             remains.append(b"".join(text[before[1] : after[0]] for before, after in gaps))
             removed.append([(start, stop) for start, stop in spans if start < stop])
-            shared.append(_passages(chunks, min_bytes))
+            shared.append(_passages(text, chunks, min_bytes))
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
@@ -116,20 +137,23 @@ def _repeats(text: bytes, shared: Iterable[Chunk]) -> Iterator[Chunk]:
     """The shared chunks, but for the first use of those that this text introduces."""
     introduced = set()
     for start, size, at_home in shared:
-        content = text[start : start + size]
-        if at_home and content not in introduced:
+        if at_home and (content := _even_spaces(text[start : start + size])) not in introduced:
             introduced.add(content)
         else:
             yield start, size, at_home
 
 
-def _passages(chunks: Iterable[Chunk], min_bytes: int) -> list[Span]:
+def _passages(text: bytes, chunks: Iterable[Chunk], min_bytes: int) -> list[Span]:
     """The runs of adjacent chunks that are long enough to count."""
     runs: list[Span] = []
     for start, size, _ in chunks:
         first = runs.pop()[0] if runs and runs[-1][1] == start else start
         runs.append((first, start + size))
-    return [(start, stop) for start, stop in runs if stop - start >= min_bytes]
+    return [
+        (start, stop)
+        for start, stop in runs
+        if stop - start >= min_bytes and len(_even_spaces(text[start:stop])) >= min_bytes
+    ]
 
 
 def _total_bytes(spans: Iterable[Span]) -> int:
