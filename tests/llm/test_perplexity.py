@@ -114,6 +114,12 @@ def test_a_word_that_fills_a_third_of_the_text_is_split_and_scores_the_same(corp
     assert order == 2 or max(uses) < 2500
 
 
+def test_scores_do_not_depend_on_how_texts_are_partitioned(corpus, model):
+    docs = corpus([prose(-seed) for seed in range(40)])
+    together, apart = (score_documents(docs.repartition(count), model) for count in (1, 7))
+    assert rows(together) == rows(apart)
+
+
 def test_each_language_is_cut_at_its_own_quantile_and_ties_stay_together(spark, model):
     docs = [(f"{n} {prose(n, 5 + n, lang)}", lang) for lang in ("en", "de") for n in range(20)]
     docs += [(prose("same"), None)] * 10
