@@ -4,12 +4,13 @@ import math
 from collections import Counter, defaultdict
 from itertools import batched
 
+import numpy as np
 import pytest
 
 from tests.compare import rows
 from tests.llm.samples import ODD_TEXTS, prose, stored_rows
 from threadlens import SettingsError
-from threadlens.llm import queries
+from threadlens.llm import kneser_ney, parcels, queries
 from threadlens.llm.perplexity import (
     filter_by_perplexity,
     score_documents,
@@ -114,6 +115,33 @@ def test_a_word_that_fills_a_third_of_the_text_is_split_and_scores_the_same(corp
     assert order == 2 or max(uses) < 2500
 
 
+@pytest.mark.parametrize("settings", [{}, {"common_words": 1000}], ids=["sent", "joined"])
+def test_each_of_70_000_repeated_words_keeps_its_own_counts(corpus, settings):
+    # Made-up words, one of them very long.
+    words = [*(f"w{number:05}" for number in range(70_000)), "z" * 80]
+    trusted = [" ".join(part) for size in (50, 70) for part in batched(words, size)]
+    texts = [" ".join(part) for part in (words[:6], words[-7:-1], words[:-7:-1], ["x69999"] * 6)]
+    trained = train_language_model(corpus(trusted), shards=3, **settings)
+    plain = PlainModel(trusted, order=3)
+    assert rows(score_documents(corpus(texts), trained)) == [
+        (key, 6, pytest.approx(plain.perplexity(text), rel=1e-3)) for key, text in enumerate(texts)
+    ]
+
+
+def test_joined_words_score_like_those_sent_to_the_tasks(corpus, odd_docs, model):
+    joined = train_language_model(corpus(TRUSTED), shards=9, common_words=5)
+    seen = corpus(dict(enumerate(TRUSTED[:20], start=100)))
+    docs = odd_docs.select("doc_id", "text").union(seen).union(corpus({99: ""}))
+    assert rows(score_documents(docs, joined)) == rows(score_documents(docs, model))
+
+
+def test_ngrams_of_wide_ids_are_counted_and_packed_exactly():
+    ngrams = np.random.default_rng(0).choice([0, 254, 255, 256, 65_535, 2**32, 2**40], (3000, 4))
+    keys, counts = kneser_ney.tally(ngrams)
+    assert list(zip(map(tuple, keys), counts)) == sorted(Counter(map(tuple, ngrams)).items())
+    assert np.array_equal(parcels.unpack_small(parcels.pack_small(ngrams[:, 0])), ngrams[:, 0])
+
+
 def test_scores_do_not_depend_on_how_texts_are_partitioned(corpus, model):
     docs = corpus([prose(-seed) for seed in range(40)])
     together, apart = (score_documents(docs.repartition(count), model) for count in (1, 7))

@@ -1,6 +1,6 @@
 """The arithmetic of interpolated modified Kneser-Ney (Chen, Goodman 1998) within one shard.
 
-An n-gram is a 64-bit key of 16-bit word ids, with the predicted word lowest. A shard holds the
+An n-gram is a row of word ids, with the predicted word last. A shard holds the
 n-grams whose last context word belongs to it. Shortening an n-gram from the front keeps that word,
 so a shard can derive its lower-order counts and context totals alone. Only the unigrams, the
 discounts and the bigrams of a word that spans several shards need sums over shards.
@@ -13,9 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-WORD_BITS = 16
-WORD_MASK = (1 << WORD_BITS) - 1
-MAX_ORDER = 64 // WORD_BITS
+MAX_ORDER = 4
 
 # What is taken from counts of 0, 1, 2 and more where too little text gives no sound estimate.
 _FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
@@ -29,12 +27,33 @@ class Counts(NamedTuple):
     counts: np.ndarray
 
 
+def distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams in ascending order, and the place of each given one among them."""
+    base = int(ngrams.max(initial=0)) + 1
+    codes = np.zeros(len(ngrams), np.int64)
+    for words in ngrams.T:
+        # Ranks keep the order of the codes and make room for another word.
+        if (int(codes.max(initial=0)) + 1) * base >= 1 << 63:
+            codes = np.unique(codes, return_inverse=True)[1]
+        codes = _extend(codes, words, base)
+    codes, places = np.unique(codes, return_inverse=True)
+    examples = np.empty(len(codes), np.intp)
+    examples[places] = np.arange(len(places))
+    return ngrams[examples], places
+
+
+def tally(ngrams: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The different n-grams in ascending order, each with its count or its summed weights."""
+    keys, places = distinct(ngrams)
+    return keys, np.bincount(places, weights).astype(np.int64)
+
+
 def counts_by_order(highest: Counts) -> Iterator[Counts]:
     """The given counts, then for each lower order how many different words precede its n-grams."""
     yield highest
     keys = highest.keys
     for order in range(highest.order - 1, 0, -1):
-        keys, counts = np.unique(_last_words(keys, order), return_counts=True)
+        keys, counts = tally(keys[:, 1:])
         yield Counts(order, keys, counts)
 
 
@@ -54,57 +73,70 @@ def count_counts(counts: np.ndarray) -> np.ndarray:
     return np.bincount(np.minimum(counts, 5), minlength=6)
 
 
-def unigram_probabilities(counts: np.ndarray) -> np.ndarray:
-    """The lowest order: discounted continuation counts, interpolated with a uniform choice."""
-    if not counts.any():
-        return np.full(len(counts), 1 / len(counts))
-    taken = estimate_discounts(count_counts(counts))[np.minimum(counts, 3)]
-    return (counts - taken + taken.mean()) / counts.sum()
+def unigram_probabilities(
+    counts: np.ndarray, counts_of_counts: np.ndarray, total: int
+) -> np.ndarray:
+    """The lowest order: discounted continuation counts, interpolated with a uniform choice.
+
+    ``counts_of_counts`` and the ``total`` of the counts cover all words, not only the given ones.
+    """
+    if not total:
+        return np.full(len(counts), 1 / counts_of_counts.sum())
+    discounts = estimate_discounts(counts_of_counts)
+    passed = np.average(discounts[np.minimum(np.arange(6), 3)], weights=counts_of_counts)
+    return (counts - discounts[np.minimum(counts, 3)] + passed) / total
 
 
 class Shard:
-    """The probabilities of n-grams, seen or not, whose last context word lies in one shard."""
+    """The probabilities of n-grams, seen or not, whose last context word lies in one shard.
 
-    def __init__(
-        self, levels: Iterable[Counts], discounts: np.ndarray, unigrams: np.ndarray
-    ) -> None:
-        self._unigrams = unigrams
+    Word ids are below ``base``. A context is coded by its first word and the place of the rest
+    among the shorter contexts, and an n-gram by its last word and the place of its context.
+    """
+
+    def __init__(self, levels: Iterable[Counts], discounts: np.ndarray, base: int) -> None:
+        self._base = base
         self._levels = []
         for order, keys, counts in _combine(levels):
             if order == 1 or not len(keys):
                 continue
+            places = np.zeros(len(keys), np.int64)
+            for shorter, _, _, contexts, _ in self._levels:
+                places = _find(contexts, _extend(places, keys[:, -shorter], base))
+            contexts, places = np.unique(_extend(places, keys[:, 0], base), return_inverse=True)
             taken = discounts[order][np.minimum(counts, 3)]
-            contexts, context_of = np.unique(keys >> WORD_BITS, return_inverse=True)
-            totals = np.bincount(context_of, counts)
-            own_shares = (counts - taken) / totals[context_of]
-            passed_shares = np.bincount(context_of, taken) / totals
-            self._levels.append((order, keys, own_shares, contexts, passed_shares))
-
-    def probabilities(self, ngrams: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last word after the words before it."""
-        distinct, position = np.unique(ngrams, return_inverse=True)
-        found = self._unigrams[distinct & WORD_MASK]
-        for order, keys, own_shares, contexts, passed_shares in self._levels:
-            wanted = _last_words(distinct, order)
-            found *= _look_up(contexts, passed_shares, wanted >> WORD_BITS, default=1.0)
-            found += _look_up(keys, own_shares, wanted, default=0.0)
-        return found[position]
-
-
-def _combine(parts: Iterable[Counts]) -> Iterator[Counts]:
+            totals = np.bincount(places, counts)
+            codes = _extend(places, keys[:, -1], base)
+            ascending = np.argsort(codes)
+            # The appended shares are those of place -1, which stands for anything unseen.
+            own_shares = np.append(((counts - taken) / totals[places])[ascending], 0.0)
+            passed_shares = np.append(np.bincount(places, taken) / totals, 1.0)
+            self._levels.append((order, codes[ascending], own_shares, contexts, passed_shares))
+
+    def probabilities(self, ngrams: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
+        """The probability of each n-gram's last word in its context, given the one without any."""
+        found, places = unigrams, np.zeros(len(ngrams), np.int64)
+        for order, codes, own_shares, contexts, passed_shares in self._levels:
+            places = _find(contexts, _extend(places, ngrams[:, -order], self._base))
+            seen = _find(codes, _extend(places, ngrams[:, -1], self._base))
+            found = found * passed_shares[places] + own_shares[seen]
+        return found
+
+
+def _combine(parts: Iterable[Counts]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """One table per order, lowest first, from parts that have no n-gram in common."""
     for order, same in groupby(sorted(parts, key=attrgetter("order")), attrgetter("order")):
-        keys, counts = map(np.concatenate, zip(*((part.keys, part.counts) for part in same)))
-        ascending = np.argsort(keys, kind="stable")
-        yield Counts(order, keys[ascending], counts[ascending])
+        yield order, *map(np.concatenate, zip(*((part.keys, part.counts) for part in same)))
 
 
-def _last_words(keys: np.ndarray, order: int) -> np.ndarray:
-    return keys & ((1 << order * WORD_BITS) - 1)
+def _extend(codes: np.ndarray, words: np.ndarray, base: int) -> np.ndarray:
+    return codes * base + words.astype(np.int64)
 
 
-def _look_up(
-    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float
-) -> np.ndarray:
-    places = np.minimum(keys.searchsorted(wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+def _find(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted code, or -1. They are sought in order, which spares the cache."""
+    ascending = np.argsort(wanted)
+    places = np.empty(len(wanted), np.int64)
+    places[ascending] = np.minimum(codes.searchsorted(wanted[ascending]), len(codes) - 1)
+    places[codes[places] != wanted] = -1
+    return places

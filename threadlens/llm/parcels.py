@@ -23,6 +23,27 @@ def unpack(planes: list[bytes], dtype: type = np.uint64) -> np.ndarray:
     return np.stack(columns, axis=1).view(dtype).reshape(-1)
 
 
+def pack_small(numbers: np.ndarray) -> list[bytes]:
+    """Like ``pack``, for numbers from 0 that are mostly small, such as ranks by frequency.
+
+    Planes come in pairs: the numbers up to 255, and the low byte of the excess of those that reach
+    it. The rest of that excess makes the numbers of the next pair.
+    """
+    compress = zstandard.ZstdCompressor(level=1).compress
+    excess = numbers[numbers >= 255] - 255
+    pair = [compress(part.astype(np.uint8).tobytes()) for part in (numbers.clip(max=255), excess)]
+    return pair + (pack_small(excess >> 8) if len(excess) else [])
+
+
+def unpack_small(planes: list[bytes]) -> np.ndarray:
+    """The inverse of ``pack_small``."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    numbers, low = (np.frombuffer(decompress(plane), "u1").astype(np.int64) for plane in planes[:2])
+    if len(low):
+        numbers[numbers == 255] += low + (unpack_small(planes[2:]) << 8)
+    return numbers
+
+
 def one_by_one(batches: Batches) -> Iterator[dict]:
     """Rows that hold parcels, copied out of their batch one at a time."""
     for batch in batches:

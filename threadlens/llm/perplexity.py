@@ -5,7 +5,7 @@ one place. An n-gram's shard follows from its last context word. Rare words shar
 too frequent for one is split over several by the word before it, and those share only its bigrams.
 
 Scoring joins every n-gram of the corpus with the shard that holds its counts, and sums the answers
-by document. N-grams and answers travel in compressed parcels, at about four bytes each. A shard
+by document. N-grams and answers travel in compressed parcels, at a few bytes each. A shard
 that one frequent context keeps busy is copied to several tasks, which share its parcels.
 """
 
@@ -17,25 +17,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.errors import SettingsError
 from threadlens.llm import kneser_ney, parcels
-from threadlens.llm.batches import Batches, offsets_of, ranges, run_offsets, slices
+from threadlens.llm.batches import Batches, offsets_of, ranges, run_offsets
 from threadlens.llm.corpus import optional, texts
-from threadlens.llm.kneser_ney import MAX_ORDER, WORD_BITS, WORD_MASK, Counts
+from threadlens.llm.kneser_ney import MAX_ORDER, Counts
+from threadlens.llm.lexicon import Encoded, Lexicon, build_lexicon, map_encoded
 from threadlens.operators.joins import lookup
-from threadlens.runtime import cached, cut_lineage, shuffle_partitions, write_through
+from threadlens.runtime import cut_lineage, shuffle_partitions, write_through
 
-# Id 0 marks both ends of a text. The next ones stand for unknown words of 1, 2, ... bytes.
-_UNKNOWN_CLASSES = 15
-_FIRST_WORD_ID = _UNKNOWN_CLASSES + 1
-_LONGEST_WORD = 64
-
-_SLICE_BYTES = 4 << 20
-_COUNTS = f"keys {parcels.SQL_TYPE}, counts {parcels.SQL_TYPE}"
+_KEYS = f"keys ARRAY<{parcels.SQL_TYPE}>"
+_COUNTS = f"{_KEYS}, counts {parcels.SQL_TYPE}"
+_REQUESTS = f"{_KEYS}, rare_counts {parcels.SQL_TYPE}, doc_ids {parcels.SQL_TYPE}"
 _ANSWERS = f"doc_ids {parcels.SQL_TYPE}, n {parcels.SQL_TYPE}, surprisal {parcels.SQL_TYPE}"
 
 # A row of the model serves ``span`` shards from ``shard`` on. It holds n-grams of ``longest``
@@ -47,37 +44,53 @@ _UNITS_PER_NAT = 1000
 
 
 class Encoding(NamedTuple):
-    """How texts become n-grams of one ``order``, given the known ``words`` in id order.
+    """How n-grams of one ``order`` are dealt to shards.
 
-    Contexts that end in id ``i`` lie in the ``spans[i]`` shards from ``first_shards[i]`` on.
+    Contexts that end in id ``i`` lie in the ``spans[i]`` shards from ``first_shards[i]`` on. The
+    ids beyond these lists are those of rare words, which take the last ``rare_shards`` in turn.
     """
 
-    words: pa.Array
     order: int
     first_shards: np.ndarray
     spans: np.ndarray
+    rare_shards: int
+
+    @property
+    def common_shards(self) -> int:
+        """The number of shards before those of the rare words."""
+        return int(self.first_shards[-1] + self.spans[-1])
 
     @property
     def shards(self) -> int:
         """The number of shards."""
-        return int(self.first_shards[-1] + self.spans[-1])
+        return self.common_shards + self.rare_shards
 
     def is_split(self, shard: int) -> bool:
         """Whether a shard holds only a part of its word's n-grams."""
+        if shard >= self.common_shards:
+            return False
         return self.spans[self.first_shards.searchsorted(shard, "right") - 1] > 1
 
 
 class Smoothing(NamedTuple):
-    """What all shards share. ``spelling`` is the surprisal of one word among those of its id."""
+    """What all shards share. ``spelling`` is the surprisal of one word among those of its id.
+
+    ``unigrams`` goes by id up to the rare words, and ``rare_unigrams`` by their continuation count.
+    """
 
     discounts: np.ndarray
     unigrams: np.ndarray
+    rare_unigrams: np.ndarray
     spelling: np.ndarray
 
 
 class LanguageModel(NamedTuple):
-    """A trained model. ``counts`` is a stored table with rows for shards and for split words."""
+    """A trained model. ``counts`` is a stored table with rows for shards and for split words.
+
+    The rare words of the ``lexicon`` carry their continuation counts.
+    """
 
+    lexicon: Lexicon
     encoding: Encoding
     smoothing: Smoothing
     counts: DataFrame
@@ -93,34 +106,38 @@ def trusted_documents(docs: DataFrame, labels: DataFrame, limit: int | None = No
 
 
 def train_language_model(
-    trusted: DataFrame, order: int = 3, shards: int = 32, shard_ngrams: int = 4_000_000
+    trusted: DataFrame,
+    order: int = 3,
+    shards: int = 32,
+    shard_ngrams: int = 4_000_000,
+    common_words: int = 2_000_000,
 ) -> LanguageModel:
     """Count the n-grams of all ``trusted`` documents.
 
     They are dealt to about ``shards`` shards, or to more if those would exceed ``shard_ngrams``.
-    Words lie between ASCII white space and keep their case and punctuation. The commonest 65,520
-    that occur twice or more get ids of their own, and the others one id per length. Without any
-    trusted text, all ids are equally likely.
+    Words lie between ASCII white space and keep their case and punctuation. All that occur twice
+    or more get ids of their own, and the others one id per length. Up to ``common_words`` travel
+    to the tasks and the rest are joined, with the same result. Without any trusted text, all ids
+    are equally likely.
     """
-    if not 2 <= order <= MAX_ORDER or min(shards, shard_ngrams) < 1:
-        raise SettingsError(f"order must be from 2 to {MAX_ORDER}, and shard settings positive")
+    if not 2 <= order <= MAX_ORDER or min(shards, shard_ngrams, common_words) < 1:
+        raise SettingsError(f"order must be from 2 to {MAX_ORDER}, and the sizes positive")
     rows = texts(trusted)
-    words, uses, spelling = _choose_words(rows)
-    capacity = max(1, min(shard_ngrams, math.ceil(uses.sum() / shards)))
-    encoding = Encoding(words, order, *_deal_words(uses, capacity, order))
-    counts = _count_shards(rows, encoding)
-    sums = (
+    lexicon, usage = build_lexicon(rows, common_words)
+    capacity = max(1, min(shard_ngrams, math.ceil((usage.common.sum() + usage.rare) / shards)))
+    rare_shards = math.ceil(usage.rare / capacity)
+    encoding = Encoding(order, *_deal_words(usage.common, capacity, order), rare_shards)
+    counts = _count_shards(rows, lexicon, encoding)
+    sums = write_through(
         counts.mapInArrow(_shard_statistics, "length INT, key BIGINT, n BIGINT")
         .groupBy("length", "key")
-        .sum("n")
-        .toArrow()
+        .agg(F.expr("sum(n) AS n"))
     )
-    lengths, keys, totals = (column.to_numpy() for column in sums.columns)
-    figures = np.zeros((order + 1, len(spelling)), np.int64)
-    figures[lengths, keys] = totals
-    discounts = np.array([kneser_ney.estimate_discounts(row) for row in figures])
-    unigrams = kneser_ney.unigram_probabilities(figures[1])
-    return LanguageModel(encoding, Smoothing(discounts, unigrams, spelling), counts)
+    if lexicon.rare is not None:
+        continuations = sums.where("length = 1").selectExpr("key AS id", "n AS count")
+        rare = write_through(lexicon.rare.drop("count").join(continuations, "id"))
+        lexicon = lexicon._replace(rare=rare)
+    return LanguageModel(lexicon, encoding, _smooth(sums, lexicon, order, usage.spelling), counts)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -167,11 +184,31 @@ def filter_by_perplexity(docs: DataFrame, model: LanguageModel, quantile: float
     )
 
 
-def _count_shards(rows: DataFrame, encoding: Encoding) -> DataFrame:
+def _smooth(sums: DataFrame, lexicon: Lexicon, order: int, spelling: np.ndarray) -> Smoothing:
+    """Of the rare words' summed statistics, only the counts of their counts are fetched."""
+    is_rare = F.expr(f"length = 1 AND key >= {lexicon.first_rare_id}")
+    lengths, keys, totals = (column.to_numpy() for column in sums.where(~is_rare).toArrow().columns)
+    figures = np.zeros((order + 1, lexicon.first_rare_id), np.int64)
+    figures[lengths, keys] = totals
+    discounts = np.array([kneser_ney.estimate_discounts(row) for row in figures])
+
+    rare = dict(sums.where(is_rare).groupBy("n").count().collect())
+    counts_of_counts, total = kneser_ney.count_counts(figures[1]), figures[1].sum()
+    for count, words in rare.items():
+        counts_of_counts[min(count, 5)] += words
+        total += count * words
+    unigrams = (
+        kneser_ney.unigram_probabilities(counts, counts_of_counts, total)
+        for counts in (figures[1], np.arange(max(rare, default=0) + 1))
+    )
+    return Smoothing(discounts, *unigrams, spelling)
+
+
+def _count_shards(rows: DataFrame, lexicon: Lexicon, encoding: Encoding) -> DataFrame:
     """The stored rows of a model. A split word's bigrams are summed over its shards."""
     every_shard = rows.sparkSession.range(encoding.shards).selectExpr("int(id)", "NULL", "NULL")
     counts = write_through(
-        rows.mapInArrow(partial(_count_ngrams, encoding), f"shard INT, {_COUNTS}")
+        map_encoded(rows, lexicon, partial(_count_ngrams, encoding), f"shard INT, {_COUNTS}")
         .union(every_shard)
         .groupBy("shard")
         .applyInArrow(lambda arrived: _merge_counts(arrived, encoding), _MODEL_ROW)
@@ -180,10 +217,10 @@ def _count_shards(rows: DataFrame, encoding: Encoding) -> DataFrame:
         return counts
     bigrams = write_through(
         counts.where("shortest > 1")
-        .mapInArrow(_bigram_counts, "key BIGINT, n BIGINT")
-        .groupBy("key")
+        .mapInArrow(_bigram_counts, "word BIGINT, follower BIGINT, n BIGINT")
+        .groupBy("word", "follower")
         .agg(F.expr("sum(n) AS n"))
-        .sortWithinPartitions("key")
+        .sortWithinPartitions("word", "follower")
         .mapInArrow(partial(_pack_bigrams, encoding), _MODEL_ROW)
     )
     return counts.union(bigrams)
@@ -198,15 +235,14 @@ def _score(rows: DataFrame, model: LanguageModel) -> DataFrame:
     served = F.sequence(bounds[F.col("shard")], bounds[F.expr("shard + span")] - 1)
 
     counts = model.counts.withColumn("task", F.explode(served)).drop("shard", "span", "uses")
-    requests = rows.selectExpr("doc_id", "text", "spark_partition_id() AS turn").mapInArrow(
-        partial(_request_ngrams, model.encoding, copies),
-        f"task INT, origin BIGINT, keys {parcels.SQL_TYPE}, doc_ids {parcels.SQL_TYPE}",
-    )
+    ask = partial(_request_ngrams, model.encoding, copies)
+    requests = map_encoded(rows, model.lexicon, ask, f"task INT, origin BIGINT, {_REQUESTS}")
+    answer = partial(_answer_requests, model.smoothing, model.lexicon.size)
     return (
         counts.unionByName(requests, allowMissingColumns=True)
         .repartitionById(sum(copies), "task")
         .sortWithinPartitions(F.col("counts").isNull())
-        .mapInArrow(partial(_answer_requests, model.smoothing), f"origin BIGINT, {_ANSWERS}")
+        .mapInArrow(answer, f"origin BIGINT, {_ANSWERS}")
         .groupBy("origin")
         .applyInArrow(_add_answers, "doc_id BIGINT, n BIGINT, surprisal BIGINT")
         # A retried task may slice its texts differently, which gives a document two origins.
@@ -218,25 +254,6 @@ def _score(rows: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _choose_words(rows: DataFrame) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words that get their own ids; and each id's number of uses and surprisal of spelling."""
-    tokens = rows.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
-    with cached(tokens.where("word != ''").groupBy("word").count()) as counted:
-        eligible = counted.where(f"count > 1 AND octet_length(word) <= {_LONGEST_WORD}")
-        chosen = eligible.orderBy(F.desc("count"), "word").limit(WORD_MASK + 1 - _FIRST_WORD_ID)
-        words, word_uses = (column.combine_chunks() for column in chosen.toArrow().columns)
-        by_length = counted.groupBy(F.expr(f"least(octet_length(word), {_UNKNOWN_CLASSES})"))
-        totals = by_length.agg(F.count("*"), F.sum("count")).collect()
-    uses = np.concatenate([np.zeros(_FIRST_WORD_ID, np.int64), word_uses.to_numpy()])
-    uses[0] = rows.count()
-    spelling = np.zeros(len(uses))
-    for length, different, used in totals:
-        known = uses[_FIRST_WORD_ID:][_unknown_class(words) == length]
-        uses[length] = used - known.sum()
-        spelling[length] = math.log(different - len(known) + 1)
-    return words, uses, spelling
-
-
 def _deal_words(uses: np.ndarray, capacity: int, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Each id's first shard and number of shards, filling them in id order up to ``capacity``.
 
@@ -253,30 +270,27 @@ def _deal_words(uses: np.ndarray, capacity: int, order: int) -> tuple[np.ndarray
     return np.array(first_shards, narrow), spans.astype(narrow)
 
 
-def _unknown_class(words: pa.Array) -> np.ndarray:
-    return np.minimum(pc.binary_length(words).to_numpy(), _UNKNOWN_CLASSES)
-
-
-def _ngrams(encoding: Encoding, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _ngrams(encoding: Encoding, encoded: Encoded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The n-gram that ends at each word and at each text's end, with its shard and its row."""
-    split = pc.ascii_split_whitespace(column)
-    words, classes = split.flatten(), _unknown_class(split.flatten())
-    positions = pc.index_in(words, encoding.words).fill_null(-1).to_numpy()
-    ids = np.where(positions < 0, classes, positions + _FIRST_WORD_ID)[classes > 0]
-    rows = pc.list_parent_indices(split).to_numpy()
-    lengths = np.bincount(rows[classes > 0], minlength=len(column))
+    ids, lengths = _narrow(encoded.ids), encoded.lengths
 
     # Texts are laid out with enough boundary marks between them to fill a context.
     margin = encoding.order - 1
     starts = offsets_of(lengths + margin) + margin
-    stream = np.zeros(starts[-1], np.uint64)
+    stream = np.zeros(starts[-1], ids.dtype)
     stream[ranges(starts[:-1], lengths)] = ids
     ends = ranges(starts[:-1], lengths + 1)
-    keys = sum(stream[ends - back] << back * WORD_BITS for back in range(encoding.order))
-    last, before = (stream[ends - back].astype(np.uint16) for back in (1, min(2, margin)))
-    shards = encoding.first_shards[last]
-    shards += (before % encoding.spans[last]).astype(shards.dtype)
-    return keys, shards, np.repeat(np.arange(len(column)), lengths + 1)
+    keys = np.stack([stream[ends - back] for back in range(margin, -1, -1)], axis=1)
+    last, before = (stream[ends - back].astype(np.int64) for back in (1, min(2, margin)))
+    shards = encoding.first_shards.take(last, mode="clip")
+    shards = shards + before % encoding.spans.take(last, mode="clip")
+    is_rare = last >= len(encoding.spans)
+    shards[is_rare] = encoding.common_shards + last[is_rare] % encoding.rare_shards
+    return keys, _narrow(shards), np.repeat(np.arange(len(lengths)), lengths + 1)
+
+
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0)))
 
 
 def _by_shard(shards: np.ndarray) -> Iterator[tuple[np.int32, np.ndarray]]:
@@ -286,24 +300,25 @@ def _by_shard(shards: np.ndarray) -> Iterator[tuple[np.int32, np.ndarray]]:
         yield np.int32(shards[order[start]]), order[start:stop]
 
 
-def _pack_counts(keys: np.ndarray, counts: np.ndarray) -> dict[str, list[bytes]]:
-    steps = np.diff(keys, prepend=np.uint64(0))
-    return {"keys": parcels.pack(steps), "counts": parcels.pack(counts)}
+def _pack_counts(keys: np.ndarray, counts: np.ndarray) -> dict[str, list]:
+    columns = [np.diff(keys[:, 0].astype(np.int64), prepend=0), *keys.T[1:]]
+    return {"keys": list(map(parcels.pack_small, columns)), "counts": parcels.pack_small(counts)}
 
 
 def _unpack_counts(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return parcels.unpack(row["keys"]).cumsum(), parcels.unpack(row["counts"], np.int64)
-
-
-def _count_ngrams(encoding: Encoding, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=_SLICE_BYTES):
-        keys, shards, _ = _ngrams(encoding, batch["text"])
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"shard": shard, **_pack_counts(*np.unique(keys[members], return_counts=True))}
-                for shard, members in _by_shard(shards)
-            ]
-        )
+    columns = map(parcels.unpack_small, row["keys"])
+    keys = np.stack([_narrow(next(columns).cumsum()), *map(_narrow, columns)], axis=1)
+    return keys, parcels.unpack_small(row["counts"])
+
+
+def _count_ngrams(encoding: Encoding, encoded: Encoded) -> pa.RecordBatch:
+    keys, shards, _ = _ngrams(encoding, encoded)
+    return pa.RecordBatch.from_pylist(
+        [
+            {"shard": shard, **_pack_counts(*kneser_ney.tally(keys[members]))}
+            for shard, members in _by_shard(shards)
+        ]
+    )
 
 
 def _model_row(keys: np.ndarray, counts: np.ndarray, uses: int, **place: int) -> pa.Table:
@@ -313,9 +328,8 @@ def _model_row(keys: np.ndarray, counts: np.ndarray, uses: int, **place: int) ->
 
 def _merge_counts(arrived: pa.Table, encoding: Encoding) -> pa.Table:
     parts = [_unpack_counts(row) for row in arrived.drop_null().to_pylist()]
-    all_keys, all_counts = zip((np.empty(0, np.uint64), np.empty(0, np.int64)), *parts)
-    keys, position = np.unique(np.concatenate(all_keys), return_inverse=True)
-    counts = np.bincount(position, np.concatenate(all_counts)).astype(np.int64)
+    nothing = np.empty((0, encoding.order), np.uint8), np.empty(0, np.int64)
+    keys, counts = kneser_ney.tally(*map(np.concatenate, zip(nothing, *parts)))
     shard = arrived["shard"][0].as_py()
     shortest = 3 if encoding.is_split(shard) else 1
     return _model_row(
@@ -332,15 +346,17 @@ def _levels(row: dict, shortest: int) -> Iterator[Counts]:
 def _bigram_counts(batches: Batches) -> Iterator[pa.RecordBatch]:
     for row in parcels.one_by_one(batches):
         *_, bigrams = _levels(row, shortest=2)
-        yield pa.record_batch({"key": bigrams.keys.astype(np.int64), "n": bigrams.counts})
+        words, followers = bigrams.keys.astype(np.int64).T
+        yield pa.record_batch({"word": words, "follower": followers, "n": bigrams.counts})
 
 
 def _pack_bigrams(encoding: Encoding, batches: Batches) -> Iterator[pa.RecordBatch]:
     """For each run of sorted bigrams that begin with one word, a row for all of its shards."""
     for batch in batches:
-        keys, counts = batch["key"].to_numpy().astype(np.uint64), batch["n"].to_numpy()
-        for start, stop in pairwise(run_offsets(keys >> WORD_BITS)):
-            word, run = keys[start] >> WORD_BITS, slice(start, stop)
+        words, followers, counts = (column.to_numpy() for column in batch.columns)
+        keys = np.stack([words, followers], axis=1)
+        for start, stop in pairwise(run_offsets(words)):
+            word, run = words[start], slice(start, stop)
             place = {"shard": encoding.first_shards[word], "span": encoding.spans[word]}
             row = _model_row(keys[run], counts[run], uses=0, **place, longest=2, shortest=1)
             yield from row.to_batches()
@@ -350,6 +366,7 @@ def _shard_statistics(batches: Batches) -> Iterator[pa.RecordBatch]:
     """For length 1 each word's continuation count, and for longer n-grams the counts of counts."""
     for row in parcels.one_by_one(batches):
         for length, keys, counts in _levels(row, row["shortest"]):
+            keys = keys[:, -1]
             if length > 1:
                 counts = kneser_ney.count_counts(counts)
                 keys = np.arange(len(counts))
@@ -357,45 +374,48 @@ def _shard_statistics(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"length": lengths, "key": keys.astype(np.int64), "n": counts})
 
 
-def _request_ngrams(
-    encoding: Encoding, copies: list[int], batches: Batches
-) -> Iterator[pa.RecordBatch]:
+def _request_ngrams(encoding: Encoding, copies: list[int], encoded: Encoded) -> pa.RecordBatch:
     """Send each n-gram to one copy of its shard. Input partitions take the copies in turn.
 
     The first id of a slice of texts is the ``origin`` under which the answers to it meet again.
+    An n-gram that ends in a rare word takes that word's continuation count along.
     """
-    first_tasks, copies = offsets_of(copies), np.array(copies)
-    for batch in slices(batches, size=_SLICE_BYTES):
-        keys, shards, rows = _ngrams(encoding, batch["text"])
-        doc_ids = batch["doc_id"].to_numpy()
-        turn = batch["turn"][0].as_py()
-        tasks = first_tasks[:-1] + turn % copies
-        yield pa.RecordBatch.from_pylist(
-            [
-                {
-                    "task": np.int32(tasks[shard]),
-                    "origin": doc_ids[0],
-                    "keys": parcels.pack(keys[members]),
-                    "doc_ids": parcels.pack(np.diff(doc_ids[rows[members]], prepend=0)),
-                }
-                for shard, members in _by_shard(shards)
-            ]
-        )
+    tasks = offsets_of(copies)[:-1] + TaskContext.get().partitionId() % np.array(copies)
+    keys, shards, rows = _ngrams(encoding, encoded)
+    is_rare = keys[:, -1] >= len(encoding.spans)
+    rare_counts = np.zeros(len(keys), np.int64)
+    rare_counts[is_rare] = encoded.rare_counts
+    return pa.RecordBatch.from_pylist(
+        [
+            {
+                "task": np.int32(tasks[shard]),
+                "origin": encoded.doc_ids[0],
+                "keys": list(map(parcels.pack_small, keys[members].T)),
+                "rare_counts": parcels.pack_small(rare_counts[members[is_rare[members]]]),
+                "doc_ids": parcels.pack(np.diff(encoded.doc_ids[rows[members]], prepend=0)),
+            }
+            for shard, members in _by_shard(shards)
+        ]
+    )
 
 
-def _answer_requests(smoothing: Smoothing, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _answer_requests(smoothing: Smoothing, ids: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """A task's first rows are the counts of its shard, and all others are parcels of n-grams."""
     for asking, rows in groupby(parcels.one_by_one(batches), lambda row: row["counts"] is None):
         if not asking:
             levels = (level for row in rows for level in _levels(row, row["shortest"]))
-            shard = kneser_ney.Shard(levels, smoothing.discounts, smoothing.unigrams)
+            shard = kneser_ney.Shard(levels, smoothing.discounts, ids)
         else:
-            yield from (_answer(parcel, shard, smoothing.spelling) for parcel in rows)
+            yield from (_answer(parcel, shard, smoothing) for parcel in rows)
 
 
-def _answer(parcel: dict, shard: kneser_ney.Shard, spelling: np.ndarray) -> pa.RecordBatch:
-    keys = parcels.unpack(parcel["keys"])
-    surprisal = spelling[keys & WORD_MASK] - np.log(shard.probabilities(keys))
+def _answer(parcel: dict, shard: kneser_ney.Shard, smoothing: Smoothing) -> pa.RecordBatch:
+    keys = np.stack(list(map(parcels.unpack_small, parcel["keys"]))).T
+    words, rare_counts = keys[:, -1], parcels.unpack_small(parcel["rare_counts"])
+    unigrams = smoothing.unigrams.take(words, mode="clip")
+    unigrams[words >= len(smoothing.unigrams)] = smoothing.rare_unigrams[rare_counts]
+    spelling = smoothing.spelling.take(words, mode="clip")
+    surprisal = spelling - np.log(shard.probabilities(keys, unigrams))
     senders = parcels.unpack(parcel["doc_ids"], np.int64).cumsum()
     runs = run_offsets(senders)
     units = np.rint(surprisal * _UNITS_PER_NAT).astype(np.int64)
