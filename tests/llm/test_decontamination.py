@@ -101,6 +101,16 @@ def test_a_loose_paraphrase_counts_only_with_the_answer(spark, corpus):
     assert rows(leaks.select("doc_id", "item_id", "answer_found")) == [(0, 7, True), (2, 7, False)]
 
 
+def test_a_long_quote_from_a_longer_item_is_a_leak(spark, corpus):
+    # Made-up benchmark items.
+    long, medium = prose("long item", 200).split(), prose("medium item", 59).split()
+    items = small_table(spark, enumerate(map(" ".join, (long, medium))), "item_id INT, text STRING")
+    quotes = [long[:100], medium[:35], long[83:113], long[-40:], long[50:62]]
+    texts = [planted(key, " ".join(quote)) for key, quote in enumerate(quotes, start=30)]
+    leaks = find_leaks(corpus(texts + [prose(key) for key in range(100)]), items)
+    assert rows(leaks.select("doc_id", "item_id")) == [(0, 0), (1, 1), (2, 0), (3, 0)]
+
+
 def test_a_leak_that_fills_a_third_of_the_corpus(corpus, benchmark):
     texts = [prose(key) if key % 3 else planted(30, ITEMS[3]) for key in range(900)]
     leaks = find_leaks(corpus(texts), benchmark)
