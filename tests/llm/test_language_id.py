@@ -79,6 +79,20 @@ def test_markup_gives_text_declaration_and_host(spark):
     ]
 
 
+def test_every_article_of_a_page_is_read(spark):
+    # Made-up pages.
+    pages = {
+        "<article>1</article>advert<ARTICLE id=b>two</ARTICLE>advert": "1 two",
+        "<article>a<article>b</article>c<article>d</article>e</article>advert": "a b c d e",
+        "menu<main>a<article>b</article>c<article>d</main>advert": "a b c d",
+        "</article>menu<article>a<footer>unclosed</article><article>b": "a b",
+        "<p>no article": "no article",
+    }
+    markup = [(key, None, html) for key, html in enumerate(pages)]
+    found = rows(page_evidence(small_table(spark, markup, "page_id INT, url STRING, html STRING")))
+    assert [" ".join(text.split()) for _, text, _, _ in found] == list(pages.values())
+
+
 def test_odd_documents(odd_docs, model):
     identified = identify_languages(document_evidence(odd_docs), model)
     found = rows(identified.select("doc_id", "language"))

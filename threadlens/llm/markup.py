@@ -7,7 +7,7 @@ from threadlens.llm.corpus import or_empty
 
 # An element that is never closed runs to the end, which also keeps each search linear.
 _UNSEEN = r"(?is)<(script|style|title)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)"
-_MAIN_PART = r"(?is)<(article|main)\b[^<>]*>(.*?)(</\1\s*>|\z)"
+_MAIN_TAG = r"(?i)</?(article|main)(?![\w-])[^<>]*>"
 _FURNITURE = r"(?is)<(nav|header|footer|aside|h1)\b.*?(</\1\s*>|\z)|<[^<>]*>|&#?\w+;"
 
 _DECLARATION = (
@@ -17,12 +17,32 @@ _DECLARATION = (
 
 
 def main_text(html: str) -> Column:
-    """The running text of a page's article, or of the whole page if it marks none. Never null."""
+    """The running text of all articles, or of the whole page if it marks none. Never null."""
     seen = F.regexp_replace(or_empty(html), _UNSEEN, " ")
-    main = F.coalesce(F.get(F.regexp_extract_all(seen, F.lit(_MAIN_PART), 2), 0), seen)
-    return F.regexp_replace(main, _FURNITURE, " ")
+    start = F.expr("struct('' AS tag, 0 AS depth, '' AS part, array_repeat('', 0) AS parts)")
+    start = start.cast("STRUCT<tag STRING, depth INT, part STRING, parts ARRAY<STRING>>")
+
+    def all_parts(read: Column) -> Column:
+        unclosed = F.when(read["depth"] > 0, F.array_append(read["parts"], read["part"]))
+        return unclosed.when(F.size(read["parts"]) > 0, read["parts"]).otherwise(F.array(seen))
+
+    parts = F.aggregate(F.split(seen, f"(?={_MAIN_TAG})"), start, _read_piece, all_parts)
+    return F.array_join(F.transform(parts, lambda p: F.regexp_replace(p, _FURNITURE, " ")), " ")
 
 
 def declared_language(html: str) -> Column:
     """The language tag of the ``html`` element or of a Content-Language ``meta`` element."""
     return F.regexp_extract(html, _DECLARATION, 1)
+
+
+def _read_piece(read: Column, piece: Column) -> Column:
+    """Take in the page from one article or main tag to the next. Parts are outermost elements."""
+    name, inside = F.lower(F.regexp_extract(piece, f"^{_MAIN_TAG}", 1)), read["depth"] > 0
+    tag = F.when(inside, read["tag"]).otherwise(name)
+    step = F.when((name == "") | (name != tag), 0).when(piece.startswith("</"), -1).otherwise(1)
+    depth = F.greatest(read["depth"] + step, F.lit(0))
+    after_tag = F.substr(piece, F.instr(piece, ">") + 1)
+    part = F.when(inside, F.concat(read["part"], piece)).otherwise(after_tag)
+    closed = F.when(inside & (depth == 0), F.array_append(read["parts"], read["part"]))
+    parts = closed.otherwise(read["parts"]).alias("parts")
+    return F.struct(tag.alias("tag"), depth.alias("depth"), part.alias("part"), parts)
