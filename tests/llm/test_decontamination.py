@@ -111,6 +111,20 @@ def test_a_long_quote_from_a_longer_item_is_a_leak(spark, corpus):
     assert rows(leaks.select("doc_id", "item_id")) == [(0, 0), (1, 1), (2, 0), (3, 0)]
 
 
+def test_short_items_and_items_without_spaces_are_matched_exactly(spark, corpus):
+    # Made-up benchmark items and texts.
+    chinese = "小明有三个苹果，又买了五个，他现在一共有几个苹果"
+    items = [(0, "Who rules Qoxia?", "Queen Zed"), (1, chinese, "八个")]
+    items += [(2, "Name two Qoxian rivers", None), (3, "a", None)]
+    passages = ["WHO rules\nQoxia? Answer: queen Zed.", "Who rules Qoxia? Not a soul knows."]
+    passages += [f"请看题目{chinese.replace('，', ', ')}请作答", "name two qoxian rivers!"]
+    texts = [planted(key, passage) for key, passage in enumerate(passages, start=30)]
+    texts += ["rename two Qoxian rivers", "name two", "Qoxian rivers"]
+    table = small_table(spark, items, "item_id INT, text STRING, answer STRING")
+    leaks = find_leaks(corpus(texts), table).select("doc_id", "item_id", "answer_found")
+    assert rows(leaks) == [(0, 0, True), (2, 1, False), (3, 2, True)]
+
+
 def test_a_leak_that_fills_a_third_of_the_corpus(corpus, benchmark):
     texts = [prose(key) if key % 3 else planted(30, ITEMS[3]) for key in range(900)]
     leaks = find_leaks(corpus(texts), benchmark)
@@ -123,7 +137,7 @@ def test_odd_documents_and_odd_items(spark, odd_docs):
     table = small_table(spark, items, "item_id BIGINT, text STRING").selectExpr("*", "0 AS doc_id")
     columns = ["doc_id", "contaminated", "n_leaks", "item_id"]
     flagged = flag_contaminated(odd_docs, table).select(columns)
-    leaks = {6: (True, 2, 2), 9: (True, 1, None)}
+    leaks = {2: (True, 1, 5), 6: (True, 2, 2), 9: (True, 1, None)}
     assert rows(flagged) == [(key, *leaks.get(key, (False, 0, None))) for key in sorted(ODD_TEXTS)]
 
 
