@@ -1,5 +1,7 @@
 """Texts decide their language when they can, and their origin decides when they cannot."""
 
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,6 +95,14 @@ def test_every_article_of_a_page_is_read(spark):
     assert [" ".join(text.split()) for _, text, _, _ in found] == list(pages.values())
 
 
+def test_each_of_150_declared_languages_is_identified(spark):
+    # Made-up languages, each with one word.
+    codes = list(map("".join, product("abcde", "fghij", "klmnop")))
+    evidence = small_table(spark, [(code, f"{code} " * 30, code, None) for code in codes], EVIDENCE)
+    found = identify_languages(evidence, train_text_model(evidence))
+    assert rows(found.select("doc_id", "language", "kept")) == [(c, c, True) for c in codes]
+
+
 def test_odd_documents(odd_docs, model):
     identified = identify_languages(document_evidence(odd_docs), model)
     found = rows(identified.select("doc_id", "language"))

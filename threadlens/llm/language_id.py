@@ -14,6 +14,7 @@ declarations and suffixes can be trusted is measured by how often they agree wit
 import math
 from collections.abc import Collection, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,7 @@ SUFFIX_LANGUAGES = {
 _BUCKET_BITS = 16
 _BUCKETS = 1 << _BUCKET_BITS
 _PSEUDO_COUNT = 0.05
+_LANGUAGES_AT_ONCE = 128
 _is_letter = byte_class([*range(ord("a"), ord("z") + 1), *range(0x80, 0x100)])
 
 # Each byte is part of three trigrams, so their summed evidence counts it three times.
@@ -53,11 +55,25 @@ _MAX_RELIABILITY = 0.99
 _HINTS = ("declared", "suffix_language")
 
 
+class LogOdds(NamedTuple):
+    """The ``weights`` of the trigram ``buckets`` seen in a language, and that of all others."""
+
+    buckets: np.ndarray
+    weights: np.ndarray
+    unseen: float
+
+    def by_bucket(self) -> np.ndarray:
+        """The weight of every bucket."""
+        weights = np.full(_BUCKETS, self.unseen, np.float32)
+        weights[self.buckets] = self.weights
+        return weights
+
+
 class TextModel(NamedTuple):
-    """Row ``i`` of ``log_odds`` weighs each trigram bucket for language ``i`` against chance."""
+    """Item ``i`` of ``log_odds`` weighs each trigram bucket for language ``i`` against chance."""
 
     languages: tuple[str, ...]
-    log_odds: np.ndarray
+    log_odds: tuple[LogOdds, ...]
 
 
 def document_evidence(docs: DataFrame) -> DataFrame:
@@ -79,23 +95,22 @@ def page_evidence(pages: DataFrame) -> DataFrame:
     )
 
 
-def train_text_model(evidence: DataFrame, max_languages: int = 128) -> TextModel:
-    """Count the trigrams of all texts by ``declared`` language, for the commonest languages."""
+def train_text_model(evidence: DataFrame) -> TextModel:
+    """Count the trigrams of all texts by ``declared`` language, for every language declared."""
     labelled = evidence.select("text", _language_code("declared").alias("code"))
-    sizes = labelled.where("code IS NOT NULL").groupBy("code").count()
-    commonest = sizes.orderBy(F.desc("count"), "code").take(max_languages)
-    languages = tuple(sorted(row.code for row in commonest))
+    declared = labelled.where("code IS NOT NULL").select("code").distinct()
+    languages = tuple(sorted(row.code for row in declared.collect()))
     cells, sums = (
         labelled.mapInArrow(partial(_count_trigrams, languages), "cell BIGINT, n BIGINT")
         .groupBy("cell")
         .sum("n")
         .toArrow()
+        .sort_by("cell")
         .columns
     )
-    counts = np.full((len(languages), _BUCKETS), _PSEUDO_COUNT)
-    counts.reshape(-1)[cells.to_numpy()] += sums.to_numpy()
-    log_odds = np.log(counts / counts.mean(axis=1, keepdims=True))
-    return TextModel(languages, log_odds.astype(np.float32))
+    cells, sums = cells.to_numpy(), sums.to_numpy()
+    bounds = pairwise(cells.searchsorted(np.arange(len(languages) + 1) * _BUCKETS))
+    return TextModel(languages, tuple(_weigh(cells[a:b] % _BUCKETS, sums[a:b]) for a, b in bounds))
 
 
 def identify_languages(
@@ -166,6 +181,12 @@ def identify_languages(
     )
 
 
+def _weigh(buckets: np.ndarray, counts: np.ndarray) -> LogOdds:
+    mean = counts.sum() / _BUCKETS + _PSEUDO_COUNT
+    weights = np.log((counts + _PSEUDO_COUNT) / mean).astype(np.float32)
+    return LogOdds(buckets.astype(np.uint16), weights, math.log(_PSEUDO_COUNT / mean))
+
+
 def _corpus_statistics(scored: DataFrame, outcomes: int) -> tuple[list[float], list[float]]:
     """The share of each language among all texts, and how often each hint agrees with its text."""
     found = scored.where("outcome IS NOT NULL").selectExpr(
@@ -194,12 +215,23 @@ def _trigrams(column: pa.Array) -> Ragged:
 
 
 def _count_trigrams(languages: Sequence[str], batches: Batches) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((len(languages), _BUCKETS), np.int64)
+    """Partial counts, handed on whenever the task holds those of many languages."""
+    counts: dict[int, np.ndarray] = {}
+
+    def hand_on() -> Iterator[pa.RecordBatch]:
+        while counts:
+            language, found = counts.popitem()
+            buckets = np.flatnonzero(found)
+            yield pa.record_batch({"cell": language * _BUCKETS + buckets, "n": found[buckets]})
+
     for batch in slices(batches):
         for code in set(batch["code"].to_pylist()).intersection(languages):
             buckets = _trigrams(batch["text"].filter(pc.equal(batch["code"], code))).values
-            counts[languages.index(code)] += np.bincount(buckets, minlength=_BUCKETS)
-    yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
+            language = languages.index(code)
+            counts[language] = counts.get(language, 0) + np.bincount(buckets, minlength=_BUCKETS)
+            if len(counts) == _LANGUAGES_AT_ONCE:
+                yield from hand_on()
+    yield from hand_on()
 
 
 def _score_texts(model: TextModel, batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -210,7 +242,8 @@ def _score_texts(model: TextModel, batches: Batches) -> Iterator[pa.RecordBatch]
         scores = np.full((batch.num_rows, len(model.languages) + 1), -math.inf)
         scores[:, -1] = 0
         for language, log_odds in enumerate(model.log_odds):
-            sums = np.add.reduceat(log_odds.take(trigrams.values), trigrams.offsets[:-1][lettered])
+            weights = log_odds.by_bucket()
+            sums = np.add.reduceat(weights.take(trigrams.values), trigrams.offsets[:-1][lettered])
             scores[lettered, language] = sums / _OVERLAP
         likelihoods = np.exp(scores - scores.max(axis=1, keepdims=True))
         yield (
