@@ -10,7 +10,7 @@ import pytest
 
 from tests.compare import rows
 from tests.llm.samples import ODD_TEXTS, prose, stored_rows, stored_texts
-from threadlens.llm import queries
+from threadlens.llm import decontamination, latent_space, queries
 from threadlens.llm.decontamination import Item, LeakSearch, find_leaks, flag_contaminated
 from threadlens.llm.latent_space import count_terms, cut_passages, fit_latent_space, hash_words
 from threadlens.runtime import small_table
@@ -63,6 +63,18 @@ def test_the_bit_parallel_subsequence_equals_the_table():
         assert share == plain_common_length(one, other) / len(one)
 
 
+def test_the_quick_count_of_shared_words_rules_out_no_leak():
+    chance, search = np.random.default_rng(0), LeakSearch(copied_words=20)
+    for _ in range(2000):
+        own, words = chance.integers(200, size=chance.integers(8, 70)), np.arange(200, 400)
+        place, start = chance.integers(130, size=2)
+        words[place : place + len(own)] = np.where(chance.random(len(own)) < 0.6, own, -1)
+        item, own_start = Item(own, np.array([])), chance.integers(max(len(own) - 15, 1))
+        share = item.common_share(item.surroundings(words, start - own_start)[0])
+        if share >= search.reworded_share or item.is_quoted_in(words, start, own_start, 20):
+            assert item.may_be_in(words, start - own_start, search)
+
+
 def test_the_randomised_svd_captures_nearly_what_the_exact_one_does(corpus):
     chance = random.Random(0)
     texts = [" ".join(chance.choices(prose(n % 8, 20).split(), k=40)) for n in range(120)]
@@ -78,6 +90,33 @@ def test_the_randomised_svd_captures_nearly_what_the_exact_one_does(corpus):
     assert 0.99 * best < ((space.project(terms) / lengths) ** 2).sum() < 1.0001 * best
 
 
+def test_the_space_is_fitted_on_every_document(corpus, benchmark, monkeypatch):
+    fitted = []
+
+    def record(weighted, *arguments):
+        fitted.extend(row.text for row in weighted.collect())
+        return fit_latent_space(weighted, *arguments)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", record)
+    texts = [prose(key, 800) for key in range(400)]
+    assert find_leaks(corpus(texts), benchmark).isEmpty()
+    assert sorted(fitted) == sorted([*texts, *ITEMS.values()])
+
+
+def test_a_fit_in_several_scans_gives_the_exact_singular_values(corpus, monkeypatch):
+    monkeypatch.setattr(latent_space, "_CELLS_PER_SCAN", 50_000)
+    texts = [prose(key, 3 + key) for key in range(80)]
+    weighted = corpus(texts).selectExpr("text", "1 / (1 + doc_id % 3) AS weight")
+    counts, passages = count_terms(weighted), cut_passages(hash_words(pa.array(texts)))
+    terms = np.flatnonzero(counts.holding)
+    matrix = (passages.terms[:, :, None] == terms).sum(axis=1)
+    matrix = matrix * np.log((counts.passages + 2) / (counts.holding[terms] + 1))
+    scale = (1 / (1 + passages.rows % 3) / np.linalg.norm(matrix, axis=1))[:, None]
+    space = fit_latent_space(weighted, terms[:300], counts, rank=300, seed=1)
+    found = np.linalg.norm(space.project(passages.terms) * scale, axis=0)
+    assert found[:100] == pytest.approx(np.linalg.svd(matrix[:, :300] * scale).S[:100], rel=1e-4)
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 18, 9000], ids=["one block", "two blocks"])
 def test_planted_items_are_found_and_clean_texts_are_not(corpus, benchmark, block_bytes):
     texts = {key: planted(key, ITEMS[key].upper().replace(" ", ",\n")) for key in ITEMS}

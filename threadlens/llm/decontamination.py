@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.config import DEFAULT_SEED
-from threadlens.functions.scalars import unit_uniform
 from threadlens.llm.batches import Batches, Ragged, slices
 from threadlens.llm.corpus import optional, or_empty, texts
 from threadlens.llm.latent_space import (
@@ -40,7 +39,6 @@ from threadlens.runtime import cut_lineage
 _LEAK = "doc_id BIGINT, item_id BIGINT, common_share DOUBLE, answer_found BOOLEAN, cosine DOUBLE"
 
 _CLOSING_WORDS = 3
-_PASSAGES_PER_TASK = 5000
 _PASSAGES_PER_PROJECTION = 1024
 _PASSAGES_PER_PRODUCT = 128
 
@@ -58,8 +56,8 @@ class LeakSearch:
     """How leaks are searched for.
 
     The space has ``rank`` dimensions. It is fitted on a block of ``block_bytes`` of the benchmark
-    and, with equal weight, on a sample of about ``sample_passages`` of the corpus. Its terms are
-    those of the block and the corpus's ``common_terms`` commonest; their IDF covers all documents.
+    and, with equal weight, on every passage of the corpus. Its terms are those of the block and the
+    corpus's ``common_terms`` commonest; their IDF covers all documents too.
 
     A candidate has a cosine of ``min_cosine`` with an item's passage and reaches ``min_reach`` of
     that passage's length along it, which a single shared word does not. It is a leak if
@@ -70,7 +68,6 @@ class LeakSearch:
 
     rank: int = 128
     block_bytes: int = 1 << 18
-    sample_passages: int = 20_000
     common_terms: int = 4096
     min_cosine: float = 0.6
     min_reach: float = 0.45
@@ -131,6 +128,15 @@ class Item:
         first, stop = max(start - slack, 0), start + self._size + slack
         return words[first:stop], words[first : stop + len(self._answer)]
 
+    def may_be_in(self, words: np.ndarray, start: int, search: LeakSearch) -> bool:
+        """Whether enough of the item's words for any check occur near ``start``, in any order."""
+        size = max(self._size, PASSAGE_WORDS)
+        slack = max((size + PASSAGE_WORDS) // 2, search.copied_words - PASSAGE_WORDS // 2)
+        nearby = words[max(start - slack, 0) : start + size + slack].tolist()
+        shared = sum(map(self._places.get, self._places.keys() & nearby)).bit_count()
+        least_share = min(search.reworded_share, search.verbatim_share)
+        return shared / self._size >= least_share or shared >= search.copied_words
+
     def common_share(self, words: np.ndarray) -> float:
         """The item's share in the longest common subsequence."""
         return self._common_length(words, 0, self._size) / self._size
@@ -219,13 +225,11 @@ def _hash_runs(words: np.ndarray) -> Iterator[np.ndarray]:
 
 def _search_blocks(rows: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     counts = count_terms(rows)
-    drawn = unit_uniform(search.seed, "doc_id") * counts.passages < search.sample_passages
-    sample = cut_lineage(rows.where(drawn).select("text").hint("rebalance"))
     leaks = []
     for block in _blocks(benchmark, search):
         is_long = hash_words(block["text"].combine_chunks()).lengths >= search.min_item_words
         long, short = block.filter(is_long), block.filter(~is_long)
-        scan = partial(_scan_texts, long, short, _fit_space(long, sample, counts, search), search)
+        scan = partial(_scan_texts, long, short, _fit_space(long, rows, counts, search), search)
         leaks.append(cut_lineage(rows.mapInArrow(scan, _LEAK)))
     return reduce(DataFrame.union, leaks)
 
@@ -243,16 +247,15 @@ def _blocks(benchmark: DataFrame, search: LeakSearch) -> Iterator[pa.Table]:
 
 
 def _fit_space(
-    block: pa.Table, sample: DataFrame, counts: TermCounts, search: LeakSearch
+    block: pa.Table, rows: DataFrame, counts: TermCounts, search: LeakSearch
 ) -> LatentSpace:
     terms = cut_passages(hash_words(block["text"].combine_chunks())).terms
-    sampled = min(search.sample_passages, counts.passages)
-    weight = min(1.0, math.sqrt(len(terms) / max(sampled, 1)))
-    weighted = cut_lineage(
-        sample.sparkSession.createDataFrame(block.select(["text"]), "text STRING")
+    weight = min(1.0, math.sqrt(len(terms) / max(counts.passages, 1)))
+    weighted = (
+        rows.sparkSession.createDataFrame(block.select(["text"]), "text STRING")
+        .coalesce(1)
         .withColumn("weight", F.lit(1.0))
-        .union(sample.withColumn("weight", F.lit(weight)))
-        .repartition((len(terms) + sampled) // _PASSAGES_PER_TASK + 1)
+        .union(rows.select("text", F.lit(weight)))
     )
     common = np.argsort(-counts.holding, kind="stable")[: search.common_terms]
     return fit_latent_space(weighted, np.union1d(terms, common), counts, search.rank, search.seed)
@@ -275,6 +278,8 @@ def _scan_texts(
             row, number = passages.rows[passage], sought.rows[target]
             item, text = items[number], words.row(row)
             start, own_start = passages.starts[passage], sought.starts[target]
+            if not item.may_be_in(text, start - own_start, search):
+                continue
             for_item, for_answer = item.surroundings(text, start - own_start)
             share, answered = item.common_share(for_item), item.is_answered_in(for_answer)
             needed = search.reworded_share if answered else search.verbatim_share

@@ -2,14 +2,18 @@
 
 A passage is a window of words, and neighbouring windows overlap by half. Words are compared as
 64-bit hashes, and counted as terms by the leading bits of those.
+
+One scan sums the Gram matrix of all passages, which has a cell for each pair of terms. Its size
+does not depend on the corpus, and the steps of the SVD need nothing else.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from threadlens.llm.batches import (
@@ -21,6 +25,8 @@ from threadlens.llm.batches import (
     ranges,
     slices,
 )
+from threadlens.llm.parcels import one_by_one
+from threadlens.runtime import cut_lineage
 
 PASSAGE_WORDS = 16
 
@@ -32,8 +38,14 @@ _NO_TERM = 1 << _TERM_BITS
 
 _OVERSAMPLING = 10
 _POWER_STEPS = 2
-_STRIPE_ROWS = 1024
-_PASSAGES_AT_ONCE = 8192
+_STRIPE_ROWS = 128
+_PASSAGES_AT_ONCE = 1 << 15
+_PASSAGES_PER_TASK = 1 << 23
+
+# A task sums this much of the Gram matrix at a time. A larger one takes further scans.
+_CELLS_PER_SCAN = 1 << 25
+
+_STRIPES = "stripe BIGINT, sums BINARY"
 
 _in_word = byte_class([*b"0123456789", *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)])
 
@@ -60,11 +72,18 @@ class LatentSpace(NamedTuple):
     vectors: np.ndarray
 
     def project(self, terms: np.ndarray) -> np.ndarray:
-        """One vector for each row of terms."""
-        first, *others = self.feature_of[terms.T]
-        projected = self.vectors.take(first, axis=0)
+        """One vector for each row of terms. A half that neighbours share is summed once."""
+        heads, tails = terms[:, :_STRIDE], terms[:, _STRIDE:]
+        apart = np.ones(len(terms), bool)
+        apart[:-1] = (tails[:-1] != heads[1:]).any(axis=1)
+        first, *others = self.feature_of.take(np.concatenate([heads, tails[apart]]).T)
+        halves = self.vectors.take(first, axis=0)
         for features in others:
-            projected += self.vectors.take(features, axis=0)
+            halves += self.vectors.take(features, axis=0)
+        tail_of = np.arange(1, len(terms) + 1)
+        tail_of[apart] = np.arange(len(terms), len(halves))
+        projected = halves.take(tail_of, axis=0)
+        projected += halves[: len(terms)]
         return projected
 
 
@@ -99,8 +118,10 @@ def cut_passages(words: Ragged) -> Passages:
     starts = np.minimum(ranges(0, counts) * _STRIDE, last_starts[rows])
     terms = np.append(words.values >> 64 - _TERM_BITS, np.zeros(PASSAGE_WORDS, np.uint64))
     windows = np.lib.stride_tricks.sliding_window_view(terms.astype(np.int32), PASSAGE_WORDS)
-    inside = np.arange(PASSAGE_WORDS) < lengths[rows, None]
-    return Passages(rows, starts, np.where(inside, windows[words.offsets[rows] + starts], _NO_TERM))
+    terms, short = windows[words.offsets[rows] + starts], lengths[rows] < PASSAGE_WORDS
+    inside = np.arange(PASSAGE_WORDS) < lengths[rows[short], None]
+    terms[short] = np.where(inside, terms[short], _NO_TERM)
+    return Passages(rows, starts, terms)
 
 
 def count_terms(texts: DataFrame) -> TermCounts:
@@ -118,26 +139,31 @@ def fit_latent_space(
     """The ``rank`` leading right singular vectors of a passage matrix, over the given ``terms``.
 
     The matrix has a unit TF-IDF row for each passage of each ``text``, times its ``weight``. Tasks
-    multiply it with a thin basis, and only the summed product, a row per term, comes back.
+    multiply stripes of its stored Gram matrix with a thin basis, and only the summed product, a
+    row per term, comes back.
     """
     terms = np.setdiff1d(terms, [_NO_TERM])
+    terms = terms[np.argsort(-counts.holding[terms], kind="stable")]
     feature_of = np.zeros(_NO_TERM + 1, np.int32)
     feature_of[terms] = np.arange(1, len(terms) + 1)
     idf = np.append(np.log((counts.passages + 2) / (counts.holding + 1)), 0)
-    feature_idf = np.append(0, idf[terms])[:, None]
+    feature_idf = idf[terms, None]
+    cores = weighted.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (counts.passages // (cores * _PASSAGES_PER_TASK) + 1)
+    gram = _sum_gram(weighted.coalesce(tasks), terms, idf)
 
     def times_gram(basis: np.ndarray) -> np.ndarray:
-        space = LatentSpace(feature_of, (feature_idf * basis).astype(np.float32))
-        schema = "stripe BIGINT, sums BINARY"
-        stripes = weighted.mapInArrow(partial(_multiply, space, idf), schema).groupBy("stripe")
-        summed = b"".join(row.sums for row in sorted(stripes.applyInArrow(_add, schema).collect()))
-        return feature_idf * np.frombuffer(summed, np.float32).reshape(basis.shape)
+        multiply = partial(_multiply, (feature_idf * basis).astype(np.float32))
+        stripes = sorted(_add_stripes(gram.mapInArrow(multiply, _STRIPES)).collect())
+        summed = np.concatenate([[], *(_unpack(row.sums) for row in stripes)])
+        return feature_idf * summed[: basis.size].reshape(basis.shape)
 
-    basis = np.random.default_rng(seed).standard_normal((len(terms) + 1, rank + _OVERSAMPLING))
+    basis = np.random.default_rng(seed).standard_normal((len(terms), rank + _OVERSAMPLING))
     for _ in range(_POWER_STEPS):
         basis = np.linalg.qr(times_gram(basis)).Q
     rotation = np.linalg.eigh(basis.T @ times_gram(basis)).eigenvectors[:, ::-1]
-    return LatentSpace(feature_of, (feature_idf * basis @ rotation[:, :rank]).astype(np.float32))
+    vectors = np.pad(feature_idf * basis @ rotation[:, :rank], ((1, 0), (0, 0)))
+    return LatentSpace(feature_of, vectors.astype(np.float32))
 
 
 def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -152,24 +178,101 @@ def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"term": np.flatnonzero(holding), "n": holding[holding > 0]})
 
 
-def _multiply(space: LatentSpace, idf: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
-    product = np.zeros_like(space.vectors)
+def _sum_gram(weighted: DataFrame, terms: np.ndarray, idf: np.ndarray) -> DataFrame:
+    """The lower triangle of the Gram matrix, with half its diagonal and without the terms' IDF.
+
+    A stripe is named by its first row, and is as wide as its last one.
+    """
+    scans, room = [[]], _CELLS_PER_SCAN
+    for stripe in range(0, max(len(terms), 1), _STRIPE_ROWS):
+        cells = _STRIPE_ROWS * (stripe + _STRIPE_ROWS)
+        if cells > room and scans[-1]:
+            scans, room = [*scans, []], _CELLS_PER_SCAN
+        scans[-1].append(stripe)
+        room -= cells
+    parts = (weighted.mapInArrow(partial(_sum_pairs, terms, idf, own), _STRIPES) for own in scans)
+    return cut_lineage(_add_stripes(reduce(DataFrame.union, parts)))
+
+
+def _sum_pairs(
+    terms: np.ndarray, idf: np.ndarray, stripes: list[int], batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    """What a task's passages add to some neighbouring stripes."""
+    ordered = np.concatenate([terms, np.delete(np.arange(len(idf)), terms)])
+    place_of, squares = np.argsort(ordered).astype(np.int32), (idf[ordered] ** 2).astype(np.float32)
+    offsets = offsets_of(np.repeat(stripes, _STRIPE_ROWS) + _STRIPE_ROWS)
+
+    # The rows of all other stripes share a spare one at the end.
+    row_starts = np.full(len(terms) + _STRIPE_ROWS, offsets[-1])
+    row_starts[stripes[0] : stripes[-1] + _STRIPE_ROWS] = offsets[:-1]
+    cells = np.zeros(offsets[-1] + len(terms), np.float32)
+    busiest, *others, _ = np.split(cells, offsets[_STRIPE_ROWS::_STRIPE_ROWS])
+    carried = np.zeros(len(busiest))
     for batch in slices(batches):
         passages = cut_passages(hash_words(batch["text"]))
         weights = batch["weight"].to_numpy()[passages.rows]
         for first in range(0, len(weights), _PASSAGES_AT_ONCE):
             part = slice(first, first + _PASSAGES_AT_ONCE)
-            terms = passages.terms[part]
-            repeats = (terms[:, :, None] == terms[:, None, :]).sum(axis=2)
-            scale = weights[part] ** 2 / (repeats * idf[terms] ** 2).sum(axis=1)
-            projected = space.project(terms) * scale[:, None].astype(np.float32)
-            for features in space.feature_of[terms.T]:
-                np.add.at(product, features, projected)
+            places = np.sort(place_of.take(passages.terms[part]), axis=1).T.copy()
+            scale = (weights[part] ** 2 / _squared_lengths(places, squares)).astype(np.float32)
+            _add_pairs(cells, row_starts, places, scale, len(terms))
+            # The sums of the commonest terms would outgrow single precision.
+            carried += busiest
+            busiest[:] = 0
+    for stripe, sums in zip(stripes, [carried, *others]):
+        yield pa.record_batch({"stripe": [stripe], "sums": [_pack(sums)]})
+
+
+def _squared_lengths(places: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Of passages as sorted columns. A term's count is squared by summing 1, 3, 5, ..."""
+    lengths, odd = squares.take(places[0]), np.ones(places.shape[1], np.uint8)
+    for above, row in zip(places, places[1:]):
+        odd = (odd + 1) * (row == above) + 1
+        lengths += odd * squares.take(row)
+    return lengths
+
+
+def _add_pairs(
+    cells: np.ndarray, row_starts: np.ndarray, places: np.ndarray, scale: np.ndarray, size: int
+) -> None:
+    """Add each sorted column's ``scale`` to the cell of every pair of its places below ``size``."""
+    outside = places >= size
+    fullest_first = np.argsort(outside.sum(axis=0, dtype=np.uint8), kind="stable")
+    places, scale = places.take(fullest_first, axis=1).astype(np.intp), scale[fullest_first]
+    for slot, count in enumerate(np.count_nonzero(~row) for row in outside):
+        starts = row_starts.take(places[slot, :count])
+        np.add.at(cells, starts + places[slot, :count], scale[:count] / 2)
+        for earlier in places[:slot, :count]:
+            np.add.at(cells, starts + earlier, scale[:count])
+
+
+def _multiply(basis: np.ndarray, batches: Batches) -> Iterator[pa.RecordBatch]:
+    basis = np.pad(basis, ((0, _STRIPE_ROWS), (0, 0)))
+    product = np.zeros_like(basis)
+    for row in one_by_one(batches):
+        first, stop = row["stripe"], row["stripe"] + _STRIPE_ROWS
+        cells = _unpack(row["sums"]).reshape(_STRIPE_ROWS, stop)
+        product[first:stop] += cells @ basis[:stop]
+        product[:stop] += cells.T @ basis[first:stop]
     firsts = range(0, len(product), _STRIPE_ROWS)
-    stripes = [product[first : first + _STRIPE_ROWS].tobytes() for first in firsts]
+    stripes = [_pack(product[first : first + _STRIPE_ROWS]) for first in firsts]
     yield pa.record_batch({"stripe": list(firsts), "sums": stripes})
 
 
-def _add(stripes: pa.Table) -> pa.Table:
-    parts = (np.frombuffer(part.as_py(), np.float32).astype(float) for part in stripes["sums"])
-    return pa.table({"stripe": stripes["stripe"][:1], "sums": [sum(parts).astype("f4").tobytes()]})
+def _add_stripes(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("stripe").applyInArrow(_add, _STRIPES)
+
+
+def _add(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1)
+    for row in one_by_one(parts):
+        total = total + _unpack(row["sums"])
+    yield pa.record_batch({"stripe": [row["stripe"]], "sums": [_pack(total)]})
+
+
+def _pack(sums: np.ndarray) -> bytes:
+    return zstandard.compress(sums.astype(np.float32).tobytes(), 1)
+
+
+def _unpack(sums: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(sums), np.float32)
