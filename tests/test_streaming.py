@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer, whatever the batch boundaries, stops and replays."""
 
+import random
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -117,6 +118,16 @@ def test_one_change_to_the_summary_reads_few_files(table, delivery, output, file
     assert 0 < len(files_read) <= len(stored_files(output)) / 8
 
 
+def test_the_summary_stores_little_of_wide_and_much_repeated_rows(table, delivery, output):
+    # Made-up tags that do not compress.
+    export = [question(key, random.Random(key).randbytes(500).hex()) for key in range(1, 1000)]
+    export += [question(0), *[answer(-1, 0, 7)] * 5000, answer(-1, 0, 9), answer(-2, 0, 3)]
+    job = LiveSummary(table("postings", export), output, {0: (0, 0)}, LanguageAxis())
+    stream = delivery("posting_feed").land([change(1, 0, "edit", answer(-1, 0, 1))])
+    assert rows(job.catch_up(stream).select("cluster_size", "median_score")) == [(1, 3)]
+    assert sum(path.stat().st_size for path in stored_files(output)) < 50_000
+
+
 def test_one_create_reads_few_of_the_earlier_ones(spark, delivery, output, files_read):
     feed, job = delivery("posting_feed"), FirstAnswerWait(spark, output)
     job.catch_up(feed.land([change(key, key, "create", question(key)) for key in range(2000)]))

@@ -54,10 +54,18 @@ def points_before_and_after(
     stored = thread_evidence(postings, axis.languages).select("id", *evidence)
     marked = lookup(stored, changes.selectExpr("id", "true AS replaced"), ["id"], "left")
     arriving = thread_evidence(_live(changes), axis.languages)
+    return points_of_both_sides(
+        marked.selectExpr(*evidence, "true AS in_old", "replaced IS NULL AS in_new").union(
+            arriving.selectExpr(*evidence, "false AS in_old", "true AS in_new")
+        ),
+        axis,
+    )
+
+
+def points_of_both_sides(evidence: DataFrame, axis: LanguageAxis) -> DataFrame:
+    """``points_before_and_after`` from ``thread_evidence`` marked ``in_old`` and ``in_new``."""
     threads = (
-        marked.selectExpr(*evidence, "true AS in_old", "replaced IS NULL AS in_new")
-        .union(arriving.selectExpr(*evidence, "false AS in_old", "true AS in_new"))
-        .groupBy("question_id")
+        evidence.groupBy("question_id")
         .agg(
             F.expr("min(tag_rank) FILTER (WHERE in_old) AS old_rank"),
             F.expr("max(floored_score) FILTER (WHERE in_old) AS old_score"),

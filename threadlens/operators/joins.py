@@ -11,6 +11,9 @@ from threadlens.runtime import shuffle_partitions
 # Lookup tables hold a few fixed-width columns, so this many rows stay near 100 MB.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# A grouping or a sort of this many narrow rows takes a few hundred MB at most.
+TASK_ROWS = 500_000
+
 _PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 3
 _MIN_HOT_WEIGHT = _MIN_PROBE_HITS / _PROBE_FRACTION
@@ -89,6 +92,13 @@ def is_hot(keys: Sequence[str], hot: HotKeys) -> str:
     return f"{_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
 
 
+def tasks_for(*tables: DataFrame) -> int:
+    """The number of tasks that gives each a bounded share of stored tables, and every core one."""
+    spark = tables[0].sparkSession
+    least = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return max(least, math.ceil(sum(table.count() for table in tables) / TASK_ROWS))
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,
@@ -96,11 +106,13 @@ def salted_join(
     how: str,
     left_hot: HotKeys,
     right_hot: HotKeys | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An equi-join in which the rows of a hot key are dealt out over many tasks.
 
     The other side's rows for that key are copied to each of those tasks. Neither side is ever
     broadcast: repeated rows compress so well that a huge table can look small to the planner.
+    With ``tasks``, the join runs in at least that many, however well its rows compress.
     """
     if any(left.schema[key].dataType != right.schema[key].dataType for key in keys):
         raise TypeError(f"{', '.join(keys)} must have the same type on both sides to hash alike")
@@ -113,6 +125,9 @@ def salted_join(
     if right_hot:
         right, left = _salt(right, left, keys, right_hot, "right_salt")
         salts.append("right_salt")
+    if tasks:
+        tasks = max(tasks, shuffle_partitions(left.sparkSession))
+        left, right = (side.repartition(tasks, *keys, *salts) for side in (left, right))
     return left.join(right.hint("merge"), [*keys, *salts], how).drop(*salts)
 
 
@@ -135,10 +150,14 @@ def _salt(
 
 
 def spread_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join stored ``rows`` to a ``table`` of any size, with the hot keys of ``rows`` salted."""
-    return salted_join(rows, table, keys, how, find_hot_keys(rows, keys))
+    return salted_join(rows, table, keys, how, find_hot_keys(rows, keys), tasks=tasks)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -146,11 +165,17 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.count() <= MAX_BROADCAST_ROWS
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    tasks: int | None = None,
+) -> DataFrame:
     """Join ``rows`` to a narrow ``table``: broadcast if it is counted small, salted otherwise.
 
     ``table`` should be stored, cached or checkpointed, so that counting it is cheap.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
-    return spread_join(rows, table, keys, how)
+    return spread_join(rows, table, keys, how, tasks)

@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import lookup, tasks_for
 from threadlens.sources.files import Files
 from threadlens.sources.versions import VersionedDocument
 
@@ -23,6 +23,9 @@ FILE_ROWS = 4_000_000
 # More keys than this reach into most files, so they are joined with all of them instead.
 MAX_SOUGHT_KEYS = 500_000
 
+# The second version of Parquet's pages stores sorted integers as their small differences.
+_SORTED_FILES = {"parquet.writer.version": "v2", "compression": "zstd"}
+
 
 class KeyedLog:
     """Rows of one ``schema`` under ``path``. Batches are numbered, as in ``VersionedTable``."""
@@ -57,7 +60,8 @@ class KeyedLog:
             too_many = len(sought) > MAX_SOUGHT_KEYS
             return too_many or bisect_left(sought, low) < bisect_left(sought, high + 1)
 
-        return lookup(self._read_files(may_hold, before), wanted, [self._key], "left_semi")
+        stored = self._read_files(may_hold, before)
+        return lookup(stored, wanted, [self._key], "left_semi", tasks_for(stored))
 
     def between(self, start: int, stop: int, before: int) -> DataFrame:
         """The rows of the batches below ``before`` whose key is from ``start`` up to ``stop``."""
@@ -91,7 +95,8 @@ class KeyedLog:
         run = f"run-{uuid.uuid4().hex}"
         files = math.ceil(size / FILE_ROWS)
         ranged = rows.repartitionByRange(files, self._key, F.xxhash64(*rows.columns))
-        ranged.sortWithinPartitions(self._key).write.parquet(f"{self._path}/{run}")
+        writer = ranged.sortWithinPartitions(self._key).write.options(**_SORTED_FILES)
+        writer.parquet(f"{self._path}/{run}")
         ranges = self._read([run]).groupBy("_metadata.file_name")
         index = ranges.agg(F.min(self._key), F.max(self._key)).collect()
         self._files.create_text(f"{self._path}/{run}/_index.json", json.dumps(index))

@@ -9,17 +9,18 @@ from threadlens.errors import SettingsError
 from threadlens.functions.scalars import exact_sum, squared_distance
 from threadlens.operators.assignment import assign
 from threadlens.operators.centres import Centres, centres_table, collect_centres
-from threadlens.operators.changes import latest_changes, points_before_and_after
-from threadlens.operators.parsing import POSTING_COLUMNS
-from threadlens.operators.points import AXES, build_points, collapse
+from threadlens.operators.changes import latest_changes, points_of_both_sides
+from threadlens.operators.joins import find_hot_keys, is_hot, tasks_for
+from threadlens.operators.points import AXES, build_points, collapse, thread_evidence
 from threadlens.operators.summary import label_with_language, summarise_clusters
-from threadlens.operators.threads import THREAD_ID
-from threadlens.runtime import cut_lineage, write_through
-from threadlens.sources.dataset import SCHEMAS
+from threadlens.runtime import write_through
 from threadlens.sources.keyed_log import KeyedLog
 from threadlens.sources.versions import VersionedTable
 from threadlens.streaming.job import BatchwiseJob, add_to_totals
 
+_PLACE = ("question_id", "id")
+_ENTRY = "question_id BIGINT, id BIGINT, evidence BIGINT, version BIGINT"
+
 
 class ClusterTotals(BatchwiseJob):
     """Labels a stream of points with fixed centres, and tracks each cluster's size and drift."""
@@ -118,6 +119,9 @@ class LiveSummary(BatchwiseJob):
     that tells the threads of each id. A batch reads from these only the threads that it touches,
     and moves their points in a small table of weights per coordinate. The export is version 0 of
     everything, and batch ``n`` is version ``n + 1``.
+
+    Of a posting, the log keeps one number as ``evidence``: an answer's floored score, or the
+    bitwise complement of a question's tag rank. An entry without it says that the posting has left.
     """
 
     def __init__(
@@ -127,37 +131,46 @@ class LiveSummary(BatchwiseJob):
         self._postings = postings
         self._centres = centres
         self._axis = axis
-        versioned = f"question_id BIGINT, version BIGINT, {SCHEMAS['postings']}"
-        self._threads = KeyedLog(self.spark, f"{output}/threads", versioned, "question_id")
+        self._threads = KeyedLog(self.spark, f"{output}/evidence", _ENTRY, "question_id")
         self._homes = KeyedLog(self.spark, f"{output}/homes", "id BIGINT, question_id BIGINT", "id")
         self._weights = VersionedTable(self.spark, f"{output}/weighted_points")
         self._summaries = VersionedTable(self.spark, f"{output}/summary")
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         if not self._summaries.next_number():
-            export = write_through(_in_threads(self._postings).distinct())
-            self._publish(export, collapse(build_points(export, self._axis)), version=0)
+            weights = collapse(build_points(self._postings, self._axis))
+            self._publish(_without_mass_copies(self._entries(self._postings)), weights, version=0)
         return super().start(stream, every)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return latest_changes(stream)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        version, changes = number + 1, cut_lineage(batch)
-        # A row without content marks that a posting has left a thread.
-        entries = cut_lineage(
-            self._homes.matching(changes, before=version)
-            .distinct()
-            .join(_in_threads(changes.where("NOT deleted")), ["question_id", "id"], "full")
+        version, changes = number + 1, write_through(batch.drop("changed_at", "change_id"))
+        former = self._homes.matching(changes, before=version)
+        entries = write_through(
+            self._entries(changes.where("NOT deleted"))
+            .unionByName(former, allowMissingColumns=True)
+            .repartition(tasks_for(changes), *_PLACE)
+            .groupBy(*_PLACE)
+            .agg(F.expr("max(evidence) AS evidence"))
         )
-        touched = cut_lineage(entries.select("question_id").distinct())
-        current = (
+        touched = write_through(entries.select("question_id").distinct())
+        place = f"OVER (PARTITION BY {', '.join(_PLACE)})"
+        evidence = (
             self._threads.matching(touched, before=version)
-            .selectExpr("*", "max(version) OVER (PARTITION BY question_id, id) AS newest")
-            .where("version = newest")
+            .unionByName(entries.selectExpr("*", f"{version}L AS version"))
+            .repartition(tasks_for(changes, entries, touched), *_PLACE)
+            .selectExpr(
+                "question_id",
+                "if(evidence < 0, ~evidence, NULL) AS tag_rank",
+                "if(evidence < 0, NULL, evidence) AS floored_score",
+                f"version = max(nullif(version, {version})) {place} AS in_old",
+                f"version = max(version) {place} AS in_new",
+            )
         )
         increments = (
-            points_before_and_after(current, changes, self._axis)
+            points_of_both_sides(evidence, self._axis)
             .selectExpr("stack(2, old_x, old_y, -1L, x, y, 1L) AS (x, y, weight)")
             .where("x IS NOT NULL")
         )
@@ -166,16 +179,22 @@ class LiveSummary(BatchwiseJob):
     def result(self) -> DataFrame:
         return self._summaries.read()
 
+    def _entries(self, postings: DataFrame) -> DataFrame:
+        evidence = thread_evidence(postings, self._axis.languages)
+        return evidence.selectExpr(*_PLACE, "coalesce(floored_score, ~tag_rank) AS evidence")
+
     def _publish(self, entries: DataFrame, increments: DataFrame, version: int) -> None:
         """The summary goes last, so that it vouches for the rest of its version."""
         self._threads.append(entries.selectExpr("*", f"{version}L AS version"), version)
-        arrivals = entries.where("posting_type IS NOT NULL")
+        arrivals = entries.where("evidence IS NOT NULL")
         self._homes.append(arrivals.select("id", "question_id"), version)
         weighted = add_to_totals(self._weights, increments, AXES, version).where("weight > 0")
         labelled = label_with_language(weighted, self._centres, self._axis)
         self._summaries.write(summarise_clusters(labelled), version)
 
 
-def _in_threads(postings: DataFrame) -> DataFrame:
-    keyed = postings.selectExpr(f"{THREAD_ID} AS question_id", *POSTING_COLUMNS)
-    return keyed.where("question_id IS NOT NULL")
+def _without_mass_copies(entries: DataFrame) -> DataFrame:
+    """Copies change no point, so only those that would crowd a task are worth a shuffle."""
+    hot = find_hot_keys(entries, _PLACE)
+    crowded = F.expr(is_hot(_PLACE, hot))
+    return entries.where(~crowded).union(entries.where(crowded).distinct()) if hot else entries
