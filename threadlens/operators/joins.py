@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key, or one repeated row, holds a large share of all rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,6 +99,20 @@ def tasks_for(*tables: DataFrame) -> int:
     return max(least, math.ceil(sum(table.count() for table in tables) / TASK_ROWS))
 
 
+def group_in_parts(
+    rows: DataFrame, keys: Sequence[str], tasks: int, group: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a grouping by nearly unique ``keys`` to stored rows, in bounded memory.
+
+    Grouping such rows where they are read saves nothing and holds a whole input split, so they
+    are dealt to ``tasks`` first. Only the rows of hot keys are reduced before their shuffle.
+    """
+    hot = find_hot_keys(rows, keys)
+    crowded = F.expr(is_hot(keys, hot))
+    grouped = group(rows.where(~crowded).repartition(tasks, *keys))
+    return grouped.unionByName(group(rows.where(crowded))) if hot else grouped
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.errors import DataQualityError
 from threadlens.functions.languages import suggested_language
-from threadlens.operators.joins import find_hot_keys, lookup, salted_join
+from threadlens.operators.joins import find_hot_keys, group_in_parts, lookup, salted_join, tasks_for
 from threadlens.operators.parsing import POSTING_COLUMNS, classify_lines
 from threadlens.operators.points import encode_language
 from threadlens.operators.threads import (
@@ -167,16 +167,23 @@ def unknown_tags(postings: DataFrame, languages: Sequence[str]) -> DataFrame:
 
 def broken_accepted_links(postings: DataFrame) -> DataFrame:
     """The accepted answers that are not answers to their question, each with its ``problem``."""
-    key = ["accepted_answer"]
+    key, tasks = ["accepted_answer"], tasks_for(postings)
     links = select_questions(postings).select("question_id", *key).dropna()
     sound = select_answers(postings).selectExpr("question_id", "answer_id AS accepted_answer")
-    broken = links.distinct().join(sound.distinct(), links.columns, "left_anti")
-    targets = postings.groupBy(F.expr("id AS accepted_answer")).agg(
-        F.expr(f"any({IS_ANSWER}) AS is_answer")
-    )
+    pairs = links.withColumn("sound", F.lit(False)).union(sound.withColumn("sound", F.lit(True)))
+    ids = postings.selectExpr("id AS accepted_answer", f"{IS_ANSWER} AS is_answer")
+    broken = _any_per_key(pairs, "sound", tasks).where("NOT sound")
+    targets = _any_per_key(ids, "is_answer", tasks)
     problem = """
         CASE WHEN is_answer THEN 'other_thread'
              WHEN NOT is_answer THEN 'not_an_answer'
              ELSE 'missing' END"""
-    explained = salted_join(broken, targets, key, "left", find_hot_keys(links, key))
+    explained = salted_join(broken, targets, key, "left", find_hot_keys(links, key), tasks=tasks)
     return explained.selectExpr(*links.columns, f"{problem} AS problem")
+
+
+def _any_per_key(rows: DataFrame, flag: str, tasks: int) -> DataFrame:
+    """One row for each value of the other columns, with whether ``flag`` holds for any of them."""
+    keys = rows.drop(flag).columns
+    holds = F.bool_or(flag).alias(flag)
+    return group_in_parts(rows, keys, tasks, lambda part: part.groupBy(*keys).agg(holds))
