@@ -5,7 +5,10 @@ import uuid
 import pytest
 
 from tests.compare import rows
+from tests.sites import MONDAY, answer, change
+from threadlens import LanguageAxis
 from threadlens.operators import joins, quality
+from threadlens.operators.history import cluster_history
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -48,3 +51,12 @@ def test_accepted_links_are_checked_in_bounded_shares(spark, export):
     found, most = most_rows_shuffled_to_a_task(spark, lambda: rows(broken))
     assert found == [(3, 1, "other_thread")]
     assert most < 2 * TASK_ROWS
+
+
+def test_the_history_follows_a_bounded_share_of_threads_in_each_task(spark, table, export):
+    feed = table("posting_feed", [change(1, 0, "delete", answer(4, 3, 5))])
+    found, most = most_rows_shuffled_to_a_task(
+        spark, lambda: rows(cluster_history(export, feed, {0: (0, 0)}, LanguageAxis()))
+    )
+    assert found == [(MONDAY.date(), 0, 9_999, 5, 0)]
+    assert most < 2 * TASK_ROWS

@@ -6,7 +6,7 @@ that the feed leaves alone thus costs one row, however long the history. The dai
 summed up from the moves between distinct coordinates.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.config import LanguageAxis
@@ -14,10 +14,10 @@ from threadlens.functions.languages import language_of_rank
 from threadlens.functions.scalars import utc_day
 from threadlens.operators.centres import Centres
 from threadlens.operators.changes import BOTH_POINTS, label_moves, latest_changes
-from threadlens.operators.joins import lookup
+from threadlens.operators.joins import find_hot_keys, group_in_parts, is_hot, lookup, tasks_for
 from threadlens.operators.points import AXES, collapse, thread_evidence
 from threadlens.operators.ranking import cumulate, median_of_cumulated
-from threadlens.runtime import cut_lineage, settle
+from threadlens.runtime import settle, write_through
 
 
 def cluster_history(
@@ -28,8 +28,9 @@ def cluster_history(
     They are ``cluster_size``, the exact ``median_score``, and ``n_entered``: the questions that
     were not in the cluster the day before.
     """
-    daily = cut_lineage(
-        latest_changes(feed.withColumn("day", F.unix_date(utc_day("changed_at"))), ["day"])
+    dated = feed.withColumn("day", F.unix_date(utc_day("changed_at")))
+    daily = write_through(
+        group_in_parts(dated, ["id"], tasks_for(feed), lambda part: latest_changes(part, ["day"]))
     )
     first, last = daily.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), -1)").first()
     spans = _spans(postings, daily, axis, first - 1, last + 1)
@@ -69,18 +70,38 @@ def cluster_history(
 def _spans(
     postings: DataFrame, daily: DataFrame, axis: LanguageAxis, start: int, end: int
 ) -> DataFrame:
-    """What postings contribute to their thread from day ``since`` up to the day ``until``."""
-    first_changes = cut_lineage(daily.groupBy("id").agg(F.expr("min(day) AS until")))
-    exported = lookup(postings, first_changes, ["id"], "left").selectExpr("*", f"{start} AS since")
-    changed = daily.selectExpr(
-        "*", "day AS since", "lead(day) OVER (PARTITION BY id ORDER BY day) AS until"
-    )
-    versions = exported.unionByName(changed.where("NOT deleted").select(*exported.columns))
-    return (
-        thread_evidence(versions.fillna(end, ["until"]), axis.languages)
-        .groupBy("question_id", "since", "until")
-        .agg(F.expr("min(tag_rank) AS tag_rank"), F.expr("max(floored_score) AS floored_score"))
-    )
+    """What postings contribute to their thread from day ``since`` up to the day ``until``.
+
+    The result is dealt out by thread, to as many tasks as keep each one's share bounded. A hot
+    thread is reduced to its few spans before that.
+    """
+    tasks, columns = tasks_for(postings, daily), ("question_id", "tag_rank", "floored_score")
+    by_id = daily.repartition(tasks_for(daily), "id")
+    first_changes = write_through(by_id.groupBy("id").agg(F.expr("min(day) AS until")))
+    exported = thread_evidence(postings, axis.languages).select("id", *columns)
+    timed = by_id.selectExpr("*", "lead(day) OVER (PARTITION BY id ORDER BY day) AS until")
+    changed = thread_evidence(timed.where("NOT deleted"), axis.languages)
+    threads = exported.select("question_id").union(changed.select("question_id"))
+    hot = find_hot_keys(threads, ["question_id"])
+
+    def versions(wanted: Column) -> DataFrame:
+        return (
+            lookup(exported.where(wanted), first_changes, ["id"], "left", tasks)
+            .selectExpr(*columns, f"{start} AS since", "until")
+            .union(changed.where(wanted).select(*columns, "day", "until"))
+            .fillna(end, ["until"])
+        )
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("question_id", "since", "until").agg(
+            F.expr("min(tag_rank) AS tag_rank"), F.expr("max(floored_score) AS floored_score")
+        )
+
+    crowded = F.expr(is_hot(["question_id"], hot))
+    rows = versions(~crowded)
+    if hot:
+        rows = rows.unionByName(merged(versions(crowded)))
+    return merged(rows.repartition(tasks, "question_id"))
 
 
 def _point_moves(spans: DataFrame, axis: LanguageAxis, last_day: int) -> DataFrame:
