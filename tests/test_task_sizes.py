@@ -46,6 +46,13 @@ def most_rows_shuffled_to_a_task(spark, action):
     return outcome, most
 
 
+def test_validation_counts_a_bounded_share_in_each_task(spark, export):
+    verdicts = quality.validate_postings(export.where("id > 0"), ["Java"]).where("n_rows > 0")
+    found, most = most_rows_shuffled_to_a_task(spark, lambda: rows(verdicts))
+    assert found == [("orphan_answer", False, 10_001, 1)]
+    assert most < 3.5 * TASK_ROWS
+
+
 def test_accepted_links_are_checked_in_bounded_shares(spark, export):
     broken = quality.broken_accepted_links(export)
     found, most = most_rows_shuffled_to_a_task(spark, lambda: rows(broken))
