@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import drop_benchmark_leaks
 from tests.compare import rows
 from tests.llm.samples import ODD_TEXTS, prose, stored_rows, stored_texts
 from threadlens.llm import decontamination, latent_space, queries
@@ -103,6 +104,23 @@ def test_the_space_is_fitted_on_every_document(corpus, benchmark, monkeypatch):
     assert sorted(fitted) == sorted([*texts, *ITEMS.values()])
 
 
+def test_the_pipeline_fits_on_all_documents_that_reach_it(
+    spark, corpus, benchmark, output, monkeypatch
+):
+    sizes = []
+
+    def record(weighted, *arguments):
+        sizes.append(weighted.count())
+        return fit_latent_space(weighted, *arguments)
+
+    monkeypatch.setattr(decontamination, "fit_latent_space", record)
+    benchmark.write.parquet(f"{output}/benchmark.parquet")
+    docs = corpus([planted(30, ITEMS[3]), *(prose(key, 800) for key in range(400))])
+    kept = drop_benchmark_leaks(spark, docs, output)
+    assert rows(kept.select("doc_id")) == [(key,) for key in range(1, 401)]
+    assert sizes == [401 + len(ITEMS)]
+
+
 def test_a_fit_in_several_scans_gives_the_exact_singular_values(corpus, monkeypatch):
     monkeypatch.setattr(latent_space, "_CELLS_PER_SCAN", 50_000)
     texts = [prose(key, 3 + key) for key in range(80)]
