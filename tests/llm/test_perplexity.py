@@ -2,7 +2,11 @@
 
 import math
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from itertools import batched
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -10,14 +14,14 @@ import pytest
 from tests.compare import rows
 from tests.llm.samples import ODD_TEXTS, prose, stored_rows
 from threadlens import SettingsError
-from threadlens.llm import kneser_ney, parcels, queries
+from threadlens.llm import kneser_ney, parcels, perplexity, queries
 from threadlens.llm.perplexity import (
     filter_by_perplexity,
     score_documents,
     train_language_model,
     trusted_documents,
 )
-from threadlens.runtime import small_table
+from threadlens.runtime import small_table, staged, write_through
 
 TRUSTED = [
     " ".join([prose(seed, 40), prose(seed % 40, 9), prose(seed // 3, 6), prose(seed // 2, 7)])
@@ -148,6 +152,61 @@ def test_scores_do_not_depend_on_how_texts_are_partitioned(corpus, model):
     assert rows(together) == rows(apart)
 
 
+def file_sizes(folders, prefix=""):
+    """The size of each file below ``folders`` whose name starts with ``prefix``."""
+    sizes = {}
+    for parent, _, names in (level for folder in folders for level in Path(folder).walk()):
+        for file in (parent / name for name in names if name.startswith(prefix)):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
+def most_shuffle_bytes_on_disk(spark, action):
+    """What ``action`` returns, and the most room that its shuffle files took at one time."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = list(disks.localDirsString())
+    earlier, most = file_sizes(folders, "shuffle_"), 0
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(action)
+        while wait([running], timeout=0.02).not_done:
+            sizes = file_sizes(folders, "shuffle_")
+            most = max(most, sum(sizes[file] for file in sizes.keys() - earlier.keys()))
+    return running.result(), most
+
+
+def test_a_large_corpus_gets_the_same_scores_with_a_fraction_of_its_ngrams_on_disk(
+    spark, corpus, model, monkeypatch
+):
+    texts = [prose(-seed, 600) for seed in range(1000)]
+    docs = corpus(texts)
+    at_once = rows(score_documents(docs, model))
+    monkeypatch.setattr(perplexity, "_PASS_BYTES", 1000, raising=False)
+    in_passes, most = most_shuffle_bytes_on_disk(spark, lambda: rows(score_documents(docs, model)))
+    assert in_passes == at_once and len(at_once) == len(texts)
+    assert 0 < most < 0.25 * sum(map(len, texts))
+
+
+def test_passes_over_joined_words_leave_only_scores(corpus, odd_docs, model, output, monkeypatch):
+    at_once = rows(score_documents(odd_docs, model))
+    joined = train_language_model(corpus(TRUSTED), shards=3, common_words=5)
+    monkeypatch.setattr("threadlens.runtime.shared_folder", lambda spark: output)
+    monkeypatch.setattr(perplexity, "_PASS_BYTES", 1000, raising=False)
+    scores = score_documents(odd_docs, joined)
+    assert rows(scores) == at_once
+    left = set(file_sizes([output], "part-"))
+    assert left == {Path(urlparse(file).path) for file in scores.inputFiles()}
+
+
+def test_a_staged_table_goes_even_after_an_error_and_its_neighbours_stay(spark):
+    neighbour = write_through(spark.range(2))
+    with pytest.raises(KeyError), staged(neighbour) as stored:
+        folder = Path(urlparse(stored.inputFiles()[0]).path).parent
+        assert rows(stored) == [(0,), (1,)] and folder.exists()
+        raise KeyError
+    assert not folder.exists() and rows(neighbour) == [(0,), (1,)]
+
+
 def test_each_language_is_cut_at_its_own_quantile_and_ties_stay_together(spark, model):
     docs = [(f"{n} {prose(n, 5 + n, lang)}", lang) for lang in ("en", "de") for n in range(20)]
     docs += [(prose("same"), None)] * 10

@@ -6,18 +6,19 @@ that a task could not place. Where a word is kept changes the cost, never the re
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm import parcels
 from threadlens.llm.batches import Batches, offsets_of, slices
-from threadlens.runtime import cached, write_through
+from threadlens.runtime import staged, write_and_release
 
 # Id 0 marks both ends of a text. The next ones stand for unknown words of 1, 2, ... bytes.
 _UNKNOWN_CLASSES = 15
@@ -37,14 +38,14 @@ class Lexicon(NamedTuple):
     ``rare`` is a stored table of ``word``, ``id`` and a ``count``, or None if no word is left over.
     """
 
-    common: pa.Array
+    common: Broadcast[pa.Array]
     rare: DataFrame | None
     size: int
 
     @property
     def first_rare_id(self) -> int:
         """The number of ids that are known without the table."""
-        return _FIRST_WORD_ID + len(self.common)
+        return _FIRST_WORD_ID + len(self.common.value)
 
 
 class Usage(NamedTuple):
@@ -72,7 +73,7 @@ def build_lexicon(rows: DataFrame, common_words: int) -> tuple[Lexicon, Usage]:
     """Number all words that occur twice or more. At most ``common_words`` of them are fetched."""
     tokens = rows.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
     length, repeats = F.octet_length("word"), F.col("count") > 1
-    with cached(tokens.where("word != ''").groupBy("word").count()) as counted:
+    with staged(tokens.where("word != ''").groupBy("word").count()) as counted:
         kind = F.when(repeats, _FIRST_WORD_ID).otherwise(F.least(length, F.lit(_UNKNOWN_CLASSES)))
         long_length = F.when(length > _LONG_WORD, length).otherwise(0)
         by_kind = counted.groupBy(kind).agg(F.count("*"), F.sum("count"), F.sum(long_length))
@@ -91,35 +92,41 @@ def build_lexicon(rows: DataFrame, common_words: int) -> tuple[Lexicon, Usage]:
     uses = np.concatenate([[rows.count()], used[1:-1], word_uses.to_numpy()])
     rare_uses = int(used[-1] - uses[_FIRST_WORD_ID:].sum())
     usage = Usage(uses, rare_uses, np.array([*(math.log(n + 1) for n in different[:-1]), 0]))
-    return Lexicon(words, rare, _FIRST_WORD_ID + int(different[-1])), usage
+    common = rows.sparkSession.sparkContext.broadcast(words)
+    return Lexicon(common, rare, _FIRST_WORD_ID + int(different[-1])), usage
 
 
+@contextmanager
 def map_encoded(
     rows: DataFrame, lexicon: Lexicon, work: Callable[[Encoded], pa.RecordBatch], schema: str
-) -> DataFrame:
-    """The rows of ``schema`` that ``work`` makes of each slice of documents."""
+) -> Iterator[DataFrame]:
+    """The rows of ``schema`` that ``work`` makes of each slice of documents.
+
+    They can be read for the length of a ``with`` block.
+    """
     common = lexicon.common
     rows = rows.select("doc_id", "text")
     if lexicon.rare is None:
-        return rows.mapInArrow(lambda batches: map(work, _encode(common, batches)), schema)
+        yield rows.mapInArrow(lambda batches: map(work, _encode(common.value, batches)), schema)
+        return
 
     # The slices are stored, because a retried task might cut them differently.
     packed = (f"{name} {parcels.SQL_TYPE}" for name in ("doc_ids", "lengths", "ids", "slots"))
     layout = f"origin BIGINT, {', '.join(packed)}, sought ARRAY<STRING>"
-    drafts = write_through(rows.mapInArrow(partial(_draft, common), layout))
-    found = (
-        drafts.select("origin", F.posexplode("sought").alias("slot", "word"))
-        .join(lexicon.rare, "word")
-        .groupBy("origin")
-        .agg(F.expr("flatten(collect_list(array(slot, id, count))) AS found"))
-    )
-    answered = drafts.drop("sought").join(found.hint("merge"), "origin", "left")
-    return answered.mapInArrow(lambda batches: map(work, _complete(batches)), schema)
+    with staged(rows.mapInArrow(lambda batches: _draft(common.value, batches), layout)) as drafts:
+        found = (
+            drafts.select("origin", F.posexplode("sought").alias("slot", "word"))
+            .join(lexicon.rare, "word")
+            .groupBy("origin")
+            .agg(F.expr("flatten(collect_list(array(slot, id, count))) AS found"))
+        )
+        answered = drafts.drop("sought").join(found.hint("merge"), "origin", "left")
+        yield answered.mapInArrow(lambda batches: map(work, _complete(batches)), schema)
 
 
 def _number(words: DataFrame, first: int) -> DataFrame:
     """Store the rows, and give them an ``id`` from ``first`` on without gaps."""
-    stored = write_through(words.withColumn("serial", F.monotonically_increasing_id()))
+    stored = write_and_release(words.withColumn("serial", F.monotonically_increasing_id()))
     part = F.shiftright("serial", _ROW_NUMBER_BITS).cast("int")
     sizes = dict(stored.groupBy(part).count().collect())
     starts = first + offsets_of([sizes.get(number, 0) for number in range(max(sizes) + 1)])
@@ -128,12 +135,22 @@ def _number(words: DataFrame, first: int) -> DataFrame:
     return stored.select("word", (start + row).alias("id"), "count")
 
 
+def _positions_in(common: pa.Array, words: pa.Array) -> np.ndarray:
+    """Each word's position, or -1. The hash table holds the given words, which are far fewer."""
+    distinct = words.dictionary_encode()
+    slots = pc.index_in(common, distinct.dictionary).fill_null(-1).to_numpy()
+    positions = np.full(len(distinct.dictionary), -1, np.int32)
+    positions[slots[slots >= 0]] = np.flatnonzero(slots >= 0)
+    return positions[distinct.indices.to_numpy()]
+
+
 def _place_words(common: pa.Array, batch: pa.RecordBatch) -> tuple[Encoded, pa.Array]:
     """The texts with their length class for all but the common words, and those other words."""
     split = pc.ascii_split_whitespace(batch["text"])
     words = split.flatten()
     classes = np.minimum(pc.binary_length(words).to_numpy(), _UNKNOWN_CLASSES)
-    positions = pc.index_in(words, common).fill_null(-1).to_numpy()
+    positions = _positions_in(common, words)
+    pa.default_memory_pool().release_unused()
     ids = np.where(positions < 0, classes, positions + _FIRST_WORD_ID)[classes > 0].astype(np.int64)
     rows = pc.list_parent_indices(split).to_numpy()
     lengths = np.bincount(rows[classes > 0], minlength=len(batch))

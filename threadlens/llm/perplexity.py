@@ -7,17 +7,20 @@ too frequent for one is split over several by the word before it, and those shar
 Scoring joins every n-gram of the corpus with the shard that holds its counts, and sums the answers
 by document. N-grams and answers travel in compressed parcels, at a few bytes each. A shard
 that one frequent context keeps busy is copied to several tasks, which share its parcels.
+
+The n-grams of a corpus take more room than its compressed text. A large one is therefore scored in
+a few passes, each over its own share of the documents, and only their scores outlast a pass.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import groupby, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +31,7 @@ from threadlens.llm.corpus import optional, texts
 from threadlens.llm.kneser_ney import MAX_ORDER, Counts
 from threadlens.llm.lexicon import Encoded, Lexicon, build_lexicon, map_encoded
 from threadlens.operators.joins import lookup
-from threadlens.runtime import cut_lineage, shuffle_partitions, write_through
+from threadlens.runtime import cut_lineage, shuffle_partitions, write_and_release
 
 _KEYS = f"keys ARRAY<{parcels.SQL_TYPE}>"
 _COUNTS = f"{_KEYS}, counts {parcels.SQL_TYPE}"
@@ -42,6 +45,10 @@ _MODEL_ROW = f"shard INT, span INT, longest INT, shortest INT, uses BIGINT, {_CO
 # Surprisal is summed in whole thousandths of a nat, so the order of summation never shows.
 _UNITS_PER_NAT = 1000
 
+# Every pass scans the corpus and shuffles the counts, so there are few, and one for little text.
+_MAX_PASSES = 4
+_PASS_BYTES = 64 << 20
+
 
 class Encoding(NamedTuple):
     """How n-grams of one ``order`` are dealt to shards.
@@ -128,20 +135,23 @@ def train_language_model(
     rare_shards = math.ceil(usage.rare / capacity)
     encoding = Encoding(order, *_deal_words(usage.common, capacity, order), rare_shards)
     counts = _count_shards(rows, lexicon, encoding)
-    sums = write_through(
+    sums = write_and_release(
         counts.mapInArrow(_shard_statistics, "length INT, key BIGINT, n BIGINT")
         .groupBy("length", "key")
         .agg(F.expr("sum(n) AS n"))
     )
     if lexicon.rare is not None:
         continuations = sums.where("length = 1").selectExpr("key AS id", "n AS count")
-        rare = write_through(lexicon.rare.drop("count").join(continuations, "id"))
+        rare = write_and_release(lexicon.rare.drop("count").join(continuations, "id"))
         lexicon = lexicon._replace(rare=rare)
     return LanguageModel(lexicon, encoding, _smooth(sums, lexicon, order, usage.spelling), counts)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Every document's ``perplexity`` over its ``n_words`` words and the end of its text."""
+    """Every document's ``perplexity`` over its ``n_words`` words and the end of its text.
+
+    The scores are computed by this call and kept in the shared folder.
+    """
     return _score(texts(docs), model)
 
 
@@ -207,15 +217,16 @@ def _smooth(sums: DataFrame, lexicon: Lexicon, order: int, spelling: np.ndarray)
 def _count_shards(rows: DataFrame, lexicon: Lexicon, encoding: Encoding) -> DataFrame:
     """The stored rows of a model. A split word's bigrams are summed over its shards."""
     every_shard = rows.sparkSession.range(encoding.shards).selectExpr("int(id)", "NULL", "NULL")
-    counts = write_through(
-        map_encoded(rows, lexicon, partial(_count_ngrams, encoding), f"shard INT, {_COUNTS}")
-        .union(every_shard)
-        .groupBy("shard")
-        .applyInArrow(lambda arrived: _merge_counts(arrived, encoding), _MODEL_ROW)
-    )
+    count = partial(_count_ngrams, encoding)
+    with map_encoded(rows, lexicon, count, f"shard INT, {_COUNTS}") as parts:
+        counts = write_and_release(
+            parts.union(every_shard)
+            .groupBy("shard")
+            .applyInArrow(lambda arrived: _merge_counts(arrived, encoding), _MODEL_ROW)
+        )
     if encoding.spans.max() == 1:
         return counts
-    bigrams = write_through(
+    bigrams = write_and_release(
         counts.where("shortest > 1")
         .mapInArrow(_bigram_counts, "word BIGINT, follower BIGINT, n BIGINT")
         .groupBy("word", "follower")
@@ -227,31 +238,48 @@ def _count_shards(rows: DataFrame, lexicon: Lexicon, encoding: Encoding) -> Data
 
 
 def _score(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    """Join n-grams and counts by dealing both to the same tasks, with the counts sorted first."""
-    tasks = shuffle_partitions(rows.sparkSession)
+    """Score each document in one of the passes, which divide the session's tasks among them.
+
+    Text of fewer bytes than the model has n-grams is not divided, since the counts outweigh it.
+    """
+    spark = rows.sparkSession
     uses = [n for _, n in sorted(model.counts.groupBy("shard").sum("uses").collect())]
+    size = rows.selectExpr("sum(octet_length(text))").first()[0] or 1
+    passes = min(_MAX_PASSES, math.ceil(size / max(_PASS_BYTES, sum(uses))))
+    partitions, cores = shuffle_partitions(spark), spark.sparkContext.defaultParallelism
+    tasks = max(partitions / passes, min(partitions, cores))
     copies = [max(1, round(tasks * n / max(sum(uses), 1))) for n in uses]
+    shares = (rows.where(f"pmod(xxhash64(doc_id), {passes}) = {n}") for n in range(passes))
+    smoothing = spark.sparkContext.broadcast(model.smoothing)
+    scores = [_score_share(share, model, smoothing, copies) for share in shares]
+    return reduce(DataFrame.union, scores)
+
+
+def _score_share(
+    rows: DataFrame, model: LanguageModel, smoothing: Broadcast[Smoothing], copies: list[int]
+) -> DataFrame:
+    """Join n-grams and counts by dealing both to the same tasks, with the counts sorted first."""
     bounds = F.expr(f"array({', '.join(map(str, offsets_of(copies)))})")
     served = F.sequence(bounds[F.col("shard")], bounds[F.expr("shard + span")] - 1)
 
     counts = model.counts.withColumn("task", F.explode(served)).drop("shard", "span", "uses")
     ask = partial(_request_ngrams, model.encoding, copies)
-    requests = map_encoded(rows, model.lexicon, ask, f"task INT, origin BIGINT, {_REQUESTS}")
-    answer = partial(_answer_requests, model.smoothing, model.lexicon.size)
-    return (
-        counts.unionByName(requests, allowMissingColumns=True)
-        .repartitionById(sum(copies), "task")
-        .sortWithinPartitions(F.col("counts").isNull())
-        .mapInArrow(answer, f"origin BIGINT, {_ANSWERS}")
-        .groupBy("origin")
-        .applyInArrow(_add_answers, "doc_id BIGINT, n BIGINT, surprisal BIGINT")
-        # A retried task may slice its texts differently, which gives a document two origins.
-        .groupBy("doc_id")
-        .agg(
-            F.expr("sum(n) - 1 AS n_words"),
-            F.expr(f"exp(sum(surprisal) / sum(n) / {_UNITS_PER_NAT}) AS perplexity"),
+    answer = partial(_answer_requests, smoothing, model.lexicon.size)
+    with map_encoded(rows, model.lexicon, ask, f"task INT, origin BIGINT, {_REQUESTS}") as requests:
+        return write_and_release(
+            counts.unionByName(requests, allowMissingColumns=True)
+            .repartitionById(sum(copies), "task")
+            .sortWithinPartitions(F.col("counts").isNull())
+            .mapInArrow(answer, f"origin BIGINT, {_ANSWERS}")
+            .groupBy("origin")
+            .applyInArrow(_add_answers, "doc_id BIGINT, n BIGINT, surprisal BIGINT")
+            # A retried task may slice its texts differently, which gives a document two origins.
+            .groupBy("doc_id")
+            .agg(
+                F.expr("sum(n) - 1 AS n_words"),
+                F.expr(f"exp(sum(surprisal) / sum(n) / {_UNITS_PER_NAT}) AS perplexity"),
+            )
         )
-    )
 
 
 def _deal_words(uses: np.ndarray, capacity: int, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -399,14 +427,16 @@ def _request_ngrams(encoding: Encoding, copies: list[int], encoded: Encoded) ->
     )
 
 
-def _answer_requests(smoothing: Smoothing, ids: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _answer_requests(
+    smoothing: Broadcast[Smoothing], ids: int, batches: Batches
+) -> Iterator[pa.RecordBatch]:
     """A task's first rows are the counts of its shard, and all others are parcels of n-grams."""
     for asking, rows in groupby(parcels.one_by_one(batches), lambda row: row["counts"] is None):
         if not asking:
             levels = (level for row in rows for level in _levels(row, row["shortest"]))
-            shard = kneser_ney.Shard(levels, smoothing.discounts, ids)
+            shard = kneser_ney.Shard(levels, smoothing.value.discounts, ids)
         else:
-            yield from (_answer(parcel, shard, smoothing) for parcel in rows)
+            yield from (_answer(parcel, shard, smoothing.value) for parcel in rows)
 
 
 def _answer(parcel: dict, shard: kneser_ney.Shard, smoothing: Smoothing) -> pa.RecordBatch:

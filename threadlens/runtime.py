@@ -25,6 +25,7 @@ SESSION_DEFAULTS = {
 }
 
 _ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def session_builder(app_name: str = "threadlens") -> SparkSession.Builder:
@@ -91,6 +92,30 @@ def write_through(table: DataFrame, compression: str | None = None) -> DataFrame
     return spark.read.schema(table.schema).parquet(folder)
 
 
+def write_and_release(table: DataFrame) -> DataFrame:
+    """``write_through``, after which Spark at once frees the disk that the write's shuffles took.
+
+    Their files would otherwise stay until a garbage collection happens to find them unused.
+    """
+    with unless_configured(table.sparkSession, _RELEASE_SHUFFLES):
+        return write_through(table)
+
+
+@contextmanager
+def staged(table: DataFrame) -> Iterator[DataFrame]:
+    """Like ``write_and_release``, but the new folder lasts only as long as a ``with`` block."""
+    spark = table.sparkSession
+    folder = new_work_folder(spark, "stage")
+    # The write refuses a folder that exists, so only one that it has made is ever removed.
+    with unless_configured(spark, _RELEASE_SHUFFLES):
+        table.write.parquet(folder, mode="errorifexists")
+    try:
+        yield spark.read.schema(table.schema).parquet(folder)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(made, True)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Cache ``table`` for the length of a ``with`` block, in partitions sized to its data.
