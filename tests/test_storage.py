@@ -103,6 +103,18 @@ def test_a_log_merges_its_runs_and_forgets_a_replaced_attempt(spark, pairs, outp
     assert rows(log.between(0, 9, before=0)) == []
 
 
+def test_a_log_indexes_all_row_groups_whatever_the_session_writes(spark, output):
+    session = spark.newSession()
+    session.conf.set("parquet.block.size", "1024")
+    session.conf.set("parquet.column.statistics.enabled", "false")
+    key = f"CASE id WHEN 0 THEN NULL WHEN 1 THEN {-(2**63)}L WHEN 2 THEN {2**63 - 1}L ELSE id END"
+    log = KeyedLog(session, f"{output}/odd name", "value STRING, key BIGINT", "key")
+    log.append(session.range(5000).selectExpr("md5(string(id)) AS value", f"{key} AS key"), 0)
+    for wanted in (-(2**63), 2500, 2**63 - 1):
+        found = log.matching(session.sql(f"SELECT {wanted}L AS key"), before=1)
+        assert rows(found.select("key")) == [(wanted,)]
+
+
 def test_a_bounded_fetch_fails_rather_than_cuts(spark):
     assert len(collect_bounded(spark.range(5), 5, "rows")) == 5
     with pytest.raises(SizeLimitError, match="more than 4 rows"):

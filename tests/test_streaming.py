@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import sites
 from tests.compare import assert_close, assert_matches_sql, rows, sql_rows
+from tests.counters import work_of
 from tests.sites import answer, change, question
 from threadlens import LanguageAxis, SettingsError
 from threadlens.queries import sql, streams
@@ -128,6 +129,25 @@ def test_the_summary_stores_little_of_wide_and_much_repeated_rows(table, deliver
     assert sum(path.stat().st_size for path in stored_files(output)) < 50_000
 
 
+def test_the_summary_passes_over_the_export_and_its_logs_few_times(spark, tmp_path, output):
+    export = [row for key in range(1000) for row in (question(key), answer(-1 - key, key, 1))]
+    feed = [change(1, 0, "edit", answer(-8, 500, 80))]
+    site = sites.write_site(tmp_path / "site", {"postings": export, "posting_feed": feed})
+    data = Dataset(spark, site)
+    job = LiveSummary(data.table("postings"), output, {0: (0, 0), 1: (0, 99)}, LanguageAxis())
+    summary, scanned, _ = work_of(spark, lambda: job.catch_up(data.stream("posting_feed")))
+    assert rows(summary.select("cluster_size", "median_score")) == [(1, 80), (998, 1)]
+    assert len(export) < scanned < 8 * len(export)
+
+
+def test_the_summary_of_nulls_and_copies_under_deletes_alone(table, delivery, output):
+    export = [question(1), question(1), answer(2, 1, 9), answer(2, 1, 9), answer(None, 1, 4)]
+    export += [question(None), question(3, None), answer(4, 3, 1), answer(5, None, 7)]
+    job = LiveSummary(table("postings", export), output, {0: (0, 0)}, LanguageAxis())
+    stream = delivery("posting_feed").land([change(1, 0, "delete", answer(2, 1, 9))] * 2)
+    assert rows(job.catch_up(stream).select("cluster_size", "median_score")) == [(1, 4)]
+
+
 def test_one_create_reads_few_of_the_earlier_ones(spark, delivery, output, files_read):
     feed, job = delivery("posting_feed"), FirstAnswerWait(spark, output)
     job.catch_up(feed.land([change(key, key, "create", question(key)) for key in range(2000)]))

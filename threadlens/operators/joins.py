@@ -92,11 +92,16 @@ def is_hot(keys: Sequence[str], hot: HotKeys) -> str:
     return f"{_hash(keys)} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false"
 
 
-def tasks_for(*tables: DataFrame) -> int:
-    """The number of tasks that gives each a bounded share of stored tables, and every core one."""
+def tasks_for(*tables: DataFrame, size: int | None = None) -> int:
+    """The number of tasks that gives each a bounded share of stored tables, and every core one.
+
+    The tables are counted, unless ``size`` tells how many rows they have together.
+    """
     spark = tables[0].sparkSession
     least = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return max(least, math.ceil(sum(table.count() for table in tables) / TASK_ROWS))
+    if size is None:
+        size = sum(table.count() for table in tables)
+    return max(least, math.ceil(size / TASK_ROWS))
 
 
 def group_in_parts(

@@ -10,12 +10,14 @@ import math
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators.joins import lookup, tasks_for
 from threadlens.sources.files import Files
+from threadlens.sources.footers import column_ranges
 from threadlens.sources.versions import VersionedDocument
 
 FILE_ROWS = 4_000_000
@@ -24,7 +26,19 @@ FILE_ROWS = 4_000_000
 MAX_SOUGHT_KEYS = 500_000
 
 # The second version of Parquet's pages stores sorted integers as their small differences.
-_SORTED_FILES = {"parquet.writer.version": "v2", "compression": "zstd"}
+# The index is made from the files' statistics, so they are written whatever the session says.
+_SORTED_FILES = {
+    "parquet.writer.version": "v2",
+    "parquet.column.statistics.enabled": "true",
+    "compression": "zstd",
+}
+
+
+class _File(NamedTuple):
+    """A file of a run. Ranges are about equally large, so ``rows`` is an even share of the run."""
+
+    name: str
+    rows: int
 
 
 class KeyedLog:
@@ -39,10 +53,14 @@ class KeyedLog:
         self._manifests = VersionedDocument(spark, f"{path}/manifest")
         self._indexes: dict[str, list] = {}
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        """Add rows with non-null keys as batch ``number``, in place of any earlier attempt."""
+    def append(self, rows: DataFrame, number: int, size: int | None = None) -> None:
+        """Add rows with non-null keys as batch ``number``, in place of any earlier attempt.
+
+        The rows are counted, unless ``size`` tells how many they are.
+        """
         runs = self._runs(number)
-        size = rows.count()
+        if size is None:
+            size = rows.count()
         if size:
             while runs and runs[-1]["rows"] < 2 * size:
                 swallowed = runs.pop()
@@ -60,13 +78,15 @@ class KeyedLog:
             too_many = len(sought) > MAX_SOUGHT_KEYS
             return too_many or bisect_left(sought, low) < bisect_left(sought, high + 1)
 
-        stored = self._read_files(may_hold, before)
-        return lookup(stored, wanted, [self._key], "left_semi", tasks_for(stored))
+        picked = self._pick_files(may_hold, before)
+        stored = self._read_files(picked)
+        tasks = tasks_for(stored, size=sum(file.rows for file in picked))
+        return lookup(stored, wanted, [self._key], "left_semi", tasks)
 
     def between(self, start: int, stop: int, before: int) -> DataFrame:
         """The rows of the batches below ``before`` whose key is from ``start`` up to ``stop``."""
-        rows = self._read_files(lambda low, high: low < stop and high >= start, before)
-        return rows.where(f"{self._key} >= {start} AND {self._key} < {stop}")
+        picked = self._pick_files(lambda low, high: low < stop and high >= start, before)
+        return self._read_files(picked).where(f"{self._key} >= {start} AND {self._key} < {stop}")
 
     def _runs(self, before: int) -> list[dict]:
         return self._manifests.read(before) if before else []
@@ -75,17 +95,18 @@ class KeyedLog:
         paths = (f"{self._path}/{name}" for name in names)
         return self._spark.read.schema(self._schema).parquet(*paths)
 
-    def _read_files(self, may_hold: Callable[[int, int], bool], before: int) -> DataFrame:
-        runs = [run["name"] for run in self._runs(before)]
-        self._indexes = {run: self._indexes.get(run) or self._read_index(run) for run in runs}
-        return self._read(
-            [
-                f"{run}/{file}"
-                for run, index in self._indexes.items()
-                for file, low, high in index
-                if may_hold(low, high)
-            ]
-        )
+    def _pick_files(self, may_hold: Callable[[int, int], bool], before: int) -> list[_File]:
+        sizes = {run["name"]: run["rows"] for run in self._runs(before)}
+        self._indexes = {run: self._indexes.get(run) or self._read_index(run) for run in sizes}
+        return [
+            _File(f"{run}/{file}", math.ceil(sizes[run] / len(index)))
+            for run, index in self._indexes.items()
+            for file, low, high in index
+            if may_hold(low, high)
+        ]
+
+    def _read_files(self, picked: list[_File]) -> DataFrame:
+        return self._read([file.name for file in picked])
 
     def _read_index(self, run: str) -> list:
         return json.loads(self._files.read_text(f"{self._path}/{run}/_index.json"))
@@ -97,7 +118,6 @@ class KeyedLog:
         ranged = rows.repartitionByRange(files, self._key, F.xxhash64(*rows.columns))
         writer = ranged.sortWithinPartitions(self._key).write.options(**_SORTED_FILES)
         writer.parquet(f"{self._path}/{run}")
-        ranges = self._read([run]).groupBy("_metadata.file_name")
-        index = ranges.agg(F.min(self._key), F.max(self._key)).collect()
+        index = column_ranges(self._spark, f"{self._path}/{run}", self._key)
         self._files.create_text(f"{self._path}/{run}/_index.json", json.dumps(index))
         return run

@@ -138,8 +138,12 @@ class LiveSummary(BatchwiseJob):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         if not self._summaries.next_number():
-            weights = collapse(build_points(self._postings, self._axis))
-            self._publish(_without_mass_copies(self._entries(self._postings)), weights, version=0)
+            entries = _without_mass_copies(self._entries(self._postings))
+            # No posting has left yet, so both logs take every entry.
+            size = entries.count()
+            self._threads.append(entries.selectExpr("*", "0L AS version"), 0, size)
+            self._homes.append(entries.select("id", "question_id"), 0, size)
+            self._publish(collapse(build_points(self._postings, self._axis)), version=0)
         return super().start(stream, every)
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -147,20 +151,24 @@ class LiveSummary(BatchwiseJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         version, changes = number + 1, write_through(batch.drop("changed_at", "change_id"))
+        n_changes = changes.count()
         former = self._homes.matching(changes, before=version)
         entries = write_through(
             self._entries(changes.where("NOT deleted"))
             .unionByName(former, allowMissingColumns=True)
-            .repartition(tasks_for(changes), *_PLACE)
+            .repartition(tasks_for(changes, size=n_changes), *_PLACE)
             .groupBy(*_PLACE)
             .agg(F.expr("max(evidence) AS evidence"))
         )
+        n_entries, n_arrivals = entries.selectExpr("count(*)", "count(evidence)").first()
+        versioned = entries.selectExpr("*", f"{version}L AS version")
         touched = write_through(entries.select("question_id").distinct())
+        tasks = tasks_for(changes, entries, touched, size=n_changes + n_entries + touched.count())
         place = f"OVER (PARTITION BY {', '.join(_PLACE)})"
         evidence = (
             self._threads.matching(touched, before=version)
-            .unionByName(entries.selectExpr("*", f"{version}L AS version"))
-            .repartition(tasks_for(changes, entries, touched), *_PLACE)
+            .unionByName(versioned)
+            .repartition(tasks, *_PLACE)
             .selectExpr(
                 "question_id",
                 "if(evidence < 0, ~evidence, NULL) AS tag_rank",
@@ -174,7 +182,10 @@ class LiveSummary(BatchwiseJob):
             .selectExpr("stack(2, old_x, old_y, -1L, x, y, 1L) AS (x, y, weight)")
             .where("x IS NOT NULL")
         )
-        self._publish(entries, increments, version)
+        arrivals = entries.where("evidence IS NOT NULL")
+        self._threads.append(versioned, version, n_entries)
+        self._homes.append(arrivals.select("id", "question_id"), version, n_arrivals)
+        self._publish(increments, version)
 
     def result(self) -> DataFrame:
         return self._summaries.read()
@@ -183,11 +194,8 @@ class LiveSummary(BatchwiseJob):
         evidence = thread_evidence(postings, self._axis.languages)
         return evidence.selectExpr(*_PLACE, "coalesce(floored_score, ~tag_rank) AS evidence")
 
-    def _publish(self, entries: DataFrame, increments: DataFrame, version: int) -> None:
+    def _publish(self, increments: DataFrame, version: int) -> None:
         """The summary goes last, so that it vouches for the rest of its version."""
-        self._threads.append(entries.selectExpr("*", f"{version}L AS version"), version)
-        arrivals = entries.where("evidence IS NOT NULL")
-        self._homes.append(arrivals.select("id", "question_id"), version)
         weighted = add_to_totals(self._weights, increments, AXES, version).where("weight > 0")
         labelled = label_with_language(weighted, self._centres, self._axis)
         self._summaries.write(summarise_clusters(labelled), version)
@@ -197,4 +205,6 @@ def _without_mass_copies(entries: DataFrame) -> DataFrame:
     """Copies change no point, so only those that would crowd a task are worth a shuffle."""
     hot = find_hot_keys(entries, _PLACE)
     crowded = F.expr(is_hot(_PLACE, hot))
-    return entries.where(~crowded).union(entries.where(crowded).distinct()) if hot else entries
+    if not hot:
+        return entries
+    return entries.where(~crowded).union(write_through(entries.where(crowded).distinct()))
