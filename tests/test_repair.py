@@ -4,11 +4,14 @@ from itertools import count, repeat
 
 import pytest
 
+from tests import sites
 from tests.compare import rows
+from tests.counters import work_of
 from threadlens import DataQualityError, LanguageAxis, Settings
 from threadlens.plans import repair
 from threadlens.plans.clustering import cluster_dump
 from threadlens.plans.repair import RepairedDump, repair_dump
+from threadlens.sources.dataset import Dataset
 from threadlens.sources.text import read_dump, write_dump
 
 LANGUAGES = ("Zig", "Go")
@@ -63,3 +66,37 @@ def test_a_repair_that_loses_a_line_is_not_published(spark, lines, output, monke
         repair_dump(lines(KEPT), LANGUAGES, output)
     with pytest.raises(FileNotFoundError):
         RepairedDump.open(spark, output)
+
+
+def test_a_repair_takes_no_pass_just_to_add_up_its_lines(spark, tmp_path, output):
+    # Made-up lines: one question with many answers.
+    values = ["1,0,,,0,Go", *(f"2,{key},,0,1" for key in range(1, 1000))]
+    sites.land(tmp_path, "posting_lines", zip(count(), repeat("a.csv"), values))
+    stored = Dataset(spark, str(tmp_path)).table("posting_lines")
+    repaired, scanned, _ = work_of(spark, lambda: repair_dump(stored, LANGUAGES, output))
+    assert len(lines_in(spark, repaired)) == len(values)
+    assert len(values) < scanned < 9 * len(values)
+
+
+def test_null_and_repeated_line_ids_and_null_texts(spark, table, output, no_broadcasts):
+    # Made-up lines. Two flawed ones share their id with a kept one.
+    kept = [(1, "a.csv", "1,1,,,0,Go"), (2, None, "2,7,,1,3,")]
+    set_aside = [
+        (1, "b.csv", "1,1,,,0,Ada", "question_without_language"),
+        (2, "b.csv", "", "too_few_fields"),
+        *[(3, "a.csv", "2,7,,1,2", "superseded")] * 2,
+        *[(4, "a.csv", "2,8,,5,2", "orphan_answer")] * 2,
+        (5, None, None, "bad_posting_type"),
+        (None, "a.csv", "1,1,,,9,Go", "superseded"),
+    ]
+    dump = table("posting_lines", kept + [line[:3] for line in set_aside])
+    repaired = repair_dump(dump, LANGUAGES, output)
+    assert lines_in(spark, repaired) == [value for _, _, value in kept]
+    assert rows(repaired.quarantine) == set_aside
+
+
+# Made-up dumps of which nothing can be kept.
+@pytest.mark.parametrize("values", [[], ["", "5,9,,,1"]])
+def test_an_empty_or_useless_dump_adds_up(spark, lines, output, values):
+    repaired = repair_dump(lines(values), LANGUAGES, output)
+    assert lines_in(spark, repaired) == [] and repaired.quarantine.count() == len(values)

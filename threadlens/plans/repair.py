repair_posting_dump: stop parsing and counting lines repeatedly

Symptom: Repairing 3.0 million lines read 28.1 million rows in 21 stages, and over half of the CPU time went into the first scan.
Evidence: Three scans only counted rows, the quarantine parsed every line again, and a pushed-down filter left 22 number patterns in the first plan where 5 are needed.
Fix: Count lines in the passes that run anyway, group unusable lines instead of filtering them, and parse again only the lines that are set aside.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1314 -> 677 s, shuffle 2.71 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.21 GB, longest task 66 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5503 -> 2695 s, shuffle 16.51 -> 15.85 GB, spill 0.00 -> 0.00 GB, read 24.53 -> 19.85 GB, longest task 102 -> 22 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1142 -> 708 s, shuffle 2.71 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 3.99 -> 3.21 GB, longest task 53 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -9,7 +9,7 @@ Each run publishes one version with two folders::
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.errors import DataQualityError
@@ -52,16 +52,18 @@ def repair_dump(lines: DataFrame, languages: Sequence[str], path: str) -> Repair
     text has passed the strict checks and adds up, with the quarantine, to all lines.
     """
     spark = lines.sparkSession
-    judged = _judge_lines(lines, languages)
-    chosen = write_through(_one_line_per_posting(judged.where("reason IS NULL")))
+    # Each count is taken in the last stage of its job, where a retried task counts once.
+    total, kept, rejected = Observation(), Observation(), Observation()
+    groups = _one_line_per_posting(_judge_lines(lines, languages))
+    chosen = write_through(
+        groups.observe(total, F.expr("coalesce(sum(n_lines), 0) AS lines"))
+        .where("id IS NOT NULL")
+        .drop("n_lines")
+    )
     asked = chosen.where(IS_QUESTION).selectExpr("question_id", "true AS asked")
     placed = write_through(lookup(chosen, asked, ["question_id"], "left"))
     fates = placed.selectExpr("line_id", "if(asked, 'kept', 'orphan_answer') AS fate")
-    set_aside = (
-        judged.join(fates, "line_id", "left")
-        .selectExpr(*lines.columns, "coalesce(reason, fate, 'superseded') AS reason")
-        .where("reason != 'kept'")
-    )
+    set_aside = _set_aside(lines, fates, languages).observe(rejected, F.expr("count(*) AS lines"))
     fields = ", ".join(f"coalesce(string({name}), '')" for name in POSTING_COLUMNS)
     clean = placed.where("asked").selectExpr(f"concat_ws(',', {fields}) AS value")
 
@@ -69,10 +71,10 @@ def repair_dump(lines: DataFrame, languages: Sequence[str], path: str) -> Repair
     with repairs.publishing() as folder:
         write_dump(clean, f"{folder}/clean")
         quarantine = repairs.write_folder(set_aside, f"{folder}/quarantine")
-        written = read_dump(spark, f"{folder}/clean")
+        written = read_dump(spark, f"{folder}/clean").observe(kept, F.expr("count(*) AS lines"))
         rechecked = encode_language(classify_lines(written), languages)
         require_no_rows(rechecked.where(f"{_FLAW} IS NOT NULL"), "flawed line after the repair")
-        missing = lines.count() - written.count() - quarantine.count()
+        missing = total.get["lines"] - kept.get["lines"] - rejected.get["lines"]
         if missing:
             raise DataQualityError(f"kept and quarantined lines miss the total by {missing}")
     return RepairedDump(f"{folder}/clean", quarantine)
@@ -86,13 +88,38 @@ def _judge_lines(lines: DataFrame, languages: Sequence[str]) -> DataFrame:
     return encoded.withColumn("reason", F.expr(f"coalesce({_FLAW}, {other_type})"))
 
 
-def _one_line_per_posting(usable: DataFrame) -> DataFrame:
-    """The least line of each question, and the best-scored of each answer under each parent."""
+def _one_line_per_posting(judged: DataFrame) -> DataFrame:
+    """The least line of each question, and the best-scored of each answer under each parent.
+
+    Each stands for ``n_lines``. Useless lines form one group without an id, so that all lines are
+    counted. A filter on ``reason`` would also make Spark parse a field anew for each use of it.
+    """
+    keys = {name: F.expr(f"if(reason IS NULL, {name}, NULL)") for name in ("posting_type", "id")}
     by_score = f"if({IS_ANSWER}, -bigint(score), score)"
-    order = f"tag, {by_score}, accepted_answer, parent_id, score, line_id"
+    order = f"tag, {by_score} AS by_score, accepted_answer, parent_id, line_id"
     return (
-        usable.groupBy("posting_type", "id", F.expr(f"{THREAD_ID} AS question_id"))
-        .agg(F.expr(f"min(struct({order})) AS least"))
+        judged.withColumns(keys)
+        .groupBy(*keys, F.expr(f"{THREAD_ID} AS question_id"))
+        .agg(F.expr(f"min(struct({order})) AS least"), F.expr("count(*) AS n_lines"))
         .select("*", "least.*")
-        .select("line_id", "question_id", *POSTING_COLUMNS)
+        .withColumn("score", F.expr(f"int(if({IS_ANSWER}, -by_score, by_score))"))
+        .select("line_id", "question_id", *POSTING_COLUMNS, "n_lines")
+    )
+
+
+def _set_aside(lines: DataFrame, fates: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """The lines that are not kept, each with its ``reason``.
+
+    A kept line is parsed again only if it shares its ``line_id``, as the other may have a flaw.
+    """
+    doubtful = (
+        lines.join(fates, "line_id", "left")
+        .selectExpr("*", "count(*) OVER (PARTITION BY line_id) > 1 AS shared")
+        .fillna("superseded", ["fate"])
+        .where("fate != 'kept' OR shared")
+    )
+    return (
+        _judge_lines(doubtful, languages)
+        .where("fate != 'kept' OR reason IS NOT NULL")
+        .selectExpr(*lines.columns, "coalesce(reason, fate) AS reason")
     )
