@@ -4,14 +4,18 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
 from tests import brute_force
 from tests.compare import rows
+from tests.counters import work_of
 from tests.llm.samples import ODD_TEXTS, prose, stored_texts
 from threadlens import SettingsError
-from threadlens.llm import queries
+from threadlens.llm import queries, simhash
+from threadlens.llm.batches import Ragged
 from threadlens.llm.simhash import find_near_copies, fingerprint, link_fingerprints
 from threadlens.runtime import small_table
 
@@ -61,6 +65,50 @@ def test_variants_connect_exactly_the_fingerprints_within_the_radius(spark, radi
     assert brute_force.components(links) == brute_force.components(close_pairs(prints, radius))
 
 
+def planted_pairs(differences):
+    """For each set of bits, a random fingerprint and the one that differs from it in those bits."""
+    chance, pairs = random.Random(0), []
+    for bits in differences:
+        one = chance.getrandbits(64)
+        other = one ^ sum(1 << bit for bit in bits)
+        pairs.append(frozenset([one - 2**63, other - 2**63]))
+    return pairs
+
+
+def links_among(spark, pairs, radius):
+    prints = small_table(spark, zip(set().union(*pairs)), "fingerprint BIGINT")
+    return set(map(frozenset, rows(link_fingerprints(prints, radius))))
+
+
+def test_any_three_differing_bits_are_bridged_without_shuffling_variants(spark):
+    pairs = planted_pairs(combinations(range(64), 3))
+    links, _, shuffled = work_of(spark, lambda: links_among(spark, pairs, 3))
+    assert links == set(pairs)
+    assert 0 < shuffled / (2 * len(pairs)) < 300
+
+
+@pytest.mark.parametrize("radius", range(1, simhash.MAX_RADIUS + 1))
+def test_variants_meet_across_many_buckets(spark, monkeypatch, radius):
+    monkeypatch.setattr(simhash, "_FLIPS_PER_BUCKET", 7**radius)
+    chance, distances = random.Random(radius), [*range(1, radius + 2)] * 20
+    pairs = planted_pairs(chance.sample(range(64), distance) for distance in distances)
+    close = {pair for pair, distance in zip(pairs, distances) if distance <= radius}
+    assert links_among(spark, pairs, radius) == close
+
+
+@pytest.mark.parametrize("shift", [0, 20, 40])
+def test_fingerprints_that_share_most_bits_spread_over_the_buckets(shift):
+    crowd = np.random.default_rng(0).choice(2**24, 5000, replace=False) << shift
+    ball = simhash._ball(3, 10**7)
+    (sent,) = simhash._send_fingerprints(ball, [pa.record_batch({"fingerprint": crowd})])
+    parcels = Ragged.of(sent["parcel"], "u8")
+    variants = [
+        len(simhash._emit_variants(parcels.row(number), bucket, ball)[0])
+        for number, bucket in enumerate(sent["bucket"].to_pylist())
+    ]
+    assert len(variants) > 500 and max(variants) < sum(variants) / 50
+
+
 def test_a_chain_of_small_edits_is_one_component(corpus):
     words, texts = prose("chain", 3000).split(), {}
     for key in random.Random(0).sample(range(60), 60):
@@ -75,6 +123,11 @@ def test_odd_documents(odd_docs):
     assert unsigned(find_near_copies(odd_docs)) == expected_groups(ODD_TEXTS)
 
 
+def test_null_texts_and_repeated_ids_across_many_buckets(odd_docs, monkeypatch):
+    monkeypatch.setattr(simhash, "_FLIPS_PER_BUCKET", 1)
+    assert unsigned(find_near_copies(odd_docs.union(odd_docs))) == expected_groups(ODD_TEXTS)
+
+
 def test_an_empty_table_and_an_impossible_radius(corpus):
     assert rows(find_near_copies(corpus([]))) == []
     with pytest.raises(SettingsError):

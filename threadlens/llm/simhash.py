simhash_near_dedup: shuffle fingerprints instead of their variants

Symptom: Grouping near copies in 0.51 GB of documents wrote and read 1,060 MB of shuffle.
Evidence: One exchange carried 1,037 MB of it, about 570 variants for every distinct fingerprint.
Fix: Choose buckets by bit parities so that a fingerprint's variants fall into few of them, send it once to each, and make the variants in the task where they meet.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 344 -> 349 s, shuffle 1.51 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 103 -> 89 MB; at 6 GB of input CPU 1534 -> 1250 s, shuffle 15.04 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 170 -> 84 MB; with hot keys, at 0.6 GB of input CPU 287 -> 264 s, shuffle 1.20 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 120 -> 119 MB.

@@ -1,24 +1,27 @@
 """Group near copies by SimHash fingerprints (Charikar 2002) that meet in the middle.
 
 Two fingerprints within a radius of each other share a variant half way between them. Every distinct
-fingerprint therefore emits all variants within half the radius, and a shuffle brings equal variants
+fingerprint therefore emits all variants within half the radius, and equal variants are brought
 together. An odd radius ``2h + 1`` needs one more flip from one side. Of ``2h + 1`` differing bits,
-one of the two fingerprints has at least ``h + 1`` set, so it is enough to add the variants that
-clear ``h + 1`` set bits. For radius 3 that makes about 570 variants instead of 2,081.
-
-Variants travel in parcels, eight bytes each. A variant is scrambled reversibly, and its leading
-bits name its bucket. Inside the parcel those bits are known, and give way to the number of the flip
-that leads back to the fingerprint. No variant can be hot: it has at most one sender per flip.
+``h + 1`` lie in the same half of the fingerprint, and one of the two sides has the lowest of these
+set, so it is enough to add such flips. For radius 3 that makes about 560 variants instead of 2,081.
+
+Variants are made where they meet, and only fingerprints are shuffled. The 64 bits are dealt into
+stripes, whose parities name a variant's bucket. A flip changes those parities in the same way for
+every fingerprint, and many flips change them alike, so a fingerprint has variants in few buckets
+and is sent once to each. As every bit counts, even a crowd of near copies spreads over the buckets.
+No variant can be hot: it has at most one sender per flip.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -36,22 +39,26 @@ HASH_SEED = 42
 MAX_RADIUS = 6
 
 _SHINGLES_PER_VOTE = 1 << 16
-_FLIPS_PER_BATCH = 1 << 22
-_FLIPS_PER_BUCKET = 1 << 22
-_FLIPS_PER_TASK = 1 << 28
+_COPIES_PER_BATCH = 1 << 20
+_FLIPS_PER_BUCKET = 1 << 21
+_FLIPS_PER_TASK = 1 << 27
 
-_SCRAMBLE = 0x9E3779B97F4A7C15
-_UNSCRAMBLE = pow(_SCRAMBLE, -1, 1 << 64)
+_HALVES = (range(32), range(32, 64))
 
 
 class _Ball(NamedTuple):
-    """The bit masks that make variants, fewest bits first. The first ``inner`` always apply."""
+    """The bit masks that make variants, fewest bits first. The first ``inner`` always apply.
+
+    For each flip, ``needs`` has the bit that a fingerprint must have set, if any, and ``moves``
+    the bits in which the variant's bucket differs from the fingerprint's.
+    """
 
     radius: int
     flips: np.ndarray
     inner: int
-    flip_bits: int
-    bucket_bits: int
+    needs: np.ndarray
+    stripes: list[int]
+    moves: np.ndarray
 
 
 def find_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
@@ -111,7 +118,8 @@ def link_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
     return (
         distinct.select("fingerprint")
         .repartition(tasks, "fingerprint")
-        .mapInArrow(partial(_emit_variants, ball), "bucket BIGINT, parcel BINARY")
+        .mapInArrow(partial(_send_fingerprints, ball), "bucket BIGINT, parcel BINARY")
+        .repartition(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(lambda bucket: _meet(bucket, ball), "anchor BIGINT, fingerprint BIGINT")
         .distinct()
@@ -124,50 +132,73 @@ def _fingerprints(shingle_words: int, batches: Batches) -> Iterator[pa.RecordBat
         yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": found})
 
 
+def _mask(bits: Iterable[int]) -> int:
+    return sum(1 << bit for bit in bits)
+
+
 def _ball(radius: int, fingerprints: int) -> _Ball:
-    flips = [
-        sum(1 << bit for bit in bits)
-        for flipped in range(math.ceil(radius / 2) + 1)
-        for bits in combinations(range(64), flipped)
+    reach, odd = divmod(radius, 2)
+    inner = [bits for flipped in range(reach + 1) for bits in combinations(range(64), flipped)]
+    outer = [bits for half in _HALVES for bits in combinations(half, reach + 1)] if odd else []
+    flips = np.array([_mask(bits) for bits in inner + outer], np.uint64)
+    needs = np.array([0] * len(inner) + [1 << min(bits) for bits in outer], np.uint64)
+
+    bucket_bits = (fingerprints * len(flips) // _FLIPS_PER_BUCKET).bit_length()
+    stripes = [
+        _mask(half[first::count])
+        for half, count in zip(_HALVES, (math.ceil(bucket_bits / 2), bucket_bits // 2))
+        for first in range(count)
     ]
-    inner = sum(flip.bit_count() <= radius // 2 for flip in flips)
-    flip_bits = len(flips).bit_length()
-    bucket_bits = max(flip_bits, (fingerprints * len(flips) // _FLIPS_PER_BUCKET).bit_length())
-    return _Ball(radius, np.array(flips, np.uint64), inner, flip_bits, bucket_bits)
+    return _Ball(radius, flips, len(inner), needs, stripes, _buckets(flips, stripes))
 
 
-def _emit_variants(ball: _Ball, batches: Batches) -> Iterator[pa.RecordBatch]:
-    step = max(1, _FLIPS_PER_BATCH // len(ball.flips))
+def _buckets(values: np.ndarray, stripes: list[int]) -> np.ndarray:
+    """For each value, a number with one bit per stripe: the parity of the value's bits in it."""
+    buckets = np.zeros(len(values), np.int64)
+    for stripe in stripes:
+        buckets = 2 * buckets + np.bitwise_count(values & stripe) % 2
+    return buckets
+
+
+def _send_fingerprints(ball: _Ball, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """A parcel for each bucket, of the fingerprints that some flip takes into it."""
+    moves = np.unique(ball.moves)
+    step = max(1, _COPIES_PER_BATCH // len(moves))
     for batch in batches:
         for first in range(0, batch.num_rows, step):
             origins = batch["fingerprint"].slice(first, step).to_numpy().view(np.uint64)
-            emitted = ~origins[:, None] & ball.flips == 0
-            emitted[:, : ball.inner] = True
-            senders, flips = np.nonzero(emitted)
-            variants = (origins[senders] ^ ball.flips[flips]) * np.uint64(_SCRAMBLE)
-            buckets = variants >> (64 - ball.bucket_bits)
-            narrow = buckets.astype(np.min_scalar_type((1 << ball.bucket_bits) - 1))
-            order = np.argsort(narrow, kind="stable")
-            entries = variants << ball.flip_bits | flips.astype(np.uint64)
-            parcels = Ragged(entries[order], run_offsets(narrow[order]))
+            buckets = (_buckets(origins, ball.stripes)[:, None] ^ moves).ravel()
+            order = np.argsort(buckets, kind="stable")
+            parcels = Ragged(np.repeat(origins, len(moves))[order], run_offsets(buckets[order]))
             yield pa.record_batch(
-                {
-                    "bucket": buckets[order[parcels.offsets[:-1]]].view(np.int64),
-                    "parcel": parcels.to_binary(),
-                }
+                {"bucket": buckets[order[parcels.offsets[:-1]]], "parcel": parcels.to_binary()}
             )
 
 
+def _emit_variants(origins: np.ndarray, bucket: int, ball: _Ball) -> tuple[np.ndarray, np.ndarray]:
+    """The variants of ``origins`` that lie in ``bucket``, and the number of each one's flip."""
+    moves = _buckets(origins, ball.stripes) ^ bucket
+    variants, flips = [], []
+    for move in np.unique(moves):
+        senders, leading_here = origins[moves == move, None], np.flatnonzero(ball.moves == move)
+        emitted = ~senders & ball.needs[leading_here] == 0
+        variants.append((senders ^ ball.flips[leading_here])[emitted])
+        flips.append(np.broadcast_to(leading_here, emitted.shape)[emitted])
+    return np.concatenate(variants), np.concatenate(flips)
+
+
 def _meet(bucket: pa.Table, ball: _Ball) -> pa.Table:
-    entries = np.sort(Ragged.of(bucket["parcel"].combine_chunks(), "u8").values)
-    meetings = run_offsets(entries >> ball.flip_bits)
-    anchors = np.repeat(entries[meetings[:-1]], np.diff(meetings))
-    flip_mask = (1 << ball.flip_bits) - 1
-    collided = (entries != anchors) & (anchors & flip_mask < ball.inner)
-    pairs = np.array([anchors[collided], entries[collided]])
-
-    leading_bits = bucket["bucket"][0].as_py() << (64 - ball.bucket_bits)
-    variants = (pairs >> ball.flip_bits | leading_bits) * np.uint64(_UNSCRAMBLE)
-    one, other = variants ^ ball.flips[pairs & flip_mask]
+    origins = Ragged.of(bucket["parcel"].combine_chunks(), "u8").values
+    variants, flips = _emit_variants(origins, bucket["bucket"][0].as_py(), ball)
+    ordered = np.sort(variants)
+    repeated = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
+    met = np.flatnonzero(pc.is_in(variants, repeated))
+    met = met[np.lexsort((flips[met], variants[met]))]
+
+    meetings = run_offsets(variants[met])
+    anchors = np.repeat(met[meetings[:-1]], np.diff(meetings))
+    collided = (met != anchors) & (flips[anchors] < ball.inner)
+    pairs = np.array([anchors[collided], met[collided]])
+    one, other = variants[pairs] ^ ball.flips[flips[pairs]]
     near = np.bitwise_count(one ^ other) <= ball.radius
     return pa.table({"anchor": one[near].view(np.int64), "fingerprint": other[near].view(np.int64)})
